@@ -6,7 +6,7 @@ daylight-saving gap. So times are handled as counts from 1970-01-01 00:00 on the
 become ``timestamp_ntz`` only for output.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,32 @@ MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1)
 
+# The three steps of parsing a yyyyMMddHHmmss text. The cast forgives a sign and padding, so both
+# ends must be digits. A day beyond its month's end rolls over, which is how it is recognised.
+_DIGITS = """
+    CASE WHEN octet_length(timestamp) = 14
+          AND timestamp >= '0001' AND timestamp <= '99991231235959'
+          AND substr(timestamp, 14) BETWEEN '0' AND '9'
+         THEN try_cast(timestamp AS bigint) END
+"""
+_DAY = """
+    date_add(
+        add_months(DATE '1970-01-01',
+                   int((_digits div 10000000000 - 1970) * 12 + _digits div 100000000 % 100 - 1)),
+        int(_digits div 1000000 % 100 - 1))
+"""
+_EPOCH_SECOND = """
+    CASE WHEN _digits div 100000000 % 100 BETWEEN 1 AND 12
+          AND _digits div 1000000 % 100 = dayofmonth(_day)
+          AND _digits div 10000 % 100 < 24 AND _digits div 100 % 100 < 60 AND _digits % 100 < 60
+         THEN unix_date(_day) * 86400L
+              + _digits div 10000 % 100 * 3600 + _digits div 100 % 100 * 60 + _digits % 100 END
+"""
+
 
 def wall_literal(moment: datetime) -> Column:
     """A Python time as a ``timestamp_ntz`` constant."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def to_epoch_second(moment: datetime) -> int:
@@ -80,32 +102,11 @@ def with_epoch_second(rows: DataFrame) -> DataFrame:
     The text is read as one integer and taken apart by arithmetic, which is about four times faster
     than Spark's pattern parser. Every job pays this cost for every row.
     """
-    text, digits, day = F.col("timestamp"), F.col("_digits"), F.col("_day")
-    # The cast forgives a sign and padding, so both ends of the text must be digits.
-    well_formed = (
-        (F.octet_length(text) == 14)
-        & text.between("00010101000000", "99991231235959")
-        & text.substr(14, 1).between("0", "9")
-    )
-    year = F.call_function("div", digits, F.lit(10**10)).cast("int")
-    month, day_of_month, hour, minute, second = (
-        (F.call_function("div", digits, F.lit(10**place)) % 100).cast("int")
-        for place in (8, 6, 4, 2, 0)
-    )
-    month_start = F.add_months(F.lit(date(1970, 1, 1)), (year - 1970) * 12 + month - 1)
-    real = (
-        month.between(1, 12)
-        & (F.dayofmonth(day) == day_of_month)
-        & (hour < 24)
-        & (minute < 60)
-        & (second < 60)
-    )
-    seconds = F.unix_date(day).cast("long") * DAY + hour * HOUR + minute * MINUTE + second
     return (
-        rows.withColumn("_digits", F.when(well_formed, text.try_cast("long")))
-        .withColumn("_day", F.date_add(month_start, day_of_month - 1))
+        rows.withColumn("_digits", F.expr(_DIGITS))
+        .withColumn("_day", F.expr(_DAY))
         # Exploding one value keeps Catalyst from copying the parse into each later filter on it.
-        .withColumn("epoch_second", F.explode(F.array(F.when(real, seconds))))
+        .withColumn("epoch_second", F.expr(f"explode(array({_EPOCH_SECOND}))"))
         .drop("_digits", "_day")
     )
 

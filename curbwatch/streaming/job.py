@@ -75,12 +75,14 @@ def upsert_into(
     complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregate; ``complete`` may add columns to its rows."""
+    # Writing a batch out runs it once and whole, as the state store needs even for a repeated one.
+    changed = FolderSet(table.spark, f"{table.path}/incoming", updates.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs every partition, which the state store needs even for a repeated batch.
-        with cached(batch):
-            if batch.count():
-                table.upsert(complete(batch), keys, f"batch-{batch_id}")
+        changed.replace_all(batch)
+        rows = changed.read()
+        if not rows.isEmpty():
+            table.upsert(complete(rows), keys, f"batch-{batch_id}")
 
     return updates.writeStream.outputMode("update").foreachBatch(store)
 
