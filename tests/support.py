@@ -1,21 +1,51 @@
-"""Helpers for comparing results, and for running a plan's SQL in DuckDB."""
+"""Helpers for starting Spark, comparing results, and running a plan's SQL in DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.sources.tables import TABLE_SCHEMAS, table_path
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def local_session(scratch: Path, time_zone: str) -> SparkSession:
+    """A single-machine session, tuned for many tiny jobs, that writes only below ``scratch``."""
+    settings = {
+        "spark.checkpoint.dir": scratch / "shared",
+        "spark.sql.warehouse.dir": scratch / "warehouse",
+        "spark.sql.session.timeZone": time_zone,
+        "spark.sql.shuffle.partitions": 4,
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+    }
+    spark = SparkSession.builder.master("local[8]").config(map=settings).getOrCreate()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection with a view for each warehouse table."""
+    """An in-process connection with a copy of each warehouse table."""
     connection = duckdb.connect()
     for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{table_path(data_dir, name)}')")
+        path = table_path(data_dir, name)
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path}')")
     return connection
 
 
@@ -47,10 +77,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """``result`` has the columns, types and rows that DuckDB gives for ``sql``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """``result`` has the columns, types and rows that DuckDB gives; returns how many rows."""
     with duckdb_over(data_dir) as connection:
         cursor = connection.execute(sql)
         types = [(column[0], str(column[1]).lower()) for column in cursor.description]
         assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
-        assert_same_rows(result, cursor.fetchall())
+        expected = cursor.fetchall()
+    assert_same_rows(result, expected)
+    return len(expected)
