@@ -45,7 +45,9 @@ def alert_counts_by_zone_day(feeds: CityFeeds) -> DataFrame:
     return (
         condensed_alerts(feeds)
         .groupBy("zone_id", "date")
-        .agg(*by_type, F.sum("rows").alias("alerts"), F.count_distinct("sensor_id").alias("sensors"))
+        .agg(
+            *by_type, F.sum("rows").alias("alerts"), F.count_distinct("sensor_id").alias("sensors")
+        )
     )
 
 

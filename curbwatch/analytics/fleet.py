@@ -19,7 +19,7 @@ _BEFORE_ALL_TIMES = -(2**62)
 
 
 def zone_fleet_coverage(sensors: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each zone's distinct sensors and active sensors, and the latter per km² and 1000 residents."""
+    """Each zone's distinct sensors and active ones, and the latter per km² and 1000 residents."""
     named = F.col("sensor_id").isNotNull()
     fleet = (
         validate_sensors(sensors)
@@ -52,7 +52,7 @@ def zone_fleet_coverage(sensors: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``status`` each sensor takes on at each ``instant``; the most severe record wins a tie."""
+    """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
     initial = registered(sensors).withColumn("instant", F.lit(_BEFORE_ALL_TIMES))
     later = registered(updates).withColumn("instant", clock.epoch_micros(F.col("received_at")))
     most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES)
@@ -90,7 +90,9 @@ def status_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def availability(sensors: DataFrame, updates: DataFrame, since: datetime, until: datetime) -> DataFrame:
+def availability(
+    sensors: DataFrame, updates: DataFrame, since: datetime, until: datetime
+) -> DataFrame:
     """Each sensor's seconds in each status from ``since`` up to ``until``, and its outages.
 
     ``availability`` is the active share of the time in which the sensor had a status at all. An
@@ -117,7 +119,7 @@ def availability(sensors: DataFrame, updates: DataFrame, since: datetime, until:
 def silent_active_sensors(
     sensors: DataFrame, weather: DataFrame, traffic: DataFrame, patience_seconds: int = 36 * HOUR
 ) -> DataFrame:
-    """Sensors listed as ACTIVE that never sent, or not within the patience before the newest row."""
+    """ACTIVE sensors that never sent, or not within the patience before the newest row."""
     arrivals = both_feeds(weather, traffic)
     now = arrivals.agg(F.max("received_at")).scalar()
     last_signs = arrivals.groupBy("sensor_id").agg(F.max("received_at").alias("last_received"))
@@ -167,7 +169,7 @@ def reporting_gaps(
 
 
 def stuck_temperature_runs(readings: DataFrame, min_points: int = 4) -> DataFrame:
-    """Stretches in which a thermometer gave exactly the same value at ``min_points`` times or more."""
+    """Stretches in which a thermometer gave the very same value ``min_points`` times or more."""
     points = (
         readings.groupBy("sensor_id", "epoch_second")
         .agg(F.max("temperature").alias("temperature"))

@@ -15,7 +15,9 @@ from curbwatch.workspace import materialize
 NEIGHBOUR_RADIUS_M = 300
 
 
-def nearest_weather_sensor(readings: DataFrame, events: DataFrame, positions: DataFrame) -> DataFrame:
+def nearest_weather_sensor(
+    readings: DataFrame, events: DataFrame, positions: DataFrame
+) -> DataFrame:
     """For each counter that sends no weather, the nearest sensor that does, however far away."""
     senders = materialize(
         both_feeds(readings, events)

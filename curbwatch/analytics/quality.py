@@ -25,12 +25,12 @@ def feed_quality_daily(weather: DataFrame, traffic: DataFrame, sensors: DataFram
     """
 
     def judged(feed: DataFrame, record_id: str, feed_rules: rules.Rules) -> DataFrame:
-        return clock.with_epoch_second(feed).select(
+        return clock.with_event_ts(feed).select(
             _arrival_day(),
             "sensor_id",
             F.col(record_id).isNotNull().alias("identified"),
             rules.breaks(feed_rules).alias("rejected"),
-            F.col("epoch_second").isNull().alias("bad_timestamp"),
+            F.col("event_ts").isNull().alias("bad_timestamp"),
         )
 
     listed = sensors.select("sensor_id", F.lit(True).alias("listed")).distinct()
@@ -71,7 +71,7 @@ def feed_quality_daily(weather: DataFrame, traffic: DataFrame, sensors: DataFram
 
 
 def measure_profile(weather: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Per feed, raw measure and day of arrival: missing values and the spread of the finite ones."""
+    """Per feed, raw measure and day of arrival: missing values, and the finite ones' spread."""
 
     def statistics(measure: str) -> Column:
         raw = F.col(measure).cast("double")
@@ -132,7 +132,7 @@ def delivery_delay_daily(
     readings: DataFrame, events: DataFrame, late_seconds: int = clock.HOUR
 ) -> DataFrame:
     """Per feed and day of measurement: early and late rows, and exact percentiles of the delay."""
-    received = clock.floor_div(clock.epoch_micros(F.col("received_at")), clock.MICROS)
+    received = clock.epoch_second(F.col("received_at"))
     delays = both_feeds(readings, events).withColumn("delay", received - F.col("epoch_second"))
     delay, rows = F.col("delay"), F.col("count")
     return (

@@ -62,7 +62,9 @@ def hourly_rain(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
     )
 
 
-def rain_effect_on_traffic(readings: DataFrame, events: DataFrame, sensor_zones: DataFrame) -> DataFrame:
+def rain_effect_on_traffic(
+    readings: DataFrame, events: DataFrame, sensor_zones: DataFrame
+) -> DataFrame:
     """Speed and share of accident reports per zone, class of rain and peak flag."""
     rain = F.col("rain")
     rain_class = (

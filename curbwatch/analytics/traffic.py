@@ -67,8 +67,10 @@ def peak_hour_slowdown(events: DataFrame) -> DataFrame:
     )
 
 
-def district_rollup(events: DataFrame, sensor_zones: DataFrame, zone_residents: DataFrame) -> DataFrame:
-    """Vehicles and accident reports at the ``level`` of zones, districts and the city, with rates."""
+def district_rollup(
+    events: DataFrame, sensor_zones: DataFrame, zone_residents: DataFrame
+) -> DataFrame:
+    """Vehicles, accident reports and their rates per ``level``: zone, district and city."""
     figures = ("population", "vehicles", "accident_reports")
     level = label_of(F.grouping_id().cast("int"), ("zone", "district"))
     zones = zone_residents.join(_zone_sums(events, sensor_zones), "zone_id", "left")
@@ -85,13 +87,15 @@ def district_rollup(events: DataFrame, sensor_zones: DataFrame, zone_residents:
             "zone_id",
             *figures,
             F.try_divide("vehicles", "population").alias("vehicles_per_resident"),
-            F.try_divide(F.col("accident_reports") * 1e6, "vehicles").alias("accidents_per_million"),
+            F.try_divide(F.col("accident_reports") * 1e6, "vehicles").alias(
+                "accidents_per_million"
+            ),
         )
     )
 
 
 def zone_rolling_week(events: DataFrame, sensor_zones: DataFrame) -> DataFrame:
-    """Per zone and day: figures of the seven calendar days up to it, and the ratio to a week ago."""
+    """Per zone and day: figures of the seven days up to it, and the ratio to a week ago."""
     days = Window.partitionBy("zone_id").orderBy("day_number")
     week, week_ago = days.rangeBetween(-6, 0), days.rangeBetween(-7, -7)
     mean_speed = F.sum("speed_sum").over(week) / F.sum("events").over(week)
@@ -111,7 +115,7 @@ def zone_rolling_week(events: DataFrame, sensor_zones: DataFrame) -> DataFrame:
 
 
 def top_congested_sensors(events: DataFrame, sensor_zones: DataFrame, top: int = 3) -> DataFrame:
-    """The ``top`` counters of each zone and week by critical hours, then by vehicles caught in them.
+    """The ``top`` counters of each zone and week by critical hours, then by vehicles in them.
 
     Spark applies the limit on both sides of the ranking's shuffle, so a large zone stays cheap.
     """
@@ -169,8 +173,8 @@ def congestion_episodes(events: DataFrame, max_step_seconds: int = 3 * HOUR) ->
 def accident_speed_impact(events: DataFrame, span_seconds: int = 2 * HOUR) -> DataFrame:
     """A counter's events and speed in the spans before and after each accident's onset.
 
-    An onset is an accident report without another in the span before it. Time is cut into blocks one
-    span long: only a block's first report can be an onset, and an event can only matter to the
+    An onset is an accident report without another in the span before it. Time is cut into blocks
+    one span long: only a block's first report can be an onset, and an event can only matter to the
     onsets of three blocks. So the range join is an equi-join with at most three partners per event.
     """
     time, onset = F.col("epoch_second"), F.col("onset")
@@ -227,7 +231,7 @@ def busiest_sixty_minutes(events: DataFrame) -> DataFrame:
         .where(F.col("day") == day)
         .groupBy("sensor_id", "day")
         .agg(
-            F.max(F.struct("volume", (-time).alias("earliness"), time.alias("start"))).alias("best"),
+            F.max(F.struct("volume", -time, time.alias("start"))).alias("best"),
             F.sum("vehicles").alias("day_vehicles"),
         )
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions import clock, metrics
 from curbwatch.operators import series
 from curbwatch.operators.feeds import in_zones
-from curbwatch.operators.joins import lookup
+from curbwatch.operators.joins import join_back
 
 _ZONE_HOUR = ["zone_id", "epoch_hour"]
 
@@ -16,7 +16,8 @@ def temperature_outliers(
 ) -> DataFrame:
     """Readings more than ``degrees`` from the exact median of their zone and clock hour.
 
-    Hours with fewer than ``min_readings`` aren't judged. An even count takes the lower middle value.
+    Hours with fewer than ``min_readings`` aren't judged. An even count takes the lower middle
+    value.
     """
     zoned = in_zones(readings, sensor_zones)
     medians = (
@@ -29,7 +30,7 @@ def temperature_outliers(
         .where(F.col("group_readings") >= min_readings)
     )
     return (
-        lookup(zoned, medians, _ZONE_HOUR)
+        join_back(zoned, medians, _ZONE_HOUR, size="group_readings")
         .where(F.abs(F.col("temperature") - F.col("median_temp")) > degrees)
         .select(
             "reading_id",
@@ -44,7 +45,7 @@ def temperature_outliers(
 
 
 def extreme_weather_spells(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
-    """Each zone's spells of consecutive days with FROST, HEAT or WIND, and their most extreme value."""
+    """Each zone's spells of consecutive days with FROST, HEAT or WIND, and their peak value."""
     kinds = F.array(*(F.when(holds, kind) for kind, holds in metrics.extreme_kinds().items()))
     kind = F.col("kind")
     value = F.when(kind == "WIND", F.col("wind_speed")).otherwise(F.col("temperature"))
@@ -73,7 +74,7 @@ def extreme_weather_spells(readings: DataFrame, sensor_zones: DataFrame) -> Data
 def population_exposure(
     readings: DataFrame, sensor_zones: DataFrame, zone_residents: DataFrame
 ) -> DataFrame:
-    """Per district and day: the zones and residents with extreme weather, and their person-hours."""
+    """Per district and day: the zones, residents and person-hours with extreme weather."""
     return (
         in_zones(readings.where(metrics.is_extreme_weather()), sensor_zones)
         .groupBy("zone_id", "day")
@@ -88,8 +89,10 @@ def population_exposure(
     )
 
 
-def night_heat_island(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame) -> DataFrame:
-    """Per built-up zone and night, its mean temperature and the ``excess`` over all parks together."""
+def night_heat_island(
+    readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame
+) -> DataFrame:
+    """Per built-up zone and night, its mean temperature and the ``excess`` over all parks."""
     at_night = metrics.time_slot(clock.hour_of_day(F.col("epoch_hour"))) == "Night"
     park_sum, park_readings = (
         F.sum(F.when(F.col("is_park"), F.col(name))).over(Window.partitionBy("day"))

@@ -1,24 +1,42 @@
-"""The command line: ``python -m curbwatch batch | run | list``."""
+"""The command line: ``python -m curbwatch batch | run | stream | list``."""
 
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from curbwatch.batch import run_batch
 from curbwatch.config import BatchConfig
-from curbwatch.plans.catalog import all_plans
+from curbwatch.plans.catalog import Plan, all_plans
+from curbwatch.plans.live import LIVE_JOBS, live_job
+from curbwatch.plans.warehouse import Warehouse
+
+# How a plan's parameter is read from the command line, by its annotation; any other is text.
+_PARAMETER_FORMATS = {
+    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DD[THH:MM]"},
+    Sequence[str]: {"nargs": "+"},
+}
+# Spark's errors for a mistyped path, which need no stack trace.
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command named by ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_ERRORS:
+            raise
+        raise SystemExit(f"curbwatch: {error.getMessage()}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="curbwatch", description="City sensor analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="curbwatch", description="City sensor analytics on Spark")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     batch = commands.add_parser("batch", help="turn the four raw feeds into the three datasets")
@@ -26,15 +44,45 @@ def _parser() -> argparse.ArgumentParser:
     batch.set_defaults(command=_batch)
 
     run = commands.add_parser("run", help="run one named job over a warehouse folder")
-    run.add_argument("job", choices=all_plans(), metavar="job", help="a name from 'list'")
-    run.add_argument("data_dir", help="folder with the warehouse's Parquet tables")
-    run.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
-    run.set_defaults(command=_run)
+    jobs = run.add_subparsers(required=True, metavar="job", help="a name from 'list'")
+    for name, plan in all_plans().items():
+        _add_plan_arguments(jobs.add_parser(name, description=_summary(plan)), plan)
+
+    stream = commands.add_parser("stream", help="follow a warehouse's feeds as they gain files")
+    stream.add_argument("job", choices=LIVE_JOBS, metavar="job", help=", ".join(LIVE_JOBS))
+    stream.add_argument("data_dir", help="folder with the warehouse's Parquet tables")
+    stream.add_argument("output", help="folder for the job's table and checkpoint")
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--interval", default="1 minute", help="default: %(default)s")
+    pace.add_argument("--once", action="store_true", help="catch up, show some rows and stop")
+    stream.set_defaults(command=_stream)
 
     commands.add_parser("list", help="name and describe all jobs").set_defaults(command=_list)
     return parser
 
 
+def _add_plan_arguments(parser: argparse.ArgumentParser, plan: Plan) -> None:
+    parser.add_argument("data_dir", help="folder with the warehouse's Parquet tables")
+    parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    for parameter in _own_parameters(plan):
+        parser.add_argument(
+            f"--{parameter.name.replace('_', '-')}",
+            default=parameter.default,
+            help=f"default: {parameter.default or 'a new scratch folder'}",
+            **_PARAMETER_FORMATS.get(parameter.annotation, {}),
+        )
+    parser.set_defaults(command=_run, plan=plan)
+
+
+def _own_parameters(plan: Plan) -> list[inspect.Parameter]:
+    """A plan's parameters after ``spark`` and ``data_dir``."""
+    return list(inspect.signature(plan).parameters.values())[2:]
+
+
+def _summary(plan: Plan) -> str:
+    return inspect.getdoc(plan).splitlines()[0].replace("``", "")
+
+
 def _session(settings: Mapping[str, object]) -> SparkSession:
     return SparkSession.builder.appName("curbwatch").config(map=dict(settings)).getOrCreate()
 
@@ -49,13 +97,24 @@ def _batch(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = all_plans()[options.job](_session({}), options.data_dir)
+    chosen = {each.name: getattr(options, each.name) for each in _own_parameters(options.plan)}
+    result = options.plan(_session({}), options.data_dir, **chosen)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(truncate=40)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    city = Warehouse(_session({}), options.data_dir)
+    job = live_job(LIVE_JOBS[options.job], city, options.output)
+    if options.once:
+        job.catch_up()
+        job.read().show(truncate=40)
+    else:
+        job.start(options.interval).awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, plan in all_plans().items():
-        print(f"{name:30} {inspect.getdoc(plan).splitlines()[0].replace('``', '')}")
+        print(f"{name:30} {_summary(plan)}")

@@ -2,8 +2,8 @@
 
 Devices report local time without a zone. Spark's ``to_timestamp``, ``date_trunc``, ``date_format``
 and ``timestampdiff`` pass through the session's zone, which shifts times that fall into a
-daylight-saving gap. So times are handled as counts from 1970-01-01 00:00 on the wall clock, and
-become ``timestamp_ntz`` only for output.
+daylight-saving gap. So times are ``timestamp_ntz``, and arithmetic is done on counts from
+1970-01-01 00:00 on the wall clock.
 """
 
 from datetime import datetime, timedelta
@@ -18,26 +18,16 @@ MICROS = 1_000_000
 
 EPOCH = datetime(1970, 1, 1)
 
-# The three steps of parsing a yyyyMMddHHmmss text. The cast forgives a sign and padding, so both
-# ends must be digits. A day beyond its month's end rolls over, which is how it is recognised.
-_DIGITS = """
-    CASE WHEN octet_length(timestamp) = 14
-          AND timestamp >= '0001' AND timestamp <= '99991231235959'
-          AND substr(timestamp, 14) BETWEEN '0' AND '9'
-         THEN try_cast(timestamp AS bigint) END
-"""
-_DAY = """
-    date_add(
-        add_months(DATE '1970-01-01',
-                   int((_digits div 10000000000 - 1970) * 12 + _digits div 100000000 % 100 - 1)),
-        int(_digits div 1000000 % 100 - 1))
-"""
-_EPOCH_SECOND = """
-    CASE WHEN _digits div 100000000 % 100 BETWEEN 1 AND 12
-          AND _digits div 1000000 % 100 = dayofmonth(_day)
-          AND _digits div 10000 % 100 < 24 AND _digits div 100 % 100 < 60 AND _digits % 100 < 60
-         THEN unix_date(_day) * 86400L
-              + _digits div 10000 % 100 * 3600 + _digits div 100 % 100 * 60 + _digits % 100 END
+_SECOND = "INTERVAL '1' SECOND"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
+# yyyyMMddHHmmss without the year 0 and the second 60, both of which Spark would accept.
+_DEVICE_TIME = r"\A(?!0000)\d{12}[0-5]\d\z"
+# Taking one integer apart is about twice as fast as Spark's pattern parser.
+_TIME_OF_DIGITS = """
+    try_make_timestamp_ntz(
+        _digits div 10000000000, _digits div 100000000 % 100, _digits div 1000000 % 100,
+        _digits div 10000 % 100, _digits div 100 % 100, int(_digits % 100))
 """
 
 
@@ -53,7 +43,7 @@ def to_epoch_second(moment: datetime) -> int:
 
 def from_epoch_second(seconds: Column) -> Column:
     """The ``timestamp_ntz`` for a count of wall-clock seconds."""
-    return wall_literal(EPOCH) + seconds * F.expr("INTERVAL '1' SECOND")
+    return wall_literal(EPOCH) + seconds * F.expr(_SECOND)
 
 
 def from_epoch_hour(hours: Column) -> Column:
@@ -63,12 +53,17 @@ def from_epoch_hour(hours: Column) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """The ``timestamp_ntz`` for a count of wall-clock microseconds."""
-    return wall_literal(EPOCH) + micros * F.expr("INTERVAL '0.000001' SECOND")
+    return wall_literal(EPOCH) + micros * F.expr(_MICROSECOND)
 
 
 def epoch_micros(moment: Column) -> Column:
     """A ``timestamp_ntz`` as wall-clock microseconds, exactly."""
-    return ((moment - wall_literal(EPOCH)).cast("decimal(19,6)") * MICROS).cast("long")
+    return F.call_function("div", moment - wall_literal(EPOCH), F.expr(_MICROSECOND))
+
+
+def epoch_second(moment: Column) -> Column:
+    """A ``timestamp_ntz`` as wall-clock seconds, rounded down."""
+    return floor_div(epoch_micros(moment), MICROS)
 
 
 def floor_div(value: Column, size: int) -> Column:
@@ -96,30 +91,21 @@ def compact_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed_date(text).try_cast("date"))
 
 
-def with_epoch_second(rows: DataFrame) -> DataFrame:
-    """Add ``epoch_second``: the time of a real 14-digit yyyyMMddHHmmss ``timestamp``, else null.
-
-    The text is read as one integer and taken apart by arithmetic, which is about four times faster
-    than Spark's pattern parser. Every job pays this cost for every row.
-    """
+def with_event_ts(rows: DataFrame) -> DataFrame:
+    """Add ``event_ts``: the time of a real 14-digit yyyyMMddHHmmss ``timestamp``, else null."""
+    text = F.col("timestamp")
     return (
-        rows.withColumn("_digits", F.expr(_DIGITS))
-        .withColumn("_day", F.expr(_DAY))
+        rows.withColumn("_digits", F.when(text.rlike(_DEVICE_TIME), text.try_cast("long")))
         # Exploding one value keeps Catalyst from copying the parse into each later filter on it.
-        .withColumn("epoch_second", F.expr(f"explode(array({_EPOCH_SECOND}))"))
-        .drop("_digits", "_day")
+        .withColumn("event_ts", F.expr(f"explode(array({_TIME_OF_DIGITS}))"))
+        .drop("_digits")
     )
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add ``event_ts`` and its yyyy-MM-dd text ``date``; both are null unless the time is real."""
-    seconds = F.col("epoch_second")
-    return (
-        with_epoch_second(rows)
-        .withColumn("event_ts", from_epoch_second(seconds))
-        .withColumn("date", F.when(seconds.isNotNull(), dashed_date(F.col("timestamp"))))
-        .drop("epoch_second")
-    )
+    is_real = F.col("event_ts").isNotNull()
+    return with_event_ts(rows).withColumn("date", F.when(is_real, dashed_date(F.col("timestamp"))))
 
 
 def with_installation_dt(sensors: DataFrame) -> DataFrame:

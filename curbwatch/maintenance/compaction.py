@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import rules
 from curbwatch.functions.numeric import total
+from curbwatch.session import session_settings
 from curbwatch.sources.files import read_traffic_csv
-from curbwatch.workspace import session_settings
 
 
 def compact_traffic(

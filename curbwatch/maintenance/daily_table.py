@@ -21,8 +21,8 @@ class DailyZoneTable:
     """Sums and counts per zone and day, in folders by day and then zone.
 
     Because sums are stored and not means, a late row is simply added, and earlier feed rows are
-    never read again. The newest ``last_received`` marks how far the table has got; it is stored with
-    the sums, so the two can't disagree after a crash.
+    never read again. The newest ``last_received`` marks how far the table has got; it is stored
+    with the sums, so the two can't disagree after a crash.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -66,5 +66,10 @@ class DailyZoneTable:
             .otherwise("REVISED")
         )
         return self._table.read().select(
-            "zone_id", "day", "readings", "events", *daily.indicators_from_sums(), state.alias("state")
+            "zone_id",
+            "day",
+            "readings",
+            "events",
+            *daily.indicators_from_sums(),
+            state.alias("state"),
         )

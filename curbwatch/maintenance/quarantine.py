@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions import rules
+from curbwatch.session import side_by_side
 from curbwatch.sinks.folders import FolderSet
 
 
 def rejected_rows(feed: DataFrame, feed_rules: rules.Rules) -> DataFrame:
     """The rows that break a rule, whole, with the offending columns as ``reasons``."""
-    return feed.where(rules.breaks(feed_rules)).withColumn("reasons", rules.broken_columns(feed_rules))
+    rejects = feed.where(rules.breaks(feed_rules))
+    return rejects.withColumn("reasons", rules.broken_columns(feed_rules))
 
 
 def quarantine(
@@ -27,11 +29,14 @@ def quarantine(
         "traffic": (traffic, "event_id", rules.traffic_rules()),
         "zones": (zones, "zone_id", rules.zone_rules()),
     }
-    index = []
-    for name, (feed, record_id, feed_rules) in feeds.items():
+
+    def store(name: str) -> DataFrame:
+        feed, record_id, feed_rules = feeds[name]
         rejects = rejected_rows(feed, feed_rules)
         folder = FolderSet(feed.sparkSession, f"{path.rstrip('/')}/{name}", rejects.schema)
         folder.replace_all(rejects)
-        columns = (F.lit(name).alias("feed"), F.col(record_id).alias("record_id"), "reasons")
-        index.append(folder.read().select(*columns))
-    return reduce(DataFrame.unionByName, index)
+        return folder.read().select(
+            F.lit(name).alias("feed"), F.col(record_id).alias("record_id"), "reasons"
+        )
+
+    return reduce(DataFrame.unionByName, side_by_side(sensors.sparkSession, store, feeds))

@@ -13,8 +13,8 @@ from curbwatch.sinks.table import StoredTable
 class EventTable:
     """Traffic events without resends, in which the last valid correction of each event wins.
 
-    An event is filed under the day it was first received. Corrections follow within days, so a merge
-    rewrites a few recent folders however long the history is.
+    An event is filed under the day it was first received. Corrections follow within days, so a
+    merge rewrites a few recent folders however long the history is.
     """
 
     _PRECEDENCE = (

@@ -22,8 +22,8 @@ def accident_risk(
     """``risk`` for each counter and hour with events in the ``days`` from the full hour ``cutoff``.
 
     A logistic regression, fitted on the hours before the cutoff, weighs the counter's record of
-    accidents, the state of the road an hour earlier, the time of day and the zone's rain. No feature
-    looks at traffic of the scored hour or later.
+    accidents, the state of the road an hour earlier, the time of day and the zone's rain. No
+    feature looks at traffic of the scored hour or later.
     """
     first_hour = clock.to_epoch_second(cutoff) // clock.HOUR
     hour, accident = F.col("epoch_hour"), F.col("had_accident")
@@ -34,7 +34,9 @@ def accident_risk(
     history = materialize(
         events.where(hour < first_hour + 24 * days)
         .groupBy("sensor_id", hour)
-        .agg(F.bool_or(is_accident()).alias("had_accident"), F.bool_or(is_critical()).alias("jammed"))
+        .agg(
+            F.bool_or(is_accident()).alias("had_accident"), F.bool_or(is_critical()).alias("jammed")
+        )
         .withColumns(
             {
                 "accident_before": adjacent & F.lag(accident).over(in_time),

@@ -1,105 +1,143 @@
 """Each thermometer's constant offset from the other sensors of its zone.
 
 A temperature is modelled as a level per zone and clock hour plus a bias per sensor, minimising the
-squared errors plus the squared biases. Given the biases, a level is just a mean. Substituting it
-leaves one linear system ``M bias = rhs`` per zone, where for any vector v over sensors
+squared errors plus the squared biases. Given the levels, a sensor's best bias is its summed error
+divided by its readings plus one. Substituting that leaves one linear system per zone, with an
+unknown per hour however large the fleet is.
 
-    (M v)[sensor] = v[sensor] + sum over its readings of (v[sensor] - mean of v in that zone-hour).
-
-M is never built, since it has an entry for every two sensors of a zone. Conjugate gradients need
-only products with it, and a product is two aggregations over the sensor-hour counts.
+The systems are solved side by side with conjugate gradients. Their matrices are never built: a step
+needs only one product with them, and that is one pass over the readings' sensor-hour counts, which
+shuffles nothing but sums per zone and hour. A zone drops out as soon as it is solved.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.numeric import ratio_of_sums
-from curbwatch.operators.joins import lookup
+from curbwatch.operators.joins import join_back
+from curbwatch.session import cached, task_slots
 from curbwatch.workspace import materialize
 
 _ZONE_HOUR = ["zone_id", "epoch_hour"]
 
 
 def sensor_biases(
-    readings: DataFrame, sensor_zones: DataFrame, tolerance: float = 0.005, max_steps: int = 1000
+    readings: DataFrame, sensor_zones: DataFrame, tolerance: float = 0.01, max_steps: int = 1000
 ) -> DataFrame:
-    """Each sensor's ``bias`` in degrees, within ``tolerance`` of the exact minimum.
-
-    The bound is proven: M has no positive entry off its diagonal and its rows add up to 1, so no
-    bias is further from the solution than the largest residual. All zones are solved side by side.
-    """
-    cells = materialize(
+    """Each sensor's ``bias`` in degrees, provably within ``tolerance`` of the exact minimum."""
+    # Centring the biases afterwards can double their error.
+    is_solved = F.col("error_bound") <= tolerance / 2
+    with cached(_sensor_hours(readings, sensor_zones)) as cells:
+        states = [materialize(_starting_levels(cells), "levels")]
+        while not (unsolved := states[-1].where(~is_solved)).isEmpty():
+            if len(states) > max_steps:
+                raise RuntimeError(f"the biases did not settle within {max_steps} steps")
+            states.append(materialize(_step(cells, unsolved), "levels"))
+        solved = reduce(DataFrame.unionByName, states).where(is_solved)
+        biases = _best_biases(cells, solved.select(*_ZONE_HOUR, "count", "level"))
+        return _centred(materialize(biases, "biases"))
+
+
+def _sensor_hours(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
+    """The number (``weight``) and mean of each sensor's readings per hour, grouped by sensor."""
+    return (
         readings.groupBy("sensor_id", "epoch_hour")
-        .agg(F.count("*").alias("weight"), F.avg("temperature").alias("value"))
-        .join(sensor_zones, "sensor_id"),
-        "sensor-hours",
+        .agg(F.count("*").alias("weight"), F.avg("temperature").alias("temperature"))
+        .repartition(task_slots(readings.sparkSession), "sensor_id")
+        .join(sensor_zones, "sensor_id")
+        .withColumn("readings", F.sum("weight").over(Window.partitionBy("sensor_id")))
+    )
+
+
+def _starting_levels(cells: DataFrame) -> DataFrame:
+    """The solver's state, one row per zone and hour, with each level at the hour's mean."""
+    weight = F.col("weight")
+    means = cells.groupBy(*_ZONE_HOUR).agg(
+        F.count("*").alias("count"),
+        F.sum(weight).alias("hour_weight"),
+        F.max(weight).alias("heaviest"),
+        F.sum(weight / (F.col("readings") + 1)).alias("row_sum"),
+        ratio_of_sums(weight * F.col("temperature"), weight).alias("level"),
     )
-    zero = F.lit(0.0)
-    state = materialize(
-        _hourly_deviations(cells)
-        .withColumnRenamed("deviation", "residual")
-        .withColumns({"bias": zero, "direction": zero, "image": zero}),
-        "calibration",
+    hours = _with_unexplained(cells, materialize(means, "levels"), _error(), "residual")
+    return _with_next_direction(hours.withColumns({"direction": F.lit(0.0), "energy": F.lit(1.0)}))
+
+
+def _step(cells: DataFrame, hours: DataFrame) -> DataFrame:
+    """Move each zone's levels along ``direction`` as far as that lowers its squared errors."""
+    direction, image = F.col("direction"), F.col("image")
+    stride = F.col("energy") / _zone_total(direction * image)
+    moved = _with_unexplained(cells, hours, direction, "image").withColumns(
+        {
+            "level": F.col("level") + stride * direction,
+            "residual": F.col("residual") - stride * image,
+        }
     )
-    for _ in range(max_steps):
-        if state.where(F.abs("residual") > tolerance).isEmpty():
-            return _centred(state)
-        state = materialize(_step(state, cells.drop("value")), "calibration")
-    raise RuntimeError(f"the biases did not settle within {max_steps} steps")
+    return _with_next_direction(moved.drop("image"))
 
 
-def _hourly_deviations(cells: DataFrame) -> DataFrame:
-    """Per sensor, its readings' summed ``deviation`` from the mean ``value`` of their zone-hour."""
-    weight, value = F.col("weight"), F.col("value")
-    levels = cells.groupBy(*_ZONE_HOUR).agg(ratio_of_sums(weight * value, weight).alias("level"))
+def _with_unexplained(cells: DataFrame, hours: DataFrame, error: Column, name: str) -> DataFrame:
+    """Add to ``hours`` what remains of their readings' summed ``error`` after the best biases."""
+    weight = F.col("weight")
+    bias = F.sum(weight * error).over(Window.partitionBy("sensor_id")) / (F.col("readings") + 1)
+    figures = [column for column in [*hours.columns, name] if column not in _ZONE_HOUR]
     return (
-        lookup(cells, levels, _ZONE_HOUR)
-        .groupBy("sensor_id", "zone_id")
-        .agg(
-            F.sum(weight).alias("readings"),
-            F.sum(weight * (value - F.col("level"))).alias("deviation"),
-        )
+        join_back(cells, hours, _ZONE_HOUR)
+        .select(*_ZONE_HOUR, (weight * (error - bias)).alias(name))
+        .unionByName(hours, allowMissingColumns=True)
+        .groupBy(*_ZONE_HOUR)
+        .sum(*figures)
+        .toDF(*_ZONE_HOUR, *figures)
     )
 
 
-def _step(state: DataFrame, counts: DataFrame) -> DataFrame:
-    """One step of conjugate gradients, preconditioned by each sensor's number of readings."""
-    residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    guess, guess_image = F.col("value"), F.col("value") + F.col("deviation")
-    guessed = state.withColumn("value", residual / (F.col("readings") + 1))
-    product = _hourly_deviations(counts.join(guessed.select("sensor_id", "value"), "sensor_id"))
-    guessed = materialize(
-        guessed.join(product.select("sensor_id", "deviation"), "sensor_id"), "calibration"
-    )
+def _with_next_direction(hours: DataFrame) -> DataFrame:
+    """Turn ``direction`` towards the preconditioned residual, and renew the ``error_bound``.
 
-    def quotient(numerator: Column, denominator: Column) -> Column:
-        return F.when(denominator > 1e-30, numerator / denominator).otherwise(0.0)
+    Raising all levels and lowering all biases alike hardly changes the errors, which would make for
+    many steps. So the preconditioner solves for that common shift outright.
 
-    overlap = F.sum(guess * image)
-    carry = -quotient(overlap, F.sum(direction * image))
-    stride = quotient(F.sum(guess * residual), F.sum(guess * guess_image) + carry * overlap)
-    scalars = guessed.groupBy("zone_id").agg(carry.alias("carry"), stride.alias("stride"))
+    The normal equations of the biases have no positive entry off the diagonal, and each row adds up
+    to 1. So no bias is further off than the largest of their residuals, and a sensor's residual is
+    its share of the residuals of the hours it reported in.
+    """
+    residual, guess = F.col("residual"), F.col("guess")
+    per_reading = residual / F.col("hour_weight")
+    energy = _zone_total(residual * guess)
     return (
-        lookup(guessed, scalars, ["zone_id"])
+        hours.withColumn("guess", per_reading + _zone_total(residual) / _zone_total("row_sum"))
         .withColumns(
             {
-                "direction": guess + F.col("carry") * direction,
-                "image": guess_image + F.col("carry") * image,
+                "direction": guess + energy / F.col("energy") * F.col("direction"),
+                "energy": energy,
+                "error_bound": _zone_total(F.abs(per_reading) * F.col("heaviest")),
             }
         )
-        .withColumns(
-            {
-                "bias": F.col("bias") + F.col("stride") * direction,
-                "residual": residual - F.col("stride") * image,
-            }
-        )
-        .select(*state.columns)
+        .drop("guess")
     )
 
 
-def _centred(state: DataFrame) -> DataFrame:
+def _best_biases(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    return (
+        join_back(cells, levels, _ZONE_HOUR)
+        .groupBy("sensor_id", "zone_id", "readings")
+        .agg((F.sum(F.col("weight") * _error()) / (F.col("readings") + 1)).alias("bias"))
+    )
+
+
+def _centred(biases: DataFrame) -> DataFrame:
     """Shift each zone's biases to add up to 0, as those of the exact minimum do."""
-    shifts = state.groupBy("zone_id").agg(F.avg("bias").alias("shift"))
-    return lookup(state, shifts, ["zone_id"]).select(
-        "sensor_id", "zone_id", "readings", (F.col("bias") - F.col("shift")).alias("bias")
+    shifts = biases.groupBy("zone_id").agg(F.count("*").alias("count"), F.avg("bias").alias("mean"))
+    return join_back(biases, shifts, ["zone_id"]).select(
+        "sensor_id", "zone_id", "readings", (F.col("bias") - F.col("mean")).alias("bias")
     )
+
+
+def _error() -> Column:
+    return F.col("temperature") - F.col("level")
+
+
+def _zone_total(value: Column | str) -> Column:
+    return F.sum(value).over(Window.partitionBy("zone_id"))

@@ -19,7 +19,7 @@ _STEPS = 48
 
 
 def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """``predicted_density`` for every event but the labelled ones before ``cutoff``, which train it.
+    """``predicted_density`` for all events but the labelled ones before ``cutoff``, which train.
 
     ``role`` is TEST where there is a label to compare with, and FILL where there is none.
 
@@ -47,7 +47,8 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
     stepped = lookup(events, usual, ["sensor_id"], "left").withColumns(
         {name: step(*scale) for name, scale in _FEATURES.items()}
     )
-    return lookup(stepped.where(~trains), _label_grid(stepped.where(trains)), list(_FEATURES)).select(
+    grid = _label_grid(stepped.where(trains))
+    return lookup(stepped.where(~trains), grid, list(_FEATURES)).select(
         "event_id",
         "sensor_id",
         "event_ts",
@@ -60,7 +61,7 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _label_grid(training: DataFrame) -> DataFrame:
-    """The ``predicted_density`` of each of the grid's cells; the lightest if nothing is labelled."""
+    """The ``predicted_density`` of each cell of the grid; the lightest if nothing is labelled."""
     label = level_of(F.col("traffic_density"), DENSITIES).alias("label")
     examples = materialize(training.groupBy(*_FEATURES, label).count(), "examples")
     label_sizes = examples.groupBy("label").agg(F.sum("count").alias("label_size"))

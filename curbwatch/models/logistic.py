@@ -30,8 +30,9 @@ def fit_probability(
     if len(outcomes) < 2:
         return F.lit((outcomes.get(1.0, 0) + 0.5) / (rows + 1))
 
-    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(weightCol="count", regParam=penalty / rows, maxIter=50).fit(assembled)
+    regression = LogisticRegression(weightCol="count", regParam=penalty / rows, tol=1e-3)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    model = regression.fit(assembler.transform(examples))
     terms = zip(model.coefficients.toArray().tolist(), features.values())
     logit = model.intercept + sum(weight * value.cast("double") for weight, value in terms)
     return 1 / (1 + F.exp(-logit))

@@ -1,12 +1,12 @@
 """Groups of counters whose working days look alike."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import hour_of_day
-from curbwatch.operators.joins import lookup
+from curbwatch.session import side_by_side
 from curbwatch.workspace import materialize
 
 _HOURS = range(24)
@@ -15,17 +15,20 @@ _HOURS = range(24)
 def working_day_profiles(events: DataFrame) -> DataFrame:
     """The 24 hourly shares of Monday-to-Friday ``vehicles``, for counters that cover every hour."""
     hourly = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("vehicles"))) for hour in _HOURS))
+    busiest_hour = F.array_position("hourly", F.array_max("hourly")) - 1
     return (
         events.where(F.weekday("day") < 5)
         .groupBy("sensor_id", hour_of_day(F.col("epoch_hour")).alias("hour"))
         .agg(F.sum("vehicle_count").alias("vehicles"))
         .groupBy("sensor_id")
-        .agg(hourly.alias("hourly"), F.sum("vehicles").alias("vehicles"), F.count("*").alias("hours"))
+        .agg(
+            hourly.alias("hourly"), F.sum("vehicles").alias("vehicles"), F.count("*").alias("hours")
+        )
         .where((F.col("hours") == len(_HOURS)) & (F.col("vehicles") > 0))
         .select(
             "sensor_id",
             "vehicles",
-            (F.array_position("hourly", F.array_max("hourly")) - 1).cast("int").alias("busiest_hour"),
+            busiest_hour.cast("int").alias("busiest_hour"),
             F.transform("hourly", lambda count: count / F.col("vehicles")).alias("profile"),
         )
     )
@@ -37,19 +40,23 @@ def cluster_profiles(events: DataFrame, clusters: int = 4, restarts: int = 3) ->
     K-means can settle in a poor optimum, so the best of several ``restarts`` is used.
     """
     profiles = materialize(working_day_profiles(events), "profiles")
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, tol=1e-6, maxIter=100, predictionCol="cluster")
+        return k_means.fit(vectors)
+
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
-        fits = (
-            KMeans(k=clusters, seed=seed, tol=1e-6, maxIter=100, predictionCol="cluster").fit(vectors)
-            for seed in range(restarts)
-        )
-        assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(vectors)
+        models = side_by_side(events.sparkSession, fit, range(restarts))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    centres = assigned.groupBy("cluster").agg(mean_profile.alias("centre"))
-    squared = sum((F.col("profile")[hour] - F.col("centre")[hour]) ** 2 for hour in _HOURS)
-    return lookup(assigned, centres, ["cluster"]).select(
-        "sensor_id", "vehicles", "busiest_hour", "cluster", F.sqrt(squared).alias("distance")
+    # One row per cluster, whatever the size of the fleet.
+    centres = F.broadcast(assigned.groupBy("cluster").agg(mean_profile.alias("centre")))
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return assigned.join(centres, "cluster").select(
+        "sensor_id", "vehicles", "busiest_hour", "cluster", distance.alias("distance")
     )

@@ -11,7 +11,7 @@ WEEK_HOURS = 7 * 24
 
 
 def forecast_volume(events: DataFrame, start: datetime) -> DataFrame:
-    """``predicted_vehicles`` for the 168 hours from the full hour ``start``, next to the actual ones.
+    """Predicted and actual vehicles for the 168 hours from the full hour ``start``.
 
     The model is a seasonal mean with shrinkage. It begins at the counter's mean hour, and moves to
     its mean for that hour of the day, then for that hour on working days or weekends, then for that
@@ -42,7 +42,8 @@ def forecast_volume(events: DataFrame, start: datetime) -> DataFrame:
         .where(F.col("history") > 0)
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
         .withColumn("seen", F.try_element_at("slots", "slot"))
-        .select("sensor_id", (F.col("slot") + first_hour).cast("long").alias("epoch_hour"), "seen.*")
+        .withColumn("epoch_hour", (F.col("slot") + first_hour).cast("long"))
+        .select("sensor_id", "epoch_hour", "seen.*")
         .fillna(0, ["hours", "vehicles"])
     )
 

@@ -1,5 +1,6 @@
 """Scores for readings that pass validation but don't behave as their sensor normally does."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import clock, linalg
 from curbwatch.functions.numeric import finite, label_of
-from curbwatch.operators.joins import lookup
+from curbwatch.operators.joins import join_back, lookup
 from curbwatch.schemas import WEATHER_MEASURES
 from curbwatch.workspace import materialize
 
@@ -19,13 +20,15 @@ _TYPICAL_SPREAD = {
     "wind_speed": 4.0,
     "rainfall": 0.5,
 }
-# While learning, residuals are clipped to this many spreads, so that faults don't become normal.
+# Means and covariances take residuals clipped to this many spreads, so that spikes don't sway them.
 _CLIP = 8.0
 # Each sensor starts with this many imagined typical readings, which is all that a new one has.
 _PRIOR_READINGS = 5
-# A zone-hour needs this many readings to speak for itself; otherwise the whole city does.
+# A zone-hour needs this many sensors to speak for itself; otherwise the whole city does.
 _MIN_PEERS = 5
 
+_WHITENED = [f"whitened_{name}" for name in WEATHER_MEASURES]
+
 
 def anomaly_scores(
     readings: DataFrame, sensor_zones: DataFrame, cutoff: datetime, threshold: float = 6.0
@@ -37,89 +40,110 @@ def anomaly_scores(
     Mahalanobis distance from that normal, ``is_anomaly`` says that it exceeds ``threshold``, and
     ``suspect`` names the measure that is furthest off. ``drift`` is the distance of the mean of the
     sensor's whole day, in which noise cancels and a steady shift remains. A missing measure counts
-    as normal.
+    as agreeing with the other sensors.
     """
     residuals = materialize(_residuals(readings, sensor_zones), "residuals")
-    normals = _normals(residuals, F.col("epoch_second") < clock.to_epoch_second(cutoff))
-    offsets = [F.coalesce(F.col(name) - F.col(f"mean_{name}"), F.lit(0)) for name in WEATHER_MEASURES]
-    sizes = F.array(
-        *(F.abs(offset) / F.col(f"spread_{name}") for offset, name in zip(offsets, WEATHER_MEASURES))
-    )
-    whitened = [f"whitened_{name}" for name in WEATHER_MEASURES]
-    scored = linalg.with_whitened(lookup(residuals, normals, ["sensor_id"]), offsets, whitened)
-    scored = scored.withColumn("day", clock.day_of(F.col("epoch_second")))
-    # One imagined normal reading per day keeps a lone noisy one from passing as drift.
-    day_means = [F.sum(_clipped(F.col(name))) / (F.count("*") + 1) for name in whitened]
-    drifts = scored.groupBy("sensor_id", "day").agg(_length(day_means).alias("drift"))
-    score = _length([F.col(name) for name in whitened])
-    suspect = label_of(F.array_position(sizes, F.array_max(sizes)).cast("int") - 1, WEATHER_MEASURES)
-    return lookup(scored, drifts, ["sensor_id", "day"]).select(
+    normals = _normals(residuals, F.col("event_ts") < clock.wall_literal(cutoff))
+    scored = _with_distance(join_back(residuals, normals, ["sensor_id"]).drop("count"), "score")
+    sizes = F.array(*(F.abs(_offset(name)) / F.col(f"spread_{name}") for name in WEATHER_MEASURES))
+    furthest = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    scored = scored.withColumn("suspect", label_of(furthest, WEATHER_MEASURES))
+    return join_back(scored, _drifts(residuals, normals), ["sensor_id", "day"]).select(
         "reading_id",
         "sensor_id",
         "zone_id",
-        clock.from_epoch_second(F.col("epoch_second")).alias("event_ts"),
-        score.alias("score"),
-        (score > threshold).alias("is_anomaly"),
-        suspect.alias("suspect"),
+        "event_ts",
+        "score",
+        (F.col("score") > threshold).alias("is_anomaly"),
+        "suspect",
         "drift",
     )
 
 
-def _length(vector: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+def _clipped(name: str) -> Column:
+    return F.greatest(F.least(name, F.lit(_CLIP)), F.lit(-_CLIP))
+
+
+def _offset(name: str) -> Column:
+    return F.col(name) - F.col(f"mean_{name}")
 
 
-def _clipped(value: Column) -> Column:
-    return F.when(F.abs(value) > _CLIP, F.signum(value) * _CLIP).otherwise(value)
+def _with_distance(rows: DataFrame, name: str) -> DataFrame:
+    """Add the Mahalanobis distance of residuals that have been joined to their normal."""
+    whitened = linalg.with_whitened(rows, [*map(_offset, WEATHER_MEASURES)], _WHITENED)
+    return whitened.withColumn(name, F.sqrt(sum(F.col(part) * F.col(part) for part in _WHITENED)))
+
+
+def _consensus(votes: DataFrame, keys: Sequence[str], name: str, min_sensors: int) -> DataFrame:
+    """The median of each measure over the sensors of a group, as the struct ``name``."""
+    medians = (F.percentile_approx(each, 0.5, 200).alias(each) for each in WEATHER_MEASURES)
+    return votes.groupBy(*keys).agg(
+        F.sum("count").alias("count"),
+        F.when(F.count("*") >= min_sensors, F.struct(*medians)).alias(name),
+    )
 
 
 def _residuals(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
     """Each measure's distance from the consensus of its hour, in typical spreads."""
     measured = readings.withColumns({name: finite(F.col(name)) for name in WEATHER_MEASURES})
     zoned = lookup(measured, sensor_zones, ["sensor_id"], "left")
-    medians = F.struct(*(F.percentile_approx(name, 0.5, 200).alias(name) for name in WEATHER_MEASURES))
-    in_city = measured.groupBy("epoch_hour").agg(medians.alias("city"))
-    in_zone = (
-        zoned.groupBy("zone_id", "epoch_hour")
-        .agg(F.when(F.count("*") >= _MIN_PEERS, medians).alias("zone"))
-        .dropna()
-    )
-    compared = lookup(lookup(zoned, in_city, ["epoch_hour"]), in_zone, ["zone_id", "epoch_hour"], "left")
-    return compared.select(
-        "reading_id",
-        "sensor_id",
-        "zone_id",
-        "epoch_second",
-        *(
-            ((F.col(name) - F.coalesce(f"zone.{name}", f"city.{name}")) / spread).alias(name)
-            for name, spread in _TYPICAL_SPREAD.items()
+    # A sensor has one vote an hour, so one that floods the feed can't become the consensus.
+    votes = materialize(
+        zoned.groupBy("zone_id", "epoch_hour", "sensor_id").agg(
+            F.count("*").alias("count"), *(F.avg(name).alias(name) for name in WEATHER_MEASURES)
         ),
+        "sensor-hours",
+    )
+    in_city = _consensus(votes, ["epoch_hour"], "city", min_sensors=1)
+    in_zone = _consensus(votes, ["zone_id", "epoch_hour"], "zone", _MIN_PEERS)
+    compared = join_back(zoned, in_city, ["epoch_hour"]).drop("count")
+    compared = join_back(compared, in_zone, ["zone_id", "epoch_hour"], how="left")
+    residuals = (
+        ((F.col(name) - F.coalesce(f"zone.{name}", f"city.{name}")) / spread).alias(name)
+        for name, spread in _TYPICAL_SPREAD.items()
     )
+    kept = ("reading_id", "sensor_id", "zone_id", "event_ts", "day")
+    return compared.select(*kept, *residuals).fillna(0.0, WEATHER_MEASURES)
 
 
 def _normals(residuals: DataFrame, trains: Column) -> DataFrame:
     """Per sensor, each residual's mean and spread, and the Cholesky factor of their covariance."""
-    seen = {name: F.when(trains, _clipped(F.col(name))) for name in WEATHER_MEASURES}
-    means = residuals.groupBy("sensor_id").agg(
-        *(F.coalesce(F.avg(value), F.lit(0)).alias(f"mean_{name}") for name, value in seen.items())
-    )
-    centred = {name: F.coalesce(value - F.col(f"mean_{name}"), F.lit(0)) for name, value in seen.items()}
     triangle = [[(a, b) for b in WEATHER_MEASURES[: i + 1]] for i, a in enumerate(WEATHER_MEASURES)]
+    seen = F.count_if(trains)
 
     def covariance(a: str, b: str) -> Column:
-        products = F.sum(F.col(a) * F.col(b)) + (_PRIOR_READINGS if a == b else 0)
-        return (products / (F.count_if(trains) + _PRIOR_READINGS)).alias(f"{a}_by_{b}")
-
-    covariances = (
-        lookup(residuals, means, ["sensor_id"])
-        .withColumns(centred)
-        .groupBy(*means.columns)
-        .agg(*(covariance(a, b) for row in triangle for a, b in row))
+        products = F.coalesce(F.covar_pop(a, b) * seen, F.lit(0))
+        prior = _PRIOR_READINGS if a == b else 0
+        return ((products + prior) / (seen + _PRIOR_READINGS)).alias(f"{a}_by_{b}")
+
+    moments = (
+        residuals.withColumns({name: F.when(trains, _clipped(name)) for name in WEATHER_MEASURES})
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("count"),
+            *(F.coalesce(F.avg(name), F.lit(0)).alias(f"mean_{name}") for name in WEATHER_MEASURES),
+            *(covariance(a, b) for row in triangle for a, b in row),
+        )
     )
     lower = [[F.col(f"{a}_by_{b}") for a, b in row] for row in triangle]
-    normals = linalg.with_cholesky(covariances, lower).select(
-        *means.columns,
+    normals = linalg.with_cholesky(moments, lower).select(
+        "sensor_id",
+        "count",
+        *(f"mean_{name}" for name in WEATHER_MEASURES),
         *(F.sqrt(f"{name}_by_{name}").alias(f"spread_{name}") for name in WEATHER_MEASURES),
         *linalg.factor_columns(len(WEATHER_MEASURES)),
     )
     return materialize(normals, "sensor-normals")
+
+
+def _drifts(residuals: DataFrame, normals: DataFrame) -> DataFrame:
+    """Per sensor and day, how far the day's mean residuals are from the sensor's normal."""
+    days = residuals.groupBy("sensor_id", "day").agg(
+        F.count("*").alias("count"),
+        *(F.avg(_clipped(name)).alias(name) for name in WEATHER_MEASURES),
+    )
+    # One imagined normal reading per day keeps a lone noisy one from passing as drift.
+    drift = F.col("distance") * F.col("count") / (F.col("count") + 1)
+    return _with_distance(days.join(normals.drop("count"), "sensor_id"), "distance").select(
+        "sensor_id", "day", "count", drift.alias("drift")
+    )

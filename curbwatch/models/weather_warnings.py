@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions import clock, metrics
 from curbwatch.models.logistic import fit_probability
 from curbwatch.operators.feeds import in_zones
+from curbwatch.session import side_by_side
 from curbwatch.workspace import materialize
 
 HORIZON_HOURS = 24
@@ -18,15 +19,15 @@ _MIN_SHARE = 0.25
 _BELIEVABLE = {"wind_speed": (0, 250), "pressure": (870, 1090)}
 
 
-def extreme_weather_forecast(
+def forecast_extremes(
     readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame, cutoff: datetime
 ) -> DataFrame:
     """A ``probability`` per zone and ``kind``, issued at the end of each hour with readings.
 
-    Forecasts start at ``cutoff``. One logistic regression per kind learns from the earlier forecasts
-    whose 24 hours were over by then. It looks at the past day's extremes and at how temperature,
-    humidity and pressure are moving. ``occurred`` tells what happened, and is null while the
-    outcome is open.
+    Forecasts start at ``cutoff``. One logistic regression per kind learns from the earlier
+    forecasts whose 24 hours were over by then. It looks at the past day's extremes and at how
+    temperature, humidity and pressure are moving. ``occurred`` tells what happened, and is null
+    while the outcome is open.
     """
     first_hour = clock.to_epoch_second(cutoff) // clock.HOUR
     outlook = materialize(_outlook(readings, sensor_zones, zone_parks), "weather-outlook")
@@ -54,7 +55,7 @@ def extreme_weather_forecast(
             F.when(occurred | F.col("horizon_passed"), occurred).alias("occurred"),
         )
 
-    return reduce(DataFrame.unionByName, map(forecast, features))
+    return reduce(DataFrame.unionByName, side_by_side(outlook.sparkSession, forecast, features))
 
 
 def _outlook(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def _outlook(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame
     past_day, ahead = hours.rangeBetween(-23, 0), hours.rangeBetween(1, HORIZON_HOURS)
 
     def change_since_yesterday(measure: str, span: int) -> Column:
-        now, then = (F.avg(measure).over(hours.rangeBetween(1 - span - lag, -lag)) for lag in (0, 24))
-        return F.coalesce(now - then, F.lit(0))
+        now, then = (hours.rangeBetween(1 - span - lag, -lag) for lag in (0, 24))
+        return F.coalesce(F.avg(measure).over(now) - F.avg(measure).over(then), F.lit(0))
 
     last_hour = F.max("epoch_hour").over(Window.partitionBy("zone_id"))
     return (

@@ -42,14 +42,17 @@ def as_of_join(
     changes = changes.unionByName(carried_in.dropna(subset="latest"), allowMissingColumns=True)
 
     lanes = Lanes.from_counts(load, block_keys)
-    joined = _carry_forward(lanes.deal(rows), lanes.copy(changes), [*block_keys, lanes.column], time)
+    lane_keys = [*block_keys, lanes.column]
+    joined = _carry_forward(lanes.deal(rows), lanes.copy(changes), lane_keys, time)
     if tolerance is not None:
         fresh = F.col(time) - F.col("latest")[time] <= tolerance
         joined = joined.withColumn("latest", F.when(fresh, F.col("latest")))
     return joined.drop("_block", lanes.column, lanes.width_column)
 
 
-def _carry_forward(rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _carry_forward(
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
     """Give ``rows`` the ``latest`` of the last change up to them; a null ``order`` comes first."""
     so_far = (
         Window.partitionBy(*keys)

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
-    return edges.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    return edges.select(F.least(one, other), F.greatest(one, other)).toDF("a", "b").distinct()
 
 
 def _adopted_names(edges: DataFrame, seed: int) -> DataFrame:

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from curbwatch import schemas
 from curbwatch.functions.metrics import UNKNOWN_METRICS, with_reading_metrics
+from curbwatch.functions.numeric import total
 from curbwatch.operators import validation
-from curbwatch.operators.joins import Lanes, lookup, many_to_many_join
+from curbwatch.operators.joins import join_back, lookup, many_to_many_join, pair_grids
 from curbwatch.workspace import materialize
 
 SENSOR_DAY = ["sensor_id", "date"]
@@ -61,9 +62,9 @@ class CityFeeds:
     def sensor_days(self) -> DataFrame:
         """Both feeds' counts and sums for each sensor and date with a reading, computed once."""
         readings = self.weather.select(*SENSOR_DAY, "temperature", "humidity")
-        events = self.traffic.select(*SENSOR_DAY, "avg_speed", "vehicle_count").dropna(subset="date")
+        events = self.traffic.select(*SENSOR_DAY, "avg_speed", "vehicle_count")
         days = (
-            readings.unionByName(events, allowMissingColumns=True)
+            readings.unionByName(events.dropna(subset="date"), allowMissingColumns=True)
             .where(F.col("sensor_id").isNotNull())
             .groupBy(*SENSOR_DAY)
             .agg(*feed_sums())
@@ -89,16 +90,22 @@ def join_zones(sensors: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup(sensors, zones, ["zone_id"], "left")
 
 
-def join_weather(sensors: DataFrame, weather: DataFrame, senders: DataFrame | None = None) -> DataFrame:
-    """Each sensor row with each of its readings, or with nulls if it has none.
+def join_weather(sensors: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each sensor row with each of its readings, or with nulls if it has none."""
+    sent = weather.groupBy("sensor_id").agg(F.count("*").alias("readings"))
+    counted = materialize(lookup(sensors, sent, ["sensor_id"], "left"), "sites")
+    return _with_readings(counted, weather)
+
+
+def _with_readings(sites: DataFrame, weather: DataFrame) -> DataFrame:
+    """Left-join sensor rows that carry their number of ``readings``, null if none, to those.
 
     Spark can neither broadcast the left side of a left join nor split a hot key on its right. So
-    this is an inner join plus the silent sensors. ``senders`` may be a smaller table with the same
-    ``sensor_id`` values as ``weather``, which saves a scan.
+    this is an inner join plus the silent sensors.
     """
-    senders = (weather if senders is None else senders).select("sensor_id").distinct()
-    silent = sensors.join(senders, "sensor_id", "anti")
-    return silent.unionByName(lookup(weather, sensors, ["sensor_id"]), allowMissingColumns=True)
+    silent = sites.where(F.col("readings").isNull())
+    heard = join_back(weather, sites, ["sensor_id"], size="readings")
+    return silent.unionByName(heard, allowMissingColumns=True).drop("readings")
 
 
 def registry_copies(feeds: CityFeeds, *columns: str) -> DataFrame:
@@ -144,22 +151,33 @@ def active_rows_by_zone(feeds: CityFeeds) -> DataFrame:
 def enrich(feeds: CityFeeds) -> DataFrame:
     """The enriched table of validated feeds.
 
-    The zone count is attached to the registry and the metrics to the readings, before the join with
-    traffic multiplies them. No stage gathers a zone's rows, and hot sensor-days are salted.
+    The zone count and the metrics are attached to the readings, before the join with traffic
+    multiplies them. No stage gathers a zone's rows, and sensor-days with many pairs are salted.
     """
-    # Wrapped in a struct, a null zone_id is a join key like any other.
-    zone_key = F.struct("zone_id").alias("_zone")
-    zone_counts = active_rows_by_zone(feeds).select(zone_key, "active_sensor_count_by_zone")
-    sites = join_zones(feeds.sensors, feeds.zones).select("*", zone_key)
-    sites = materialize(lookup(sites, zone_counts, ["_zone"]).drop("_zone"), "sites")
-
-    days = feeds.sensor_days
-    readings = join_weather(sites, with_reading_metrics(feeds.weather), senders=days)
+    sites = _sites(feeds)
+    active_rows = F.when(F.col("status") == "ACTIVE", F.coalesce("pairs", F.lit(1)))
+    zone_counts = sites.groupBy("zone_key").agg(
+        F.sum(F.coalesce("readings", F.lit(1))).alias("count"),
+        total(active_rows).alias("active_sensor_count_by_zone"),
+    )
+    readings = _with_readings(sites, with_reading_metrics(feeds.weather)).fillna(UNKNOWN_METRICS)
+    days = feeds.sensor_days.join(sites.groupBy("sensor_id").count(), "sensor_id")
     return many_to_many_join(
-        readings.fillna(UNKNOWN_METRICS),
+        join_back(readings, zone_counts, ["zone_key"]),
         feeds.traffic.dropna(subset=SENSOR_DAY).withColumnsRenamed(_TRAFFIC_NAMES),
         SENSOR_DAY,
-        Lanes.from_counts(days, SENSOR_DAY, "readings", "_reading_lane"),
-        Lanes.from_counts(days, SENSOR_DAY, "events", "_event_lane"),
-        "left",
+        pair_grids(days, SENSOR_DAY, F.col("count") * F.col("readings"), F.col("events")),
+        row_ids=("reading_id", "event_id"),
+        how="left",
     ).select(*ENRICHED_COLUMNS)
+
+
+def _sites(feeds: CityFeeds) -> DataFrame:
+    """Sensor rows with their zone, and the ``readings`` and ``pairs`` that each will join to."""
+    sent = feeds.sensor_days.groupBy("sensor_id").agg(
+        F.sum("readings").alias("readings"),
+        F.sum(F.col("readings") * F.greatest("events", F.lit(1))).alias("pairs"),
+    )
+    sites = lookup(join_zones(feeds.sensors, feeds.zones), sent, ["sensor_id"], "left")
+    # Wrapped in a struct, a null zone_id is a join key like any other.
+    return materialize(sites.withColumn("zone_key", F.struct("zone_id")), "sites")

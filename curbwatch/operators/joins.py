@@ -1,52 +1,57 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution can't always help: it doesn't split the right side of a left join, nor a join
-whose other side was just aggregated by the same key, nor anything in a stateful stream.
+whose other side was just aggregated by the same key, nor anything in a stateful stream. And it
+judges by input size, so it overlooks a key whose few rows make very many pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.session import estimated_bytes, fits_broadcast, task_slots
 from curbwatch.workspace import materialize
 
-# A key is hot once it would fill more than this fraction of an average task.
+# Lanes are sized so that this many make up an average task.
 _LANES_PER_SLOT = 4
 # Hot keys are looked for in a sample of about this many bytes, but never a smaller fraction.
 _SAMPLE_BYTES = 1 << 30
 _SMALLEST_SAMPLE = 0.001
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session is spread over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's ``count``, estimated from a sample. It decides a join's balance, never a row."""
+    key_rows = rows.select(*keys)
+    fraction = max(min(_SAMPLE_BYTES / (estimated_bytes(key_rows) + 1), 1.0), _SMALLEST_SAMPLE)
+    sample = key_rows.sample(fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from the size of the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _hot_keys(counts: DataFrame, work: Column) -> DataFrame:
+    """The rows of ``counts`` with more than one lane's ``work``, and the ``width`` they need.
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    Each of these holds more than one part in ``lanes`` of all work. So there are fewer than
+    ``lanes`` of them whatever the data's size, and they are safe to broadcast.
+    """
+    lanes = _LANES_PER_SLOT * task_slots(counts.sparkSession)
+    all_work, most = (value or 0 for value in counts.agg(F.sum(work), F.max(work)).first())
+    per_lane = max(all_work / lanes, 1)
+    hot = counts.where(work > per_lane).withColumn("width", F.ceil(work / per_lane).cast("int"))
+    # Told that no key is hot, the optimizer drops the salting.
+    return materialize(hot, "hot-keys") if most > per_lane else hot.limit(0)
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """Salting for hot keys only: each is spread over lanes in proportion to its share of rows.
+    """Salting for hot keys only: each is spread over as many lanes as its ``width`` says.
 
-    Deal the skewed side, copy the other, and add ``column`` to the keys. Only keys with more than
-    one part in ``slots`` of the rows are listed in ``widths``. So it has fewer than ``slots`` rows
-    whatever the data's size, and is safe to broadcast.
+    Deal the skewed side, copy the other, and add ``column`` to the keys.
     """
 
     widths: DataFrame
@@ -54,51 +59,36 @@ class Lanes:
     column: str = "_lane"
 
     @classmethod
-    def from_counts(
-        cls, counts: DataFrame, keys: Sequence[str], rows: str = "count", column: str = "_lane"
-    ) -> Lanes:
-        """Lanes from a written table that holds the number of ``rows`` of each key."""
-        slots = _LANES_PER_SLOT * task_slots(counts.sparkSession)
-        rows_per_lane = max((counts.agg(F.sum(rows)).first()[0] or 0) / slots, 1)
-        widths = counts.where(F.col(rows) > rows_per_lane).select(
-            *keys, F.ceil(F.col(rows) / rows_per_lane).cast("int").alias("width")
-        )
-        return cls(widths, list(keys), column)
-
-    @classmethod
-    def from_sample(cls, rows: DataFrame, keys: Sequence[str], column: str = "_lane") -> Lanes:
-        """Lanes from a sample of ``rows``. The sample affects only the balance, never a result."""
-        key_rows = rows.select(*keys)
-        fraction = max(min(_SAMPLE_BYTES / (estimated_bytes(key_rows) + 1), 1.0), _SMALLEST_SAMPLE)
-        counts = key_rows.sample(fraction, seed=0).groupBy(*keys).count()
-        return cls.from_counts(materialize(counts, "key-counts"), keys, column=column)
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Lanes:
+        """Lanes in proportion to each key's ``count``; ``counts`` should be cheap to read again."""
+        return cls(_hot_keys(counts, F.col("count")).select(*keys, "width"), list(keys))
 
     @property
     def width_column(self) -> str:
-        """The column in which ``copy`` leaves a hot key's number of lanes; null for other keys."""
+        """The column in which ``copy`` leaves each key's number of lanes."""
         return f"{self.column}_width"
 
-    def deal(self, rows: DataFrame) -> DataFrame:
+    def deal(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """Give each row one lane of its key; null keys, which match nothing, use all slots.
 
-        The lane follows from the row's input partition. Unlike a random number this is the same
-        when a task is retried, and unlike a hash of the row it spreads exact copies too.
+        The lane follows from the row's input partition and its ``spread_by`` columns. Unlike a
+        random number this is the same when a task is retried, and it spreads exact copies too.
         """
         unmatchable = reduce(or_, (F.col(key).isNull() for key in self.keys))
-        width = F.when(unmatchable, task_slots(rows.sparkSession)).otherwise(
-            F.coalesce(self.width_column, F.lit(1))
-        )
-        dealt = self._with_width(rows).withColumn(self.column, F.spark_partition_id() % width)
+        slots = task_slots(rows.sparkSession)
+        width = F.when(unmatchable, slots).otherwise(F.col(self.width_column))
+        ticket = F.spark_partition_id().cast("long") + (F.hash(*spread_by) if spread_by else 0)
+        dealt = self._with_width(rows).withColumn(self.column, F.pmod(ticket, width).cast("int"))
         return dealt.drop(self.width_column)
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Repeat each row in every lane of its key."""
-        lanes = F.sequence(F.lit(0), F.coalesce(self.width_column, F.lit(1)) - 1)
+        lanes = F.sequence(F.lit(0), F.col(self.width_column) - 1)
         return self._with_width(rows).withColumn(self.column, F.explode(lanes))
 
     def _with_width(self, rows: DataFrame) -> DataFrame:
         widths = self.widths.withColumnRenamed("width", self.width_column)
-        return rows.join(F.broadcast(widths), self.keys, "left")
+        return rows.join(F.broadcast(widths), self.keys, "left").fillna(1, self.width_column)
 
 
 def lookup(
@@ -110,41 +100,91 @@ def lookup(
 ) -> DataFrame:
     """Inner- or left-join many, possibly skewed ``facts`` to a smaller table of unknown size.
 
-    The dimension is broadcast only if its size allows. Estimates of derived tables are far too
-    high, so one that seems too large is written out and measured before the facts are shuffled for
-    its sake. If it really is too large, the join is salted on the facts' hot keys. A stream can't
-    be sampled for those: pass batch rows with a similar spread of keys as ``like``.
+    The dimension is broadcast only if its size allows. Otherwise the join is salted on the hot keys
+    of a sample. A stream can't be sampled: pass batch rows with similar keys as ``like``.
+    """
+
+    def lanes(_: DataFrame) -> Lanes:
+        counts = sampled_counts(facts if like is None else like, keys)
+        return Lanes.from_counts(materialize(counts, "key-counts"), keys)
+
+    return _broadcast_or_salt(facts, dimension, list(keys), how, lanes)
+
+
+def join_back(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str = "count", how: str = "inner"
+) -> DataFrame:
+    """Give ``rows`` the figures of their group, where a window would gather it in one task.
+
+    This is ``lookup`` without the sample: the ``size`` column of ``groups`` counts their rows.
     """
-    keys = list(keys)
-    if not fits_broadcast(dimension):
-        dimension = materialize(dimension, "dimension")
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-    lanes = Lanes.from_sample(facts if like is None else like, keys)
-    joined = lanes.deal(facts).join(lanes.copy(dimension), [*keys, lanes.column], how)
+
+    def lanes(written: DataFrame) -> Lanes:
+        return Lanes.from_counts(written.groupBy(*keys).agg(F.sum(size).alias("count")), keys)
+
+    return _broadcast_or_salt(rows, groups, list(keys), how, lanes)
+
+
+def _broadcast_or_salt(
+    large: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    how: str,
+    find_lanes: Callable[[DataFrame], Lanes],
+) -> DataFrame:
+    # Estimates of derived tables are far too high, so one that seems too large is written out and
+    # measured before the large side is shuffled for its sake.
+    if not fits_broadcast(small):
+        small = materialize(small, "dimension")
+    if fits_broadcast(small):
+        return large.join(F.broadcast(small), keys, how)
+    lanes = find_lanes(small)
+    joined = lanes.deal(large).join(lanes.copy(small), [*keys, lanes.column], how)
     return joined.drop(lanes.column, lanes.width_column)
 
 
+def pair_grids(counts: DataFrame, keys: Sequence[str], left: Column, right: Column) -> DataFrame:
+    """For the keys that make many pairs, the ``left_width`` and ``right_width`` of a grid of lanes.
+
+    ``counts`` has one row per key, with ``left`` and ``right`` rows on the two sides. A grid has
+    enough cells for the key's share of all pairs, and the shape that copies the fewest rows.
+    """
+    left, right = (F.greatest(rows.cast("double"), F.lit(1.0)) for rows in (left, right))
+    cells = F.col("width")
+    left_width = F.greatest(F.least(F.floor(F.sqrt(cells * left / right)), cells), F.lit(1))
+    right_width = F.least(F.ceil(cells / left_width), F.floor(right))
+    return _hot_keys(counts, left * right).select(
+        *keys,
+        left_width.cast("int").alias("left_width"),
+        right_width.cast("int").alias("right_width"),
+    )
+
+
 def many_to_many_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    left_lanes: Lanes,
-    right_lanes: Lanes,
+    grids: DataFrame,
+    row_ids: tuple[str, str],
     how: str = "inner",
 ) -> DataFrame:
-    """Inner- or left-join two large sides when either may be skewed.
+    """Inner- or left-join two large sides, spreading each hot key's pairs over its ``pair_grids``.
 
-    A hot key's pairs are split over a grid of the left side's lanes by the right side's. For a left
-    join, ``right_lanes`` must come from ``right`` itself: its hot keys are then sure to match in
-    some lane, and the copies that found an empty lane can be dropped.
+    ``row_ids`` names a column of each side that tells most of a key's rows apart. For a left join,
+    the grids must come from true counts: a key with several right lanes is then sure to match in
+    one of them, and the copies that found an empty lane can be dropped.
     """
-    keys = [*keys, left_lanes.column, right_lanes.column]
-    left = right_lanes.copy(left_lanes.deal(left))
-    right = left_lanes.copy(right_lanes.deal(right)).withColumn("_matched", F.lit(True))
-    joined = left.join(right, keys, how)
+    grid_keys = [key for key in keys if key in grids.columns]
+    left_lanes, right_lanes = (
+        Lanes(grids.select(*grid_keys, F.col(f"{side}_width").alias("width")), grid_keys, lane)
+        for side, lane in (("left", "_left_lane"), ("right", "_right_lane"))
+    )
+    left = right_lanes.copy(left_lanes.deal(left, row_ids[0]))
+    right = left_lanes.copy(right_lanes.deal(right, row_ids[1])).withColumn("_matched", F.lit(True))
+    # A broadcast would leave all pairs to the few tasks that scan the left side.
+    joined = left.join(right.hint("merge"), [*keys, left_lanes.column, right_lanes.column], how)
     if how == "left":
-        joined = joined.where(F.col("_matched") | F.col(right_lanes.width_column).isNull())
+        joined = joined.where(F.col("_matched") | (F.col(right_lanes.width_column) == 1))
     for lanes in (left_lanes, right_lanes):
         joined = joined.drop(lanes.column, lanes.width_column)
     return joined.drop("_matched")

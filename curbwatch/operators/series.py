@@ -21,20 +21,23 @@ def _combined(measures: Measures) -> list[Column]:
 
 
 def intervals(points: DataFrame, keys: Sequence[str], order: str, block_size: int) -> DataFrame:
-    """The ``start`` and ``end`` of the step between each two neighbouring distinct points."""
-    distinct = points.select(*keys, order).distinct()
-    blocked = distinct.withColumn("_block", floor_div(F.col(order), block_size))
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
-    across_blocks = Window.partitionBy(*keys).orderBy("_block")
-    inside = blocked.select(
-        *keys, F.lag(order).over(in_block).alias("start"), F.col(order).alias("end")
+    """The ``start`` and ``end`` of the step between each two neighbouring distinct points.
+
+    A block's points are gathered as a set, which drops repeats before the shuffle and can't hold
+    more than ``block_size`` values.
+    """
+    blocks = points.groupBy(*keys, floor_div(F.col(order), block_size).alias("_block")).agg(
+        F.sort_array(F.collect_set(order)).alias("_points")
     )
-    between = (
-        blocked.groupBy(*keys, "_block")
-        .agg(F.min(order).alias("end"), F.max(order).alias("_last"))
-        .select(*keys, F.lag("_last").over(across_blocks).alias("start"), "end")
+    steps = F.size("_points") - 1
+    neighbours = F.arrays_zip(F.slice("_points", 1, steps), F.slice("_points", 2, steps))
+    inside = blocks.select(*keys, F.inline(neighbours).alias("start", "end"))
+    between = blocks.select(
+        *keys,
+        F.lag(F.array_max("_points")).over(Window.partitionBy(*keys).orderBy("_block")),
+        F.array_min("_points"),
     )
-    return inside.unionByName(between).where(F.col("start").isNotNull())
+    return inside.union(between).where(F.col("start").isNotNull())
 
 
 def runs(
@@ -50,8 +53,8 @@ def runs(
     """Longest sequences of consecutive points with equal ``value``, at most ``max_step`` apart.
 
     ``points`` has one row per key and ``order``. A run has the keys, the value, ``start``, ``end``,
-    the combined ``measures`` and ``following``, the series' next point. Only runs that meet ``keep``
-    are returned; most others are dropped before the second shuffle.
+    the combined ``measures`` and ``following``, the series' next point. Only runs that meet
+    ``keep`` are returned; most others are dropped before the second shuffle.
     """
     keep = F.lit(True) if keep is None else keep
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import geo
 from curbwatch.operators.components import connected_components
-from curbwatch.operators.joins import lookup
+from curbwatch.operators.joins import join_back, lookup
 from curbwatch.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -90,7 +90,7 @@ def linked_groups(points: DataFrame, radius_m: float, scope: Sequence[str] = ())
     def node(cell: str) -> Column:
         return F.struct(*scope, F.col(cell).alias("cell"))
 
-    components = connected_components(links.select(node("home").alias("a"), node("target").alias("b")))
+    components = connected_components(links.select(node("home"), node("target")).toDF("a", "b"))
     members = points.select(*scope, "sensor_id", node("home").alias("node"))
     members = lookup(members, components, ["node"], "left").select(
         *scope, "sensor_id", F.coalesce("component", "node").alias("component")
@@ -99,24 +99,26 @@ def linked_groups(points: DataFrame, radius_m: float, scope: Sequence[str] = ())
     groups = members.groupBy("component").agg(
         F.min("sensor_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return lookup(members, groups, ["component"]).drop("component")
+    return join_back(members, groups, ["component"], size="group_size").drop("component")
 
 
 def density_clusters(points: DataFrame, weight: str, radius_m: float, min_weight: int) -> DataFrame:
     """Weighted DBSCAN: each point with its ``weight``, ``role`` and ``cluster_id``.
 
-    A point is CORE if it and its neighbours weigh ``min_weight``, BORDER if a neighbour is CORE, and
-    else NOISE. Weights are whole numbers from 1. A cluster is named after its smallest core id, and
-    a border point joins the smallest-named cluster next to it.
+    A point is CORE if it and its neighbours weigh ``min_weight``, BORDER if a neighbour is CORE,
+    and else NOISE. Weights are whole numbers from 1. A cluster is named after its smallest core id,
+    and a border point joins the smallest-named cluster next to it.
 
     A cell that weighs enough by itself is all core. Neighbours are listed only for the points of
     lighter cells, and fewer than ``min_weight`` of those fit in a cell, so the list stays linear.
     """
     cell = _cell(_clique_side(radius_m))
     points = materialize(_located(points, weight).withColumn("cell", cell), "points")
-    cells = points.groupBy("cell").agg((F.sum(weight) >= min_weight).alias("heavy"))
-    points = materialize(lookup(points, cells, ["cell"]).drop("cell"), "weighed-points")
-    neighbours = materialize(_neighbours(points.where(~F.col("heavy")), points, radius_m), "neighbours")
+    heavy = (F.sum(weight) >= min_weight).alias("heavy")
+    cells = points.groupBy("cell").agg(F.count("*").alias("count"), heavy)
+    points = materialize(join_back(points, cells, ["cell"]).drop("cell", "count"), "weighed-points")
+    sparse = points.where(~F.col("heavy"))
+    neighbours = materialize(_neighbours(sparse, points, radius_m), "neighbours")
 
     supported = (
         neighbours.groupBy("sensor_id", "latitude", "longitude")
@@ -180,8 +182,7 @@ def _cell_summaries(points: DataFrame, scope: Sequence[str], side: float) -> Dat
 def _chord_to_box() -> Column:
     """A straight distance from the row's point that nothing in the row's box can undercut."""
     gaps = [
-        F.greatest(F.col(f"{axis}_low") - F.col(axis), F.col(axis) - F.col(f"{axis}_high"), F.lit(0))
-        for axis in _AXES
+        F.col(axis) - F.least(F.greatest(axis, f"{axis}_low"), f"{axis}_high") for axis in _AXES
     ]
     return F.sqrt(sum(gap * gap for gap in gaps)) - _SAME_PLACE_M
 
@@ -195,8 +196,9 @@ def _distance_to(other: str) -> Column:
 
 def _starting_cells(points: DataFrame) -> tuple[float, Column]:
     """The finest side with few occupied cells, and an array of those cells' parents."""
+    hashed_cells = (F.xxhash64(_cell(side)) for side in _START_SIDES_M)
     occupied = points.agg(
-        *(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(_cell(side)))) for side in _START_SIDES_M)
+        *(F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in hashed_cells)
     ).first()
     side = min(side for side, cells in zip(_START_SIDES_M, occupied) if cells <= _START_CELLS)
     parents = points.select(_cell(side * _SPLIT)).distinct().collect()

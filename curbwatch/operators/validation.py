@@ -37,16 +37,12 @@ def usable_events(traffic: DataFrame) -> DataFrame:
 
 
 def _placed_in_time(rows: DataFrame) -> DataFrame:
-    """Add ``epoch_second``, ``epoch_hour``, ``day`` and ``event_ts``; unused ones cost nothing."""
-    seconds = F.col("epoch_second")
+    """Add ``event_ts``, ``epoch_second``, ``epoch_hour`` and ``day``; unused ones cost nothing."""
+    time, seconds = F.col("event_ts"), F.col("epoch_second")
+    coarser = {"epoch_hour": clock.floor_div(seconds, clock.HOUR), "day": clock.day_of(seconds)}
     return (
-        clock.with_epoch_second(rows.where(F.col("sensor_id").isNotNull()))
-        .where(seconds.isNotNull())
-        .withColumns(
-            {
-                "epoch_hour": clock.floor_div(seconds, clock.HOUR),
-                "day": clock.day_of(seconds),
-                "event_ts": clock.from_epoch_second(seconds),
-            }
-        )
+        clock.with_event_ts(rows.where(F.col("sensor_id").isNotNull()))
+        .where(time.isNotNull())
+        .withColumn("epoch_second", clock.epoch_second(time))
+        .withColumns(coarser)
     )

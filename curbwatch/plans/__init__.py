@@ -1,6 +1,6 @@
 """The named jobs: each takes ``(spark, data_dir)`` and returns its result over a warehouse folder.
 
 A plan only wires warehouse tables to the library. Jobs that store something accept ``output``, and
-otherwise use a new folder in the session's shared space. A constant ending in ``_SQL`` states a job's
-result independently in DuckDB's SQL; the tests compare the two.
+otherwise use a new folder in the session's shared space. A constant ending in ``_SQL`` states a
+job's result independently in DuckDB's SQL; the tests compare the two.
 """

@@ -20,7 +20,18 @@ from curbwatch.plans import (
 
 Plan = Callable[..., DataFrame]
 
-_MODULES = (ingest, datasets, upkeep, feed_quality, fleet_health, roads, climate, maps, live, estimates)
+_MODULES = (
+    ingest,
+    datasets,
+    upkeep,
+    feed_quality,
+    fleet_health,
+    roads,
+    climate,
+    maps,
+    live,
+    estimates,
+)
 
 
 def all_plans() -> dict[str, Plan]:

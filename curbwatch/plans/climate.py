@@ -38,7 +38,8 @@ EXTREME_WEATHER_SPELLS_SQL = over_views("""
     SELECT zone_id, kind, min(day) AS first_day, max(day) AS last_day,
            count(DISTINCT day)::INT AS days, count(*) AS readings,
            if(kind = 'FROST', min(x), max(x)) AS extreme_value
-    FROM (SELECT *, day - (dense_rank() OVER (PARTITION BY zone_id, kind ORDER BY day))::INT AS spell
+    FROM (SELECT *, day - (dense_rank() OVER (PARTITION BY zone_id, kind ORDER BY day))::INT
+                        AS spell
           FROM extremes JOIN sensor_zones USING (sensor_id))
     GROUP BY zone_id, kind, spell
 """)
@@ -65,12 +66,14 @@ POPULATION_EXPOSURE_SQL = over_views("""
 def night_heat_island(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much warmer built-up zones stay at night than the parks."""
     city = Warehouse(spark, data_dir)
-    return weather.night_heat_island(city.readings, city.sensor_zones, registry.zone_parks(city.zones))
+    parks = registry.zone_parks(city.zones)
+    return weather.night_heat_island(city.readings, city.sensor_zones, parks)
 
 
 NIGHT_HEAT_ISLAND_SQL = over_views("""
     WITH nights AS (
-        SELECT *, EXISTS (FROM valid_zones z WHERE z.zone_id = s.zone_id AND zone_type = 'PARK') AS park
+        SELECT *, EXISTS (FROM valid_zones z
+                          WHERE z.zone_id = s.zone_id AND zone_type = 'PARK') AS park
         FROM readings JOIN sensor_zones s USING (sensor_id) SEMI JOIN valid_zones USING (zone_id)
         WHERE hour(event_ts) <= 5)
     SELECT zone_id, day, count(*) AS readings, avg(temperature) AS night_temp, park_temp,

@@ -20,7 +20,9 @@ from curbwatch.sinks.folders import FolderSet
 from curbwatch.workspace import new_folder
 
 
-def approx_reporting_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_reporting_sensors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a sketch of the senders per zone and day, and estimate wider groups from those."""
     city = Warehouse(spark, data_dir)
     daily = sketches.sender_sketches(city.readings, city.events, city.sensor_zones)
@@ -101,4 +103,4 @@ def extreme_weather_forecast(
     """Hourly forecasts from ``cutoff`` of frost, heat and strong wind in each zone's next day."""
     city = Warehouse(spark, data_dir)
     parks = registry.zone_parks(city.zones)
-    return weather_warnings.extreme_weather_forecast(city.readings, city.sensor_zones, parks, cutoff)
+    return weather_warnings.forecast_extremes(city.readings, city.sensor_zones, parks, cutoff)

@@ -39,7 +39,8 @@ MEASURE_PROFILE_SQL = """
            avg(x) FILTER (isfinite(x)) AS mean_value,
            stddev_pop(x) FILTER (isfinite(x)) AS stddev_value
     FROM (SELECT 'weather' AS feed, received_at,
-                 unnest(['temperature', 'humidity', 'pressure', 'wind_speed', 'rainfall']) AS measure,
+                 unnest(['temperature', 'humidity', 'pressure', 'wind_speed', 'rainfall'])
+                     AS measure,
                  unnest([temperature, humidity, pressure, wind_speed, rainfall]) AS x
           FROM weather_readings
           UNION ALL

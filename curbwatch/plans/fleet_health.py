@@ -103,7 +103,8 @@ def silent_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 SILENT_ACTIVE_SENSORS_SQL = over_views("""
     SELECT sensor_id, zone_id, last_received, micros // 1000000 AS silent_seconds
     FROM (SELECT sensor_id, min(zone_id) AS zone_id, max(received_at) AS last_received,
-                 epoch_us((SELECT max(received_at) FROM raw_rows)) - epoch_us(last_received) AS micros
+                 epoch_us((SELECT max(received_at) FROM raw_rows)) - epoch_us(last_received)
+                     AS micros
           FROM valid_sensors LEFT JOIN raw_rows USING (sensor_id)
           WHERE status = 'ACTIVE' AND sensor_id IS NOT NULL GROUP BY sensor_id)
     WHERE micros IS NULL OR to_microseconds(micros) > INTERVAL 36 HOUR
@@ -135,7 +136,8 @@ STUCK_TEMPERATURE_RUNS_SQL = over_views("""
     SELECT sensor_id, min(event_ts) AS run_start, max(event_ts) AS run_end, count(*) AS points,
            temperature
     FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY event_ts)
-                    - row_number() OVER (PARTITION BY sensor_id, temperature ORDER BY event_ts) AS run
+                    - row_number() OVER (PARTITION BY sensor_id, temperature ORDER BY event_ts)
+                        AS run
           FROM (SELECT sensor_id, event_ts, max(temperature) AS temperature
                 FROM readings GROUP BY ALL))
     GROUP BY sensor_id, temperature, run HAVING points >= 4

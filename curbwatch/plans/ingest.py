@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbwatch.functions.clock import with_event_time, with_installation_dt
 from curbwatch.maintenance.compaction import compact_traffic, traffic_receipt
 from curbwatch.maintenance.quarantine import quarantine
+from curbwatch.operators import validation
 from curbwatch.plans.warehouse import EVENT_TIME_COLUMNS, Warehouse, over_views
 from curbwatch.sources import files
 from curbwatch.sources.archive import restore_files
@@ -12,11 +14,12 @@ from curbwatch.workspace import new_folder
 
 
 def _restored(spark: SparkSession, data_dir: str, archive: str, name: str) -> str:
-    return restore_files(read_table(spark, data_dir, archive), f"{new_folder(spark, 'inbox')}/{name}")
+    inbox = new_folder(spark, "inbox")
+    return restore_files(read_table(spark, data_dir, archive), f"{inbox}/{name}")
 
 
 def _csv_rows(archive: str, **columns: str) -> str:
-    """SQL for the rows of archived CSV files: all lines that aren't blank, but each file's first."""
+    """SQL for the rows of archived CSV files: all non-blank lines but each file's first."""
 
     def cell(position: int, sql_type: str) -> str:
         text = f"""nullif(regexp_replace(cells[{position}], '^"(.*)"$', '\\1'), '')"""
@@ -90,7 +93,7 @@ READ_ZONES_CSV_SQL = _csv_rows(
 
 def validate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry rows with possible coordinates and a known status."""
-    return Warehouse(spark, data_dir).feeds.validated().sensors
+    return with_installation_dt(validation.validate_sensors(Warehouse(spark, data_dir).sensors))
 
 
 VALIDATE_SENSORS_SQL = over_views("FROM valid_sensors")
@@ -98,7 +101,8 @@ VALIDATE_SENSORS_SQL = over_views("FROM valid_sensors")
 
 def validate_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with a plausible temperature, humidity and pressure."""
-    return Warehouse(spark, data_dir).feeds.validated().weather
+    weather = Warehouse(spark, data_dir).weather.drop("received_at")
+    return with_event_time(validation.validate_weather(weather))
 
 
 VALIDATE_WEATHER_SQL = over_views("FROM valid_weather")
@@ -106,7 +110,8 @@ VALIDATE_WEATHER_SQL = over_views("FROM valid_weather")
 
 def validate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic events with a plausible vehicle count and speed."""
-    return Warehouse(spark, data_dir).feeds.validated().traffic
+    traffic = Warehouse(spark, data_dir).traffic.drop("received_at")
+    return with_event_time(validation.validate_traffic(traffic))
 
 
 VALIDATE_TRAFFIC_SQL = over_views("FROM valid_traffic")
@@ -114,7 +119,7 @@ VALIDATE_TRAFFIC_SQL = over_views("FROM valid_traffic")
 
 def validate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones with a possible population and area."""
-    return Warehouse(spark, data_dir).feeds.validated().zones
+    return validation.validate_zones(Warehouse(spark, data_dir).zones)
 
 
 VALIDATE_ZONES_SQL = over_views("FROM valid_zones")
@@ -131,7 +136,8 @@ QUARANTINE_REJECTS_SQL = """
     FROM (SELECT 'sensors' AS feed, sensor_id AS record_id,
                  concat_ws(',', if(latitude BETWEEN -90 AND 90, NULL, 'latitude'),
                            if(longitude BETWEEN -180 AND 180, NULL, 'longitude'),
-                           if(status IN ('ACTIVE', 'MAINTENANCE', 'OFFLINE'), NULL, 'status')) AS reasons
+                           if(status IN ('ACTIVE', 'MAINTENANCE', 'OFFLINE'), NULL, 'status'))
+                     AS reasons
           FROM sensors
           UNION ALL
           SELECT 'weather', reading_id,
@@ -153,7 +159,9 @@ QUARANTINE_REJECTS_SQL = """
 """
 
 
-def traffic_csv_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def traffic_csv_to_parquet(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Compact the archived traffic CSV files into Parquet, and sum up the result by date."""
     parquet_path = output or f"{new_folder(spark, 'compacted')}/traffic.parquet"
     compact_traffic(spark, _restored(spark, data_dir, "traffic_files", "traffic.csv"), parquet_path)

@@ -1,9 +1,12 @@
 """The streaming jobs, backfilled from the warehouse.
 
-Each plan replays stored feeds in arrival order, with a stop and a restart in between, and returns
-the job's table. To run a job on live data, construct it and call ``start``.
+Each plan replays stored feeds in arrival order, with stops and restarts in between, and returns the
+job's table. Run again with the same ``output``, it goes on with the rows that have arrived since.
+To follow a growing warehouse in place instead, use ``live_job`` or ``curbwatch stream``.
 """
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.plans.datasets import with_metrics_sql
@@ -14,24 +17,53 @@ from curbwatch.streaming.alerts import TrafficAlerts, WeatherAlerts
 from curbwatch.streaming.cooldown import AlertCooldown
 from curbwatch.streaming.incidents import IncidentSessions
 from curbwatch.streaming.ingest import WeatherDedupe, WeatherFileIngest, ingest_receipt
-from curbwatch.streaming.landing import Landing
+from curbwatch.streaming.job import StreamJob
+from curbwatch.streaming.landing import FEED_TABLES, Landing
 from curbwatch.streaming.pairing import WeatherTrafficPairs
 from curbwatch.streaming.silence import SilenceAlarms
 from curbwatch.workspace import new_folder
 
+LIVE_JOBS: dict[str, type[StreamJob]] = {
+    "weather_alerts": WeatherAlerts,
+    "traffic_alerts": TrafficAlerts,
+    "weather_file_ingest": WeatherFileIngest,
+    "weather_dedupe": WeatherDedupe,
+    "daily_zone": LiveDailyZones,
+    "zone_traffic_windows": ZoneTrafficWindows,
+    "latest_weather": LatestWeather,
+    "weather_traffic_join": WeatherTrafficPairs,
+    "incident_sessions": IncidentSessions,
+    "alert_cooldown": AlertCooldown,
+    "silence_alarms": SilenceAlarms,
+}
+
 _IN_TIME = "received_at BETWEEN event_ts - INTERVAL 10 MINUTE AND event_ts + INTERVAL 48 HOUR"
 
 
-def _new_places(spark: SparkSession, label: str) -> tuple[Landing, str]:
-    """An empty landing folder and a path for the job, as a replay needs them."""
-    return Landing(spark, new_folder(spark, "landing")), new_folder(spark, label)
+def live_job(
+    job_type: type[StreamJob], city: Warehouse, output: str, landing: str | None = None
+) -> StreamJob:
+    """A job with the registries it needs from ``city``, reading its feeds or else ``landing``."""
+    needs = {field.name for field in fields(job_type)}
+    registries = {name: getattr(city, name) for name in needs & {"sensors", "zones"}}
+    return job_type(Landing(city.spark, landing or city.data_dir), output, **registries)
+
+
+def _replayer(job_type: type[StreamJob], city: Warehouse, output: str | None = None) -> StreamJob:
+    output = output or new_folder(city.spark, job_type.__name__)
+    return live_job(job_type, city, output, landing=f"{output}/landing")
 
 
-def stream_weather_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _backfill(job_type: type[StreamJob], city: Warehouse, output: str | None) -> DataFrame:
+    history = {feed: city.table(FEED_TABLES[feed]) for feed in job_type.FEEDS}
+    return _replayer(job_type, city, output).replay(history)
+
+
+def stream_weather_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Sensor and extreme-weather alerts, raised as readings arrive."""
-    city = Warehouse(spark, data_dir)
-    job = WeatherAlerts(*_new_places(spark, "weather-alerts"), city.sensors, city.zones)
-    return job.replay({"weather": city.weather})
+    return _backfill(WeatherAlerts, Warehouse(spark, data_dir), output)
 
 
 STREAM_WEATHER_ALERTS_SQL = over_views(f"""
@@ -44,11 +76,11 @@ STREAM_WEATHER_ALERTS_SQL = over_views(f"""
 """)
 
 
-def stream_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Sensor, congestion and incident alerts, raised as traffic events arrive."""
-    city = Warehouse(spark, data_dir)
-    job = TrafficAlerts(*_new_places(spark, "traffic-alerts"), city.sensors, city.zones)
-    return job.replay({"traffic": city.traffic})
+    return _backfill(TrafficAlerts, Warehouse(spark, data_dir), output)
 
 
 STREAM_TRAFFIC_ALERTS_SQL = over_views("""
@@ -57,15 +89,17 @@ STREAM_TRAFFIC_ALERTS_SQL = over_views("""
                 WHEN traffic_density = 'CRITICAL' THEN 'TRAFFIC_CRITICAL'
                 WHEN incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM') THEN incident_type
            END AS alert_type
-    FROM valid_traffic LEFT JOIN valid_sensors USING (sensor_id) LEFT JOIN valid_zones USING (zone_id)
+    FROM valid_traffic
+         LEFT JOIN valid_sensors USING (sensor_id) LEFT JOIN valid_zones USING (zone_id)
     WHERE alert_type IS NOT NULL
 """)
 
 
 def stream_weather_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather CSV files loaded from a watched folder into a clean table and a quarantine."""
-    job = WeatherFileIngest(*_new_places(spark, "weather-ingest"))
-    return ingest_receipt(job.replay({"weather": Warehouse(spark, data_dir).table("weather_files")}))
+    city = Warehouse(spark, data_dir)
+    stored = _replayer(WeatherFileIngest, city).replay({"weather": city.table("weather_files")})
+    return ingest_receipt(stored)
 
 
 STREAM_WEATHER_FILE_INGEST_SQL = f"""
@@ -77,22 +111,22 @@ STREAM_WEATHER_FILE_INGEST_SQL = f"""
 """
 
 
-def stream_weather_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_dedupe(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each weather reading passed on once, although gateways resend them."""
-    job = WeatherDedupe(*_new_places(spark, "weather-dedupe"))
-    return job.replay({"weather": Warehouse(spark, data_dir).weather})
+    return _backfill(WeatherDedupe, Warehouse(spark, data_dir), output)
 
 
 STREAM_WEATHER_DEDUPE_SQL = over_views(f"""
-    SELECT DISTINCT * EXCLUDE (received_at, date, valid) FROM judged_weather WHERE valid AND {_IN_TIME}
+    SELECT DISTINCT * EXCLUDE (received_at, date, valid)
+    FROM judged_weather WHERE valid AND {_IN_TIME}
 """)
 
 
-def stream_daily_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily zone indicators, kept current from both feeds with rows up to two days late."""
-    city = Warehouse(spark, data_dir)
-    job = LiveDailyZones(*_new_places(spark, "live-daily-zones"), city.sensors)
-    return job.replay({"weather": city.weather, "traffic": city.traffic})
+    return _backfill(LiveDailyZones, Warehouse(spark, data_dir), output)
 
 
 STREAM_DAILY_ZONE_SQL = over_views(f"""
@@ -105,27 +139,29 @@ STREAM_DAILY_ZONE_SQL = over_views(f"""
 """)
 
 
-def stream_zone_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_traffic_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each zone's last hour of traffic, refreshed every quarter hour."""
-    city = Warehouse(spark, data_dir)
-    job = ZoneTrafficWindows(*_new_places(spark, "zone-windows"), city.sensors)
-    return job.replay({"traffic": city.traffic})
+    return _backfill(ZoneTrafficWindows, Warehouse(spark, data_dir), output)
 
 
 STREAM_ZONE_TRAFFIC_WINDOWS_SQL = over_views("""
     SELECT zone_id, time_bucket(INTERVAL 15 MINUTE, event_ts) - to_minutes(back) AS window_start,
            count(*) AS events, sum(vehicle_count)::BIGINT AS vehicles, avg(avg_speed) AS avg_speed,
            count(*) FILTER (critical) AS critical_events
-    FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM reports JOIN sensor_zones USING (sensor_id))
+    FROM (SELECT *, unnest([0, 15, 30, 45]) AS back
+          FROM reports JOIN sensor_zones USING (sensor_id))
     WHERE received_at BETWEEN event_ts - INTERVAL 10 MINUTE AND event_ts + INTERVAL 2 HOUR
     GROUP BY ALL
 """)
 
 
-def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_weather(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each sensor's current weather, safe from late rows and from clocks in the future."""
-    job = LatestWeather(*_new_places(spark, "latest-weather"))
-    return job.replay({"weather": Warehouse(spark, data_dir).weather})
+    return _backfill(LatestWeather, Warehouse(spark, data_dir), output)
 
 
 STREAM_LATEST_WEATHER_SQL = over_views("""
@@ -138,11 +174,11 @@ STREAM_LATEST_WEATHER_SQL = over_views("""
 """)
 
 
-def stream_weather_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_traffic_join(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Weather and traffic of the same sensor and day, paired over two live feeds."""
-    city = Warehouse(spark, data_dir)
-    job = WeatherTrafficPairs(*_new_places(spark, "weather-traffic-pairs"), city.sensors)
-    return job.replay({"weather": city.weather, "traffic": city.traffic})
+    return _backfill(WeatherTrafficPairs, Warehouse(spark, data_dir), output)
 
 
 STREAM_WEATHER_TRAFFIC_JOIN_SQL = over_views(f"""
@@ -153,10 +189,11 @@ STREAM_WEATHER_TRAFFIC_JOIN_SQL = over_views(f"""
 """)
 
 
-def stream_incident_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repeated accident, roadwork and jam reports folded into one record per incident."""
-    job = IncidentSessions(*_new_places(spark, "incidents"))
-    return job.replay({"traffic": Warehouse(spark, data_dir).traffic})
+    return _backfill(IncidentSessions, Warehouse(spark, data_dir), output)
 
 
 STREAM_INCIDENT_SESSIONS_SQL = over_views(f"""
@@ -172,10 +209,11 @@ STREAM_INCIDENT_SESSIONS_SQL = over_views(f"""
 """)
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Traffic alerts notified once, followed by six quiet hours."""
-    job = AlertCooldown(*_new_places(spark, "notifications"))
-    return job.replay({"traffic": Warehouse(spark, data_dir).traffic})
+    return _backfill(AlertCooldown, Warehouse(spark, data_dir), output)
 
 
 STREAM_ALERT_COOLDOWN_SQL = over_views("""
@@ -184,7 +222,8 @@ STREAM_ALERT_COOLDOWN_SQL = over_views("""
                if(traffic_density = 'CRITICAL', 'TRAFFIC_CRITICAL', incident_type) AS alert_type
         FROM judged_traffic
         WHERE valid AND sensor_id IS NOT NULL
-              AND (traffic_density = 'CRITICAL' OR incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM'))),
+              AND (traffic_density = 'CRITICAL'
+                   OR incident_type IN ('ACCIDENT', 'ROADWORK', 'JAM'))),
     chain AS (
         SELECT sensor_id, alert_type, NULL::TIMESTAMP AS previous, min(received_at) AS notified_at
         FROM raised GROUP BY ALL
@@ -193,16 +232,17 @@ STREAM_ALERT_COOLDOWN_SQL = over_views("""
         FROM chain JOIN raised USING (sensor_id, alert_type)
         WHERE received_at >= notified_at + INTERVAL 6 HOUR GROUP BY ALL)
     SELECT sensor_id, alert_type, notified_at,
-           count(*) FILTER (received_at > previous AND received_at < notified_at) AS suppressed_before
+           count(*) FILTER (received_at > previous AND received_at < notified_at)
+               AS suppressed_before
     FROM chain JOIN raised USING (sensor_id, alert_type) GROUP BY ALL
 """)
 
 
-def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silence_alarms(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """An alarm for each sensor that falls silent, closed when it returns."""
-    city = Warehouse(spark, data_dir)
-    job = SilenceAlarms(*_new_places(spark, "silence-alarms"), city.sensors)
-    return job.replay({"weather": city.weather, "traffic": city.traffic})
+    return _backfill(SilenceAlarms, Warehouse(spark, data_dir), output)
 
 
 STREAM_SILENCE_ALARMS_SQL = over_views("""

@@ -62,7 +62,8 @@ CONGESTION_CLUSTERS_SQL = over_views(f"""
         FROM congested a JOIN congested b USING (hour_start) WHERE {_METRES_APART} <= 300),
     reach AS (
         SELECT hour_start, sensor_id, sensor_id AS reached FROM congested
-        UNION SELECT hour_start, sensor_id, beyond FROM reach JOIN links USING (hour_start, reached))
+        UNION SELECT hour_start, sensor_id, beyond
+              FROM reach JOIN links USING (hour_start, reached))
     SELECT hour_start, sensor_id, min(reached) AS cluster_id, count(*) AS cluster_size
     FROM reach GROUP BY ALL
 """)

@@ -31,7 +31,8 @@ def weekday_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKDAY_SLOT_PROFILE_SQL = over_views("""
     SELECT zone_id, upper(dayname(day)) AS day_of_week, time_slot, count(*) AS events,
-           count(DISTINCT day) AS days, sum(vehicle_count) / count(DISTINCT day) AS vehicles_per_day,
+           count(DISTINCT day) AS days,
+           sum(vehicle_count) / count(DISTINCT day) AS vehicles_per_day,
            avg(avg_speed) AS avg_speed, avg(critical::INT) AS critical_share
     FROM reports JOIN sensor_zones USING (sensor_id) GROUP BY ALL
 """)
@@ -56,7 +57,8 @@ PEAK_HOUR_SLOWDOWN_SQL = over_views("""
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and accident reports from zones up to districts and the city, with rates."""
     city = Warehouse(spark, data_dir)
-    return traffic.district_rollup(city.events, city.sensor_zones, registry.zone_residents(city.zones))
+    residents = registry.zone_residents(city.zones)
+    return traffic.district_rollup(city.events, city.sensor_zones, residents)
 
 
 DISTRICT_ROLLUP_SQL = over_views("""
@@ -85,8 +87,10 @@ ZONE_ROLLING_WEEK_SQL = over_views("""
         SELECT zone_id, day, sum(vehicle_count)::BIGINT AS vehicles, sum(avg_speed) AS speeds,
                count(*) AS n
         FROM reports JOIN sensor_zones USING (sensor_id) GROUP BY ALL)
-    SELECT a.zone_id, a.day, a.vehicles, sum(b.vehicles)::BIGINT AS vehicles_7d, count(*) AS days_7d,
-           sum(b.speeds) / sum(b.n) AS avg_speed_7d, a.vehicles / nullif(c.vehicles, 0) AS week_ratio
+    SELECT a.zone_id, a.day, a.vehicles, sum(b.vehicles)::BIGINT AS vehicles_7d,
+           count(*) AS days_7d,
+           sum(b.speeds) / sum(b.n) AS avg_speed_7d,
+           a.vehicles / nullif(c.vehicles, 0) AS week_ratio
     FROM days a JOIN days b ON a.zone_id = b.zone_id AND a.day - b.day BETWEEN 0 AND 6
          LEFT JOIN days c ON a.zone_id = c.zone_id AND c.day = a.day - 7
     GROUP BY ALL
@@ -106,7 +110,8 @@ TOP_CONGESTED_SENSORS_SQL = over_views("""
                AS "position",
            sensor_id, critical_hours, vehicles
     FROM (SELECT zone_id, date_trunc('week', day)::DATE AS week_start, sensor_id,
-                 count(DISTINCT hour_start) AS critical_hours, sum(vehicle_count)::BIGINT AS vehicles
+                 count(DISTINCT hour_start) AS critical_hours,
+                 sum(vehicle_count)::BIGINT AS vehicles
           FROM reports JOIN sensor_zones USING (sensor_id) WHERE critical GROUP BY ALL)
     QUALIFY "position" <= 3
 """)
@@ -124,7 +129,8 @@ CONGESTION_EPISODES_SQL = over_views("""
         FROM reports GROUP BY ALL),
     linked AS (
         SELECT *, lead(event_ts) OVER in_time AS next_ts,
-               if(lag(jammed) OVER in_time AND lag(event_ts) OVER in_time >= event_ts - INTERVAL 3 HOUR,
+               if(lag(jammed) OVER in_time
+                  AND lag(event_ts) OVER in_time >= event_ts - INTERVAL 3 HOUR,
                   0, 1) AS opens
         FROM moments WINDOW in_time AS (PARTITION BY sensor_id ORDER BY event_ts))
     SELECT sensor_id, min(event_ts) AS episode_start, max(event_ts) AS episode_end,
@@ -167,7 +173,8 @@ BUSIEST_SIXTY_MINUTES_SQL = over_views("""
     FROM (SELECT sensor_id, day, event_ts AS span_start,
                  (sum(vehicle_count) OVER (
                      PARTITION BY sensor_id ORDER BY event_ts
-                     RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECOND FOLLOWING))::BIGINT AS vehicles,
+                     RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECOND FOLLOWING))::BIGINT
+                     AS vehicles,
                  (sum(vehicle_count) OVER (PARTITION BY sensor_id, day))::BIGINT AS day_vehicles,
                  is_peak_hour
           FROM reports)
@@ -188,7 +195,8 @@ DENSITY_TRANSITIONS_SQL = over_views("""
                             AS severity FROM reports)
         WHERE severity > 0 GROUP BY ALL)
     SELECT *, transitions / sum(transitions) OVER (PARTITION BY zone_id, from_density) AS share
-    FROM (SELECT zone_id, a.density AS from_density, b.density AS to_density, count(*) AS transitions
+    FROM (SELECT zone_id, a.density AS from_density, b.density AS to_density,
+                 count(*) AS transitions
           FROM levels a JOIN sensor_zones USING (sensor_id) JOIN levels b
                ON a.sensor_id = b.sensor_id AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
           GROUP BY ALL)
@@ -203,10 +211,12 @@ def traffic_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame
 
 TRAFFIC_WITH_LATEST_WEATHER_SQL = over_views("""
     WITH timeline AS (
-        SELECT zone_id, sensor_id AS weather_sensor_id, event_ts AS weather_ts, temperature, humidity
+        SELECT zone_id, sensor_id AS weather_sensor_id, event_ts AS weather_ts,
+               temperature, humidity
         FROM readings JOIN sensor_zones USING (sensor_id)
         QUALIFY row_number() OVER (
-            PARTITION BY zone_id, event_ts ORDER BY sensor_id, temperature DESC, humidity DESC) = 1),
+            PARTITION BY zone_id, event_ts
+            ORDER BY sensor_id, temperature DESC, humidity DESC) = 1),
     dated AS (
         SELECT event_id, sensor_id, e.zone_id, event_ts, vehicle_count, avg_speed,
                if(weather_ts >= event_ts - INTERVAL 3 HOUR, weather_ts, NULL) AS fresh_ts

@@ -37,7 +37,7 @@ DAILY_ZONE_LATE_REFRESH_SQL = over_views(f"""
 def traffic_events_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = LAST_WEEK_START
 ) -> DataFrame:
-    """Store the traffic received before ``split`` with one row per event, then merge in the rest."""
+    """Store the traffic received before ``split``, one row per event, then merge in the rest."""
     traffic = Warehouse(spark, data_dir).traffic
     table = EventTable(spark, output or new_folder(spark, "events"))
     earlier = F.col("received_at") < wall_literal(split)
@@ -58,7 +58,9 @@ TRAFFIC_EVENTS_UPSERT_SQL = """
 """
 
 
-def sensor_registry_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sensor_registry_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the registry, merge in its later records, and return each sensor's current one."""
     city = Warehouse(spark, data_dir)
     table = RegistryTable(spark, output or new_folder(spark, "registry"))

@@ -106,7 +106,8 @@ judged_traffic AS (
     FROM traffic_events),
 valid_sensors AS (
     SELECT * EXCLUDE (received_at, valid),
-           CASE WHEN regexp_full_match(installation_date, '[0-9]{{8}}') AND installation_date >= '0001'
+           CASE WHEN regexp_full_match(installation_date, '[0-9]{{8}}')
+                 AND installation_date >= '0001'
                 THEN try_strptime(installation_date, '%Y%m%d')::DATE END AS installation_dt
     FROM judged_sensors WHERE valid AND received_at IS NULL),
 valid_weather AS (SELECT * EXCLUDE (received_at, valid) FROM judged_weather WHERE valid),

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from curbwatch.workspace import exists, session_settings
+from curbwatch.session import session_settings
+from curbwatch.workspace import exists
 
 # Spark files empty text under the same folder as null. This name keeps the two apart.
 EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"

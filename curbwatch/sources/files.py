@@ -55,8 +55,9 @@ def read_traffic(spark: SparkSession, path: str) -> DataFrame:
     Only a missing path leads to the CSV. Corrupt or wrongly typed Parquet fails the job, since
     quietly reading an older CSV in its place would give wrong results.
     """
+    reader = spark.read.schema(schemas.TRAFFIC).option("ignoreCorruptFiles", False)
     try:
-        events = spark.read.schema(schemas.TRAFFIC).option("ignoreCorruptFiles", False).parquet(path)
+        events = reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

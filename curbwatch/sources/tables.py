@@ -16,6 +16,9 @@ TABLE_SCHEMAS = {
     "zone_files": schemas.ARCHIVE,
 }
 
+# A table may keep each delivery's files in a folder of their own.
+TABLE_OPTIONS = {"recursiveFileLookup": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; this may be one file or a folder of files."""
@@ -24,4 +27,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A warehouse table, raw, under its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    reader = spark.read.schema(TABLE_SCHEMAS[name]).options(**TABLE_OPTIONS)
+    return reader.parquet(table_path(data_dir, name))

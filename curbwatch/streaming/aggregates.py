@@ -17,14 +17,15 @@ from curbwatch.operators.feeds import both_feeds
 from curbwatch.operators.joins import lookup
 from curbwatch.operators.validation import usable_events, usable_readings
 from curbwatch.sinks.table import StoredTable
-from curbwatch.streaming.job import StreamJob, upsert_into
+from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.lateness import Lateness
+from curbwatch.streaming.outputs import upsert_into
 from curbwatch.workspace import materialize
 
 
 @dataclass
 class LiveDailyZones(StreamJob):
-    """The daily indicators of each zone, from both feeds, with the zone's number of active sensors."""
+    """Each zone's daily indicators from both feeds, with its number of active sensors."""
 
     sensors: DataFrame
     lateness: Lateness = Lateness()
@@ -37,10 +38,9 @@ class LiveDailyZones(StreamJob):
     def writer(self) -> DataStreamWriter:
         zones = materialize(registry.sensor_zones(self.sensors), "sensor-zones")
         active = registry.registered_ids(self.sensors.where(F.col("status") == "ACTIVE"))
-        fleet = materialize(
-            zones.join(active, "sensor_id").groupBy("zone_id").agg(F.count("*").alias("active_sensors")),
-            "zone-fleet",
-        )
+        counted = F.count("*").alias("active_sensors")
+        fleet = zones.join(active, "sensor_id").groupBy("zone_id").agg(counted)
+        fleet = materialize(fleet, "zone-fleet")
         # A watermark per feed: the slower feed holds back the expiry of a day.
         rows = both_feeds(
             self.lateness.watermarked(usable_readings(self.landing.stream("weather"))),
@@ -77,6 +77,7 @@ class ZoneTrafficWindows(StreamJob):
     slide: str = "15 minutes"
     lateness: Lateness = Lateness(late_seconds=2 * clock.HOUR)
 
+    FEEDS = ("traffic",)
     SCHEMA = """
         zone_id string, window_start timestamp_ntz, events bigint, vehicles bigint,
         avg_speed double, critical_events bigint, day date
@@ -95,7 +96,8 @@ class ZoneTrafficWindows(StreamJob):
                 F.avg("avg_speed").alias("avg_speed"),
                 F.count_if(is_critical()).alias("critical_events"),
             )
-            .withColumns({"window_start": clock.from_epoch_second(start), "day": clock.day_of(start)})
+            .withColumn("window_start", clock.from_epoch_second(start))
+            .withColumn("day", clock.day_of(start))
             .drop("window")
         )
         return upsert_into(windows, self._table(), ["zone_id", "window_start"])
@@ -110,7 +112,7 @@ class ZoneTrafficWindows(StreamJob):
 
 @dataclass
 class LatestWeather(StreamJob):
-    """Each sensor's newest reading by its own clock, unless that clock runs ahead of the receiver's.
+    """Each sensor's newest reading by its own clock, unless that runs ahead of the receiver's.
 
     The state is one row per sensor, so rows may be late by any amount.
     """
@@ -118,6 +120,7 @@ class LatestWeather(StreamJob):
     early_seconds: int = 10 * clock.MINUTE
     buckets: int = 16
 
+    FEEDS = ("weather",)
     SCHEMA = """
         sensor_id string, event_ts timestamp_ntz, temperature double, humidity double,
         received_at timestamp_ntz, readings bigint, bucket int

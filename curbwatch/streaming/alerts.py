@@ -1,5 +1,6 @@
 """Alerts raised as rows arrive. Each feed is judged alone, so an accident waits for no weather."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,11 @@ from pyspark.sql.types import StructType
 from curbwatch.functions.clock import with_event_time
 from curbwatch.functions.metrics import with_reading_metrics
 from curbwatch.operators import alerts, validation
+from curbwatch.operators.alerts import AlertRule
 from curbwatch.operators.enrichment import join_zones
 from curbwatch.operators.joins import lookup
-from curbwatch.streaming.job import StreamJob, append_files
+from curbwatch.streaming.job import StreamJob
+from curbwatch.streaming.outputs import append_files
 
 
 @dataclass
@@ -27,7 +30,7 @@ class _FeedAlerts(StreamJob):
         """All alerts raised so far."""
         return self.spark.read.schema(self.SCHEMA).parquet(self.table_path)
 
-    def _raise(self, feed: str, rows: DataFrame, rules: tuple) -> DataStreamWriter:
+    def _raise(self, feed: str, rows: DataFrame, rules: Sequence[AlertRule]) -> DataStreamWriter:
         sites = join_zones(
             validation.validate_sensors(self.sensors), validation.validate_zones(self.zones)
         ).select("sensor_id", "status", "zone_id", "zone_name")
@@ -39,6 +42,7 @@ class _FeedAlerts(StreamJob):
 class WeatherAlerts(_FeedAlerts):
     """Sensor and extreme-weather alerts for valid readings, also from unknown senders."""
 
+    FEEDS = ("weather",)
     SCHEMA = """
         reading_id string, sensor_id string, zone_id string, zone_name string,
         event_ts timestamp_ntz, time_slot string, temperature double, wind_speed double,
@@ -53,6 +57,7 @@ class WeatherAlerts(_FeedAlerts):
 class TrafficAlerts(_FeedAlerts):
     """Sensor, congestion and incident alerts for valid events, also from unknown senders."""
 
+    FEEDS = ("traffic",)
     SCHEMA = """
         event_id string, sensor_id string, zone_id string, zone_name string,
         event_ts timestamp_ntz, vehicle_count int, avg_speed double, alert_type string

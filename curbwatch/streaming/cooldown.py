@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbwatch.functions import clock
 from curbwatch.operators import alerts
 from curbwatch.operators.validation import validate_traffic
-from curbwatch.streaming.job import Ledger, StreamJob
+from curbwatch.streaming.job import StreamJob
+from curbwatch.streaming.outputs import Ledger
 
 _KEYS = ("sensor_id", "alert_type")
 
@@ -22,7 +23,7 @@ Frames = Iterator[pd.DataFrame]
 
 @dataclass
 class AlertCooldown(StreamJob):
-    """Notifies of a counter's traffic alert, then keeps quiet about that type for ``quiet_seconds``.
+    """Notifies of a counter's traffic alert, then keeps quiet about it for ``quiet_seconds``.
 
     Final rows are notifications, with the alerts suppressed since the one before. The open row of a
     counter and type is its last notification, with the alerts suppressed after it.
@@ -30,6 +31,7 @@ class AlertCooldown(StreamJob):
 
     quiet_seconds: int = 6 * clock.HOUR
 
+    FEEDS = ("traffic",)
     SCHEMA = "sensor_id string, alert_type string, instant bigint, alerts bigint"
 
     def writer(self) -> DataStreamWriter:
@@ -60,7 +62,7 @@ class AlertCooldown(StreamJob):
             .select(*_KEYS, clock.epoch_micros(F.col("received_at")).alias("instant"), "alerts")
         )
 
-        def step(last_notifications: DataFrame) -> DataFrame:
+        def merge(last_notifications: DataFrame) -> DataFrame:
             return (
                 last_notifications.withColumn("is_new", F.lit(False))
                 .unionByName(arrivals.withColumn("is_new", F.lit(True)))
@@ -71,7 +73,7 @@ class AlertCooldown(StreamJob):
                 )
             )
 
-        self._ledger().advance(batch_id, step)
+        self._ledger().advance(batch_id, merge)
 
 
 def _notifier(quiet: int) -> Callable[[Frames], Frames]:

@@ -10,8 +10,9 @@ from curbwatch.functions import clock
 from curbwatch.operators.series import sessions
 from curbwatch.operators.validation import usable_events
 from curbwatch.schemas import INCIDENTS
-from curbwatch.streaming.job import Ledger, StreamJob
+from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.lateness import Lateness
+from curbwatch.streaming.outputs import Ledger
 
 
 @dataclass
@@ -25,6 +26,7 @@ class IncidentSessions(StreamJob):
     gap_seconds: int = 150 * clock.MINUTE
     lateness: Lateness = Lateness()
 
+    FEEDS = ("traffic",)
     SCHEMA = """
         sensor_id string, incident_type string, start bigint, end bigint,
         reports bigint, min_speed double
@@ -65,17 +67,18 @@ class IncidentSessions(StreamJob):
         return Ledger(self.spark, self.table_path, self.SCHEMA)
 
     def _store(self, spans: DataFrame, batch_id: int) -> None:
-        newest = spans.agg(F.max("end")).first()[0]
-        if newest is None:
-            return
-        out_of_reach = F.col("end") + self.gap_seconds < newest - self.lateness.disorder_seconds
-
-        def step(unfinished: DataFrame) -> DataFrame:
+        def merge(unfinished: DataFrame) -> DataFrame:
             return sessions(
                 unfinished.unionByName(spans),
                 ["sensor_id", "incident_type"],
                 self.gap_seconds,
                 {"reports": F.sum, "min_speed": F.min},
-            ).withColumn("is_final", out_of_reach)
+            )
+
+        def settle(incidents: DataFrame) -> DataFrame:
+            newest = incidents.agg(F.max("end")).first()[0] or 0
+            earliest_to_come = newest - self.lateness.disorder_seconds
+            out_of_reach = F.col("end") + self.gap_seconds < earliest_to_come
+            return incidents.withColumn("is_final", out_of_reach)
 
-        self._ledger().advance(batch_id, step)
+        self._ledger().advance(batch_id, merge, settle)

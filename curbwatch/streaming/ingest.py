@@ -11,11 +11,14 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from curbwatch import schemas
 from curbwatch.functions import clock, rules
 from curbwatch.operators.validation import validate_weather
+from curbwatch.session import task_slots
 from curbwatch.sources.archive import restore_files
 from curbwatch.sources.files import CSV_OPTIONS
-from curbwatch.streaming.job import StreamJob, append_files
-from curbwatch.streaming.landing import deliveries
+from curbwatch.streaming.job import STATE_ON_DISK, StreamJob
+from curbwatch.streaming.landing import delivery_count, delivery_number
 from curbwatch.streaming.lateness import Lateness
+from curbwatch.streaming.outputs import append_files
+from curbwatch.workspace import ensure_folder
 
 _READING_SCHEMA = schemas.extended(schemas.WEATHER, event_ts=TimestampNTZType())
 
@@ -28,10 +31,12 @@ class WeatherFileIngest(StreamJob):
     once and can't end up in one of them only.
     """
 
+    FEEDS = ("weather",)
+
     @property
     def watched_folder(self) -> str:
         """Where new CSV files are looked for."""
-        return f"{self.landing.path}/weather_csv"
+        return ensure_folder(self.spark, f"{self.landing.path}/weather_csv")
 
     def writer(self) -> DataStreamWriter:
         reader = self.spark.readStream.schema(schemas.WEATHER).options(**CSV_OPTIONS)
@@ -42,6 +47,8 @@ class WeatherFileIngest(StreamJob):
                 "destination": F.when(rejected, "quarantine").otherwise("clean"),
             }
         )
+        # Each task opens a file in every folder it has rows for, so tasks are kept few.
+        routed = routed.coalesce(task_slots(self.spark))
         return append_files(routed, self.table_path, "destination", "date")
 
     def read(self) -> DataFrame:
@@ -50,10 +57,13 @@ class WeatherFileIngest(StreamJob):
         schema = schemas.extended(_READING_SCHEMA, reasons=text, destination=text, date=text)
         return self.spark.read.schema(schema).parquet(self.table_path)
 
-    def replay(self, history: Mapping[str, DataFrame], steps: int = 2) -> DataFrame:
-        """Backfill from the archive table ``history["weather"]``, in the order of its file ids."""
-        for delivery in deliveries(history, F.col("file_id"), steps):
-            restore_files(delivery["weather"], self.watched_folder)
+    def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
+        """Deliver the files of the archive table ``history["weather"]`` anew, by rising file id."""
+        archive = history["weather"]
+        steps = steps or delivery_count([archive])
+        delivery = delivery_number([archive], F.col("file_id"), steps)
+        for step in range(steps):
+            restore_files(archive.where(delivery == step), self.watched_folder)
             self.catch_up()
         return self.read()
 
@@ -77,16 +87,15 @@ class WeatherDedupe(StreamJob):
 
     lateness: Lateness = Lateness()
 
+    FEEDS = ("weather",)
+    SETTINGS = STATE_ON_DISK
+
     def writer(self) -> DataStreamWriter:
-        # State keys are compared as bytes, so each number needs one spelling: 0.0 for -0.0, one NaN.
-        canonical = {
-            name: F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))) for name in schemas.WEATHER_MEASURES
-        }
-        readings = (
-            clock.with_epoch_second(validate_weather(self.landing.stream("weather")))
-            .withColumn("event_ts", clock.from_epoch_second(F.col("epoch_second")))
-            .withColumns(canonical)
-        )
+        # State keys are compared as bytes, so each number needs one spelling: no -0.0, and one NaN.
+        nan = F.lit(float("nan"))
+        canonical = {name: F.nanvl(F.col(name) + 0.0, nan) for name in schemas.WEATHER_MEASURES}
+        valid = validate_weather(self.landing.stream("weather"))
+        readings = clock.with_event_ts(valid).withColumns(canonical)
         first_seen = self.lateness.watermarked(readings).dropDuplicates(
             [*schemas.WEATHER.names, "instant"]
         )

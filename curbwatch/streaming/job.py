@@ -1,20 +1,27 @@
-"""What all streaming jobs share: running, resuming, and three ways of storing results."""
+"""What all streaming jobs share: running, resuming and backfilling."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from curbwatch.functions.clock import epoch_micros
-from curbwatch.sinks.folders import FolderSet
-from curbwatch.sinks.table import StoredTable
-from curbwatch.streaming.landing import Landing, deliveries
-from curbwatch.workspace import cached
+from curbwatch.session import session_settings
+from curbwatch.streaming.landing import Landing
+
+# No job holds results back for the watermark, so old state can wait for the next batch with data.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# For jobs whose state is two days of feed rows, which wouldn't fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass
@@ -24,6 +31,9 @@ class StreamJob(ABC):
     landing: Landing
     path: str
 
+    FEEDS: ClassVar[tuple[str, ...]] = ("weather", "traffic")
+    SETTINGS: ClassVar[Mapping[str, str]] = {}
+
     @property
     def spark(self) -> SparkSession:
         """The session the job runs in."""
@@ -50,77 +60,17 @@ class StreamJob(ABC):
         """Process everything that has landed since the last run, then stop."""
         self._resume(availableNow=True).awaitTermination()
 
-    def replay(self, history: Mapping[str, DataFrame], steps: int = 2) -> DataFrame:
-        """Backfill: land stored feeds in arrival order, catching up after each of ``steps`` parts."""
-        for delivery in deliveries(history, epoch_micros(F.col("received_at")), steps):
-            for feed, rows in delivery.items():
-                self.landing.land(feed, rows)
+    def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
+        """Backfill: land stored feeds in ``steps`` deliveries, and catch up after each.
+
+        By default the number of steps follows from the size of ``history``.
+        """
+        for _ in self.landing.replay(history, steps):
             self.catch_up()
         return self.read()
 
-    def _resume(self, **trigger) -> StreamingQuery:
+    def _resume(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**trigger).start()
-
-
-def append_files(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
-    """Append to Parquet. The sink's own log hides files of batches that didn't commit."""
-    return rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-
-
-def upsert_into(
-    updates: DataFrame,
-    table: StoredTable,
-    keys: Sequence[str],
-    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate; ``complete`` may add columns to its rows."""
-    # Writing a batch out runs it once and whole, as the state store needs even for a repeated one.
-    changed = FolderSet(table.spark, f"{table.path}/incoming", updates.schema)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        changed.replace_all(batch)
-        rows = changed.read()
-        if not rows.isEmpty():
-            table.upsert(complete(rows), keys, f"batch-{batch_id}")
-
-    return updates.writeStream.outputMode("update").foreachBatch(store)
-
-
-class Ledger:
-    """A table of final rows, which are only ever appended, and open rows, which may still change.
-
-    The open rows double as the job's state. A micro-batch rewrites just them, so its cost doesn't
-    grow with the history. Since the step is batch code it can pre-aggregate a hot key, which
-    ``applyInPandasWithState`` and ``session_window`` would send whole to one task.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
-        self._final_path = f"{path}/final"
-        self._open = StoredTable(spark, f"{path}/open", self._schema)
-
-    def final_rows(self) -> DataFrame:
-        """The rows that will never change."""
-        return FolderSet(self._spark, self._final_path, self._schema).read()
-
-    def all_rows(self) -> DataFrame:
-        """The final rows and the current version of the open ones."""
-        return self.final_rows().unionByName(self._open.read())
-
-    def advance(self, batch_id: int, step: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the open rows by ``step(open rows)``, moving those marked ``is_final`` out.
-
-        The open rows change last. So a batch that is run again either is skipped, or starts from the
-        same state and overwrites its own folder of final rows with the same content.
-        """
-        with ExitStack() as until_committed:
-
-            def build() -> DataFrame:
-                rows = until_committed.enter_context(cached(step(self._open.read())))
-                folder = f"{self._final_path}/batch={batch_id}"
-                FolderSet(self._spark, folder, self._schema).replace_all(rows.where("is_final"))
-                return rows.where(~F.col("is_final"))
-
-            self._open.commit(build, f"batch-{batch_id}")
+        # A query keeps the settings that it was started with.
+        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS}):
+            return writer.trigger(**trigger).start()

@@ -1,50 +1,92 @@
-"""The folder where the receiver lands live feeds, and replays of stored history through it."""
+"""The folders where the receiver lands live feeds, and replays of stored history through them."""
 
-from collections.abc import Iterator, Mapping
+import math
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch import schemas
+from curbwatch.functions.clock import epoch_micros, floor_div
+from curbwatch.session import estimated_bytes, side_by_side, task_slots
+from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, read_table, table_path
+from curbwatch.workspace import ensure_folder, exists, publish_folder
 
-_FEED_SCHEMAS = {
-    "weather": schemas.with_arrival(schemas.WEATHER),
-    "traffic": schemas.with_arrival(schemas.TRAFFIC),
-}
+FEED_TABLES = {"weather": "weather_readings", "traffic": "traffic_events"}
+
+# A replayed delivery holds about this much stored data per task, which bounds a job's state.
+_DELIVERY_BYTES_PER_SLOT = 32 << 20
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Parquet files that appear in ``path/weather`` and ``path/traffic`` in ``received_at`` order."""
+    """A warehouse whose two feed tables are folders that gain files in ``received_at`` order."""
 
     spark: SparkSession
     path: str
 
     def stream(self, feed: str) -> DataFrame:
         """A feed as a stream. Each micro-batch takes all new files, which keeps arrival order."""
-        return self.spark.readStream.schema(_FEED_SCHEMAS[feed]).parquet(self._folder(feed))
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[FEED_TABLES[feed]])
+        return reader.options(**TABLE_OPTIONS).parquet(self._folder(feed))
 
     def landed(self, feed: str) -> DataFrame:
         """What has landed so far, as a batch."""
-        return self.spark.read.schema(_FEED_SCHEMAS[feed]).parquet(self._folder(feed))
+        self._folder(feed)
+        return read_table(self.spark, self.path, FEED_TABLES[feed])
+
+    def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> Iterator[int]:
+        """Land stored feeds in arrival order, yielding the number of each delivery once it is in.
+
+        History is read once, into a draft folder per delivery. Rows no newer than what has already
+        landed are skipped, so a replay that was cut short can simply be started again.
+        """
+        arrival = epoch_micros(F.col("received_at"))
+        newest = {feed: self._newest(feed, arrival) for feed in history}
+        marks = {feed: mark for feed, mark in newest.items() if mark is not None}
+        pending = {
+            feed: rows.where(arrival > marks[feed]) if feed in marks else rows
+            for feed, rows in history.items()
+        }
+        steps = steps or delivery_count(history.values())
+        # If one feed had got ahead, the other draws level in the first delivery.
+        order = F.greatest(arrival, F.lit(max(marks.values()))) if marks else arrival
+        delivery = delivery_number(pending.values(), order, steps)
+        name = f"replay-{uuid.uuid4().hex}"
+        drafts = f"{self.path.rstrip('/')}/_drafts/{name}"
+
+        def draft(feed: str) -> None:
+            numbered = pending[feed].withColumn("delivery", delivery)
+            numbered.write.partitionBy("delivery").parquet(f"{drafts}/{feed}")
 
-    def land(self, feed: str, rows: DataFrame) -> None:
-        """Add a delivery to a feed."""
-        rows.select(*_FEED_SCHEMAS[feed].names).write.mode("append").parquet(self._folder(feed))
+        side_by_side(self.spark, draft, history)
+        for step in range(steps):
+            for feed in history:
+                folder = f"{drafts}/{feed}/delivery={step}"
+                if exists(self.spark, folder):
+                    publish_folder(self.spark, folder, f"{self._folder(feed)}/{name}-{step}")
+            yield step
 
     def _folder(self, feed: str) -> str:
-        return f"{self.path.rstrip('/')}/{feed}"
+        """A feed's folder, created if need be so that jobs can start before the first delivery."""
+        return ensure_folder(self.spark, table_path(self.path, FEED_TABLES[feed]))
+
+    def _newest(self, feed: str, arrival: Column) -> int | None:
+        landed = self.landed(feed)
+        return landed.agg(F.max(arrival)).first()[0] if estimated_bytes(landed) else None
+
+
+def delivery_count(tables: Iterable[DataFrame]) -> int:
+    """Into how many deliveries a replay cuts ``tables``: at least two, and more as they grow."""
+    tables = list(tables)
+    capacity = _DELIVERY_BYTES_PER_SLOT * task_slots(tables[0].sparkSession)
+    return max(math.ceil(sum(map(estimated_bytes, tables)) / capacity), 2)
 
 
-def deliveries(
-    history: Mapping[str, DataFrame], order: Column, count: int
-) -> Iterator[dict[str, DataFrame]]:
-    """Cut tables into ``count`` consecutive ranges of an integer ``order``, the same for all."""
-    positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in history.values()))
+def delivery_number(tables: Iterable[DataFrame], order: Column, count: int) -> Column:
+    """Which of ``count`` equal, consecutive ranges of an integer ``order`` a row falls into."""
+    positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in tables))
     first, last = (value or 0 for value in positions.agg(F.min("at"), F.max("at")).first())
-    cuts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    for start, stop in pairwise(cuts):
-        yield {name: rows.where(order.between(start, stop - 1)) for name, rows in history.items()}
+    return floor_div(order.cast("decimal(20)") - first, (last - first) // count + 1)

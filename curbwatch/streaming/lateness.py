@@ -5,15 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import HOUR, MINUTE
+from curbwatch.functions.clock import HOUR, MINUTE, epoch_micros
 
 
 @dataclass(frozen=True)
 class Lateness:
     """A row counts if it arrives at most this long after, or before, the time it carries.
 
-    Judging a row by its own ``received_at`` makes results independent of batch boundaries, and keeps
-    a device whose clock shows 2036 from dragging the watermark along.
+    Judging a row by its own ``received_at`` makes results independent of batch boundaries, and
+    keeps a device whose clock shows 2036 from dragging the watermark along.
     """
 
     late_seconds: int = 48 * HOUR
@@ -39,6 +39,6 @@ class Lateness:
         """
         return (
             rows.where(self.accepts())
-            .withColumn("instant", F.timestamp_seconds("epoch_second"))
+            .withColumn("instant", F.timestamp_micros(epoch_micros(F.col("event_ts"))))
             .withWatermark("instant", f"{self.disorder_seconds + 1} seconds")
         )

@@ -6,40 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbwatch.functions import clock
-from curbwatch.operators.joins import Lanes, lookup, many_to_many_join
+from curbwatch.operators import joins
 from curbwatch.operators.registry import registered_ids
 from curbwatch.operators.validation import usable_events, usable_readings
 from curbwatch.sinks.table import StoredTable
-from curbwatch.streaming.job import Ledger, StreamJob
+from curbwatch.streaming.job import STATE_ON_DISK, StreamJob
 from curbwatch.streaming.lateness import Lateness
-from curbwatch.workspace import cached, materialize
+from curbwatch.streaming.outputs import append_files
+from curbwatch.workspace import materialize
 
 
 @dataclass
 class WeatherTrafficPairs(StreamJob):
     """Each reading of a registered sensor with each of its events that day, or with nulls if none.
 
-    A streaming left join would withhold a lone reading until the watermark has passed its day. Here
-    an inner join makes the pairs, and a lone reading is stored at once as an open row, which is
-    withdrawn if an event turns up and becomes final when none can any more.
+    A streaming left join would withhold a lone reading until the watermark has passed its day, two
+    days later. Here an inner join appends the pairs to ``kind=pair`` and every reading goes to
+    ``kind=reading`` at once. ``read`` shows a reading alone for as long as its day has no pair.
     """
 
     sensors: DataFrame
     lateness: Lateness = Lateness()
 
+    SETTINGS = STATE_ON_DISK
     SCHEMA = """
         sensor_id string, day date, reading_id string, event_ts timestamp_ntz, temperature double,
-        event_id string, traffic_event_ts timestamp_ntz, vehicle_count int, avg_speed double
+        event_id string, traffic_event_ts timestamp_ntz, vehicle_count int, avg_speed double,
+        kind string
     """
 
     def writer(self) -> DataStreamWriter:
-        known = materialize(registered_ids(self.sensors), "registered")
         same_day = F.window("instant", "1 day").alias("window")
-        readings = self.lateness.watermarked(usable_readings(self.landing.stream("weather")))
-        readings = lookup(readings, known, ["sensor_id"], like=self.landing.landed("weather")).select(
-            "sensor_id", same_day, "day", "reading_id", "event_ts", "temperature"
-        )
+        readings = joins.lookup(
+            self.lateness.watermarked(usable_readings(self.landing.stream("weather"))),
+            registered_ids(self.sensors),
+            ["sensor_id"],
+            like=self.landing.landed("weather"),
+        ).select("sensor_id", same_day, "day", "reading_id", "event_ts", "temperature")
         events = self.lateness.watermarked(usable_events(self.landing.stream("traffic"))).select(
             "sensor_id",
             same_day,
@@ -48,40 +51,41 @@ class WeatherTrafficPairs(StreamJob):
             "vehicle_count",
             "avg_speed",
         )
-        pairs = many_to_many_join(
-            readings, events, ["sensor_id", "window"], self._lanes("weather"), self._lanes("traffic")
+        pairs = joins.many_to_many_join(
+            readings, events, ["sensor_id", "window"], self._grids(), ("reading_id", "event_id")
         )
+        kind = F.when(F.col("traffic_event_ts").isNull(), "reading").otherwise("pair")
         rows = pairs.drop("window").unionByName(readings.drop("window"), allowMissingColumns=True)
-        return rows.writeStream.foreachBatch(self._store)
+        return append_files(rows.withColumn("kind", kind), self.table_path, "kind")
 
     def read(self) -> DataFrame:
         """All pairs, and the readings that have no event so far."""
-        return self._ledger().all_rows()
+        stored = self.spark.read.schema(self.SCHEMA).parquet(self.table_path)
+        pairs, readings = (stored.where(F.col("kind") == kind) for kind in ("pair", "reading"))
+        sensor_day = ["sensor_id", "day"]
+        days_without_pairs = (
+            stored.groupBy(*sensor_day)
+            .agg(F.count("*").alias("count"), F.bool_or(F.col("kind") == "pair").alias("paired"))
+            .where(~F.col("paired"))
+        )
+        alone = joins.join_back(readings, days_without_pairs, sensor_day)
+        return pairs.unionByName(alone.select(*pairs.columns)).drop("kind")
 
-    def _ledger(self) -> Ledger:
-        return Ledger(self.spark, self.table_path, self.SCHEMA)
+    def _grids(self) -> DataFrame:
+        """Lanes for the hot senders among what has landed when the job first starts.
 
-    def _lanes(self, feed: str) -> Lanes:
-        """A feed's hot senders. Lanes are part of the state's keys, so they are chosen only once."""
-        chosen = StoredTable(self.spark, f"{self.path}/lanes/{feed}", "sensor_id string, width int")
-        chosen.commit(lambda: Lanes.from_sample(self.landing.landed(feed), ["sensor_id"]).widths, "once")
-        return Lanes(chosen.read(), ["sensor_id"], f"_{feed}_lane")
+        Lanes are part of the state's keys, so they are stored and never chosen again.
+        """
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        is_pair = F.col("traffic_event_ts").isNotNull()
-        with cached(batch):
-            newest = batch.agg(F.max(F.greatest("event_ts", "traffic_event_ts"))).first()[0]
-            if newest is None:
-                return
-            earliest_to_come = clock.to_epoch_second(newest) - self.lateness.disorder_seconds
-            pairs = batch.where(is_pair)
+        def sent(feed: str) -> DataFrame:
+            counts = joins.sampled_counts(self.landing.landed(feed), ["sensor_id"])
+            return counts.withColumnRenamed("count", feed)
 
-            def step(waiting: DataFrame) -> DataFrame:
-                alone = (
-                    waiting.unionByName(batch.where(~is_pair))
-                    .join(pairs.select("sensor_id", "day").distinct(), ["sensor_id", "day"], "anti")
-                    .withColumn("is_final", F.col("day") < clock.day_of(F.lit(earliest_to_come)))
-                )
-                return alone.unionByName(pairs.withColumn("is_final", F.lit(True)))
+        def choose() -> DataFrame:
+            counts = materialize(sent("weather").join(sent("traffic"), "sensor_id", "full"), "sent")
+            return joins.pair_grids(counts, ["sensor_id"], F.col("weather"), F.col("traffic"))
 
-            self._ledger().advance(batch_id, step)
+        schema = "sensor_id string, left_width int, right_width int"
+        grids = StoredTable(self.spark, f"{self.path}/lanes", schema)
+        grids.commit(choose, "first-start")
+        return grids.read()

@@ -10,7 +10,8 @@ from curbwatch.functions import clock
 from curbwatch.operators.feeds import both_feeds
 from curbwatch.operators.registry import registered_ids
 from curbwatch.operators.series import sessions
-from curbwatch.streaming.job import Ledger, StreamJob
+from curbwatch.streaming.job import StreamJob
+from curbwatch.streaming.outputs import Ledger
 
 
 @dataclass
@@ -42,31 +43,30 @@ class SilenceAlarms(StreamJob):
         return Ledger(self.spark, self.table_path, self.SCHEMA)
 
     def _store(self, signs: DataFrame, batch_id: int) -> None:
-        now = signs.agg(F.max("received_at")).first()[0]
-        if now is None:
+        if signs.isEmpty():
             return
         patience = self.patience_seconds * clock.MICROS
-        instant = clock.epoch_micros(F.col("received_at"))
-        due = clock.from_epoch_micros(F.col("end") + patience)
-        next_start = F.lead("start").over(Window.partitionBy("sensor_id").orderBy("start"))
 
-        def step(last_signs: DataFrame) -> DataFrame:
+        def merge(last_signs: DataFrame) -> DataFrame:
+            instant = clock.epoch_micros(F.col("received_at"))
             spans = (
                 last_signs.select("sensor_id", F.col("last_received").alias("received_at"))
                 .unionByName(signs)
                 .select("sensor_id", instant.alias("start"), instant.alias("end"))
             )
-            # Silences are what lies between a sensor's sessions of activity.
-            return (
-                sessions(spans, ["sensor_id"], patience)
-                .join(registered_ids(self.sensors), "sensor_id", "semi")
-                .select(
-                    "sensor_id",
-                    clock.from_epoch_micros(F.col("end")).alias("last_received"),
-                    F.when(due < clock.wall_literal(now), due).alias("alarm_at"),
-                    clock.from_epoch_micros(next_start).alias("resumed_at"),
-                )
-                .withColumn("is_final", F.col("resumed_at").isNotNull())
+            # Silences are what lies between a sender's sessions of activity.
+            next_start = F.lead("start").over(Window.partitionBy("sensor_id").orderBy("start"))
+            return sessions(spans, ["sensor_id"], patience).withColumn("resumed", next_start)
+
+        def settle(activity: DataFrame) -> DataFrame:
+            now = activity.agg(F.max("end")).first()[0]
+            due = F.col("end") + patience
+            return activity.join(registered_ids(self.sensors), "sensor_id", "semi").select(
+                "sensor_id",
+                clock.from_epoch_micros(F.col("end")).alias("last_received"),
+                F.when(due < now, clock.from_epoch_micros(due)).alias("alarm_at"),
+                clock.from_epoch_micros(F.col("resumed")).alias("resumed_at"),
+                F.col("resumed").isNotNull().alias("is_final"),
             )
 
-        self._ledger().advance(batch_id, step)
+        self._ledger().advance(batch_id, merge, settle)

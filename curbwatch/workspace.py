@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,32 +41,6 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the actions inside the block, then restore the caller's."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk inside the block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -86,6 +58,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` as a folder unless it exists, and return it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+    return path
+
+
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a folder that this run has just written appear, whole, under the unused ``path``."""
+    file_system, source = _locate(spark, draft)
+    _, target = _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"could not publish {draft} as {path}")
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path segment of everything that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbwatch.plans.warehouse import Warehouse
-from curbwatch.workspace import session_settings
+from curbwatch.session import session_settings
 from tests.made_up import write_warehouse
 from tests.messy_city import messy_tables
 from tests.support import local_session
