@@ -1,11 +1,11 @@
-"""The state of the sensor fleet: coverage, status over time, silence and frozen devices."""
+"""The state of the sensor fleet: coverage, status over time, moves, silence and faulty devices."""
 
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbwatch.functions import clock
+from curbwatch.functions import clock, geo
 from curbwatch.functions.clock import DAY, HOUR, MICROS
 from curbwatch.functions.numeric import finite, label_of, level_of, total
 from curbwatch.operators import series
@@ -13,6 +13,7 @@ from curbwatch.operators.feeds import both_feeds
 from curbwatch.operators.registry import registered
 from curbwatch.operators.validation import validate_sensors, validate_zones
 from curbwatch.schemas import STATUSES
+from curbwatch.workspace import materialize
 
 # The instant, in microseconds, of the initial registry: earlier than any time a row can carry.
 _BEFORE_ALL_TIMES = -(2**62)
@@ -51,16 +52,17 @@ def zone_fleet_coverage(sensors: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
+def _records(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """The valid registry records, each with the ``instant`` from which it holds."""
     initial = registered(sensors).withColumn("instant", F.lit(_BEFORE_ALL_TIMES))
     later = registered(updates).withColumn("instant", clock.epoch_micros(F.col("received_at")))
-    most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES)
-    return (
-        initial.unionByName(later.drop("received_at"))
-        .groupBy("sensor_id", "instant")
-        .agg(most_severe.alias("status"))
-    )
+    return initial.unionByName(later.drop("received_at"))
+
+
+def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
+    most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES).alias("status")
+    return _records(sensors, updates).groupBy("sensor_id", "instant").agg(most_severe)
 
 
 def _status_periods(sensors: DataFrame, updates: DataFrame) -> DataFrame:
@@ -116,13 +118,43 @@ def availability(
     )
 
 
+def moves(sensors: DataFrame, updates: DataFrame, min_metres: float = 25) -> DataFrame:
+    """Each record that puts a sensor in another zone, or ``min_metres`` or more from where it was.
+
+    Reports file a sensor under one zone for all time, so its figures are misplaced after a move. Of
+    simultaneous records, the one with the smallest position and zone counts.
+    """
+    places = (
+        _records(sensors, updates)
+        .groupBy("sensor_id", "instant")
+        .agg(F.min(F.struct("latitude", "longitude", "zone_id")).alias("place"))
+    )
+    stays = series.runs(places, ["sensor_id"], "instant", "place", DAY * MICROS)
+    stays = materialize(stays, "stays")
+    left = stays.select("sensor_id", F.col("following").alias("start"), F.col("place").alias("old"))
+    old, new = F.col("old"), F.col("place")
+    metres = geo.great_circle_m(old.latitude, old.longitude, new.latitude, new.longitude)
+    return (
+        stays.join(left, ["sensor_id", "start"])
+        .where((metres >= min_metres) | ~old.zone_id.eqNullSafe(new.zone_id))
+        .select(
+            "sensor_id",
+            clock.from_epoch_micros(F.col("start")).alias("moved_at"),
+            old.zone_id.alias("from_zone_id"),
+            new.zone_id.alias("to_zone_id"),
+            F.round(metres).cast("long").alias("distance_m"),
+        )
+    )
+
+
 def silent_active_sensors(
     sensors: DataFrame, weather: DataFrame, traffic: DataFrame, patience_seconds: int = 36 * HOUR
 ) -> DataFrame:
     """ACTIVE sensors that never sent, or not within the patience before the newest row."""
-    arrivals = both_feeds(weather, traffic)
-    now = arrivals.agg(F.max("received_at")).scalar()
-    last_signs = arrivals.groupBy("sensor_id").agg(F.max("received_at").alias("last_received"))
+    last_received = F.max("received_at").alias("last_received")
+    last_signs = both_feeds(weather, traffic).groupBy("sensor_id").agg(last_received)
+    last_signs = materialize(last_signs, "last-signs")
+    now = last_signs.agg(F.max("last_received")).scalar()
     silence = F.col("silence")
     return (
         registered(sensors)
@@ -193,5 +225,34 @@ def stuck_temperature_runs(readings: DataFrame, min_points: int = 4) -> DataFram
     )
 
 
+def clock_faults(
+    readings: DataFrame,
+    events: DataFrame,
+    slack_seconds: int = clock.MINUTE,
+    reset_seconds: int = 365 * DAY,
+) -> DataFrame:
+    """Senders whose clock runs fast or resets, judged against the receiver's.
+
+    No row arrives before it is sent, so ``early_rows``, dated more than the slack after their
+    arrival, prove a clock that is at least ``lead_seconds`` fast. Rows dated more than
+    ``reset_seconds`` from their arrival, either way, count as ``reset_rows`` instead.
+    """
+    lead = F.col("epoch_second") - clock.epoch_second(F.col("received_at"))
+    is_reset = F.abs("lead") > reset_seconds
+    is_early = (F.col("lead") > slack_seconds) & ~is_reset
+    return (
+        both_feeds(readings, events)
+        .withColumn("lead", lead)
+        .groupBy("sensor_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_early).alias("early_rows"),
+            F.max(F.when(is_early, F.col("lead"))).alias("lead_seconds"),
+            F.count_if(is_reset).alias("reset_rows"),
+        )
+        .where(F.col("early_rows") + F.col("reset_rows") > 0)
+    )
+
+
 def _time(seconds: Column, name: str) -> Column:
     return clock.from_epoch_second(seconds).alias(name)

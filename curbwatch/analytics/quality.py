@@ -1,6 +1,7 @@
 """How far the feeds can be trusted: rejects, losses, delays and unknown senders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions import clock, rules
 from curbwatch.functions.numeric import finite, total
 from curbwatch.operators import series
-from curbwatch.operators.enrichment import SENSOR_DAY, CityFeeds, registry_copies
+from curbwatch.operators.enrichment import SENSOR_DAY, CityFeeds, join_zones, registry_copies
 from curbwatch.operators.feeds import both_feeds
 from curbwatch.schemas import TRAFFIC_MEASURES, WEATHER_MEASURES
 
@@ -180,3 +181,48 @@ def enrichment_loss_audit(raw: CityFeeds) -> DataFrame:
             total(joined_rows).alias("enriched_rows"),
         )
     )
+
+
+def registry_conflicts(sensors: DataFrame, zones: DataFrame) -> DataFrame:
+    """The sensors whose rows the enrichment multiplies, given the valid sensors and zones.
+
+    A sensor that is listed twice, or whose zone is, has two ``copies`` of every enriched row.
+    ``disagree_on`` names the columns that differ between them, and is empty for exact repeats.
+    """
+    sites = join_zones(sensors.dropna(subset="sensor_id"), zones)
+    # Wrapped in a struct, null is compared like any other value.
+    differing = (
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+        for name in sorted(set(sites.columns) - {"sensor_id"})
+    )
+    return (
+        sites.groupBy("sensor_id")
+        .agg(F.count("*").alias("copies"), F.concat_ws(",", *differing).alias("disagree_on"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def repeated_deliveries(archives: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed, each file content that was delivered more than once and is counted as often.
+
+    Files are compared by the SHA-256 of their whole text, so only digests are shuffled.
+    """
+    digests = (
+        archive.select(
+            F.lit(feed).alias("feed"),
+            "file_id",
+            F.sha2("content", 256).alias("digest"),
+            F.octet_length("content").cast("long").alias("bytes"),
+        )
+        for feed, archive in archives.items()
+    )
+    return (
+        reduce(DataFrame.unionByName, digests)
+        .groupBy("feed", "digest", "bytes")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("file_id").alias("first_file_id"),
+            F.max("file_id").alias("last_file_id"),
+        )
+        .where(F.col("copies") > 1)
+    )

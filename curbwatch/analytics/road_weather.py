@@ -1,6 +1,6 @@
 """Traffic seen together with the weather of its zone, whichever sensor measured it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import clock, metrics
@@ -10,6 +10,8 @@ from curbwatch.operators.asof import as_of_join
 from curbwatch.operators.feeds import in_zones
 
 HEAVY_RAIN_MM = 2.5
+# From this relative humidity, freezing air leaves hoar frost on the road.
+HOAR_FROST_HUMIDITY = 90
 
 
 def traffic_with_latest_weather(
@@ -62,6 +64,19 @@ def hourly_rain(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_traffic(events: DataFrame, sensor_zones: DataFrame) -> DataFrame:
+    return (
+        in_zones(events, sensor_zones)
+        .groupBy("zone_id", "epoch_hour")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("vehicle_count").alias("vehicles"),
+            F.sum("avg_speed").alias("speed_sum"),
+            F.count_if(is_accident()).alias("accident_reports"),
+        )
+    )
+
+
 def rain_effect_on_traffic(
     readings: DataFrame, events: DataFrame, sensor_zones: DataFrame
 ) -> DataFrame:
@@ -75,18 +90,43 @@ def rain_effect_on_traffic(
     )
     peak = metrics.is_peak(clock.hour_of_day(F.col("epoch_hour")))
     return (
-        in_zones(events, sensor_zones)
-        .groupBy("zone_id", "epoch_hour")
-        .agg(
-            F.count("*").alias("events"),
-            F.sum("avg_speed").alias("speed_sum"),
-            F.count_if(is_accident()).alias("accidents"),
-        )
+        _hourly_traffic(events, sensor_zones)
         .join(hourly_rain(readings, sensor_zones), ["zone_id", "epoch_hour"], "left")
         .groupBy("zone_id", rain_class.alias("rain_class"), peak.cast("int").alias("is_peak_hour"))
         .agg(
             F.sum("events").alias("events"),
             ratio_of_sums("speed_sum", "events").alias("avg_speed"),
-            ratio_of_sums("accidents", "events").alias("accident_share"),
+            ratio_of_sums("accident_reports", "events").alias("accident_share"),
+        )
+    )
+
+
+def road_icing_hours(
+    readings: DataFrame, events: DataFrame, sensor_zones: DataFrame, drying_hours: int = 12
+) -> DataFrame:
+    """The hours in which a zone's roads may be icy, with the traffic that was on them.
+
+    Most of the hour's readings must show frost. The ``cause`` is WET_ROAD if the zone had rain then
+    or in the ``drying_hours`` before, and else HOAR_FROST if most readings show humid air.
+    """
+    recent = Window.partitionBy("zone_id").orderBy("epoch_hour").rangeBetween(-drying_hours, 0)
+    mostly = {
+        "freezing": metrics.extreme_kinds()["FROST"],
+        "humid": F.col("humidity") >= HOAR_FROST_HUMIDITY,
+    }
+    cause = F.when(F.max("rained").over(recent), "WET_ROAD").when(F.col("humid"), "HOAR_FROST")
+    return (
+        in_zones(readings, sensor_zones)
+        .groupBy("zone_id", "epoch_hour")
+        .agg(
+            F.avg("temperature").alias("avg_temp"),
+            F.bool_or((F.col("rainfall") > 0) & ~F.isnan("rainfall")).alias("rained"),
+            *((2 * F.count_if(holds) > F.count("*")).alias(name) for name, holds in mostly.items()),
         )
+        .withColumn("cause", cause)
+        .where(F.col("freezing") & F.col("cause").isNotNull())
+        .join(_hourly_traffic(events, sensor_zones), ["zone_id", "epoch_hour"], "left")
+        .fillna(0, ["vehicles", "accident_reports"])
+        .withColumn("hour_start", clock.from_epoch_hour(F.col("epoch_hour")))
+        .select("zone_id", "hour_start", "cause", "avg_temp", "vehicles", "accident_reports")
     )

@@ -11,6 +11,9 @@ from curbwatch.operators.alerts import is_accident, is_critical
 from curbwatch.operators.joins import lookup
 from curbwatch.schemas import DENSITIES
 
+# Slower traffic is taken to move at this many km/h, so that a standstill costs a finite time.
+_CRAWL_KMH = 5
+
 
 def _hour_of_day() -> Column:
     return clock.hour_of_day(F.col("epoch_hour"))
@@ -137,6 +140,37 @@ def top_congested_sensors(events: DataFrame, sensor_zones: DataFrame, top: int =
     )
 
 
+def congestion_delay_daily(
+    events: DataFrame, sensor_zones: DataFrame, free_flow_percent: int = 85
+) -> DataFrame:
+    """Per zone and day, the vehicle-hours lost if each counter stands for a kilometre of road.
+
+    A counter's free-flow speed is the one that ``free_flow_percent`` of its reports don't exceed.
+    ``travel_time_index`` is the time taken divided by the time at free flow. Speeds are rounded to
+    whole km/h, so the window that finds the percentile sees about 200 rows a day at most.
+    """
+    speed, free_flow, vehicles = F.col("speed"), F.col("free_flow"), F.col("vehicles")
+    by_speed = Window.partitionBy("sensor_id").orderBy(speed)
+    whole = by_speed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reports = F.sum("events")
+    reached = 100 * reports.over(by_speed) >= free_flow_percent * reports.over(whole)
+    hours, free_hours = F.sum(vehicles / F.least(speed, free_flow)), F.sum(vehicles / free_flow)
+    return (
+        events.withColumn("speed", F.greatest(F.floor(F.col("avg_speed") + 0.5), F.lit(_CRAWL_KMH)))
+        .groupBy("sensor_id", "day", speed)
+        .agg(F.count("*").alias("events"), F.sum("vehicle_count").alias("vehicles"))
+        .withColumn("reached", reached)
+        .withColumn("free_flow", F.min(F.when(F.col("reached"), speed)).over(whole))
+        .join(sensor_zones, "sensor_id")
+        .groupBy("zone_id", "day")
+        .agg(
+            F.sum(vehicles).alias("vehicles"),
+            (hours - free_hours).alias("hours_lost"),
+            F.try_divide(hours, free_hours).alias("travel_time_index"),
+        )
+    )
+
+
 def congestion_episodes(events: DataFrame, max_step_seconds: int = 3 * HOUR) -> DataFrame:
     """A counter's unbroken sequences of critical report times, at most ``max_step_seconds`` apart.
 

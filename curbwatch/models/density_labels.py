@@ -47,8 +47,10 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
     stepped = lookup(events, usual, ["sensor_id"], "left").withColumns(
         {name: step(*scale) for name, scale in _FEATURES.items()}
     )
-    grid = _label_grid(stepped.where(trains))
-    return lookup(stepped.where(~trains), grid, list(_FEATURES)).select(
+    # The grid has the same few cells however many events there are.
+    grid = F.broadcast(_label_grid(stepped.where(trains)))
+    predicted = stepped.where(~trains).join(grid, list(_FEATURES))
+    return predicted.select(
         "event_id",
         "sensor_id",
         "event_ts",

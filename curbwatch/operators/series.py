@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import floor_div
+from curbwatch.workspace import materialize
 
 # Column name -> an aggregate such as sum, min or max, which may be applied again to its results.
 Measures = Mapping[str, Callable[[str], Column]]
@@ -156,7 +157,7 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, block: Co
 
     Spark's exact ``percentile`` holds a whole group's values in one task's memory; this doesn't.
     """
-    histogram = rows.groupBy(*keys, value).count()
+    histogram = materialize(rows.groupBy(*keys, value).count(), "histogram")
     return with_running_total(histogram, keys, value, block, F.col("count"))
 
 

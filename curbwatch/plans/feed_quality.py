@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbwatch import schemas
 from curbwatch.analytics import quality
+from curbwatch.operators.validation import validate_sensors, validate_zones
 from curbwatch.plans.warehouse import Warehouse, over_views
+from curbwatch.sources.tables import ARCHIVE_TABLES
 
 
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +87,38 @@ DELIVERY_DELAY_DAILY_SQL = over_views("""
           FROM usable_rows)
     GROUP BY feed, day
 """)
+
+
+def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that repeated registry or zone rows make count more than once."""
+    city = Warehouse(spark, data_dir)
+    return quality.registry_conflicts(validate_sensors(city.sensors), validate_zones(city.zones))
+
+
+_DIFFERING_COLUMNS = ", ".join(
+    f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)"
+    for name in sorted({*schemas.SENSORS.names, *schemas.ZONES.names})
+)
+REGISTRY_CONFLICTS_SQL = over_views(f"""
+    SELECT sensor_id, count(*) AS copies, concat_ws(',', {_DIFFERING_COLUMNS}) AS disagree_on
+    FROM valid_sensors LEFT JOIN valid_zones USING (zone_id)
+    WHERE sensor_id IS NOT NULL GROUP BY sensor_id HAVING copies > 1
+""")
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files that were sent more than once, and so inflate the batch job's figures."""
+    city = Warehouse(spark, data_dir)
+    archives = {feed: city.table(name) for feed, name in ARCHIVE_TABLES.items()}
+    return quality.repeated_deliveries(archives)
+
+
+REPEATED_DELIVERIES_SQL = """
+    SELECT feed, sha256(content) AS digest, strlen(content) AS bytes, count(*) AS copies,
+           min(file_id) AS first_file_id, max(file_id) AS last_file_id
+    FROM (SELECT 'sensors' AS feed, * FROM sensor_files
+          UNION ALL SELECT 'weather', * FROM weather_files
+          UNION ALL SELECT 'traffic', * FROM traffic_files
+          UNION ALL SELECT 'zones', * FROM zone_files)
+    GROUP BY feed, content HAVING copies > 1
+"""

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.analytics import alerts, fleet
+from curbwatch.plans.maps import METRES_APART
 from curbwatch.plans.warehouse import PERIOD_END, PERIOD_START, Warehouse, over_views
 
 # The three statuses happen to be in alphabetical order of severity.
@@ -142,3 +143,39 @@ STUCK_TEMPERATURE_RUNS_SQL = over_views("""
                 FROM readings GROUP BY ALL))
     GROUP BY sensor_id, temperature, run HAVING points >= 4
 """)
+
+
+def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When sensors were moved or assigned to another zone, and how far they went."""
+    city = Warehouse(spark, data_dir)
+    return fleet.moves(city.sensors, city.updates)
+
+
+SENSOR_MOVES_SQL = over_views(f"""
+    WITH places AS (
+        SELECT *, dense_rank() OVER (PARTITION BY sensor_id ORDER BY received_at NULLS FIRST) AS n
+        FROM records
+        QUALIFY row_number() OVER (PARTITION BY sensor_id, received_at
+                                   ORDER BY latitude, longitude, zone_id NULLS FIRST) = 1)
+    SELECT a.sensor_id, b.received_at AS moved_at, a.zone_id AS from_zone_id,
+           b.zone_id AS to_zone_id, round({METRES_APART})::BIGINT AS distance_m
+    FROM places a JOIN places b ON a.sensor_id = b.sensor_id AND b.n = a.n + 1
+    WHERE {METRES_APART} >= 25 OR a.zone_id IS DISTINCT FROM b.zone_id
+""")
+
+
+def sensor_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose clock runs fast or resets, which files their rows under the wrong time."""
+    city = Warehouse(spark, data_dir)
+    return fleet.clock_faults(city.readings, city.events)
+
+
+SENSOR_CLOCK_FAULTS_SQL = over_views("""
+    SELECT sensor_id, count(*) AS row_count, count(*) FILTER (early) AS early_rows,
+           max(ahead) FILTER (early) AS lead_seconds,
+           count(*) FILTER (abs(ahead) > 365 * 86400) AS reset_rows
+    FROM (SELECT *, date_diff('second', date_trunc('second', received_at), event_ts) AS ahead,
+                 ahead BETWEEN 61 AND 365 * 86400 AS early
+          FROM usable_rows)
+    GROUP BY sensor_id HAVING early_rows > 0 OR reset_rows > 0
+""")

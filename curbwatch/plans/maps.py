@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbwatch.analytics import geography
 from curbwatch.plans.warehouse import Warehouse, over_views
 
-_METRES_APART = """
+METRES_APART = """
     2 * 6371000 * asin(least(1, sqrt(
         sin(radians(b.latitude - a.latitude) / 2) ** 2
         + cos(radians(a.latitude)) * cos(radians(b.latitude))
@@ -21,7 +21,7 @@ def nearest_weather_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_WEATHER_SENSOR_SQL = over_views(f"""
     SELECT a.sensor_id, b.sensor_id AS weather_sensor_id,
-           if(b.sensor_id IS NULL, NULL, round({_METRES_APART}))::BIGINT AS distance_m
+           if(b.sensor_id IS NULL, NULL, round({METRES_APART}))::BIGINT AS distance_m
     FROM (FROM positions SEMI JOIN reports USING (sensor_id) ANTI JOIN readings USING (sensor_id)) a
          LEFT JOIN (FROM positions SEMI JOIN readings USING (sensor_id)) b ON true
     QUALIFY row_number() OVER (PARTITION BY a.sensor_id ORDER BY distance_m, b.sensor_id) = 1
@@ -59,7 +59,7 @@ CONGESTION_CLUSTERS_SQL = over_views(f"""
         FROM reports JOIN positions USING (sensor_id) WHERE critical),
     links AS MATERIALIZED (
         SELECT hour_start, a.sensor_id AS reached, b.sensor_id AS beyond
-        FROM congested a JOIN congested b USING (hour_start) WHERE {_METRES_APART} <= 300),
+        FROM congested a JOIN congested b USING (hour_start) WHERE {METRES_APART} <= 300),
     reach AS (
         SELECT hour_start, sensor_id, sensor_id AS reached FROM congested
         UNION SELECT hour_start, sensor_id, beyond
@@ -81,7 +81,7 @@ ACCIDENT_HOTSPOTS_SQL = over_views(f"""
         FROM reports JOIN positions USING (sensor_id) WHERE accident GROUP BY ALL),
     links AS MATERIALIZED (
         SELECT a.sensor_id, b.sensor_id AS neighbour, b.accident_days
-        FROM struck a JOIN struck b ON {_METRES_APART} <= 300),
+        FROM struck a JOIN struck b ON {METRES_APART} <= 300),
     cores AS (SELECT sensor_id FROM links GROUP BY ALL HAVING sum(accident_days) >= 5),
     reach AS (
         SELECT sensor_id AS origin, sensor_id FROM cores

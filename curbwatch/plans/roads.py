@@ -245,3 +245,45 @@ RAIN_EFFECT_ON_TRAFFIC_SQL = over_views("""
         WHERE rainfall >= 0 AND NOT isnan(rainfall) GROUP BY ALL) USING (zone_id, hour_start)
     GROUP BY ALL
 """)
+
+
+def congestion_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each zone's road users lose per day against free-flowing traffic."""
+    city = Warehouse(spark, data_dir)
+    return traffic.congestion_delay_daily(city.events, city.sensor_zones)
+
+
+CONGESTION_DELAY_DAILY_SQL = over_views("""
+    SELECT zone_id, day, sum(vehicle_count)::BIGINT AS vehicles,
+           sum(vehicle_count * greatest(1 / speed - 1 / free_flow, 0)) AS hours_lost,
+           1 + hours_lost / nullif(sum(vehicle_count / free_flow), 0) AS travel_time_index
+    FROM (SELECT *, quantile_disc(speed, 0.85) OVER (PARTITION BY sensor_id) AS free_flow
+          FROM (SELECT *, greatest(round(avg_speed), 5) AS speed FROM reports))
+         JOIN sensor_zones USING (sensor_id)
+    GROUP BY zone_id, day
+""")
+
+
+def road_icing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which each zone's roads may be icy, for planning winter service."""
+    city = Warehouse(spark, data_dir)
+    return road_weather.road_icing_hours(city.readings, city.events, city.sensor_zones)
+
+
+ROAD_ICING_HOURS_SQL = over_views("""
+    WITH hours AS (
+        SELECT zone_id, hour_start, avg(temperature) AS avg_temp,
+               avg((temperature < 0)::INT) AS frost_share,
+               avg((humidity >= 90)::INT) AS humid_share,
+               bool_or(rainfall > 0 AND NOT isnan(rainfall)) AS rained,
+               coalesce(sum(vehicle_count), 0)::BIGINT AS vehicles,
+               count(*) FILTER (accident) AS accident_reports
+        FROM usable_rows JOIN sensor_zones USING (sensor_id) GROUP BY ALL)
+    SELECT zone_id, hour_start,
+           CASE WHEN EXISTS (FROM hours wet WHERE wet.zone_id = h.zone_id AND wet.rained
+                             AND date_diff('hour', wet.hour_start, h.hour_start) BETWEEN 0 AND 12)
+                    THEN 'WET_ROAD'
+                WHEN humid_share > 0.5 THEN 'HOAR_FROST' END AS cause,
+           avg_temp, vehicles, accident_reports
+    FROM hours h WHERE frost_share > 0.5 AND cause IS NOT NULL
+""")

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch import schemas
 
+# The table that keeps each feed's files as they were delivered.
+ARCHIVE_TABLES = {
+    "sensors": "sensor_files",
+    "weather": "weather_files",
+    "traffic": "traffic_files",
+    "zones": "zone_files",
+}
+
 TABLE_SCHEMAS = {
     "sensors": schemas.SENSORS,
     "sensor_updates": schemas.with_arrival(schemas.SENSORS),
     "city_zones": schemas.ZONES,
     "weather_readings": schemas.with_arrival(schemas.WEATHER),
     "traffic_events": schemas.with_arrival(schemas.TRAFFIC),
-    "sensor_files": schemas.ARCHIVE,
-    "weather_files": schemas.ARCHIVE,
-    "traffic_files": schemas.ARCHIVE,
-    "zone_files": schemas.ARCHIVE,
+    **dict.fromkeys(ARCHIVE_TABLES.values(), schemas.ARCHIVE),
 }
 
 # A table may keep each delivery's files in a folder of their own.

@@ -1,25 +1,20 @@
 """Notifications that don't repeat themselves."""
 
-import itertools
-import operator
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbwatch.functions import clock
 from curbwatch.operators import alerts
+from curbwatch.operators.throttle import throttle
 from curbwatch.operators.validation import validate_traffic
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.outputs import Ledger
 
 _KEYS = ("sensor_id", "alert_type")
 
-Frames = Iterator[pd.DataFrame]
-
 
 @dataclass
 class AlertCooldown(StreamJob):
@@ -32,12 +27,13 @@ class AlertCooldown(StreamJob):
     quiet_seconds: int = 6 * clock.HOUR
 
     FEEDS = ("traffic",)
-    SCHEMA = "sensor_id string, alert_type string, instant bigint, alerts bigint"
+    SCHEMA = "sensor_id string, alert_type string, instant bigint, suppressed bigint"
 
     def writer(self) -> DataStreamWriter:
         events = validate_traffic(self.landing.stream("traffic")).dropna(subset="sensor_id")
-        raised = alerts.generate_alerts(events, alerts.ROAD_RULES)
-        return raised.select(*_KEYS, "received_at").writeStream.foreachBatch(self._store)
+        instant = clock.epoch_micros(F.col("received_at")).alias("instant")
+        raised = alerts.generate_alerts(events, alerts.ROAD_RULES).select(*_KEYS, instant)
+        return raised.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """All notifications so far."""
@@ -47,7 +43,7 @@ class AlertCooldown(StreamJob):
             .select(
                 *_KEYS,
                 clock.from_epoch_micros(F.col("instant")).alias("notified_at"),
-                F.col("alerts").alias("suppressed_before"),
+                F.col("suppressed").alias("suppressed_before"),
             )
         )
 
@@ -55,51 +51,17 @@ class AlertCooldown(StreamJob):
         return Ledger(self.spark, self.table_path, self.SCHEMA)
 
     def _store(self, raised: DataFrame, batch_id: int) -> None:
-        # All rows of a landed file share their instant, so a flood shrinks to one row per file.
-        arrivals = (
-            raised.groupBy(*_KEYS, "received_at")
-            .agg(F.count("*").alias("alerts"))
-            .select(*_KEYS, clock.epoch_micros(F.col("received_at")).alias("instant"), "alerts")
-        )
-
         def merge(last_notifications: DataFrame) -> DataFrame:
+            return throttle(raised, _KEYS, self.quiet_seconds * clock.MICROS, last_notifications)
+
+        def settle(notifications: DataFrame) -> DataFrame:
+            in_time = Window.partitionBy(*_KEYS).orderBy("instant")
+            fresh = notifications.withColumn("suppressed", F.lag("suppressed", 1, 0).over(in_time))
+            last = notifications.withColumn("is_final", F.lead("instant").over(in_time).isNotNull())
             return (
-                last_notifications.withColumn("is_new", F.lit(False))
-                .unionByName(arrivals.withColumn("is_new", F.lit(True)))
-                .repartition(*_KEYS)
-                .sortWithinPartitions(*_KEYS, "is_new", "instant")
-                .mapInPandas(
-                    _notifier(self.quiet_seconds * clock.MICROS), f"{self.SCHEMA}, is_final boolean"
-                )
+                fresh.where("is_new")
+                .withColumn("is_final", F.lit(True))
+                .unionByName(last.where(~F.col("is_final")))
             )
 
-        self._ledger().advance(batch_id, merge)
-
-
-def _notifier(quiet: int) -> Callable[[Frames], Frames]:
-    """The scan that picks notifications from sorted arrivals, holding one Arrow batch at a time.
-
-    Each choice depends on the one before, which no window function can express. The functions are
-    nested so that they travel to the executors by value.
-    """
-
-    def decide(key, arrivals):
-        notified, suppressed = None, 0
-        for _, _, instant, count, is_new in arrivals:
-            if not is_new:
-                notified, suppressed = instant, count
-            elif notified is None or instant - notified >= quiet:
-                yield (*key, instant, suppressed, True)
-                notified, suppressed = instant, 0
-            elif instant > notified:
-                suppressed += count
-        yield (*key, notified, suppressed, False)
-
-    def scan(frames):
-        rows = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-        series = itertools.groupby(rows, key=operator.itemgetter(0, 1))
-        decisions = itertools.chain.from_iterable(itertools.starmap(decide, series))
-        for chunk in itertools.batched(decisions, 10_000):
-            yield pd.DataFrame(chunk)
-
-    return scan
+        self._ledger().advance(batch_id, merge, settle)

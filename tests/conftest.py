@@ -43,6 +43,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_warehouse(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["messy_dir", "medium_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test once on the messy city and once on the medium one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def city(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Warehouse]:
     """Builds a warehouse from lists of rows, given by table name."""

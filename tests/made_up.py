@@ -1,5 +1,6 @@
 """Rows made up for the tests. Each is valid and unremarkable, except for the fields passed in."""
 
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -76,15 +77,26 @@ def archive(*contents: str) -> list[dict]:
     return [{"file_id": number, "content": content} for number, content in enumerate(contents)]
 
 
+def _write(path: Path | str, name: str, rows: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name])), path)
+
+
 def write_warehouse(folder: Path, **tables: list[dict]) -> str:
     """Store the given tables, and empty ones for all others."""
     assert tables.keys() <= TABLE_SCHEMAS.keys()
-    for name, schema in TABLE_SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
-        pq.write_table(table, table_path(str(folder), name))
+    for name in TABLE_SCHEMAS:
+        _write(table_path(str(folder), name), name, tables.get(name, []))
     return str(folder)
 
 
+def land(data_dir: str, name: str, rows: list[dict]) -> None:
+    """Add a file to a table's folder as a receiver would: hidden until it is complete."""
+    folder = Path(table_path(data_dir, name))
+    folder.mkdir(parents=True, exist_ok=True)
+    _write(folder / "_incomplete", name, rows)
+    (folder / "_incomplete").rename(folder / f"{uuid.uuid4()}.parquet")
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     """A warehouse table, read without Spark."""
     return pq.read_table(table_path(data_dir, name)).to_pylist()

@@ -7,11 +7,15 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbwatch.plans.warehouse import over_views
 from curbwatch.sources.tables import TABLE_SCHEMAS, table_path
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def local_session(scratch: Path, time_zone: str) -> SparkSession:
@@ -21,8 +25,8 @@ def local_session(scratch: Path, time_zone: str) -> SparkSession:
         "spark.sql.warehouse.dir": scratch / "warehouse",
         "spark.sql.session.timeZone": time_zone,
         "spark.sql.shuffle.partitions": 4,
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         "spark.python.sql.dataFrameDebugging.enabled": False,
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.ui.enabled": False,
@@ -49,6 +53,31 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(query: str, data_dir: str) -> pd.DataFrame:
+    """The result of a DuckDB query that may use the plans' shared views."""
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(over_views(query)).df()
+
+
+def to_frame(rows: DataFrame) -> pd.DataFrame:
+    """A small result as a pandas frame."""
+    return rows.toArrow().to_pandas()
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The data files below ``folder`` by relative path, with the time each was written."""
+    return {
+        str(path.relative_to(folder)): path.stat().st_mtime_ns
+        for path in Path(folder).rglob("part-*")
+    }
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     # The odd shift keeps short decimals away from the edges of the rounding.

@@ -1,5 +1,8 @@
 """Every named job, end to end. Where SQL can state a job's result, DuckDB must agree."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from curbwatch.plans.catalog import all_plans, sql_of
@@ -11,18 +14,40 @@ EXACT = [name for name, plan in PLANS.items() if sql_of(plan)]
 WITH_GRAND_TOTAL = {"district_rollup", "approx_reporting_sensors"}
 
 
+@pytest.fixture(scope="module")
+def row_counts(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs and checks the selected jobs a few at a time, since one leaves most cores idle."""
+
+    def run(name: str, data_dir: str, salted: bool) -> int:
+        session = spark.newSession()
+        if salted:
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        result, sql = PLANS[name](session, data_dir), sql_of(PLANS[name])
+        return assert_matches_sql(result, sql, data_dir) if sql else len(result.collect())
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {
+            (name, data): pool.submit(run, name, request.getfixturevalue(data), data == "messy_dir")
+            for name, data in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["small_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(PLANS[name](spark, small_dir), sql_of(PLANS[name]), small_dir)
+def test_matches_its_sql(row_counts, name, data):
+    row_counts[name, data].result()
 
 
-@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize("data", ["messy_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_its_sql_on_messy_rows_with_salted_joins(spark, messy_dir, name):
-    result = PLANS[name](spark, messy_dir)
-    assert assert_matches_sql(result, sql_of(PLANS[name]), messy_dir) > 0
+def test_matches_its_sql_on_messy_rows_with_salted_joins(row_counts, name, data):
+    assert row_counts[name, data].result() > 0
 
 
+@pytest.mark.parametrize("data", ["empty_dir"])
 @pytest.mark.parametrize("name", PLANS)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(PLANS[name](spark, empty_dir).collect()) == (name in WITH_GRAND_TOTAL)
+def test_runs_on_empty_tables(row_counts, name, data):
+    assert row_counts[name, data].result() == (name in WITH_GRAND_TOTAL)
