@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.analytics.fleet import status_timeline
-from curbwatch.functions.clock import DAY, MICROS, from_epoch_micros
+from curbwatch.functions.clock import DAY, MICROS, floor_div, from_epoch_second
 from curbwatch.functions.metrics import is_extreme_weather, with_reading_metrics
 from curbwatch.functions.numeric import total
 from curbwatch.operators import alerts
@@ -65,17 +65,19 @@ def masked_alerts(feeds: CityFeeds) -> DataFrame:
 
 def weather_alerts_as_of(readings: DataFrame, sensors: DataFrame, updates: DataFrame) -> DataFrame:
     """Weather-feed alerts judged by the status each sensor had at the moment it measured."""
-    measured = readings.select(
-        "reading_id",
-        "sensor_id",
-        (F.col("epoch_second") * MICROS).alias("instant"),
-        is_extreme_weather().cast("int").alias("weather_alert"),
+    is_extreme = is_extreme_weather().cast("int").alias("weather_alert")
+    measured = readings.select("reading_id", "sensor_id", "epoch_second", is_extreme)
+    # Readings are timed in whole seconds, so only the last record up to each second can matter.
+    next_whole_second = -floor_div(-F.col("instant"), MICROS)
+    timeline = (
+        status_timeline(sensors, updates)
+        .groupBy("sensor_id", next_whole_second.alias("epoch_second"))
+        .agg(F.max_by("status", "instant").alias("status"))
     )
-    timeline = status_timeline(sensors, updates)
-    with_status = as_of_join(measured, timeline, ["sensor_id"], "instant", 7 * DAY * MICROS).select(
+    with_status = as_of_join(measured, timeline, ["sensor_id"], "epoch_second", 7 * DAY).select(
         "reading_id",
         "sensor_id",
-        from_epoch_micros(F.col("instant")).alias("event_ts"),
+        from_epoch_second(F.col("epoch_second")).alias("event_ts"),
         "latest.status",
         "weather_alert",
     )

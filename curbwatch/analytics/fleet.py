@@ -17,6 +17,8 @@ from curbwatch.workspace import materialize
 
 # The instant, in microseconds, of the initial registry: earlier than any time a row can carry.
 _BEFORE_ALL_TIMES = -(2**62)
+# A task takes this many microseconds of one sensor's records at a time.
+_RECORD_BLOCK = HOUR * MICROS
 
 
 def zone_fleet_coverage(sensors: DataFrame, zones: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
 
 def _status_periods(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     timeline = status_timeline(sensors, updates)
-    return series.runs(timeline, ["sensor_id"], "instant", "status", DAY * MICROS)
+    return series.runs(timeline, ["sensor_id"], "instant", "status", _RECORD_BLOCK)
 
 
 def status_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def status_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
         _status_periods(sensors, updates),
         ["sensor_id"],
         "start",
-        block=clock.floor_div(start, DAY * MICROS),
+        block=clock.floor_div(start, _RECORD_BLOCK),
         weight=F.lit(1),
     )
     return numbered.select(
@@ -129,7 +131,7 @@ def moves(sensors: DataFrame, updates: DataFrame, min_metres: float = 25) -> Dat
         .groupBy("sensor_id", "instant")
         .agg(F.min(F.struct("latitude", "longitude", "zone_id")).alias("place"))
     )
-    stays = series.runs(places, ["sensor_id"], "instant", "place", DAY * MICROS)
+    stays = series.runs(places, ["sensor_id"], "instant", "place", _RECORD_BLOCK)
     stays = materialize(stays, "stays")
     left = stays.select("sensor_id", F.col("following").alias("start"), F.col("place").alias("old"))
     old, new = F.col("old"), F.col("place")

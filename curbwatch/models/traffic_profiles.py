@@ -46,7 +46,8 @@ def cluster_profiles(events: DataFrame, clusters: int = 4, restarts: int = 3) ->
         k_means = KMeans(k=clusters, seed=seed, tol=1e-6, maxIter=100, predictionCol="cluster")
         return k_means.fit(vectors)
 
-    if profiles.isEmpty():
+    # MLlib's k-means fails unless there are two different points.
+    if profiles.select("profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         models = side_by_side(events.sparkSession, fit, range(restarts))

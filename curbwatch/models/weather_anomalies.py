@@ -12,14 +12,19 @@ from curbwatch.operators.joins import join_back, lookup
 from curbwatch.schemas import WEATHER_MEASURES
 from curbwatch.workspace import materialize
 
-# How far a healthy sensor typically is from the others around it, in each measure's unit.
+# Gusts and showers scatter in proportion to their strength. So above these values, in km/h and mm,
+# wind and rain are compared on a logarithmic scale, and a storm doesn't look like a fault.
+_LOGARITHMIC_FROM = {"wind_speed": 4.0, "rainfall": 1.0}
+# How far a healthy sensor typically is from the others around it, on each measure's scale.
 _TYPICAL_SPREAD = {
     "temperature": 1.0,
     "humidity": 4.0,
     "pressure": 1.0,
-    "wind_speed": 4.0,
+    "wind_speed": 0.3,
     "rainfall": 0.5,
 }
+# No sensor is expected to be steadier than this many spreads, even after weeks without rain.
+_LEAST_SPREAD = 0.5
 # Means and covariances take residuals clipped to this many spreads, so that spikes don't sway them.
 _CLIP = 8.0
 # Each sensor starts with this many imagined typical readings, which is all that a new one has.
@@ -85,7 +90,10 @@ def _consensus(votes: DataFrame, keys: Sequence[str], name: str, min_sensors: in
 
 def _residuals(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:
     """Each measure's distance from the consensus of its hour, in typical spreads."""
-    measured = readings.withColumns({name: finite(F.col(name)) for name in WEATHER_MEASURES})
+    rescaled = {name: F.asinh(F.col(name) / start) for name, start in _LOGARITHMIC_FROM.items()}
+    measured = readings.withColumns(
+        {name: finite(rescaled.get(name, F.col(name))) for name in WEATHER_MEASURES}
+    )
     zoned = lookup(measured, sensor_zones, ["sensor_id"], "left")
     # A sensor has one vote an hour, so one that floods the feed can't become the consensus.
     votes = materialize(
@@ -113,7 +121,7 @@ def _normals(residuals: DataFrame, trains: Column) -> DataFrame:
 
     def covariance(a: str, b: str) -> Column:
         products = F.coalesce(F.covar_pop(a, b) * seen, F.lit(0))
-        prior = _PRIOR_READINGS if a == b else 0
+        prior = _PRIOR_READINGS + seen * _LEAST_SPREAD**2 if a == b else 0
         return ((products + prior) / (seen + _PRIOR_READINGS)).alias(f"{a}_by_{b}")
 
     moments = (

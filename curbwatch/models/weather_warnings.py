@@ -17,6 +17,8 @@ HORIZON_HOURS = 24
 _MIN_SHARE = 0.25
 # Beyond these limits, in km/h and hPa, a value is a device's error code and no weather.
 _BELIEVABLE = {"wind_speed": (0, 250), "pressure": (870, 1090)}
+# Everyday wind, up to this speed, says nothing about a coming storm.
+_BREEZE_KMH = 20
 
 
 def forecast_extremes(
@@ -38,8 +40,8 @@ def forecast_extremes(
         "FROST": {"low": F.col("low") / 5, **warming, **park},
         "HEAT": {"high": F.col("high") / 5, **warming, **park},
         "WIND": {
-            "wind": F.coalesce("recent_wind", F.lit(0)) / 10,
-            "pressure_trend": F.col("pressure_rise") / 5,
+            "strong_wind": F.greatest(F.col("recent_wind") - _BREEZE_KMH, F.lit(0)) / 10,
+            "pressure_fall": F.greatest(-F.col("pressure_rise"), F.lit(0)) / 5,
         },
     }
 
@@ -68,16 +70,16 @@ def _outlook(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame
         now, then = (hours.rangeBetween(1 - span - lag, -lag) for lag in (0, 24))
         return F.coalesce(F.avg(measure).over(now) - F.avg(measure).over(then), F.lit(0))
 
+    believed = {
+        name: F.when(F.col(name).between(*limits), F.col(name))
+        for name, limits in _BELIEVABLE.items()
+    }
     last_hour = F.max("epoch_hour").over(Window.partitionBy("zone_id"))
     return (
-        in_zones(readings, sensor_zones)
+        in_zones(readings.withColumns(believed), sensor_zones)
         .groupBy("zone_id", "epoch_hour")
         .agg(
-            F.avg("temperature").alias("temperature"),
-            *(
-                F.avg(F.when(F.col(name).between(*limits), F.col(name))).alias(name)
-                for name, limits in _BELIEVABLE.items()
-            ),
+            *(F.avg(name).alias(name) for name in ("temperature", *_BELIEVABLE)),
             *(
                 (F.count_if(holds) >= _MIN_SHARE * F.count("*")).alias(f"is_{kind}")
                 for kind, holds in kinds.items()

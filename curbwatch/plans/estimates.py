@@ -26,7 +26,8 @@ def approx_reporting_sensors(
     """Store a sketch of the senders per zone and day, and estimate wider groups from those."""
     city = Warehouse(spark, data_dir)
     daily = sketches.sender_sketches(city.readings, city.events, city.sensor_zones)
-    stored = FolderSet(spark, output or new_folder(spark, "sender-sketches"), daily.schema, ["day"])
+    output = output or new_folder(spark, "sketches")
+    stored = FolderSet(spark, f"{output}/senders", daily.schema, ["day"])
     stored.replace_all(daily)
     return sketches.reporting_sensors(stored.read())
 

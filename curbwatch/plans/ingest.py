@@ -163,7 +163,7 @@ def traffic_csv_to_parquet(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Compact the archived traffic CSV files into Parquet, and sum up the result by date."""
-    parquet_path = output or f"{new_folder(spark, 'compacted')}/traffic.parquet"
+    parquet_path = f"{output or new_folder(spark, 'compacted')}/traffic.parquet"
     compact_traffic(spark, _restored(spark, data_dir, "traffic_files", "traffic.csv"), parquet_path)
     return traffic_receipt(files.read_traffic(spark, parquet_path))
 

@@ -15,10 +15,14 @@ _callers_values: dict[tuple[SparkSession, str], str | None] = {}
 _settings_lock = threading.Lock()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a shuffle of this session is spread over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks it takes to keep this session busy."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

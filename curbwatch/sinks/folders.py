@@ -13,6 +13,17 @@ from curbwatch.workspace import exists
 # Spark files empty text under the same folder as null. This name keeps the two apart.
 EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
 
+# By default Spark's CSV has no header, trims text and breaks on line feeds inside it.
+_FORMAT_OPTIONS = {
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }
+}
+
 # Creating a file costs the same however few rows it gets, so small partitions stay spread out.
 _SPREAD_WRITERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # List all top-level folders in one job, instead of starting a job inside each of them.
@@ -61,9 +72,13 @@ class FolderSet:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         with session_settings(self.spark, _LIST_IN_ONE_JOB if len(self.partition_by) > 1 else {}):
-            rows = reader.format(self.file_format).load(paths)
+            rows = reader.load(paths, self.file_format, **self._options)
         return self._rename_folders(rows, EMPTY_TEXT_FOLDER, "").select(*self.schema.names)
 
+    @property
+    def _options(self) -> dict[str, object]:
+        return _FORMAT_OPTIONS.get(self.file_format, {})
+
     def _write(self, rows: DataFrame, overwrite_mode: str, grouped: bool) -> None:
         rows = self._rename_folders(rows.select(*self.schema.names), "", EMPTY_TEXT_FOLDER)
         regroup = self.partition_by and not grouped
@@ -75,8 +90,7 @@ class FolderSet:
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", overwrite_mode)
                 .partitionBy(*self.partition_by)
-                .format(self.file_format)
-                .save(self.path)
+                .save(self.path, self.file_format, **self._options)
             )
 
     def _rename_folders(self, rows: DataFrame, old: str, new: str) -> DataFrame:

@@ -17,7 +17,7 @@ from curbwatch.sources.files import CSV_OPTIONS
 from curbwatch.streaming.job import STATE_ON_DISK, StreamJob
 from curbwatch.streaming.landing import delivery_count, delivery_number
 from curbwatch.streaming.lateness import Lateness
-from curbwatch.streaming.outputs import append_files
+from curbwatch.streaming.outputs import BatchLog, append_files
 from curbwatch.workspace import ensure_folder
 
 _READING_SCHEMA = schemas.extended(schemas.WEATHER, event_ts=TimestampNTZType())
@@ -60,7 +60,7 @@ class WeatherFileIngest(StreamJob):
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
         """Deliver the files of the archive table ``history["weather"]`` anew, by rising file id."""
         archive = history["weather"]
-        steps = steps or delivery_count([archive])
+        steps = steps or delivery_count(self.spark, [archive])
         delivery = delivery_number([archive], F.col("file_id"), steps)
         for step in range(steps):
             restore_files(archive.where(delivery == step), self.watched_folder)
@@ -83,6 +83,9 @@ class WeatherDedupe(StreamJob):
 
     Rows equal in all eight fields are one reading, so a correction is passed on too. Copies share
     their time, which lets the watermark expire a reading's state once no copy can be accepted.
+
+    A streaming ``dropDuplicates`` would shuffle every copy of a reading to the same task. An
+    aggregation combines them first, and knows a new reading by its having only one micro-batch.
     """
 
     lateness: Lateness = Lateness()
@@ -91,16 +94,19 @@ class WeatherDedupe(StreamJob):
     SETTINGS = STATE_ON_DISK
 
     def writer(self) -> DataStreamWriter:
-        # State keys are compared as bytes, so each number needs one spelling: no -0.0, and one NaN.
-        nan = F.lit(float("nan"))
-        canonical = {name: F.nanvl(F.col(name) + 0.0, nan) for name in schemas.WEATHER_MEASURES}
-        valid = validate_weather(self.landing.stream("weather"))
-        readings = clock.with_event_ts(valid).withColumns(canonical)
-        first_seen = self.lateness.watermarked(readings).dropDuplicates(
-            [*schemas.WEATHER.names, "instant"]
+        readings = clock.with_event_ts(validate_weather(self.landing.stream("weather")))
+        first_seen = (
+            self.lateness.watermarked(readings)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*_READING_SCHEMA.names, "instant")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
         )
-        return append_files(first_seen.select(*schemas.WEATHER.names, "event_ts"), self.table_path)
+        return first_seen.writeStream.outputMode("update").foreachBatch(self._log().append)
 
     def read(self) -> DataFrame:
         """Every distinct reading so far."""
-        return self.spark.read.schema(_READING_SCHEMA).parquet(self.table_path)
+        return self._log().read()
+
+    def _log(self) -> BatchLog:
+        return BatchLog(self.spark, self.table_path, _READING_SCHEMA)

@@ -8,8 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbwatch.session import session_settings
-from curbwatch.streaming.landing import Landing
+from curbwatch.session import session_settings, shuffle_partitions
+from curbwatch.streaming.landing import Landing, tasks_filled
 
 # No job holds results back for the watermark, so old state can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -63,10 +63,14 @@ class StreamJob(ABC):
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
         """Backfill: land stored feeds in ``steps`` deliveries, and catch up after each.
 
-        By default the number of steps follows from the size of ``history``.
+        By default the number of steps follows from the size of ``history``. So does the number of
+        state partitions, since adaptive execution can't merge those when they are nearly empty.
         """
-        for _ in self.landing.replay(history, steps):
-            self.catch_up()
+        needed = max(tasks_filled(history.values()), self.spark.sparkContext.defaultParallelism)
+        partitions = min(needed, shuffle_partitions(self.spark))
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            for _ in self.landing.replay(history, steps):
+                self.catch_up()
         return self.read()
 
     def _resume(self, **trigger: str | bool) -> StreamingQuery:

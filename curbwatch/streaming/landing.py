@@ -17,7 +17,7 @@ from curbwatch.workspace import ensure_folder, exists, publish_folder
 FEED_TABLES = {"weather": "weather_readings", "traffic": "traffic_events"}
 
 # A replayed delivery holds about this much stored data per task, which bounds a job's state.
-_DELIVERY_BYTES_PER_SLOT = 32 << 20
+_REPLAYED_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Landing:
             feed: rows.where(arrival > marks[feed]) if feed in marks else rows
             for feed, rows in history.items()
         }
-        steps = steps or delivery_count(history.values())
+        steps = steps or delivery_count(self.spark, history.values())
         # If one feed had got ahead, the other draws level in the first delivery.
         order = F.greatest(arrival, F.lit(max(marks.values()))) if marks else arrival
         delivery = delivery_number(pending.values(), order, steps)
@@ -78,11 +78,14 @@ class Landing:
         return landed.agg(F.max(arrival)).first()[0] if estimated_bytes(landed) else None
 
 
-def delivery_count(tables: Iterable[DataFrame]) -> int:
+def tasks_filled(tables: Iterable[DataFrame]) -> int:
+    """How many tasks it would take to replay ``tables`` in a single delivery."""
+    return math.ceil(sum(map(estimated_bytes, tables)) / _REPLAYED_BYTES_PER_TASK)
+
+
+def delivery_count(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
     """Into how many deliveries a replay cuts ``tables``: at least two, and more as they grow."""
-    tables = list(tables)
-    capacity = _DELIVERY_BYTES_PER_SLOT * task_slots(tables[0].sparkSession)
-    return max(math.ceil(sum(map(estimated_bytes, tables)) / capacity), 2)
+    return max(math.ceil(tasks_filled(tables) / task_slots(spark)), 2)
 
 
 def delivery_number(tables: Iterable[DataFrame], order: Column, count: int) -> Column:

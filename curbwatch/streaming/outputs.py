@@ -1,7 +1,8 @@
-"""Three ways of storing a stream's results so that a repeated micro-batch changes nothing."""
+"""Ways of storing a stream's results so that a repeated micro-batch changes nothing."""
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,23 @@ def upsert_into(
     return updates.writeStream.outputMode("update").foreachBatch(store)
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that grows by one folder per micro-batch."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's rows, in place of those of an earlier attempt at it."""
+        FolderSet(self.spark, f"{self.path}/batch={batch_id}", self.schema).replace_all(rows)
+
+    def read(self) -> DataFrame:
+        """The rows of all micro-batches."""
+        return FolderSet(self.spark, self.path, self.schema).read()
+
+
 class Ledger:
     """A table of final rows, which are only ever appended, and open rows, which may still change.
 
@@ -43,14 +61,12 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark = spark
-        self._schema = StructType.fromDDL(schema)
-        self._final_path = f"{path}/final"
-        self._open = StoredTable(spark, f"{path}/open", self._schema)
+        self._final = BatchLog(spark, f"{path}/final", StructType.fromDDL(schema))
+        self._open = StoredTable(spark, f"{path}/open", self._final.schema)
 
     def final_rows(self) -> DataFrame:
         """The rows that will never change."""
-        return FolderSet(self._spark, self._final_path, self._schema).read()
+        return self._final.read()
 
     def all_rows(self) -> DataFrame:
         """The final rows and the current version of the open ones."""
@@ -68,8 +84,7 @@ class Ledger:
 
             def build() -> DataFrame:
                 rows = settle(until_committed.enter_context(cached(merge(self._open.read()))))
-                folder = f"{self._final_path}/batch={batch_id}"
-                FolderSet(self._spark, folder, self._schema).replace_all(rows.where("is_final"))
+                self._final.append(rows.where("is_final"), batch_id)
                 return rows.where(~F.col("is_final"))
 
             self._open.commit(build, f"batch-{batch_id}")

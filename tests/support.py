@@ -109,9 +109,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
     """``result`` has the columns, types and rows that DuckDB gives; returns how many rows."""
     with duckdb_over(data_dir) as connection:
-        cursor = connection.execute(sql)
-        types = [(column[0], str(column[1]).lower()) for column in cursor.description]
-        assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
-        expected = cursor.fetchall()
-    assert_same_rows(result, expected)
-    return len(expected)
+        connection.register("actual", result.toArrow())
+        connection.execute(f"CREATE TABLE expected AS {sql}")
+        expected = connection.table("expected")
+        kinds = (str(kind).lower() for kind in expected.types)
+        assert result.dtypes == [*zip(expected.columns, (_SPARK_TYPES.get(k, k) for k in kinds))]
+        # Rows without an exact twin on the other side must differ only by floating-point error.
+        assert_same_rows(
+            connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall(),
+            connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall(),
+        )
+        return len(expected)

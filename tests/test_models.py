@@ -11,7 +11,7 @@ from curbwatch.functions.clock import wall_literal
 from curbwatch.plans import estimates
 from curbwatch.plans.warehouse import LAST_WEEK_START, over_views
 from curbwatch.schemas import DENSITIES
-from tests.made_up import at, reading, sensor, stamp
+from tests.made_up import at, event, reading, sensor, stamp
 from tests.messy_city import messy_tables
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame, to_frame
 
@@ -79,6 +79,13 @@ def test_profile_clusters_are_tight_and_consistent(spark, medium_dir):
     assert (own**2).sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_counters_with_one_and_the_same_profile_form_one_cluster(spark, city):
+    rows = [event(name, at(hour)) for name in "ab" for hour in range(24)]
+    rows += [event("idle", at(hour), vehicle_count=0) for hour in range(24)] + [event("rare")]
+    found = estimates.traffic_profile_clusters(spark, city(traffic_events=rows).data_dir)
+    assert_same_rows(found, [("a", 240, 0, 0, 0.0), ("b", 240, 0, 0, 0.0)])
+
+
 def test_volume_forecast_beats_each_counters_mean(spark, medium_dir):
     means = sql_frame(
         f"""SELECT sensor_id, sum(vehicle_count) / count(DISTINCT hour_start) AS usual
@@ -190,6 +197,14 @@ def test_anomaly_scores_find_a_spike_and_a_drift_but_not_a_heat_wave(spark, city
     assert scores.drift[is_drifting].min() > 2 * scores.drift[~is_drifting].max()
 
 
+def test_storms_raise_no_anomalies_but_impossible_winds_do(spark, medium_dir):
+    scores = to_frame(estimates.weather_anomaly_scores(spark, medium_dir))
+    winds = "SELECT reading_id, min(wind_speed) AS wind FROM readings GROUP BY ALL"
+    scores = scores.merge(sql_frame(winds, medium_dir).dropna())
+    assert scores.is_anomaly[scores.wind.between(40, 150)].mean() < 0.05
+    assert scores.is_anomaly[scores.wind > 900].mean() > 0.95
+
+
 def test_anomaly_scores_are_finite_for_every_messy_reading(spark, messy_dir):
     scores = estimates.weather_anomaly_scores(spark, messy_dir)
     sane = scores.where((F.col("score") + F.col("drift")).between(0, 1e9))

@@ -30,6 +30,12 @@ def test_odd_values_come_back_unchanged_from_every_format(spark, tmp_path, forma
         assert_same_rows(dataset.folders(name).read(), rows)
 
 
+def test_csv_keeps_padding_quotes_and_line_breaks(spark, tmp_path):
+    rows = [("z", float("nan"), "2024-03-10", datetime(2024, 3, 10, 2, 30), ' a "b",\nc\\ ')]
+    dataset = write_dataset(spark.createDataFrame(rows, DATASET_SCHEMA), str(tmp_path), ["csv"])
+    assert_same_rows(dataset.read(), rows)
+
+
 def test_reading_a_period_opens_no_other_file(spark, tmp_path):
     rows = [(zone, 1.0, f"2024-03-0{day}", None, "") for zone in ("a/b", "c") for day in (1, 2, 4)]
     dataset = write_dataset(spark.createDataFrame(rows, DATASET_SCHEMA), str(tmp_path))

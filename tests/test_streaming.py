@@ -110,6 +110,20 @@ def test_a_clock_in_the_future_does_not_expire_the_present(job_named):
     assert_same_rows(stored.select("event_ts"), [(at(12),), (at(13),), (at(14),)])
 
 
+def test_dedupe_forgets_readings_once_no_copy_can_be_accepted(job_named):
+    job = job_named("weather_dedupe")
+    deliver(job, weather=[reading("a", at(hour)) for hour in range(7)] * 100)
+    deliver(job, weather=[reading("a", at(days=5))])
+    land(job.landing.path, "weather_readings", [reading("a", at(days=6))])
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.recentProgress[0].stateOperators[0].numRowsRemoved == 7
+    assert job.read().count() == 9
+
+
 def test_a_running_job_picks_up_files_as_they_land(job_named):
     job = job_named("traffic_alerts")
     query = job.start("100 milliseconds")
