@@ -9,10 +9,10 @@ from curbwatch.functions.metrics import is_extreme_weather, with_reading_metrics
 from curbwatch.functions.numeric import total
 from curbwatch.operators import alerts
 from curbwatch.operators.asof import as_of_join
-from curbwatch.operators.enrichment import SENSOR_DAY, CityFeeds, registry_copies
+from curbwatch.operators.enrichment import SENSOR_DAY, ValidFeeds, registry_copies
 
 
-def condensed_alerts(feeds: CityFeeds) -> DataFrame:
+def condensed_alerts(feeds: ValidFeeds) -> DataFrame:
     """The alerts dataset reduced to what the rules look at, with ``rows`` as each row's weight.
 
     The rules tell apart two kinds of reading and eight kinds of event. Counting each kind per
@@ -36,7 +36,7 @@ def condensed_alerts(feeds: CityFeeds) -> DataFrame:
     )
 
 
-def alert_counts_by_zone_day(feeds: CityFeeds) -> DataFrame:
+def alert_counts_by_zone_day(feeds: ValidFeeds) -> DataFrame:
     """Per zone and date, the alerts of each type, their total and the sensors that raised them."""
     by_type = (
         total(F.when(F.col("alert_type") == name, F.col("rows"))).alias(name.lower())
@@ -51,7 +51,7 @@ def alert_counts_by_zone_day(feeds: CityFeeds) -> DataFrame:
     )
 
 
-def masked_alerts(feeds: CityFeeds) -> DataFrame:
+def masked_alerts(feeds: ValidFeeds) -> DataFrame:
     """Per zone, how often each raised alert type hides another that holds for the same row."""
     holding = F.array(*(rule() for rule in alerts.ALL_RULES))
     return (

@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from curbwatch.config import BatchConfig
 from curbwatch.plans.catalog import Plan, all_plans
 from curbwatch.plans.live import LIVE_JOBS, live_job
 from curbwatch.plans.warehouse import Warehouse
+from curbwatch.workspace import discarding_intermediates
 
 # How a plan's parameter is read from the command line, by its annotation; any other is text.
 _PARAMETER_FORMATS = {
@@ -83,8 +85,13 @@ def _summary(plan: Plan) -> str:
     return inspect.getdoc(plan).splitlines()[0].replace("``", "")
 
 
-def _session(settings: Mapping[str, object]) -> SparkSession:
-    return SparkSession.builder.appName("curbwatch").config(map=dict(settings)).getOrCreate()
+@contextmanager
+def _session(settings: Mapping[str, object]) -> Iterator[SparkSession]:
+    """A session for one command, which is stopped afterwards unless it was running before."""
+    is_borrowed = SparkSession.getActiveSession() is not None
+    spark = SparkSession.builder.appName("curbwatch").config(map=dict(settings)).getOrCreate()
+    with nullcontext() if is_borrowed else spark, discarding_intermediates(spark):
+        yield spark
 
 
 def _batch(options: argparse.Namespace) -> None:
@@ -92,27 +99,29 @@ def _batch(options: argparse.Namespace) -> None:
         config = BatchConfig.from_toml(options.config)
     except (OSError, ValueError) as error:
         raise SystemExit(f"curbwatch: {error}") from None
-    for name, dataset in run_batch(_session(config.spark), config).items():
-        print(f"{name}: {dataset.path} ({', '.join(dataset.formats)})")
+    with _session(config.spark) as spark:
+        for name, dataset in run_batch(spark, config).items():
+            print(f"{name}: {dataset.path} ({', '.join(dataset.formats)})")
 
 
 def _run(options: argparse.Namespace) -> None:
     chosen = {each.name: getattr(options, each.name) for each in _own_parameters(options.plan)}
-    result = options.plan(_session({}), options.data_dir, **chosen)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=40)
+    with _session({}) as spark:
+        result = options.plan(spark, options.data_dir, **chosen)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(truncate=40)
 
 
 def _stream(options: argparse.Namespace) -> None:
-    city = Warehouse(_session({}), options.data_dir)
-    job = live_job(LIVE_JOBS[options.job], city, options.output)
-    if options.once:
-        job.catch_up()
-        job.read().show(truncate=40)
-    else:
-        job.start(options.interval).awaitTermination()
+    with _session({}) as spark:
+        job = live_job(LIVE_JOBS[options.job], Warehouse(spark, options.data_dir), options.output)
+        if options.once:
+            job.catch_up()
+            job.read().show(truncate=40)
+        else:
+            job.start(options.interval).awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:

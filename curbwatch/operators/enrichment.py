@@ -49,22 +49,31 @@ class CityFeeds:
     traffic: DataFrame
     zones: DataFrame
 
-    def validated(self) -> CityFeeds:
-        """The feeds without their implausible rows, as everything in this module expects them."""
-        return CityFeeds(
+    def validated(self) -> ValidFeeds:
+        """The feeds without their implausible rows."""
+        return ValidFeeds(
             validation.validate_sensors(self.sensors),
             validation.validate_weather(self.weather),
             validation.validate_traffic(self.traffic),
             validation.validate_zones(self.zones),
         )
 
+
+class ValidFeeds(CityFeeds):
+    """Feeds that have been through ``validated``. Only these can be enriched or summed up."""
+
+    @property
+    def joinable_traffic(self) -> DataFrame:
+        """The events with a sender and a date; no others can meet a reading."""
+        return self.traffic.dropna(subset=["sensor_id", "event_ts"])
+
     @cached_property
     def sensor_days(self) -> DataFrame:
         """Both feeds' counts and sums for each sensor and date with a reading, computed once."""
         readings = self.weather.select(*SENSOR_DAY, "temperature", "humidity")
-        events = self.traffic.select(*SENSOR_DAY, "avg_speed", "vehicle_count")
+        events = self.joinable_traffic.select(*SENSOR_DAY, "avg_speed", "vehicle_count")
         days = (
-            readings.unionByName(events.dropna(subset="date"), allowMissingColumns=True)
+            readings.unionByName(events, allowMissingColumns=True)
             .where(F.col("sensor_id").isNotNull())
             .groupBy(*SENSOR_DAY)
             .agg(*feed_sums())
@@ -108,7 +117,7 @@ def _with_readings(sites: DataFrame, weather: DataFrame) -> DataFrame:
     return silent.unionByName(heard, allowMissingColumns=True).drop("readings")
 
 
-def registry_copies(feeds: CityFeeds, *columns: str) -> DataFrame:
+def registry_copies(feeds: ValidFeeds, *columns: str) -> DataFrame:
     """Per sensor and ``columns``, the ``copies`` that repeated registry and zone rows make."""
     return (
         join_zones(feeds.sensors, feeds.zones)
@@ -117,7 +126,7 @@ def registry_copies(feeds: CityFeeds, *columns: str) -> DataFrame:
     )
 
 
-def enriched_day_summary(feeds: CityFeeds) -> DataFrame:
+def enriched_day_summary(feeds: ValidFeeds) -> DataFrame:
     """The enriched table in brief: one row per sensor, zone, status and date, without the pairs.
 
     Each reading of that day appears in ``reading_weight`` enriched rows and each event in
@@ -139,7 +148,7 @@ def enriched_day_summary(feeds: CityFeeds) -> DataFrame:
     )
 
 
-def active_rows_by_zone(feeds: CityFeeds) -> DataFrame:
+def active_rows_by_zone(feeds: ValidFeeds) -> DataFrame:
     """Per ``zone_id``, null included, the number of enriched rows with status ACTIVE."""
     return (
         enriched_day_summary(feeds)
@@ -148,7 +157,7 @@ def active_rows_by_zone(feeds: CityFeeds) -> DataFrame:
     )
 
 
-def enrich(feeds: CityFeeds) -> DataFrame:
+def enrich(feeds: ValidFeeds) -> DataFrame:
     """The enriched table of validated feeds.
 
     The zone count and the metrics are attached to the readings, before the join with traffic
@@ -164,7 +173,7 @@ def enrich(feeds: CityFeeds) -> DataFrame:
     days = feeds.sensor_days.join(sites.groupBy("sensor_id").count(), "sensor_id")
     return many_to_many_join(
         join_back(readings, zone_counts, ["zone_key"]),
-        feeds.traffic.dropna(subset=SENSOR_DAY).withColumnsRenamed(_TRAFFIC_NAMES),
+        feeds.joinable_traffic.withColumnsRenamed(_TRAFFIC_NAMES),
         SENSOR_DAY,
         pair_grids(days, SENSOR_DAY, F.col("count") * F.col("readings"), F.col("events")),
         row_ids=("reading_id", "event_id"),
@@ -172,7 +181,7 @@ def enrich(feeds: CityFeeds) -> DataFrame:
     ).select(*ENRICHED_COLUMNS)
 
 
-def _sites(feeds: CityFeeds) -> DataFrame:
+def _sites(feeds: ValidFeeds) -> DataFrame:
     """Sensor rows with their zone, and the ``readings`` and ``pairs`` that each will join to."""
     sent = feeds.sensor_days.groupBy("sensor_id").agg(
         F.sum("readings").alias("readings"),

@@ -7,6 +7,7 @@ judges by input size, so it overlooks a key whose few rows make very many pairs.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from curbwatch.session import estimated_bytes, fits_broadcast, task_slots
 from curbwatch.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 # Lanes are sized so that this many make up an average task.
 _LANES_PER_SLOT = 4
 # Hot keys are looked for in a sample of about this many bytes, but never a smaller fraction.
@@ -138,6 +141,7 @@ def _broadcast_or_salt(
         small = materialize(small, "dimension")
     if fits_broadcast(small):
         return large.join(F.broadcast(small), keys, how)
+    _log.info("both sides of the join on %s are too large to broadcast; salting it", keys)
     lanes = find_lanes(small)
     joined = lanes.deal(large).join(lanes.copy(small), [*keys, lanes.column], how)
     return joined.drop(lanes.column, lanes.width_column)
@@ -170,9 +174,10 @@ def many_to_many_join(
 ) -> DataFrame:
     """Inner- or left-join two large sides, spreading each hot key's pairs over its ``pair_grids``.
 
-    ``row_ids`` names a column of each side that tells most of a key's rows apart. For a left join,
-    the grids must come from true counts: a key with several right lanes is then sure to match in
-    one of them, and the copies that found an empty lane can be dropped.
+    ``grids`` may be keyed by just some of the ``keys``. ``row_ids`` names a column of each side
+    that tells most of a key's rows apart. For a left join, the grids must come from true counts by
+    all keys: a key with several right lanes is then sure to match in one of them, and the copies
+    that found an empty lane can be dropped.
     """
     grid_keys = [key for key in keys if key in grids.columns]
     left_lanes, right_lanes = (

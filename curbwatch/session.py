@@ -5,10 +5,14 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Per session and setting: how many ``session_settings`` blocks are open, and the caller's value.
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
 _callers_values: dict[tuple[SparkSession, str], str | None] = {}
@@ -76,7 +80,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side[Item, Result](
+def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run a few independent Spark actions at once, so that none leaves the cluster half idle."""

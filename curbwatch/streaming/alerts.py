@@ -15,6 +15,7 @@ from curbwatch.operators.enrichment import join_zones
 from curbwatch.operators.joins import lookup
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.outputs import append_files
+from curbwatch.workspace import materialize
 
 
 @dataclass
@@ -34,6 +35,7 @@ class _FeedAlerts(StreamJob):
         sites = join_zones(
             validation.validate_sensors(self.sensors), validation.validate_zones(self.zones)
         ).select("sensor_id", "status", "zone_id", "zone_name")
+        sites = materialize(sites, "sites")
         located = lookup(rows, sites, ["sensor_id"], "left", like=self.landing.landed(feed))
         raised = with_event_time(alerts.generate_alerts(located, rules))
         return append_files(raised.select(*StructType.fromDDL(self.SCHEMA).names), self.table_path)

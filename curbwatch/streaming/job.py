@@ -13,20 +13,24 @@ from curbwatch.streaming.landing import Landing, tasks_filled
 
 # No job holds results back for the watermark, so old state can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A run that stops once it has caught up has no use for state that stays loaded.
+_RELEASE_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 # For jobs whose state is two days of feed rows, which wouldn't fit on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass
 class StreamJob(ABC):
-    """A job that reads ``landing`` and keeps its checkpoint and its table under ``path``."""
+    """A job that reads ``landing`` and keeps its checkpoint and its table under ``path``.
+
+    Jobs that consult the registry work from a copy taken at each start.
+    """
 
     landing: Landing
     path: str
@@ -54,11 +58,11 @@ class StreamJob(ABC):
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at every ``interval``."""
-        return self._resume(processingTime=interval)
+        return self._resume({}, processingTime=interval)
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self._resume(availableNow=True).awaitTermination()
+        self._resume(_RELEASE_STATE, availableNow=True).awaitTermination()
 
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
         """Backfill: land stored feeds in ``steps`` deliveries, and catch up after each.
@@ -73,8 +77,8 @@ class StreamJob(ABC):
                 self.catch_up()
         return self.read()
 
-    def _resume(self, **trigger: str | bool) -> StreamingQuery:
+    def _resume(self, settings: Mapping[str, str], **trigger: str | bool) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", f"{self.path}/checkpoint")
         # A query keeps the settings that it was started with.
-        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS}):
+        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS, **settings}):
             return writer.trigger(**trigger).start()

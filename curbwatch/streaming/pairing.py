@@ -39,7 +39,7 @@ class WeatherTrafficPairs(StreamJob):
         same_day = F.window("instant", "1 day").alias("window")
         readings = joins.lookup(
             self.lateness.watermarked(usable_readings(self.landing.stream("weather"))),
-            registered_ids(self.sensors),
+            materialize(registered_ids(self.sensors), "registered"),
             ["sensor_id"],
             like=self.landing.landed("weather"),
         ).select("sensor_id", same_day, "day", "reading_id", "event_ts", "temperature")

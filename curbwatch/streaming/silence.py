@@ -1,6 +1,7 @@
 """Alarms for sensors that fall silent."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from curbwatch.operators.registry import registered_ids
 from curbwatch.operators.series import sessions
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.outputs import Ledger
+from curbwatch.workspace import materialize
 
 
 @dataclass
@@ -33,7 +35,8 @@ class SilenceAlarms(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         signs = both_feeds(self.landing.stream("weather"), self.landing.stream("traffic"))
-        return signs.select("sensor_id", "received_at").writeStream.foreachBatch(self._store)
+        store = partial(self._store, materialize(registered_ids(self.sensors), "watched"))
+        return signs.select("sensor_id", "received_at").writeStream.foreachBatch(store)
 
     def read(self) -> DataFrame:
         """All alarms; ``resumed_at`` is null for those that still stand."""
@@ -42,7 +45,7 @@ class SilenceAlarms(StreamJob):
     def _ledger(self) -> Ledger:
         return Ledger(self.spark, self.table_path, self.SCHEMA)
 
-    def _store(self, signs: DataFrame, batch_id: int) -> None:
+    def _store(self, watched: DataFrame, signs: DataFrame, batch_id: int) -> None:
         if signs.isEmpty():
             return
         patience = self.patience_seconds * clock.MICROS
@@ -61,7 +64,7 @@ class SilenceAlarms(StreamJob):
         def settle(activity: DataFrame) -> DataFrame:
             now = activity.agg(F.max("end")).first()[0]
             due = F.col("end") + patience
-            return activity.join(registered_ids(self.sensors), "sensor_id", "semi").select(
+            return activity.join(watched, "sensor_id", "semi").select(
                 "sensor_id",
                 clock.from_epoch_micros(F.col("end")).alias("last_received"),
                 F.when(due < now, clock.from_epoch_micros(due)).alias("alarm_at"),

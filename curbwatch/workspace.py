@@ -1,12 +1,19 @@
 """Shared scratch space, and the few file-system calls that jobs need around Spark's writers."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+# The folders that ``materialize`` has made in this process, oldest first.
+_intermediates: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -37,10 +44,27 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
+    _log.info("writing %s", path)
     rows.write.parquet(path)
+    _intermediates.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the folders that ``materialize`` made during the block, and nothing else.
+
+    Wrap a whole run in this: DataFrames built meanwhile, on any thread, can't be used after it.
+    """
+    earlier = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > earlier:
+            file_system, own_folder = _locate(spark, _intermediates.pop())
+            file_system.delete(own_folder, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,15 @@ from types import SimpleNamespace
 import pytest
 
 from curbwatch.session import session_settings, side_by_side
-from curbwatch.workspace import CHECKPOINT_SETTING, materialize, publish_folder, shared_root
+from curbwatch.workspace import (
+    CHECKPOINT_SETTING,
+    discarding_intermediates,
+    exists,
+    materialize,
+    new_folder,
+    publish_folder,
+    shared_root,
+)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -14,6 +22,15 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in name for name in rows.inputFiles())
 
 
+def test_only_the_blocks_own_intermediates_are_discarded(spark):
+    earlier = materialize(spark.range(3))
+    with discarding_intermediates(spark):
+        intermediate, result = materialize(earlier), new_folder(spark, "result")
+        intermediate.write.parquet(result)
+    assert not any(exists(spark, name) for name in intermediate.inputFiles())
+    assert earlier.count() == spark.read.parquet(result).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
