@@ -56,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output", help="folder for the job's table and checkpoint")
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--interval", default="1 minute", help="default: %(default)s")
-    pace.add_argument("--once", action="store_true", help="catch up, show some rows and stop")
+    pace.add_argument("--once", action="store_true", help="catch up and stop")
+    pace.add_argument("--show", action="store_true", help="only print some of the stored rows")
     stream.set_defaults(command=_stream)
 
     commands.add_parser("list", help="name and describe all jobs").set_defaults(command=_list)
@@ -119,6 +120,7 @@ def _stream(options: argparse.Namespace) -> None:
         job = live_job(LIVE_JOBS[options.job], Warehouse(spark, options.data_dir), options.output)
         if options.once:
             job.catch_up()
+        elif options.show:
             job.read().show(truncate=40)
         else:
             job.start(options.interval).awaitTermination()

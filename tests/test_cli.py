@@ -34,7 +34,8 @@ def test_a_mistyped_folder_is_reported_in_one_line(tmp_path):
 
 def test_stream_catches_up_with_a_warehouse(city, tmp_path, capsys):
     town = city(traffic_events=[event(incident_type="ROADWORK")])
-    main(["stream", "traffic_alerts", town.data_dir, str(tmp_path), "--once"])
+    for option in ("--once", "--show"):
+        main(["stream", "traffic_alerts", town.data_dir, str(tmp_path), option])
     assert "ROADWORK" in capsys.readouterr().out
 
 
@@ -63,6 +64,7 @@ def test_the_example_configuration_loads():
         ('["parquet", "json"]', "[]", "at least one format"),
         ('["parquet", "json"]', '"json"', "must be a list"),
         ('"parquet", ', '"json", ', "must not repeat"),
+        ('"spark.sql.shuffle.partitions"', "spark.sql.shuffle.partitions", "in quotes"),
     ],
 )
 def test_mistakes_in_the_configuration_are_named(tmp_path, old, new, message):
