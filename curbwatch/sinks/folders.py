@@ -30,6 +30,18 @@ _SPREAD_WRITERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _LIST_IN_ONE_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
 
+def _small_scan_tasks(spark: SparkSession) -> dict[str, str]:
+    """Settings for rewriting columnar files, whose few bytes can stand for very many rows.
+
+    By default Spark charges each file 4 MB, and so packs all of a hot zone's files into one task.
+    """
+    return {
+        "spark.sql.files.openCostInBytes": "32k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
+    }
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -81,11 +93,13 @@ class FolderSet:
 
     def _write(self, rows: DataFrame, overwrite_mode: str, grouped: bool) -> None:
         rows = self._rename_folders(rows.select(*self.schema.names), "", EMPTY_TEXT_FOLDER)
-        regroup = self.partition_by and not grouped
-        if regroup:
+        settings = {}
+        if grouped:
+            settings = _small_scan_tasks(self.spark)
+        elif self.partition_by:
             # One task per folder avoids small files; adaptive execution splits a hot folder.
-            rows = rows.hint("rebalance", *self.partition_by)
-        with session_settings(rows.sparkSession, _SPREAD_WRITERS if regroup else {}):
+            rows, settings = rows.hint("rebalance", *self.partition_by), _SPREAD_WRITERS
+        with session_settings(rows.sparkSession, settings):
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", overwrite_mode)

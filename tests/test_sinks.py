@@ -55,6 +55,17 @@ def test_a_hot_folder_is_written_by_several_tasks(spark, tmp_path):
     assert len(data_files(tmp_path / "folder=0")) >= 3
 
 
+def test_a_hot_zones_files_are_converted_by_different_tasks(spark, tmp_path):
+    rows = spark.range(120_000).selectExpr(
+        "concat('2024-03-0', id % 4 + 1) AS date",
+        "if(id < 16, string(id div 4), 'hot') AS zone_id",
+        "xxhash64(id) AS value",
+    )
+    write_dataset(rows, str(tmp_path))
+    hot_files = [Path(name).name for name in data_files(tmp_path / "json") if "=hot" in name]
+    assert len({name.split("-")[1] for name in hot_files}) == 4
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> StoredTable:
     table = StoredTable(spark, str(tmp_path), TABLE_SCHEMA, ["folder"])
