@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.analytics.fleet import status_timeline
 from curbwatch.functions.clock import DAY, MICROS, floor_div, from_epoch_second
 from curbwatch.functions.metrics import is_extreme_weather, with_reading_metrics
 from curbwatch.functions.numeric import total
 from curbwatch.operators import alerts
 from curbwatch.operators.asof import as_of_join
 from curbwatch.operators.enrichment import SENSOR_DAY, ValidFeeds, registry_copies
+from curbwatch.operators.registry import status_timeline
 
 
 def condensed_alerts(feeds: ValidFeeds) -> DataFrame:

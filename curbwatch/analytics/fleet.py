@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import clock, geo
 from curbwatch.functions.clock import DAY, HOUR, MICROS
-from curbwatch.functions.numeric import finite, label_of, level_of, total
+from curbwatch.functions.numeric import finite, total
 from curbwatch.operators import series
 from curbwatch.operators.feeds import both_feeds
-from curbwatch.operators.registry import registered
+from curbwatch.operators.registry import (
+    BEFORE_ALL_TIMES,
+    registered,
+    status_timeline,
+    timed_records,
+)
 from curbwatch.operators.validation import validate_sensors, validate_zones
 from curbwatch.schemas import STATUSES
 from curbwatch.workspace import materialize
 
-# The instant, in microseconds, of the initial registry: earlier than any time a row can carry.
-_BEFORE_ALL_TIMES = -(2**62)
 # A task takes this many microseconds of one sensor's records at a time.
 _RECORD_BLOCK = HOUR * MICROS
 
@@ -54,19 +57,6 @@ def zone_fleet_coverage(sensors: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _records(sensors: DataFrame, updates: DataFrame) -> DataFrame:
-    """The valid registry records, each with the ``instant`` from which it holds."""
-    initial = registered(sensors).withColumn("instant", F.lit(_BEFORE_ALL_TIMES))
-    later = registered(updates).withColumn("instant", clock.epoch_micros(F.col("received_at")))
-    return initial.unionByName(later.drop("received_at"))
-
-
-def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
-    """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
-    most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES).alias("status")
-    return _records(sensors, updates).groupBy("sensor_id", "instant").agg(most_severe)
-
-
 def _status_periods(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     timeline = status_timeline(sensors, updates)
     return series.runs(timeline, ["sensor_id"], "instant", "status", _RECORD_BLOCK)
@@ -89,7 +79,7 @@ def status_history(sensors: DataFrame, updates: DataFrame) -> DataFrame:
         "sensor_id",
         F.col("running_total").cast("int").alias("version"),
         "status",
-        F.when(start > _BEFORE_ALL_TIMES, clock.from_epoch_micros(start)).alias("valid_from"),
+        F.when(start > BEFORE_ALL_TIMES, clock.from_epoch_micros(start)).alias("valid_from"),
         clock.from_epoch_micros(F.col("following")).alias("valid_to"),
     )
 
@@ -127,7 +117,7 @@ def moves(sensors: DataFrame, updates: DataFrame, min_metres: float = 25) -> Dat
     simultaneous records, the one with the smallest position and zone counts.
     """
     places = (
-        _records(sensors, updates)
+        timed_records(sensors, updates)
         .groupBy("sensor_id", "instant")
         .agg(F.min(F.struct("latitude", "longitude", "zone_id")).alias("place"))
     )

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions import clock
+from curbwatch.functions.numeric import label_of, level_of
 from curbwatch.operators.validation import validate_sensors, validate_zones
+from curbwatch.schemas import STATUSES
+
+# The instant, in microseconds, of the initial registry: earlier than any time a row can carry.
+BEFORE_ALL_TIMES = -(2**62)
 
 
 def registered(sensors: DataFrame) -> DataFrame:
@@ -36,6 +42,30 @@ def sensor_positions(sensors: DataFrame) -> DataFrame:
     )
 
 
+def timed_records(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """The valid initial and later records, each with the ``instant`` from which it holds."""
+    initial = registered(sensors).withColumn("instant", F.lit(BEFORE_ALL_TIMES))
+    later = registered(updates).withColumn("instant", clock.epoch_micros(F.col("received_at")))
+    return initial.unionByName(later.drop("received_at"))
+
+
+def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
+    most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES).alias("status")
+    return timed_records(sensors, updates).groupBy("sensor_id", "instant").agg(most_severe)
+
+
+def zone_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per sensor and ``epoch_day`` with records, the last ``zone_id``; the smallest wins a tie."""
+    instant = F.col("instant")
+    return (
+        timed_records(sensors, updates)
+        .where(F.col("zone_id").isNotNull())
+        .groupBy("sensor_id", clock.floor_div(instant, clock.DAY * clock.MICROS).alias("epoch_day"))
+        .agg(F.min(F.struct(-instant, "zone_id"))["zone_id"].alias("zone_id"))
+    )
+
+
 def zone_residents(zones: DataFrame) -> DataFrame:
     """Each zone's ``population`` and ``district``, from its most populous valid row."""
     return (

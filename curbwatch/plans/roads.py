@@ -23,6 +23,27 @@ DAILY_ZONE_WITHOUT_FANOUT_SQL = over_views("""
 """)
 
 
+def daily_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily zone indicators that follow sensors as they are moved or newly installed."""
+    city = Warehouse(spark, data_dir)
+    timeline = registry.zone_timeline(city.sensors, city.updates)
+    return daily.daily_zone_as_of(city.readings, city.events, timeline)
+
+
+DAILY_ZONE_AS_OF_SQL = over_views("""
+    SELECT zone_id, day, count(temperature) AS readings, count(avg_speed) AS events,
+           avg(temperature) AS avg_temp, avg(humidity) AS avg_humidity, avg(avg_speed) AS avg_speed,
+           coalesce(sum(vehicle_count), 0)::BIGINT AS vehicles_total,
+           count(DISTINCT sensor_id) AS reporting_sensors
+    FROM (SELECT *, (SELECT zone_id FROM records r
+                     WHERE r.sensor_id = u.sensor_id AND zone_id IS NOT NULL
+                           AND coalesce(r.received_at::DATE <= u.day, true)
+                     ORDER BY r.received_at DESC NULLS LAST, zone_id LIMIT 1) AS zone_id
+          FROM usable_rows u)
+    WHERE zone_id IS NOT NULL GROUP BY ALL
+""")
+
+
 def weekday_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's typical traffic by weekday and time slot."""
     city = Warehouse(spark, data_dir)

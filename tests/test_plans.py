@@ -1,7 +1,8 @@
-"""Every named job, end to end. Where SQL can state a job's result, DuckDB must agree."""
+"""Every named job gives its documented columns and, where SQL can state them, DuckDB's rows."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.support import assert_matches_sql
 
 PLANS = all_plans()
 EXACT = [name for name, plan in PLANS.items() if sql_of(plan)]
+DOCUMENTED = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8").splitlines()
 # These have a row for the whole city even when there is nothing to count.
 WITH_GRAND_TOTAL = {"district_rollup", "approx_reporting_sensors"}
 
@@ -23,6 +25,8 @@ def row_counts(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
         if salted:
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         result, sql = PLANS[name](session, data_dir), sql_of(PLANS[name])
+        (entry,) = (line for line in DOCUMENTED if line.startswith(f"| `{name}` |"))
+        assert entry.endswith(f"| {', '.join(result.columns)} |")
         return assert_matches_sql(result, sql, data_dir) if sql else len(result.collect())
 
     selected = (item for item in request.session.items if item.module is request.module)
