@@ -8,13 +8,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbwatch.session import session_settings, shuffle_partitions
+from curbwatch.session import session_settings, shuffle_partitions, task_slots
 from curbwatch.streaming.landing import Landing, tasks_filled
 
 # No job holds results back for the watermark, so old state can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# A run that stops once it has caught up has no use for state that stays loaded.
-_RELEASE_STATE = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 # For jobs whose state is two days of feed rows, which wouldn't fit on the executors' heaps.
 STATE_ON_DISK = {
@@ -58,11 +56,18 @@ class StreamJob(ABC):
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, looking for new files at every ``interval``."""
-        return self._resume({}, processingTime=interval)
+        return self._resume(processingTime=interval)
 
     def catch_up(self) -> None:
         """Process everything that has landed since the last run, then stop."""
-        self._resume(_RELEASE_STATE, availableNow=True).awaitTermination()
+        settings = {
+            # A run that stops has no use for state that stays loaded.
+            "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+            # By default Spark would look up a backlog's files in one task each.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(self.spark)),
+        }
+        with session_settings(self.spark, settings):
+            self._resume(availableNow=True).awaitTermination()
 
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
         """Backfill: land stored feeds in ``steps`` deliveries, and catch up after each.
@@ -77,8 +82,8 @@ class StreamJob(ABC):
                 self.catch_up()
         return self.read()
 
-    def _resume(self, settings: Mapping[str, str], **trigger: str | bool) -> StreamingQuery:
+    def _resume(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", f"{self.path}/checkpoint")
         # A query keeps the settings that it was started with.
-        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS, **settings}):
+        with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS}):
             return writer.trigger(**trigger).start()
