@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
@@ -29,6 +30,8 @@ _PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command named by ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("curbwatch").setLevel(logging.INFO)
     try:
         options.command(options)
     except AnalysisException as error:

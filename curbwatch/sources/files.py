@@ -4,12 +4,16 @@ All use fixed schemas and keep going on bad input: a cell that can't be read bec
 validation decides later what happens to its row.
 """
 
-from pyspark.errors import AnalysisException
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from curbwatch import schemas
 from curbwatch.functions.clock import with_event_time, with_installation_dt
+from curbwatch.workspace import matching_names
+
+_log = logging.getLogger(__name__)
 
 # Each file's first line is skipped whatever it says, and cells bind by position.
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "enforceSchema": "true"}
@@ -55,11 +59,9 @@ def read_traffic(spark: SparkSession, path: str) -> DataFrame:
     Only a missing path leads to the CSV. Corrupt or wrongly typed Parquet fails the job, since
     quietly reading an older CSV in its place would give wrong results.
     """
-    reader = spark.read.schema(schemas.TRAFFIC).option("ignoreCorruptFiles", False)
-    try:
-        events = reader.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        events = read_traffic_csv(spark, sibling_csv_path(path))
-    return with_event_time(events)
+    if matching_names(spark, path):
+        reader = spark.read.schema(schemas.TRAFFIC).option("ignoreCorruptFiles", False)
+        return with_event_time(reader.parquet(path))
+    csv_path = sibling_csv_path(path)
+    _log.info("%s doesn't exist; reading %s instead", path, csv_path)
+    return with_event_time(read_traffic_csv(spark, csv_path))

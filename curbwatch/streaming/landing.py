@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import epoch_micros, floor_div
 from curbwatch.session import estimated_bytes, side_by_side, task_slots
-from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, read_table, table_path
+from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, table_path
 from curbwatch.workspace import ensure_folder, exists, publish_folder
 
 FEED_TABLES = {"weather": "weather_readings", "traffic": "traffic_events"}
@@ -34,8 +34,8 @@ class Landing:
 
     def landed(self, feed: str) -> DataFrame:
         """What has landed so far, as a batch."""
-        self._folder(feed)
-        return read_table(self.spark, self.path, FEED_TABLES[feed])
+        reader = self.spark.read.schema(TABLE_SCHEMAS[FEED_TABLES[feed]])
+        return reader.options(**TABLE_OPTIONS).parquet(self._folder(feed))
 
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> Iterator[int]:
         """Land stored feeds in arrival order, yielding the number of each delivery once it is in.
@@ -75,7 +75,8 @@ class Landing:
 
     def _newest(self, feed: str, arrival: Column) -> int | None:
         landed = self.landed(feed)
-        return landed.agg(F.max(arrival)).first()[0] if estimated_bytes(landed) else None
+        has_files = estimated_bytes(landed) > 0
+        return landed.agg(F.max(arrival)).first()[0] if has_files else None
 
 
 def tasks_filled(tables: Iterable[DataFrame]) -> int:

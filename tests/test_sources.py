@@ -81,10 +81,11 @@ def test_missing_parquet_falls_back_to_the_sibling_csv(spark, tmp_path, configur
     assert files.read_traffic(spark, f"{tmp_path}/{configured}").first().event_id == "from-csv"
 
 
-def test_parquet_wins_over_its_sibling(spark, city):
+@pytest.mark.parametrize("name", ["traffic_events", "traffic_ev*"])
+def test_parquet_wins_over_its_sibling(spark, city, name):
     data_dir = city(traffic_events=[event(event_id="from-parquet")]).data_dir
     Path(data_dir, "traffic_events.csv").write_text(TRAFFIC_CSV)
-    events = files.read_traffic(spark, table_path(data_dir, "traffic_events"))
+    events = files.read_traffic(spark, table_path(data_dir, name))
     assert_same_rows(events.select("event_id"), [("from-parquet",)])
 
 
