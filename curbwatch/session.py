@@ -1,10 +1,10 @@
 """What jobs ask of the caller's Spark session: its size, temporary settings and parallel runs."""
 
 import threading
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Per session and setting: how many ``session_settings`` blocks are open, and the caller's value.
-_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
-_callers_values: dict[tuple[SparkSession, str], str | None] = {}
+# Per session and setting: the caller's value, then that of each open ``session_settings`` block.
+_stacked_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _settings_lock = threading.Lock()
 
 
@@ -44,23 +43,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings to the actions inside the block.
 
-    Streaming jobs that share a session may be inside such blocks at the same time, so the caller's
-    values come back when the last one ends.
+    Blocks may nest, or overlap on several threads. When one ends, the value of the latest block
+    that is still open comes back, or else the caller's.
     """
+    block = object()
     with _settings_lock:
         for name, value in settings.items():
-            _callers_values.setdefault((spark, name), spark.conf.get(name, None))
+            before = spark.conf.get(name, None)
             spark.conf.set(name, value)
-            _open_blocks[spark, name] += 1
+            _stacked_values.setdefault((spark, name), {"caller": before})[block] = value
     try:
         yield
     finally:
         with _settings_lock:
             for name in settings:
-                _open_blocks[spark, name] -= 1
-                if not _open_blocks[spark, name]:
-                    del _open_blocks[spark, name]
-                    _restore(spark, name, _callers_values.pop((spark, name)))
+                stack = _stacked_values[spark, name]
+                del stack[block]
+                _restore(spark, name, next(reversed(stack.values())))
+                if len(stack) == 1:
+                    del _stacked_values[spark, name]
 
 
 def _restore(spark: SparkSession, name: str, value: str | None) -> None:
@@ -85,5 +86,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run a few independent Spark actions at once, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

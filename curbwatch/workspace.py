@@ -5,14 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
-# The folders that ``materialize`` has made in this process, oldest first.
-_intermediates: list[str] = []
+# The folders that ``materialize`` has made inside the innermost ``discarding_intermediates`` block.
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,8 +37,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/curbwatch-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str = "step", **options: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, with any Parquet ``options``, and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike ``checkpoint()`` it also
     gives the optimizer the result's real size, and lets later scans skip columns.
@@ -45,8 +46,8 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, label)
     _log.info("writing %s", path)
-    rows.write.parquet(path)
-    _intermediates.append(path)
+    _intermediates.get([]).append(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -54,14 +55,17 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Afterwards, remove the folders that ``materialize`` made during the block, and nothing else.
 
-    Wrap a whole run in this: DataFrames built meanwhile, on any thread, can't be used after it.
+    DataFrames built inside the block can't be used after it. Other threads are not affected, except
+    for those that the block starts through ``session.side_by_side``.
     """
-    earlier = len(_intermediates)
+    own_folders: list[str] = []
+    outer = _intermediates.set(own_folders)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            file_system, own_folder = _locate(spark, _intermediates.pop())
+        _intermediates.reset(outer)
+        for path in own_folders:
+            file_system, own_folder = _locate(spark, path)
             file_system.delete(own_folder, True)
 
 
