@@ -26,8 +26,9 @@ _STEM_BYTES = (4, 5, 6, 7)
 # Words convolved at once, which bounds the memory that a very long text takes.
 _BLOCK_WORDS = 1 << 14
 
-_STEPS = 400
-_TEXTS_PER_CLASS = 12
+_BATCH_TEXTS = 32
+_EPOCHS = 12
+_MOST_STEPS = 400
 _LEARNING_RATE = 0.1
 
 
@@ -69,10 +70,11 @@ class TextCNN:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCNN:
-        """Train on boolean labels by gradient descent, with both classes equally in every batch.
+        """Train on boolean labels by gradient descent, in batches drawn at random.
 
-        Without examples of both classes, every text gets the smoothed share of positives, which is
-        below one half if there are none.
+        A batch holds the classes in proportion to the square roots of their sizes, so that a rare
+        one is learnt without being taken for common. Without examples of both classes, every text
+        gets the smoothed share of positives, which is below one half if there are none.
         """
         random = np.random.default_rng(seed)
         classes = [np.flatnonzero(~labels), np.flatnonzero(labels)]
@@ -81,10 +83,13 @@ class TextCNN:
             network.output_weights[:] = 0
             network.output_bias = float(np.log((labels.sum() + 0.25) / ((~labels).sum() + 0.75)))
             return network
-        for step in range(_STEPS):
-            batch = np.concatenate([random.choice(rows, _TEXTS_PER_CLASS) for rows in classes])
+        shares = np.sqrt([len(rows) for rows in classes])
+        quotas = np.ceil(_BATCH_TEXTS * shares / shares.sum()).astype(int)
+        steps = min(_EPOCHS * -(-len(labels) // _BATCH_TEXTS), _MOST_STEPS)
+        for step in range(steps):
+            batch = np.concatenate([*map(random.choice, classes, quotas)])
             words = _Hashed.of(Texts.of(texts.take(batch)))
-            network._descend(words, labels[batch], _LEARNING_RATE * (1 - step / _STEPS))
+            network._descend(words, labels[batch], _LEARNING_RATE * (1 - step / steps))
         return network
 
     def scores(self, texts: Texts) -> np.ndarray:
