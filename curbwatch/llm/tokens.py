@@ -89,13 +89,14 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids_of([_DIVIDER]).flatten().to_numpy()
-        probes = Texts.of(pa.array(_PROBES))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = Texts.of(pa.array([*_PROBES, *(f"a\n\n{each} b {each}.c" for each in added)]))
         (by_word,), (whole,) = self._by_word(probes), self._whole(probes)
-        self.splits_at_words = all(map(np.array_equal, by_word, whole))
+        self._splits_at_words = all(map(np.array_equal, by_word, whole))
 
     def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for group in texts.chunks(_DICTIONARY_BYTES):
-            yield from self._by_word(group) if self.splits_at_words else self._whole(group)
+            yield from self._by_word(group) if self._splits_at_words else self._whole(group)
 
     def _whole(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for chunk in texts.chunks():
@@ -141,13 +142,16 @@ class _Encoder:
 def _cut_into_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """All bytes of the texts as words, and each text's first word.
 
-    A cut goes before a gap next to a visible ASCII character, and between a letter and a stop.
+    A cut goes before a gap that follows a visible ASCII character or precedes an ASCII letter, and
+    between such a letter and a stop.
     """
     kinds = texts.translated(_KINDS)
     before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
     is_cut = np.zeros(len(kinds) + 1, bool)
-    is_cut[1:-2] = (here == _GAP) & ((before > _GAP) | (after > _GAP))
+    is_cut[1:-2] = (here == _GAP) & ((before > _GAP) | (after == _LETTER))
     is_cut[1:-2] |= (here == _STOP) & (before == _LETTER)
+    # What follows a text's last byte belongs to another text.
+    is_cut[texts.bounds - 1] = False
     is_cut[texts.bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(texts.data, cuts), np.searchsorted(cuts, texts.bounds)
