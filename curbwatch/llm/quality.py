@@ -44,23 +44,23 @@ def quality(text: Column | str, model: OrdinalModel, min_grade: float, min_chanc
     """A struct of a whole text's ``expected_grade``, ``tail_probability`` and ``keep``.
 
     The tail probability is the chance of ``min_grade`` or better, and ``keep`` says whether it
-    reaches ``min_chance``. A text without tokens, null included, is never kept: its chance is 0 and
-    its grade the lowest. A model that saw no rating keeps all other texts, with null figures.
+    reaches ``min_chance``. A null or blank text is never kept: its chance is 0 and its grade
+    the lowest. A model that saw no rating keeps all other texts, with null figures.
     """
     steps = np.diff(model.grades, prepend=0)
     is_first_wanted = np.arange(len(model.grades)) == np.searchsorted(model.grades, min_grade)
 
     def judge(texts: Texts) -> pa.StructArray:
-        features = text_features(texts)
-        has_tokens = np.bincount(features.rows, minlength=len(texts)) > 0
-        chances = model.reach_chances(features)
-        chances[~has_tokens, 1:] = 0
-        tail = chances @ is_first_wanted * has_tokens
+        blanks = np.searchsorted(np.flatnonzero(texts.data <= 0x20), texts.bounds)
+        has_content = np.diff(texts.bounds - blanks) > 0
+        chances = model.reach_chances(text_features(texts))
+        chances[~has_content, 1:] = 0
+        tail = chances @ is_first_wanted * has_content
         unrated = np.full(len(texts), not len(model.grades))
         columns = {
             "expected_grade": pa.array(chances @ steps, mask=unrated),
             "tail_probability": pa.array(tail, mask=unrated),
-            "keep": has_tokens & (unrated | (tail >= min_chance)),
+            "keep": has_content & (unrated | (tail >= min_chance)),
         }
         return pa.record_batch(columns).to_struct_array()
 
