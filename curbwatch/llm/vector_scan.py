@@ -31,8 +31,9 @@ def best_matches(
     postings, blocks = _sharded(postings, lists_per_shard, block_rows, "block")
     probes, lanes = _sharded(probes, lists_per_shard, min(block_rows, _QUERY_BLOCK_ROWS), "lane")
     cell = ["shard", blocks.column, lanes.column]
-    stored = lanes.copy(blocks.deal(postings, "id")).select(*cell, "id", "vector", "lists")
-    asking = blocks.copy(lanes.deal(probes, "id")).select(*cell, "id", "vector", "lists")
+    names = [*cell, "id", "vector", "lists"]
+    stored = lanes.copy(blocks.deal(postings, "id")).select(*names).toDF(*names)
+    asking = blocks.copy(lanes.deal(probes, "id")).select(*names).toDF(*names)
     matches = (
         stored.groupBy(*cell)
         .cogroup(asking.groupBy(*cell))
