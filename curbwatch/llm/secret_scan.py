@@ -80,7 +80,7 @@ def scan_secrets(documents: DataFrame, ownership: Ownership, name: str = "findin
     """``documents`` with an array of their findings, by ``start`` and then in ``DETECTORS`` order.
 
     A finding has its ``kind``; the value's ``start`` and ``end`` in code points; its ``digest``;
-    the distinct ``repositories`` and ``owners`` that have it in the whole corpus; and a ``verdict``:
+    the distinct ``repositories`` and ``owners`` in the whole corpus that have it; and a verdict:
     ``example`` if widely copied, else ``live`` if it looks random, else ``weak``.
 
     Null and empty texts have no findings. Repeated rows come back repeated and spread nothing.
@@ -164,10 +164,11 @@ def _looks_random(value: Column, strictly: bool) -> Column:
     digits, small, capitals = (
         F.regexp_count(value, F.lit(run)) for run in ("[0-9]+", "[a-z]+", "[A-Z]+")
     )
+    runs = digits + small + capitals
     if strictly:
-        is_mixed = (digits >= 2) & (F.least(small, capitals) * 8 >= F.length(value))
+        is_mixed = (F.least(digits, small, capitals) > 0) & (2 * runs >= F.length(value))
     else:
-        is_mixed = (digits + small + capitals >= 3) | (F.length(value) >= 20)
+        is_mixed = (runs >= 3) | (F.length(value) >= 20)
     return is_mixed & is_varied & ~value.rlike(_PLACEHOLDER)
 
 
