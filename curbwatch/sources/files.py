@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from curbwatch import schemas
 from curbwatch.functions.clock import with_event_time, with_installation_dt
+from curbwatch.sources.tables import read_parquet
 from curbwatch.workspace import matching_names
 
 _log = logging.getLogger(__name__)
@@ -53,15 +54,19 @@ def sibling_csv_path(parquet_path: str) -> str:
     return parquet_path.rstrip("/").removesuffix(".parquet") + ".csv"
 
 
+def has_traffic_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``read_traffic`` reads ``path`` itself, and not the sibling CSV."""
+    return bool(matching_names(spark, path))
+
+
 def read_traffic(spark: SparkSession, path: str) -> DataFrame:
     """Traffic events, with ``event_ts`` and ``date``, from Parquet or else from the sibling CSV.
 
     Only a missing path leads to the CSV. Corrupt or wrongly typed Parquet fails the job, since
     quietly reading an older CSV in its place would give wrong results.
     """
-    if matching_names(spark, path):
-        reader = spark.read.schema(schemas.TRAFFIC).option("ignoreCorruptFiles", False)
-        return with_event_time(reader.parquet(path))
+    if has_traffic_parquet(spark, path):
+        return with_event_time(read_parquet(spark, path, schemas.TRAFFIC))
     csv_path = sibling_csv_path(path)
     _log.info("%s doesn't exist; reading %s instead", path, csv_path)
     return with_event_time(read_traffic_csv(spark, csv_path))

@@ -1,6 +1,7 @@
 """The warehouse: a folder with one Parquet table per feed, as the receiver stores them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbwatch import schemas
 
@@ -17,12 +18,14 @@ TABLE_SCHEMAS = {
     "sensor_updates": schemas.with_arrival(schemas.SENSORS),
     "city_zones": schemas.ZONES,
     "weather_readings": schemas.with_arrival(schemas.WEATHER),
+    "weather_history": schemas.with_arrival(schemas.WEATHER),
     "traffic_events": schemas.with_arrival(schemas.TRAFFIC),
+    "road_segments": schemas.ROAD_SEGMENTS,
     **dict.fromkeys(ARCHIVE_TABLES.values(), schemas.ARCHIVE),
 }
 
 # A table may keep each delivery's files in a folder of their own.
-TABLE_OPTIONS = {"recursiveFileLookup": "true"}
+TABLE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,5 +35,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A warehouse table, raw, under its fixed schema."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name]).options(**TABLE_OPTIONS)
-    return reader.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every Parquet file at or below ``path``; a corrupt one fails the job."""
+    return spark.read.schema(schema).options(**TABLE_OPTIONS).parquet(path)

@@ -14,7 +14,7 @@ from curbwatch import schemas
 from curbwatch.plans import ingest
 from curbwatch.sources import files
 from curbwatch.sources.tables import table_path
-from tests.made_up import event, sensor, table_rows
+from tests.made_up import at, event, sensor, table_rows
 from tests.support import assert_same_rows, physical_plan
 
 TRAFFIC_CSV = "header\nfrom-csv,a,20240304120000,3,40.0,LOW,NONE\n"
@@ -115,3 +115,10 @@ def test_validation_and_column_choice_reach_the_scan(city):
     assert "LessThanOrEqual(avg_speed,200.0)" in plan
     assert "struct<sensor_id:string,timestamp:string,vehicle_count:int,avg_speed:double>" in plan
     assert plan.count("make_timestamp_ntz") == 1
+
+
+def test_traffic_is_read_from_every_delivery_folder(spark, city, tmp_path):
+    for hour in range(2):
+        city(traffic_events=[event(time=at(hour))]).traffic.write.parquet(f"{tmp_path}/t/d/{hour}")
+    events = files.read_traffic(spark, f"{tmp_path}/t")
+    assert_same_rows(events.select("event_ts"), [(at(0),), (at(1),)])
