@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
 
 from curbwatch import schemas
-from curbwatch.operators.registry import registered
+from curbwatch.operators.registry import RECORD_ORDER, registered
 from curbwatch.operators.validation import validate_traffic
-from curbwatch.sinks.table import StoredTable
+from curbwatch.sinks.table import MergedTable, StoredTable
 
 
 class EventTable:
     """Traffic events without resends, in which the last valid correction of each event wins.
 
-    An event is filed under the day it was first received. Corrections follow within days, so a
-    merge rewrites a few recent folders however long the history is.
+    A small delivery reads and rewrites nothing that is stored. An event is settled under the day it
+    was first received; corrections follow within days, so settling rewrites only recent folders.
     """
 
     _PRECEDENCE = (
@@ -29,13 +29,12 @@ class EventTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = schemas.extended(schemas.with_arrival(schemas.TRAFFIC), first_seen=DateType())
-        self._table = StoredTable(spark, path, schema, ["first_seen"])
+        self._table = MergedTable(spark, path, schema, "event_id", self._PRECEDENCE, "first_seen")
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge raw traffic rows. Deliveries may come in any order, and more than once."""
         rows = validate_traffic(delivery).where(F.col("event_id").isNotNull())
-        rows = rows.withColumn("first_seen", F.col("received_at").cast("date"))
-        self._table.merge_greatest(rows, "event_id", self._PRECEDENCE)
+        self._table.merge(rows.withColumn("first_seen", F.col("received_at").cast("date")))
 
     def read(self) -> DataFrame:
         """The current version of every event."""
@@ -49,15 +48,7 @@ class RegistryTable:
     folders it has records for.
     """
 
-    _PRECEDENCE = (
-        "updated_at",
-        "status",
-        "zone_id",
-        "latitude",
-        "longitude",
-        "sensor_type",
-        "installation_date",
-    )
+    _PRECEDENCE = ("updated_at", *RECORD_ORDER)
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         schema = schemas.extended(

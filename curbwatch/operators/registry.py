@@ -10,6 +10,8 @@ from curbwatch.schemas import STATUSES
 
 # The instant, in microseconds, of the initial registry: earlier than any time a row can carry.
 BEFORE_ALL_TIMES = -(2**62)
+# Of a sensor's simultaneous records, the greatest by these columns is its current one.
+RECORD_ORDER = ("status", "zone_id", "latitude", "longitude", "sensor_type", "installation_date")
 
 
 def registered(sensors: DataFrame) -> DataFrame:
@@ -49,6 +51,13 @@ def timed_records(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     return initial.unionByName(later.drop("received_at"))
 
 
+def current_records(sensors: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each sensor's latest valid record, in the columns of the registry."""
+    latest = F.max(F.struct("instant", *RECORD_ORDER)).alias("latest")
+    records = timed_records(sensors, updates).groupBy("sensor_id").agg(latest)
+    return records.select("sensor_id", "latest.*").select(sensors.columns)
+
+
 def status_timeline(sensors: DataFrame, updates: DataFrame) -> DataFrame:
     """The ``status`` each sensor takes on at each ``instant``; the most severe wins a tie."""
     most_severe = label_of(F.max(level_of(F.col("status"), STATUSES)), STATUSES).alias("status")

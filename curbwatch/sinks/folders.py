@@ -1,17 +1,22 @@
 """Rows stored in ``column=value`` folders, and read back exactly as they were."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from curbwatch.session import session_settings
-from curbwatch.workspace import exists
+from curbwatch.schemas import extended
+from curbwatch.session import in_session, own_session
+from curbwatch.workspace import exists, matching_names
 
 # Spark files empty text under the same folder as null. This name keeps the two apart.
 EMPTY_TEXT_FOLDER = "__EMPTY_TEXT__"
+# Text that can name a folder on any file system, even with every character escaped. Other text gets
+# a folder named after its digest, and is stored in the files, in a column that is otherwise null.
+_FIT_FOR_A_NAME = r"\A(?!__)[ -~]{1,80}\z"
+_DIGEST_FOLDER = "__DIGEST_"
 
 # By default Spark's CSV has no header, trims text and breaks on line feeds inside it.
 _FORMAT_OPTIONS = {
@@ -26,22 +31,28 @@ _FORMAT_OPTIONS = {
 
 # Creating a file costs the same however few rows it gets, so small partitions stay spread out.
 _SPREAD_WRITERS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-# List all top-level folders in one job, instead of starting a job inside each of them.
-_LIST_IN_ONE_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4"}
 
 
-def _small_scan_tasks(spark: SparkSession) -> dict[str, str]:
-    """Settings for rewriting columnar files, whose few bytes can stand for very many rows.
+def _nested_scan(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many small folders, whose few bytes can stand for very many rows.
 
-    By default Spark charges each file 4 MB, and so packs all of a hot zone's files into one task.
+    By default Spark starts a listing job inside each top-level folder. It also charges each file
+    4 MB, and so packs all of a hot zone's files into one task.
     """
     return {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
         "spark.sql.files.openCostInBytes": "32k",
         "spark.sql.files.maxPartitionBytes": "32m",
         "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
     }
 
 
+def _folder_name(text: Column) -> Column:
+    digest = F.concat(F.lit(_DIGEST_FOLDER), F.sha2(text, 256))
+    unfit = F.when(text == "", EMPTY_TEXT_FOLDER).otherwise(digest)
+    return F.when(text.rlike(_FIT_FOR_A_NAME), text).otherwise(unfit)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -63,17 +74,24 @@ class FolderSet:
 
         Pass ``grouped`` for rows just read from folders of the same layout: they need no shuffle.
         """
-        self._write(rows, "static", grouped)
+        self._write(rows, "overwrite", grouped=grouped)
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into, and leave all others untouched."""
-        self._write(rows, "dynamic" if self.partition_by else "static", grouped=False)
+        self._write(rows, "overwrite", "dynamic" if self.partition_by else "static")
 
-    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
+        self._write(rows, "append")
+
+    def read(
+        self, only: Iterable[object] | None = None, texts: Mapping[str, Iterable[str]] | None = None
+    ) -> DataFrame:
         """The stored rows with their original types, or none if nothing was written yet.
 
         ``only`` names dates or numbers of the first partition column. Other folders then aren't
-        even listed, so the cost doesn't grow with the history.
+        even listed, so the cost doesn't grow with the history. ``texts`` names the wanted values of
+        partition columns of text; other folders' files aren't opened.
         """
         if only is None:
             paths = [self.path]
@@ -82,31 +100,48 @@ class FolderSet:
         paths = [path for path in paths if exists(self.spark, path)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        with session_settings(self.spark, _LIST_IN_ONE_JOB if len(self.partition_by) > 1 else {}):
-            rows = reader.load(paths, self.file_format, **self._options)
-        return self._rename_folders(rows, EMPTY_TEXT_FOLDER, "").select(*self.schema.names)
+        scanner = self.spark
+        if len(self.partition_by) > 1:
+            scanner = own_session(self.spark, _nested_scan(self.spark))
+        schema = extended(self.schema, **dict.fromkeys(self._exact_columns.values(), StringType()))
+        reader = scanner.read.schema(schema).option("basePath", self.path)
+        rows = in_session(reader.load(paths, self.file_format, **self._options), self.spark)
+        for name, wanted in (texts or {}).items():
+            rows = rows.where(F.col(name).isin([_folder_name(F.lit(text)) for text in wanted]))
+        for name, exact in self._exact_columns.items():
+            rows = rows.replace(EMPTY_TEXT_FOLDER, "", name)
+            # A filter on the column can skip folders only as long as no file has a say in it.
+            above = "*/" * (self.partition_by.index(name) - (only is not None))
+            digests = (f"{path}/{above}{name}={_DIGEST_FOLDER}*" for path in paths)
+            if any(matching_names(self.spark, pattern) for pattern in digests):
+                rows = rows.withColumn(name, F.coalesce(exact, name))
+        return rows.select(*self.schema.names)
 
     @property
     def _options(self) -> dict[str, object]:
         return _FORMAT_OPTIONS.get(self.file_format, {})
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, grouped: bool) -> None:
-        rows = self._rename_folders(rows.select(*self.schema.names), "", EMPTY_TEXT_FOLDER)
-        settings = {}
-        if grouped:
-            settings = _small_scan_tasks(self.spark)
-        elif self.partition_by:
+    @property
+    def _exact_columns(self) -> dict[str, str]:
+        """For each partition column of text, the column for values that can't name a folder."""
+        texts = (name for name in self.partition_by if self.schema[name].dataType == StringType())
+        return {name: f"_exact_{name}" for name in texts}
+
+    def _write(
+        self, rows: DataFrame, mode: str, overwrite_mode: str = "static", grouped: bool = False
+    ) -> None:
+        rows = rows.select(*self.schema.names)
+        for name, exact in self._exact_columns.items():
+            folder = _folder_name(F.col(name))
+            kept = F.when(folder.startswith(_DIGEST_FOLDER), F.col(name))
+            rows = rows.withColumns({name: folder, exact: kept})
+        if self.partition_by and not grouped:
             # One task per folder avoids small files; adaptive execution splits a hot folder.
-            rows, settings = rows.hint("rebalance", *self.partition_by), _SPREAD_WRITERS
-        with session_settings(rows.sparkSession, settings):
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", overwrite_mode)
-                .partitionBy(*self.partition_by)
-                .save(self.path, self.file_format, **self._options)
-            )
-
-    def _rename_folders(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        return rows.replace(old, new, texts) if texts else rows
+            rows = rows.hint("rebalance", *self.partition_by)
+            rows = in_session(rows, own_session(rows.sparkSession, _SPREAD_WRITERS))
+        (
+            rows.write.mode(mode)
+            .option("partitionOverwriteMode", overwrite_mode)
+            .partitionBy(*self.partition_by)
+            .save(self.path, self.file_format, **self._options)
+        )

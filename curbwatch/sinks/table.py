@@ -7,16 +7,19 @@ A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbwatch.session import estimated_bytes, fits_broadcast
 from curbwatch.sinks.folders import FolderSet
-from curbwatch.workspace import exists, matching_names, touch
+from curbwatch.workspace import exists, matching_names, publish_folder, touch
 
-_READY = "_ready-"
+# The staged change's marker is renamed from the one to the other once it has been copied.
+_READY, _APPLIED = "_ready-", "_applied-"
+_SMALL_FILE_BYTES = 1 << 20
 
 
 class StoredTable:
@@ -39,13 +42,18 @@ class StoredTable:
         self._data = FolderSet(spark, f"{self.path}/data", schema, partition_by)
         self._staged = FolderSet(spark, f"{self.path}/staged", schema)
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self._data.read()
+    @property
+    def is_written(self) -> bool:
+        """Whether any write has begun."""
+        return exists(self.spark, self._data.path)
+
+    def read(self, only: Iterable[object] | None = None) -> DataFrame:
+        """All stored rows, or ``only`` those with these values in the first partition column."""
+        return self._data.read(only)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the folders that ``rows`` fall into."""
-        if not exists(self.spark, self._data.path):
+        if not self.is_written:
             return self.read()
         top_folders = rows.select(self.partition_by[0]).distinct().collect()
         stored = self._data.read(only=[folder[0] for folder in top_folders])
@@ -57,15 +65,20 @@ class StoredTable:
         """Apply a change: ``build`` returns the whole new content of each folder that changes.
 
         ``build`` runs after any interrupted change has been finished, so it may read the table. It
-        doesn't run at all if ``change_id`` has been applied before.
+        doesn't run at all if ``change_id`` names the change that was applied last.
         """
         change_id = change_id or uuid.uuid4().hex
-        self._publish_staged()
-        if exists(self.spark, self._applied_marker(change_id)):
+        self.recover()
+        if exists(self.spark, self._marker(_APPLIED, change_id)):
             return
         self._staged.replace_all(build())
-        touch(self.spark, f"{self._staged.path}/{_READY}{change_id}")
-        self._publish_staged()
+        touch(self.spark, self._marker(_READY, change_id))
+        self.recover()
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` without rewriting anything. A crash may leave only some of them."""
+        self.recover()
+        self._data.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], change_id: str | None = None) -> None:
         """Insert ``rows`` in place of stored rows with their keys; keys never change folder."""
@@ -100,12 +113,68 @@ class StoredTable:
 
         self.commit(build)
 
-    def _applied_marker(self, change_id: str) -> str:
-        return f"{self.path}/applied/{change_id}"
+    def recover(self) -> None:
+        """Finish the change, if any, that was interrupted while its files were being copied."""
+        for name in matching_names(self.spark, self._marker(_READY, "*")):
+            self._data.replace_folders(self._staged.read())
+            change_id = name.removeprefix(_READY)
+            ready, applied = (self._marker(state, change_id) for state in (_READY, _APPLIED))
+            publish_folder(self.spark, ready, applied)
+
+    def _marker(self, state: str, change_id: str) -> str:
+        return f"{self._staged.path}/{state}{change_id}"
+
 
-    def _publish_staged(self) -> None:
-        for name in matching_names(self.spark, f"{self._staged.path}/{_READY}*"):
-            applied = self._applied_marker(name.removeprefix(_READY))
-            if not exists(self.spark, applied):
-                self._data.replace_folders(self._staged.read())
-                touch(self.spark, applied)
+class MergedTable:
+    """One row per ``key``, the greatest by ``precedence``, at a cost that follows each delivery.
+
+    A delivery is only appended to the recent rows, which ``read`` lays over the settled ones. Once
+    the recent rows are ``settle_share`` of those, they are merged in with ``merge_greatest``. Since
+    the greatest row wins however often it is stored, any step may be interrupted and run again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str,
+        precedence: Sequence[str],
+        folder: str,
+        settle_share: float = 0.5,
+        most_small_files: int = 64,
+    ):
+        self._settled = StoredTable(spark, path, schema, [folder])
+        self._recent = StoredTable(spark, f"{self._settled.path}/recent", schema)
+        self._key, self._precedence, self._folder = key, list(precedence), folder
+        self._settle_share, self._most_small_files = settle_share, most_small_files
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in ``rows``, which are computed once. Their order and any repeats don't matter."""
+        self._settled.recover()
+        if not self._settled.is_written:
+            self._settled.append(self._winners(rows))
+            return
+        self._recent.append(self._winners(rows))
+        recent = self._recent.read()
+        recent_bytes = estimated_bytes(recent)
+        if recent_bytes > self._settle_share * estimated_bytes(self._settled.read()):
+            self._settled.merge_greatest(recent, self._key, self._precedence)
+            self._recent.commit(lambda: recent.limit(0))
+        elif len(recent.inputFiles()) > self._most_small_files + recent_bytes // _SMALL_FILE_BYTES:
+            self._recent.commit(lambda: self._winners(recent))
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Settled rows aren't shuffled while few are recent."""
+        settled, recent = self._settled.read(), self._recent.read()
+        if not fits_broadcast(recent):
+            return self._winners(settled.union(recent)).select(settled.columns)
+        keys = F.broadcast(recent.select(self._key))
+        contested = settled.join(keys, self._key, "semi").unionByName(recent)
+        current = settled.join(keys, self._key, "anti").unionByName(self._winners(contested))
+        return current.select(settled.columns)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        winner = F.max(F.struct(*self._precedence)).alias("winner")
+        winners = rows.groupBy(self._key).agg(winner, F.min(self._folder).alias(self._folder))
+        return winners.select(self._key, "winner.*", self._folder)

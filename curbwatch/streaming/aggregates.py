@@ -16,7 +16,7 @@ from curbwatch.operators.alerts import is_critical
 from curbwatch.operators.feeds import both_feeds
 from curbwatch.operators.joins import lookup
 from curbwatch.operators.validation import usable_events, usable_readings
-from curbwatch.sinks.table import StoredTable
+from curbwatch.sinks.table import MergedTable, StoredTable
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.lateness import Lateness
 from curbwatch.streaming.outputs import upsert_into
@@ -114,7 +114,8 @@ class ZoneTrafficWindows(StreamJob):
 class LatestWeather(StreamJob):
     """Each sensor's newest reading by its own clock, unless that runs ahead of the receiver's.
 
-    The state is one row per sensor, so rows may be late by any amount.
+    The state is one row per sensor, so rows may be late by any amount. A micro-batch appends
+    the rows it changes, and the table is rewritten only when those have piled up.
     """
 
     early_seconds: int = 10 * clock.MINUTE
@@ -137,11 +138,14 @@ class LatestWeather(StreamJob):
             .agg(newest.alias("newest"), F.count("*").alias("readings"))
             .select("sensor_id", "newest.*", "readings", bucket.alias("bucket"))
         )
-        return upsert_into(current, self._table(), ["sensor_id"])
+        updates = current.writeStream.outputMode("update")
+        return updates.foreachBatch(lambda changed, _: self._table().merge(changed))
 
     def read(self) -> DataFrame:
         """One row per sensor."""
         return self._table().read().drop("bucket")
 
-    def _table(self) -> StoredTable:
-        return StoredTable(self.spark, self.table_path, self.SCHEMA, ["bucket"])
+    def _table(self) -> MergedTable:
+        # Every new version of a sensor's row counts more readings.
+        order = ("readings", "event_ts", "received_at", "temperature", "humidity")
+        return MergedTable(self.spark, self.table_path, self.SCHEMA, "sensor_id", order, "bucket")

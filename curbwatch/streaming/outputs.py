@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from curbwatch.schemas import extended
 from curbwatch.session import cached
-from curbwatch.sinks.folders import FolderSet
+from curbwatch.sinks.folders import FolderSet, no_rows
 from curbwatch.sinks.table import StoredTable
+from curbwatch.sources.tables import read_parquet
+from curbwatch.workspace import exists
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -37,19 +40,37 @@ def upsert_into(
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table that grows by one folder per micro-batch."""
+    """A table that grows by a folder per micro-batch; each ``run_length`` of them become one."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    run_length: int = 120
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's rows, in place of those of an earlier attempt at it."""
-        FolderSet(self.spark, f"{self.path}/batch={batch_id}", self.schema).replace_all(rows)
+        run, place = divmod(batch_id, self.run_length)
+        if run and not place:
+            self._compact(run - 1)
+        folder = f"{self.path}/data/run={run}/batch={batch_id}"
+        FolderSet(self.spark, folder, self.schema).replace_all(rows)
 
     def read(self) -> DataFrame:
         """The rows of all micro-batches."""
-        return FolderSet(self.spark, self.path, self.schema).read()
+        return self._rows_below(f"{self.path}/data")
+
+    def _compact(self, run: int) -> None:
+        """Rewrite a finished run, none of whose micro-batches can be repeated any more."""
+        table = StoredTable(self.spark, self.path, extended(self.schema, run=LongType()), ["run"])
+        number = F.lit(run).cast("long")
+        table.commit(
+            lambda: self._rows_below(f"{self.path}/data/run={run}").withColumn("run", number)
+        )
+
+    def _rows_below(self, folder: str) -> DataFrame:
+        if not exists(self.spark, folder):
+            return no_rows(self.spark, self.schema)
+        return read_parquet(self.spark, folder, self.schema)
 
 
 class Ledger:

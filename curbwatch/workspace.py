@@ -95,7 +95,7 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
 
 
 def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
-    """Make a folder that this run has just written appear, whole, under the unused ``path``."""
+    """Make a finished folder or file appear, whole, under the unused ``path``."""
     file_system, source = _locate(spark, draft)
     _, target = _locate(spark, path)
     if file_system.exists(target) or not file_system.rename(source, target):

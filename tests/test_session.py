@@ -1,10 +1,11 @@
 """Scratch space, temporary settings and parallel actions."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
-from curbwatch.session import session_settings, side_by_side
+from curbwatch.session import in_session, own_session, session_settings, side_by_side
 from curbwatch.workspace import (
     CHECKPOINT_SETTING,
     discarding_intermediates,
@@ -60,3 +61,26 @@ def test_parallel_actions_keep_their_order_and_their_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda size: 1 / size, [1, 0])
+
+
+def test_an_inner_block_gives_the_outer_ones_value_back(spark):
+    name = "spark.sql.shuffle.partitions"
+    with session_settings(spark, {name: "7"}):
+        with session_settings(spark, {name: "9"}):
+            assert spark.conf.get(name) == "9"
+        assert spark.conf.get(name) == "7"
+
+
+def test_a_session_of_its_own_leaves_the_callers_alone(spark):
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}
+    rows = in_session(spark.range(9).repartition("id"), own_session(spark, settings))
+    assert rows.rdd.getNumPartitions() == 7
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_clean_up_covers_the_blocks_own_threads_only(spark):
+    with discarding_intermediates(spark), ThreadPoolExecutor() as strangers:
+        (own,) = side_by_side(spark, materialize, [spark.range(1)])
+        other = strangers.submit(materialize, spark.range(1)).result()
+    assert not any(exists(spark, name) for name in own.inputFiles())
+    assert other.count() == 1

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from curbwatch.session import session_settings
 from curbwatch.sinks.datasets import write_dataset
 from curbwatch.sinks.folders import FolderSet
-from curbwatch.sinks.table import StoredTable
-from tests.support import assert_same_rows, data_files
+from curbwatch.sinks.table import MergedTable, StoredTable
+from curbwatch.streaming.outputs import BatchLog
+from tests.support import assert_same_rows, data_files, physical_plan
 
 DATASET_SCHEMA = "zone_id string, value double, date string, time timestamp_ntz, note string"
 TABLE_SCHEMA = "key string, version int, folder int"
@@ -30,6 +31,15 @@ def test_odd_values_come_back_unchanged_from_every_format(spark, tmp_path, forma
         assert_same_rows(dataset.folders(name).read(), rows)
 
 
+def test_ids_that_cannot_name_a_folder_come_back_and_can_be_selected(spark, tmp_path):
+    odd = ["z" * 300, "z" * 301, "/" * 81, "__EMPTY_TEXT__", "__HIVE_DEFAULT_PARTITION__", "a\0é"]
+    rows = [(zone, 1.0, "2024-03-10", None, None) for zone in [*odd, "/" * 80, "", None]]
+    dataset = write_dataset(spark.createDataFrame(rows, DATASET_SCHEMA), str(tmp_path))
+    assert_same_rows(dataset.read_every_format().drop("format"), rows * 2)
+    period = dataset.read_period(date(2024, 3, 10), date(2024, 3, 10), [odd[0], ""])
+    assert_same_rows(period.drop("format"), [rows[0], rows[-2]] * 2)
+
+
 def test_csv_keeps_padding_quotes_and_line_breaks(spark, tmp_path):
     rows = [("z", float("nan"), "2024-03-10", datetime(2024, 3, 10, 2, 30), ' a "b",\nc\\ ')]
     dataset = write_dataset(spark.createDataFrame(rows, DATASET_SCHEMA), str(tmp_path), ["csv"])
@@ -101,3 +111,36 @@ def test_a_named_change_is_applied_once(table):
     for _ in range(2):
         table.commit(lambda: table.read().withColumn("version", F.col("version") + 1), "bump")
     assert_same_rows(table.read().select("version").distinct(), [(2,)])
+
+
+def test_small_deliveries_leave_settled_rows_alone_until_they_pile_up(spark, tmp_path):
+    def versions(keys: int, version: int):
+        return spark.range(keys, numPartitions=1).selectExpr(
+            "md5(string(id)) AS key", f"{version} AS version", "int(id % 3) AS folder"
+        )
+
+    def version_counts() -> dict[int, int]:
+        return dict(table.read().groupBy("version").count().collect())
+
+    table = MergedTable(
+        spark, str(tmp_path), TABLE_SCHEMA, "key", ["version"], "folder", most_small_files=2
+    )
+    table.merge(versions(3000, 1))
+    settled = data_files(tmp_path / "data")
+    for version in (2, 4, 0):
+        table.merge(versions(5, version))
+    assert version_counts() == {1: 2995, 4: 5}
+    assert data_files(tmp_path / "data") == settled
+    assert len(data_files(tmp_path / "recent/data")) == 1
+    assert "SortMergeJoin" not in physical_plan(table.read())
+    table.merge(versions(4000, 3))
+    assert version_counts() == {3: 3995, 4: 5}
+    assert spark.read.parquet(f"{tmp_path}/recent/data").isEmpty()
+
+
+def test_a_batch_log_merges_finished_runs_even_if_a_batch_is_repeated(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), spark.range(0).schema, run_length=3)
+    for batch in (0, 1, 2, 3, 3, 4):
+        log.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_same_rows(log.read(), [(batch,) for batch in range(5)])
+    assert len(data_files(tmp_path / "data/run=0")) == 1
