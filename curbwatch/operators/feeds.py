@@ -1,9 +1,13 @@
 """Steps that many reports start with."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.functions.clock import wall_literal
 from curbwatch.operators.joins import lookup
+from curbwatch.session import estimated_bytes
 
 
 def both_feeds(weather: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -13,6 +17,24 @@ def both_feeds(weather: DataFrame, traffic: DataFrame) -> DataFrame:
     )
 
 
+def not_yet_taken(rows: DataFrame, taken: DataFrame, newest: datetime | None) -> DataFrame:
+    """The rows of a feed that follow those ``taken``, whose greatest ``received_at`` is ``newest``.
+
+    Rows go on arriving at that very instant, so there the taken ones are subtracted one for one.
+    Only that instant of ``taken`` is looked at.
+    """
+    if newest is None:
+        return rows
+    arrival, mark = F.col("received_at"), wall_literal(newest)
+    ties = rows.where(arrival == mark).exceptAll(taken.where(arrival == mark).select(rows.columns))
+    return rows.where(arrival > mark).union(ties)
+
+
+def newest_arrival(rows: DataFrame) -> datetime | None:
+    """The greatest ``received_at``, or None without rows."""
+    return rows.agg(F.max("received_at")).first()[0] if estimated_bytes(rows) else None
+
+
 def in_zones(rows: DataFrame, sensor_zones: DataFrame) -> DataFrame:
     """Feed rows with their sender's ``zone_id``; rows of senders without a zone are left out.
 

@@ -8,8 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbwatch.session import session_settings, shuffle_partitions, task_slots
-from curbwatch.streaming.landing import Landing, tasks_filled
+from curbwatch.session import session_settings, task_slots
+from curbwatch.streaming.landing import Landing
 
 # No job holds results back for the watermark, so old state can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -46,6 +46,11 @@ class StreamJob(ABC):
         """Where the results are stored."""
         return f"{self.path}/table"
 
+    @property
+    def checkpoint_path(self) -> str:
+        """Where the query's progress and state are stored."""
+        return f"{self.path}/checkpoint"
+
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The query and its sink, without trigger and checkpoint."""
@@ -72,18 +77,14 @@ class StreamJob(ABC):
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> DataFrame:
         """Backfill: land stored feeds in ``steps`` deliveries, and catch up after each.
 
-        By default the number of steps follows from the size of ``history``. So does the number of
-        state partitions, since adaptive execution can't merge those when they are nearly empty.
+        By default the number of steps follows from the size of ``history``.
         """
-        needed = max(tasks_filled(history.values()), self.spark.sparkContext.defaultParallelism)
-        partitions = min(needed, shuffle_partitions(self.spark))
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            for _ in self.landing.replay(history, steps):
-                self.catch_up()
+        for _ in self.landing.replay(history, steps):
+            self.catch_up()
         return self.read()
 
     def _resume(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer().option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = self.writer().option("checkpointLocation", self.checkpoint_path)
         # A query keeps the settings that it was started with.
         with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS}):
             return writer.trigger(**trigger).start()

@@ -4,14 +4,16 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import epoch_micros, floor_div
+from curbwatch.functions.clock import epoch_micros, floor_div, wall_literal
+from curbwatch.operators.feeds import newest_arrival, not_yet_taken
 from curbwatch.session import estimated_bytes, side_by_side, task_slots
-from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, table_path
+from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, read_parquet, table_path
 from curbwatch.workspace import ensure_folder, exists, publish_folder
 
 FEED_TABLES = {"weather": "weather_readings", "traffic": "traffic_events"}
@@ -34,25 +36,23 @@ class Landing:
 
     def landed(self, feed: str) -> DataFrame:
         """What has landed so far, as a batch."""
-        reader = self.spark.read.schema(TABLE_SCHEMAS[FEED_TABLES[feed]])
-        return reader.options(**TABLE_OPTIONS).parquet(self._folder(feed))
+        return read_parquet(self.spark, self._folder(feed), TABLE_SCHEMAS[FEED_TABLES[feed]])
 
     def replay(self, history: Mapping[str, DataFrame], steps: int | None = None) -> Iterator[int]:
         """Land stored feeds in arrival order, yielding the number of each delivery once it is in.
 
-        History is read once, into a draft folder per delivery. Rows no newer than what has already
-        landed are skipped, so a replay that was cut short can simply be started again.
+        History is read once, into a draft folder per delivery. What has already landed is skipped,
+        so a replay that was cut short, or whose history has grown, can simply be started again.
         """
-        arrival = epoch_micros(F.col("received_at"))
-        newest = {feed: self._newest(feed, arrival) for feed in history}
-        marks = {feed: mark for feed, mark in newest.items() if mark is not None}
+        landed = {feed: self.landed(feed) for feed in history}
+        newest = {feed: newest_arrival(rows) for feed, rows in landed.items()}
         pending = {
-            feed: rows.where(arrival > marks[feed]) if feed in marks else rows
-            for feed, rows in history.items()
+            feed: not_yet_taken(rows, landed[feed], newest[feed]) for feed, rows in history.items()
         }
         steps = steps or delivery_count(self.spark, history.values())
         # If one feed had got ahead, the other draws level in the first delivery.
-        order = F.greatest(arrival, F.lit(max(marks.values()))) if marks else arrival
+        ahead = max(filter(None, newest.values()), default=datetime.min)
+        order = epoch_micros(F.greatest("received_at", wall_literal(ahead)))
         delivery = delivery_number(pending.values(), order, steps)
         name = f"replay-{uuid.uuid4().hex}"
         drafts = f"{self.path.rstrip('/')}/_drafts/{name}"
@@ -73,20 +73,11 @@ class Landing:
         """A feed's folder, created if need be so that jobs can start before the first delivery."""
         return ensure_folder(self.spark, table_path(self.path, FEED_TABLES[feed]))
 
-    def _newest(self, feed: str, arrival: Column) -> int | None:
-        landed = self.landed(feed)
-        has_files = estimated_bytes(landed) > 0
-        return landed.agg(F.max(arrival)).first()[0] if has_files else None
-
-
-def tasks_filled(tables: Iterable[DataFrame]) -> int:
-    """How many tasks it would take to replay ``tables`` in a single delivery."""
-    return math.ceil(sum(map(estimated_bytes, tables)) / _REPLAYED_BYTES_PER_TASK)
-
 
 def delivery_count(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
     """Into how many deliveries a replay cuts ``tables``: at least two, and more as they grow."""
-    return max(math.ceil(tasks_filled(tables) / task_slots(spark)), 2)
+    tasks = sum(map(estimated_bytes, tables)) / _REPLAYED_BYTES_PER_TASK
+    return max(math.ceil(tasks / task_slots(spark)), 2)
 
 
 def delivery_number(tables: Iterable[DataFrame], order: Column, count: int) -> Column:

@@ -1,19 +1,26 @@
 """The enrichment's pairing of weather and traffic by sensor and day, over two live feeds."""
 
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from curbwatch.functions.clock import wall_literal
 from curbwatch.operators import joins
+from curbwatch.operators.feeds import both_feeds, newest_arrival
 from curbwatch.operators.registry import registered_ids
 from curbwatch.operators.validation import usable_events, usable_readings
 from curbwatch.sinks.table import StoredTable
 from curbwatch.streaming.job import STATE_ON_DISK, StreamJob
 from curbwatch.streaming.lateness import Lateness
 from curbwatch.streaming.outputs import append_files
-from curbwatch.workspace import materialize
+from curbwatch.workspace import exists, materialize
+
+# Earlier than any day that has a grid of its own.
+_EVER = date(1970, 1, 1)
 
 
 @dataclass
@@ -21,12 +28,18 @@ class WeatherTrafficPairs(StreamJob):
     """Each reading of a registered sensor with each of its events that day, or with nulls if none.
 
     A streaming left join would withhold a lone reading until the watermark has passed its day, two
-    days later. Here an inner join appends the pairs to ``kind=pair`` and every reading goes to
-    ``kind=reading`` at once. ``read`` shows a reading alone for as long as its day has no pair.
+    days later. Here an inner join appends the pairs to ``kind=pair``, every reading goes to
+    ``kind=reading`` at once, and every event leaves its sensor and day in ``kind=event``. ``read``
+    shows a reading alone for as long as its day has no event.
+
+    A sensor's day is spread over a grid of lanes: readings are dealt along one side and events
+    along the other. A sensor without history could be a flood, so it gets the ``default_grid``.
+    Each start sizes grids by what the sensors sent lately, for the days that haven't begun.
     """
 
     sensors: DataFrame
     lateness: Lateness = Lateness()
+    default_grid: tuple[int, int] = (5, 12)
 
     SETTINGS = STATE_ON_DISK
     SCHEMA = """
@@ -34,58 +47,104 @@ class WeatherTrafficPairs(StreamJob):
         event_id string, traffic_event_ts timestamp_ntz, vehicle_count int, avg_speed double,
         kind string
     """
+    _GRIDS = "sensor_id string, grids array<struct<since: date, weather: int, traffic: int>>"
 
     def writer(self) -> DataStreamWriter:
-        same_day = F.window("instant", "1 day").alias("window")
-        readings = joins.lookup(
-            self.lateness.watermarked(usable_readings(self.landing.stream("weather"))),
-            materialize(registered_ids(self.sensors), "registered"),
-            ["sensor_id"],
-            like=self.landing.landed("weather"),
-        ).select("sensor_id", same_day, "day", "reading_id", "event_ts", "temperature")
-        events = self.lateness.watermarked(usable_events(self.landing.stream("traffic"))).select(
-            "sensor_id",
-            same_day,
-            "event_id",
-            F.col("event_ts").alias("traffic_event_ts"),
-            "vehicle_count",
-            "avg_speed",
+        senders = registered_ids(self.sensors).join(self._renewed_grids(), "sensor_id", "left")
+        senders = materialize(senders, "senders")
+        default = _grid(_EVER, *map(F.lit, self.default_grid))
+        in_force = F.array_max(F.filter("grids", lambda grid: grid["since"] <= F.col("day")))
+
+        def accepted(feed: str, rows: DataFrame, *columns: Column | str) -> DataFrame:
+            rows, like = self.lateness.watermarked(rows), self.landing.landed(feed)
+            return joins.lookup(rows, senders, ["sensor_id"], like=like).select(
+                "sensor_id",
+                "day",
+                F.window("instant", "1 day").alias("window"),
+                F.coalesce(in_force, default).alias("grid"),
+                *columns,
+            )
+
+        weather, traffic = map(self.landing.stream, self.FEEDS)
+        sent_at = F.col("event_ts").alias("traffic_event_ts")
+        readings = accepted(
+            "weather", usable_readings(weather), "reading_id", "event_ts", "temperature"
+        )
+        events = accepted(
+            "traffic", usable_events(traffic), "event_id", sent_at, "vehicle_count", "avg_speed"
+        )
+        pairs = _in_lanes(readings, "weather", "traffic", "reading_id").join(
+            _in_lanes(events, "traffic", "weather", "event_id").drop("day"),
+            ["sensor_id", "window", "weather", "traffic"],
         )
-        pairs = joins.many_to_many_join(
-            readings, events, ["sensor_id", "window"], self._grids(), ("reading_id", "event_id")
+        kinds = {"pair": pairs, "reading": readings, "event": events.select("sensor_id", "day")}
+        rows = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (some.withColumn("kind", F.lit(kind)) for kind, some in kinds.items()),
         )
-        kind = F.when(F.col("traffic_event_ts").isNull(), "reading").otherwise("pair")
-        rows = pairs.drop("window").unionByName(readings.drop("window"), allowMissingColumns=True)
-        return append_files(rows.withColumn("kind", kind), self.table_path, "kind")
+        return append_files(rows.drop("window", "grid", *self.FEEDS), self.table_path, "kind")
 
     def read(self) -> DataFrame:
         """All pairs, and the readings that have no event so far."""
         stored = self.spark.read.schema(self.SCHEMA).parquet(self.table_path)
         pairs, readings = (stored.where(F.col("kind") == kind) for kind in ("pair", "reading"))
         sensor_day = ["sensor_id", "day"]
-        days_without_pairs = (
-            stored.groupBy(*sensor_day)
-            .agg(F.count("*").alias("count"), F.bool_or(F.col("kind") == "pair").alias("paired"))
+        days_without_events = (
+            stored.where(F.col("kind") != "pair")
+            .groupBy(*sensor_day)
+            .agg(F.count("*").alias("count"), F.bool_or(F.col("kind") == "event").alias("paired"))
             .where(~F.col("paired"))
         )
-        alone = joins.join_back(readings, days_without_pairs, sensor_day)
+        alone = joins.join_back(readings, days_without_events, sensor_day)
         return pairs.unionByName(alone.select(*pairs.columns)).drop("kind")
 
-    def _grids(self) -> DataFrame:
-        """Lanes for the hot senders among what has landed when the job first starts.
+    def _renewed_grids(self) -> DataFrame:
+        """Each known sensor's ``grids``, with the day ``since`` which each holds.
 
-        Lanes are part of the state's keys, so they are stored and never chosen again.
+        Lanes are part of the state's keys. So once the job has run, a new grid holds only from the
+        first day on which no landed row can fall.
         """
+        table = StoredTable(self.spark, f"{self.path}/grids", self._GRIDS)
+        landed = both_feeds(*map(self.landing.landed, self.FEEDS))
+        newest = newest_arrival(landed)
+        if newest is not None:
+            table.commit(lambda: self._with_new_grids(table.read(), landed, newest))
+        return table.read()
+
+    def _with_new_grids(self, known: DataFrame, landed: DataFrame, newest: datetime) -> DataFrame:
+        since = _EVER
+        if exists(self.spark, self.checkpoint_path):
+            since = (newest + timedelta(days=1, seconds=self.lateness.early_seconds)).date()
+        lately = wall_literal(newest - timedelta(seconds=self.lateness.late_seconds))
+        sent = materialize(
+            landed.where(F.col("received_at") >= lately)
+            .dropna(subset="sensor_id")
+            .groupBy("sensor_id")
+            .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in self.FEEDS)),
+            "sent",
+        )
+        hot = joins.pair_grids(sent, ["sensor_id"], *map(F.col, self.FEEDS))
+        widths = (F.coalesce(f"{side}_width", F.lit(1)) for side in ("left", "right"))
+        sized = sent.join(hot, "sensor_id", "left").withColumn("new", _grid(since, *widths))
+
+        begun = F.filter("grids", lambda grid: grid["since"] < since)
+        new, last = F.col("new"), F.array_max(begun)
+        grids = (
+            F.when(new.isNull(), F.col("grids"))
+            .when(last.isNull(), F.array(new))
+            .when(last.dropFields("since") == new.dropFields("since"), begun)
+            .otherwise(F.array_append(begun, new))
+        )
+        return known.join(sized, "sensor_id", "full").withColumn("grids", grids)
+
 
-        def sent(feed: str) -> DataFrame:
-            counts = joins.sampled_counts(self.landing.landed(feed), ["sensor_id"])
-            return counts.withColumnRenamed("count", feed)
+def _grid(since: date, weather: Column, traffic: Column) -> Column:
+    return F.struct(F.lit(since).alias("since"), weather.alias("weather"), traffic.alias("traffic"))
 
-        def choose() -> DataFrame:
-            counts = materialize(sent("weather").join(sent("traffic"), "sensor_id", "full"), "sent")
-            return joins.pair_grids(counts, ["sensor_id"], F.col("weather"), F.col("traffic"))
 
-        schema = "sensor_id string, left_width int, right_width int"
-        grids = StoredTable(self.spark, f"{self.path}/lanes", schema)
-        grids.commit(choose, "first-start")
-        return grids.read()
+def _in_lanes(rows: DataFrame, own: str, other: str, row_id: str) -> DataFrame:
+    """Deal a feed's rows over its ``own`` side of their grid, and copy them along the ``other``."""
+    ticket = F.spark_partition_id().cast("long") + F.hash(row_id)
+    dealt = rows.withColumn(own, F.pmod(ticket, F.col("grid")[own]).cast("int"))
+    lanes = F.sequence(F.lit(0), F.col("grid")[other] - 1)
+    return dealt.withColumn(other, F.explode(lanes)).drop("grid")

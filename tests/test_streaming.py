@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import starmap
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from curbwatch.functions.clock import wall_literal
 from curbwatch.plans import live
 from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
+from curbwatch.session import own_session
 from curbwatch.streaming.ingest import ingest_receipt
 from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.landing import FEED_TABLES
@@ -151,3 +153,35 @@ def test_a_repeated_backfill_adds_only_what_has_arrived_since(spark, city, tmp_p
         data_dir = city(weather_readings=rows[:arrived]).data_dir
         latest = live.stream_latest_weather(spark, data_dir, str(tmp_path))
         assert_same_rows(latest.select("temperature", "readings"), [(arrived - 1.0, arrived)])
+
+
+@pytest.mark.parametrize("name", ["stream_traffic_alerts", "stream_daily_zone"])
+def test_a_repeated_backfill_takes_ties_repeats_and_a_feed_that_lags(spark, city, tmp_path, name):
+    hours = {"first": 8, "tied": 8, "later": 9}
+    jams = [event(time=at(hours[key]), event_id=key, incident_type="JAM") for key in hours]
+    plan = all_plans()[name]
+    for traffic in (jams[:1], [*jams, jams[0]]):
+        town = city(sensors=[sensor()], weather_readings=[reading()], traffic_events=traffic)
+        assert_matches_sql(plan(spark, town.data_dir, str(tmp_path)), sql_of(plan), town.data_dir)
+
+
+def test_a_sensor_that_floods_a_job_started_on_nothing_is_spread_over_tasks(spark, city, tmp_path):
+    def hot_day(day: int, hour: int) -> dict[str, list[dict]]:
+        moments = [(name, at(hour, days=day, seconds=n)) for n, name in enumerate(senders)]
+        return {"weather": [*starmap(reading, moments)], "traffic": [*starmap(event, moments)]}
+
+    names = [f"s{number}" for number in range(200)]
+    senders = ["hot"] * 100 + names
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "16"})
+    town = Warehouse(session, city(sensors=[*map(sensor, ["hot", *names])]).data_dir)
+    job_type = live.LIVE_JOBS["weather_traffic_join"]
+    job = live.live_job(job_type, town, f"{tmp_path}/job", f"{tmp_path}/landing")
+    job.catch_up()
+    deliver(job, **hot_day(0, 1))
+    later = {feed: rows + hot_day(1, 1)[feed] for feed, rows in hot_day(0, 2).items()}
+    pairs = deliver(job, **later).groupBy(F.dayofmonth("day")).count()
+    assert_same_rows(pairs, [(4, 200 * 200 + 4 * 200), (5, 100 * 100 + 200)])
+    stored = spark.read.parquet(job.table_path).where("kind = 'pair'")
+    by_task = stored.groupBy("day", F.input_file_name()).count()
+    shares = by_task.groupBy("day").agg(F.max("count") / F.sum("count")).collect()
+    assert max(share for _, share in shares) < 0.2
