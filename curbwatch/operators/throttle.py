@@ -4,14 +4,11 @@ Each choice depends on the one before, which no window function can express, and
 all of a key's points in one task. It doesn't. Cut time into quiet periods, and each period into the
 same bands. A point that passes is either the first of its band in that period, or follows a passed
 point of the same band one period earlier. So each band can, on its own, discard the points that
-could never pass. Only the few that remain of a flood meet in the final scan.
+could never pass. Only the few that remain of a flood meet in the final fold.
 """
 
-import itertools
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,34 +43,32 @@ def _thinned(
 ) -> DataFrame:
     """Per key and band, keep each period's first row and the first one ``quiet`` after a kept row.
 
-    The scan holds one Arrow batch at a time. It is nested so that it travels to executors by value.
+    A dropped row is added to the ``suppressed`` of the kept one before it.
     """
-    schema = rows.select(*keys, "instant", "count", "is_new", "suppressed").schema
 
-    def thin(series: Iterator[tuple]) -> Iterator[list]:
-        due_times, kept, kept_at, kept_period = deque(), None, None, None
-        for _, *key, instant, count, is_new, suppressed, row_period in series:
-            if row_period == kept_period and instant < due_times[0]:
-                kept[-1] += suppressed + (count if instant > kept_at else 0)
-                continue
-            if kept:
-                yield kept
-            kept = [*key, instant, count, is_new, suppressed]
-            kept_at, kept_period = instant, row_period
-            due_times.append(instant + quiet)
-            while due_times[0] <= instant:
-                due_times.popleft()
-        yield kept
+    def state(done: Column, last: Column, due: Column) -> Column:
+        """The kept rows, the ``last`` one apart, and the instants at which rows are ``due``."""
+        still_due = F.filter(due, lambda instant: instant > last["instant"])
+        due = F.array_append(still_due, last["instant"] + quiet)
+        return F.struct(done.alias("done"), last.alias("last"), due.alias("due"))
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        flat = (row for frame in frames for row in frame.itertuples(index=False, name=None))
-        groups = itertools.groupby(flat, key=lambda row: row[: len(keys) + 1])
-        survivors = (row for _, series in groups for row in thin(series))
-        return map(pd.DataFrame, itertools.batched(survivors, 10_000))
+    def kept(so_far: Column) -> Column:
+        return F.array_append(so_far["done"], so_far["last"])
 
+    def step(so_far: Column, row: Column) -> Column:
+        last = so_far["last"]
+        is_dropped = (row["period"] == last["period"]) & (row["instant"] < so_far["due"][0])
+        later = F.when(row["instant"] > last["instant"], row["count"]).otherwise(0)
+        suppressed = last["suppressed"] + row["suppressed"] + later
+        counted = so_far.withField("last.suppressed", suppressed)
+        return F.when(is_dropped, counted).otherwise(state(kept(so_far), row, so_far["due"]))
+
+    row = F.struct("is_new", "instant", "count", "suppressed", period.alias("period"))
+    block = F.col("block")
+    first = state(F.slice(block, 1, 0), block[0], F.array().cast("array<bigint>"))
     return (
-        rows.select(band.alias("_band"), *schema.names, period.alias("_period"))
-        .repartition("_band", *keys)
-        .sortWithinPartitions("_band", *keys, "is_new", "instant")
-        .mapInPandas(scan, schema)
+        rows.groupBy(*keys, band.alias("band"))
+        .agg(F.sort_array(F.collect_list(row)).alias("block"))
+        .select(*keys, F.inline(F.aggregate(F.slice(block, 2, F.size(block)), first, step, kept)))
+        .select(*keys, "instant", "count", "is_new", "suppressed")
     )

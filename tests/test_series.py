@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbwatch.operators import series
 from curbwatch.operators.asof import as_of_join
 from curbwatch.operators.throttle import throttle
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 BLOCK_SIZES = [1, 7, 1000]
 
@@ -124,6 +124,7 @@ def test_throttle(spark, quiet):
     data = random_series(7)
     passed = throttle(points(spark, data), ["key"], quiet)
     assert_same_rows(passed.drop("is_new"), throttled(data, quiet))
+    assert "Pandas" not in physical_plan(passed)
 
 
 def test_throttle_goes_on_from_an_earlier_result(spark):
