@@ -59,6 +59,11 @@ def is_accident() -> Column:
     return F.col("incident_type").eqNullSafe("ACCIDENT")
 
 
+def raises_any(rules: Sequence[AlertRule]) -> Column:
+    """Whether a row meets one of the ``rules``; never null."""
+    return F.coalesce(*(rule() for rule in rules)).isNotNull()
+
+
 def generate_alerts(rows: DataFrame, rules: Sequence[AlertRule] = ALL_RULES) -> DataFrame:
     """The batch or streaming rows that meet one of the ranked ``rules``, with ``alert_type``."""
     alert_type = F.coalesce(*(rule() for rule in rules))

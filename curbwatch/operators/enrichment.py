@@ -21,8 +21,15 @@ from pyspark.sql import functions as F
 from curbwatch import schemas
 from curbwatch.functions.metrics import UNKNOWN_METRICS, with_reading_metrics
 from curbwatch.functions.numeric import total
-from curbwatch.operators import validation
-from curbwatch.operators.joins import join_back, lookup, many_to_many_join, pair_grids
+from curbwatch.operators import alerts, validation
+from curbwatch.operators.joins import (
+    join_back,
+    likely_matches,
+    lookup,
+    many_to_many_join,
+    pair_grids,
+    with_ticket,
+)
 from curbwatch.workspace import materialize
 
 SENSOR_DAY = ["sensor_id", "date"]
@@ -70,23 +77,29 @@ class ValidFeeds(CityFeeds):
     @cached_property
     def sensor_days(self) -> DataFrame:
         """Both feeds' counts and sums for each sensor and date with a reading, computed once."""
-        readings = self.weather.select(*SENSOR_DAY, "temperature", "humidity")
-        events = self.joinable_traffic.select(*SENSOR_DAY, "avg_speed", "vehicle_count")
-        days = (
-            readings.unionByName(events, allowMissingColumns=True)
-            .where(F.col("sensor_id").isNotNull())
-            .groupBy(*SENSOR_DAY)
-            .agg(*feed_sums())
-            .where(F.col("readings") > 0)
-        )
-        return materialize(days, "sensor-days")
+        return _per_sensor_day(self.weather, self.joinable_traffic, feed_sums())
+
+
+def _per_sensor_day(readings: DataFrame, events: DataFrame, figures: list[Column]) -> DataFrame:
+    """Aggregates over both feeds, ``readings`` among them, per sensor and date with a reading."""
+    days = (
+        readings.unionByName(events, allowMissingColumns=True)
+        .where(F.col("sensor_id").isNotNull())
+        .groupBy(*SENSOR_DAY)
+        .agg(*figures)
+        .where(F.col("readings") > 0)
+    )
+    return materialize(days, "sensor-days")
+
+
+def _feed_counts() -> list[Column]:
+    return [F.count("temperature").alias("readings"), F.count("avg_speed").alias("events")]
 
 
 def feed_sums() -> list[Column]:
     """Counts and sums over a union of valid readings and events, which can be added up further."""
     return [
-        F.count("temperature").alias("readings"),
-        F.count("avg_speed").alias("events"),
+        *_feed_counts(),
         F.sum("temperature").alias("temperature_sum"),
         F.sum("humidity").alias("humidity_sum"),
         F.sum("avg_speed").alias("speed_sum"),
@@ -112,9 +125,10 @@ def _with_readings(sites: DataFrame, weather: DataFrame) -> DataFrame:
     Spark can neither broadcast the left side of a left join nor split a hot key on its right. So
     this is an inner join plus the silent sensors.
     """
-    silent = sites.where(F.col("readings").isNull())
+    silent = with_ticket(sites).where(F.col("readings").isNull())
     heard = join_back(weather, sites, ["sensor_id"], size="readings")
-    return silent.unionByName(heard, allowMissingColumns=True).drop("readings")
+    columns = dict.fromkeys([*sites.columns, *weather.columns])
+    return silent.unionByName(heard, allowMissingColumns=True).select(*columns).drop("readings")
 
 
 def registry_copies(feeds: ValidFeeds, *columns: str) -> DataFrame:
@@ -162,18 +176,61 @@ def enrich(feeds: ValidFeeds) -> DataFrame:
 
     The zone count and the metrics are attached to the readings, before the join with traffic
     multiplies them. No stage gathers a zone's rows, and sensor-days with many pairs are salted.
+    A filter on the result's ``sensor_id`` reaches the scans of feeds that are stored as Parquet.
     """
-    sites = _sites(feeds)
+    sites = _sites(feeds, feeds.sensor_days)
+    readings = _in_zones(sites, with_reading_metrics(with_ticket(feeds.weather)))
+    return _with_events(readings, with_ticket(feeds.joinable_traffic), sites, feeds.sensor_days)
+
+
+def enriched_alerts(feeds: ValidFeeds) -> DataFrame:
+    """The same as ``generate_alerts(enrich(feeds))``, without joining what can raise no alert.
+
+    A pair alerts if its reading or its event does. So an ordinary event matters only on a day with
+    an alerting reading, and the other way round; the rest are dropped before the shuffle.
+    """
+    by_reading, by_event = map(alerts.raises_any, (alerts.WEATHER_FEED_RULES, alerts.ROAD_RULES))
+    figures = [
+        *_feed_counts(),
+        F.max("weather_alert").alias("weather_alert"),
+        F.count_if(by_event).alias("road_alerts"),
+    ]
+    days = _per_sensor_day(with_reading_metrics(feeds.weather), feeds.joinable_traffic, figures)
+    sites = _sites(feeds, days)
+    is_down = alerts.sensor_down().isNotNull()
+    states = sites.groupBy("sensor_id").agg(F.max_by("status", is_down).alias("status"))
+    days = days.join(states, "sensor_id")
+
+    readings = _in_zones(sites, with_reading_metrics(with_ticket(feeds.weather)))
+    events = with_ticket(feeds.joinable_traffic)
+    pairs = _with_events(
+        likely_matches(readings, days.where("road_alerts > 0").select(SENSOR_DAY), by_reading),
+        likely_matches(events, days.where(by_reading).select(SENSOR_DAY), by_event),
+        sites,
+        days.withColumn("events", F.when(by_reading, days.events).otherwise(days.road_alerts)),
+    )
+    return alerts.generate_alerts(pairs)
+
+
+def _in_zones(sites: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each of the ``sites`` with each of its readings, and with its zone's count of active rows."""
     active_rows = F.when(F.col("status") == "ACTIVE", F.coalesce("pairs", F.lit(1)))
     zone_counts = sites.groupBy("zone_key").agg(
         F.sum(F.coalesce("readings", F.lit(1))).alias("count"),
         total(active_rows).alias("active_sensor_count_by_zone"),
     )
-    readings = _with_readings(sites, with_reading_metrics(feeds.weather)).fillna(UNKNOWN_METRICS)
-    days = feeds.sensor_days.join(sites.groupBy("sensor_id").count(), "sensor_id")
+    readings = _with_readings(sites, weather).fillna(UNKNOWN_METRICS)
+    return join_back(readings, zone_counts, ["zone_key"])
+
+
+def _with_events(
+    readings: DataFrame, events: DataFrame, sites: DataFrame, days: DataFrame
+) -> DataFrame:
+    """The enriched rows, salted by the numbers of ``readings`` and ``events`` in ``days``."""
+    days = days.join(sites.groupBy("sensor_id").count(), "sensor_id")
     return many_to_many_join(
-        join_back(readings, zone_counts, ["zone_key"]),
-        feeds.joinable_traffic.withColumnsRenamed(_TRAFFIC_NAMES),
+        readings,
+        events.withColumnsRenamed(_TRAFFIC_NAMES),
         SENSOR_DAY,
         pair_grids(days, SENSOR_DAY, F.col("count") * F.col("readings"), F.col("events")),
         row_ids=("reading_id", "event_id"),
@@ -181,9 +238,9 @@ def enrich(feeds: ValidFeeds) -> DataFrame:
     ).select(*ENRICHED_COLUMNS)
 
 
-def _sites(feeds: ValidFeeds) -> DataFrame:
+def _sites(feeds: ValidFeeds, days: DataFrame) -> DataFrame:
     """Sensor rows with their zone, and the ``readings`` and ``pairs`` that each will join to."""
-    sent = feeds.sensor_days.groupBy("sensor_id").agg(
+    sent = days.groupBy("sensor_id").agg(
         F.sum("readings").alias("readings"),
         F.sum(F.col("readings") * F.greatest("events", F.lit(1))).alias("pairs"),
     )

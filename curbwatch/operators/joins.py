@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,40 @@ _LANES_PER_SLOT = 4
 # Hot keys are looked for in a sample of about this many bytes, but never a smaller fraction.
 _SAMPLE_BYTES = 1 << 30
 _SMALLEST_SAMPLE = 0.001
+# The 64-bit words of the filter behind ``likely_matches``, and how many of its bits a key sets.
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS = 3
+
+_TICKET = "_ticket"
+
+
+def with_ticket(rows: DataFrame) -> DataFrame:
+    """Mark rows of Parquet files with a hash of their place there, for ``Lanes`` to deal them by.
+
+    Otherwise they are dealt by partition id, which no later filter can be pushed below.
+    """
+    try:
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumn(_TICKET, F.hash(source["file_name"], source["row_index"]))
+    except AnalysisException:
+        return rows
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, anyway: Column) -> DataFrame:
+    """Without shuffling them, the ``rows`` with a key among ``wanted``, and a few others.
+
+    Rows that meet ``anyway`` stay too. The keys, all columns of ``wanted``, go into a Bloom filter
+    with one row per word. Its size is bounded, so it is broadcast; more keys only let more through.
+    """
+    first = F.xxhash64(*wanted.columns)
+    word = F.pmod(first, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(first, 58 - 6 * turn).bitwiseAND(63) for turn in range(_FILTER_BITS))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    return probed.where(anyway | (F.col("_bits").bitwiseAND(mask) == mask)).drop("_word", "_bits")
 
 
 def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,13 +109,15 @@ class Lanes:
     def deal(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """Give each row one lane of its key; null keys, which match nothing, use all slots.
 
-        The lane follows from the row's input partition and its ``spread_by`` columns. Unlike a
-        random number this is the same when a task is retried, and it spreads exact copies too.
+        The lane follows from the row's ticket, or else its input partition, and its ``spread_by``
+        columns. Unlike a random number this is the same when a task is retried, and it spreads
+        exact copies too.
         """
         unmatchable = reduce(or_, (F.col(key).isNull() for key in self.keys))
         slots = task_slots(rows.sparkSession)
         width = F.when(unmatchable, slots).otherwise(F.col(self.width_column))
-        ticket = F.spark_partition_id().cast("long") + (F.hash(*spread_by) if spread_by else 0)
+        origin = F.hash(_TICKET) if _TICKET in rows.columns else F.spark_partition_id()
+        ticket = origin.cast("long") + (F.hash(*spread_by) if spread_by else 0)
         dealt = self._with_width(rows).withColumn(self.column, F.pmod(ticket, width).cast("int"))
         return dealt.drop(self.width_column)
 
@@ -192,4 +229,4 @@ def many_to_many_join(
         joined = joined.where(F.col("_matched") | (F.col(right_lanes.width_column) == 1))
     for lanes in (left_lanes, right_lanes):
         joined = joined.drop(lanes.column, lanes.width_column)
-    return joined.drop("_matched")
+    return joined.drop("_matched", _TICKET)

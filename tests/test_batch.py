@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from curbwatch.batch import output_summary, run_batch
+from curbwatch.batch import output_summary, read_valid_feeds, run_batch
 from curbwatch.config import BatchConfig
 from curbwatch.operators import daily
 from curbwatch.operators.alerts import generate_alerts
-from curbwatch.operators.enrichment import enrich
+from curbwatch.operators.enrichment import enrich, enriched_alerts
+from curbwatch.operators.joins import many_to_many_join
 from curbwatch.plans import datasets as plans
 from curbwatch.plans import ingest
 from curbwatch.plans.warehouse import Warehouse
+from curbwatch.session import own_session
 from tests.made_up import at, event, reading, sensor, zone
 from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan
 
@@ -162,3 +164,40 @@ def test_the_highest_ranked_rule_names_the_alert(spark):
         "status string, weather_alert int, traffic_density string, incident_type string",
     )
     assert_same_rows(generate_alerts(rows), cases)
+
+
+def test_a_run_parses_each_feed_once_and_leaves_no_scratch_data(spark, tmp_path, monkeypatch):
+    config, scratch = three_sensor_town(tmp_path), tmp_path / "scratch"
+    feeds = read_valid_feeds(spark, config)
+    assert all(name.endswith(".parquet") for name in enrich(feeds).inputFiles())
+    monkeypatch.setattr("curbwatch.workspace.shared_root", lambda _: str(scratch))
+    assert run_batch(spark, config)["enriched"].read().count() == 4
+    assert scratch.exists() and not data_files(scratch)
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_filter_on_the_enriched_rows_reaches_both_feeds(spark, small_dir, limit):
+    settings = {"autoBroadcastJoinThreshold": limit, "maxMetadataStringLength": "2000"}
+    session = own_session(spark, {f"spark.sql.{name}": value for name, value in settings.items()})
+    plan = physical_plan(plans.enrich_sensor_data(session, small_dir).where("sensor_id = 'wanted'"))
+    for feed in ("weather_readings", "traffic_events"):
+        (scan,) = (step for step in plan.split("\n\n") if f"{feed}.parquet" in step)
+        assert "EqualTo(sensor_id,wanted)" in scan
+
+
+def test_alerts_join_only_the_rows_that_can_raise_one(city, monkeypatch):
+    def recording(readings, events, *arguments, **options):
+        joined.update(readings=readings.count(), events=events.count())
+        return many_to_many_join(readings, events, *arguments, **options)
+
+    names = ("calm", "hot", "down", "jammed")
+    town = city(
+        sensors=[*map(sensor, names), sensor("down", status="OFFLINE")],
+        weather_readings=[*map(reading, names), reading("hot", temperature=40.0)],
+        traffic_events=[*map(event, names)] * 10 + [event("jammed", incident_type="JAM")],
+    )
+    feeds, joined = town.feeds.validated(), {}
+    expected = generate_alerts(enrich(feeds))
+    monkeypatch.setattr("curbwatch.operators.enrichment.many_to_many_join", recording)
+    assert_same_rows(enriched_alerts(feeds), expected)
+    assert joined == {"readings": 3, "events": 21}
