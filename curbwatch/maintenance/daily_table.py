@@ -1,17 +1,23 @@
 """A daily zone table that takes in new and late rows without recomputing its history."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import wall_literal
 from curbwatch.operators import daily
+from curbwatch.operators.feeds import both_feeds
+from curbwatch.operators.validation import usable_events, usable_readings
 from curbwatch.sinks.table import StoredTable
-from curbwatch.workspace import materialize
+from curbwatch.workspace import discarding_intermediates, materialize
 
-_SCHEMA = """
-    zone_id string, day date, readings bigint, events bigint,
+# An intake is what one feed delivered on one day.
+_INTAKE = ["feed", "received_on"]
+_RECEIPTS = "feed string, received_on date, count bigint"
+_SUMS = """
+    zone_id string, day date, feed string, received_on date, readings bigint, events bigint,
     temperature_sum double, humidity_sum double, speed_sum double, vehicle_sum bigint,
     first_received timestamp_ntz, last_received timestamp_ntz
 """
@@ -20,42 +26,49 @@ _SCHEMA = """
 class DailyZoneTable:
     """Sums and counts per zone and day, in folders by day and then zone.
 
-    Because sums are stored and not means, a late row is simply added, and earlier feed rows are
-    never read again. The newest ``last_received`` marks how far the table has got; it is stored
-    with the sums, so the two can't disagree after a crash.
+    They are kept apart by intake, and a receipt says how many rows each intake had. A refresh reads
+    just ``received_at`` to find the intakes that have grown, and replaces their sums. So rows may
+    land in any order, and a run that stops before its receipts are stored merely does them again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, ["day", "zone_id"])
+        self._table = StoredTable(spark, path, _SUMS, ["day", "zone_id"])
+        self._receipts = StoredTable(spark, f"{self._table.path}/receipts", _RECEIPTS)
 
     def refresh(
         self,
-        readings: DataFrame,
-        events: DataFrame,
+        weather: DataFrame,
+        traffic: DataFrame,
         sensor_zones: DataFrame,
         until: datetime | None = None,
     ) -> None:
-        """Add the rows received after those already counted, and before ``until`` if given.
+        """Count the feeds' rows that aren't counted yet, as far as received before ``until``."""
+        received = F.col("received_at")
+        in_time = F.lit(True) if until is None else received < wall_literal(until)
+        feeds = {
+            feed: rows.where(in_time).withColumn("received_on", received.cast("date"))
+            for feed, rows in (("weather", weather), ("traffic", traffic))
+        }
 
-        All rows up to that moment must have landed. Repeating or resuming a run adds nothing twice.
-        """
-
-        def build() -> DataFrame:
-            received = F.col("received_at")
-            is_new = F.lit(True) if until is None else received < wall_literal(until)
-            counted_up_to = self._table.read().agg(F.max("last_received")).first()[0]
-            if counted_up_to is not None:
-                is_new &= received > wall_literal(counted_up_to)
-            sums = daily.zone_day_sums(readings.where(is_new), events.where(is_new), sensor_zones)
-            added = materialize(sums.drop("reporting_sensors"), "added-sums")
-            return (
-                self._table.read_touched(added)
-                .unionByName(added)
-                .groupBy("zone_id", "day")
-                .agg(*daily.combined_sums())
+        def add_grown_intakes() -> DataFrame:
+            before = self._receipts.read()
+            grown = materialize(
+                both_feeds(**feeds)
+                .groupBy(*_INTAKE)
+                .count()
+                .join(before.withColumnRenamed("count", "counted"), _INTAKE, "left")
+                .where(F.col("count") > F.coalesce("counted", F.lit(0)))
+                .drop("counted"),
+                "grown-intakes",
             )
+            days: dict[str, list[date]] = {feed: [] for feed in feeds}
+            for feed, day, _ in grown.collect():
+                days[feed].append(day)
+            self._table.commit(lambda: self._with_new_sums(feeds, days, sensor_zones))
+            return before.join(grown, _INTAKE, "anti").unionByName(grown)
 
-        self._table.commit(build)
+        with discarding_intermediates(self._table.spark):
+            self._receipts.commit(add_grown_intakes)
 
     def read(self, changes_since: datetime) -> DataFrame:
         """The indicators, with ``state`` KEPT, NEW or REVISED relative to ``changes_since``."""
@@ -65,7 +78,8 @@ class DailyZoneTable:
             .when(F.col("first_received") >= since, "NEW")
             .otherwise("REVISED")
         )
-        return self._table.read().select(
+        sums = self._table.read().groupBy("zone_id", "day").agg(*daily.combined_sums())
+        return sums.select(
             "zone_id",
             "day",
             "readings",
@@ -73,3 +87,22 @@ class DailyZoneTable:
             *daily.indicators_from_sums(),
             state.alias("state"),
         )
+
+    def _with_new_sums(
+        self, feeds: Mapping[str, DataFrame], days: Mapping[str, list[date]], zones: DataFrame
+    ) -> DataFrame:
+        """The new content of the folders to which the feeds' intakes of these ``days`` add rows."""
+
+        def intakes(feed: str) -> DataFrame:
+            # Unlike the list of days, a plain bound lets the scan skip older files.
+            since = wall_literal(datetime.combine(min(days[feed], default=date.max), time()))
+            wanted = (F.col("received_at") >= since) & F.col("received_on").isin(days[feed])
+            return feeds[feed].where(wanted).withColumn("feed", F.lit(feed))
+
+        readings, events = usable_readings(intakes("weather")), usable_events(intakes("traffic"))
+        sums = daily.zone_day_sums(readings, events, zones, *_INTAKE).drop("reporting_sensors")
+        sums = materialize(sums, "intake-sums")
+        stored, folder = self._table.read_touched(sums), ["zone_id", "day"]
+        changed = sums.join(stored, [*folder, *_INTAKE, "readings", "events"], "anti")
+        beside = stored.join(changed, folder, "semi").join(changed, [*folder, *_INTAKE], "anti")
+        return beside.unionByName(changed)

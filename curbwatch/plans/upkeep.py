@@ -1,16 +1,25 @@
 """Stored tables that are kept current delivery by delivery."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import wall_literal
+from curbwatch.functions.clock import wall_literal, with_installation_dt
+from curbwatch.maintenance.change_feed import AlertChangeFeed
 from curbwatch.maintenance.daily_table import DailyZoneTable
+from curbwatch.maintenance.retention import TrafficStore
 from curbwatch.maintenance.upserts import EventTable, RegistryTable
-from curbwatch.plans.warehouse import LAST_WEEK_START, Warehouse, over_views
+from curbwatch.operators.enrichment import enriched_alerts
+from curbwatch.operators.registry import current_records
+from curbwatch.plans.datasets import GENERATE_ALERTS_SQL
+from curbwatch.plans.warehouse import LAST_WEEK_START, PERIOD_END, Warehouse, over_views
 from curbwatch.workspace import new_folder
 
+# How long the traffic store keeps events whole.
+RETENTION = timedelta(days=2)
+
 
 def daily_zone_late_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = LAST_WEEK_START
@@ -76,3 +85,69 @@ SENSOR_REGISTRY_UPSERT_SQL = over_views("""
         ORDER BY received_at DESC NULLS LAST, status DESC, zone_id DESC NULLS LAST, latitude DESC,
                  longitude DESC, sensor_type DESC NULLS LAST, installation_date DESC NULLS LAST) = 1
 """)
+
+
+def alerts_change_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, split: datetime = LAST_WEEK_START
+) -> DataFrame:
+    """Store the alerts as of ``split``, then list what a run on everything adds or withdraws."""
+
+    def alerts_as_of(moment: datetime | None) -> DataFrame:
+        city = Warehouse(spark, data_dir, moment)
+        registry = with_installation_dt(current_records(city.sensors, city.updates))
+        return enriched_alerts(replace(city.feeds, sensors=registry).validated())
+
+    feed = AlertChangeFeed(spark, output or new_folder(spark, "alert-changes"))
+    if not feed.runs:
+        feed.publish(lambda: alerts_as_of(split))
+    feed.publish(lambda: alerts_as_of(None))
+    return feed.changes_after(0)
+
+
+def _alerts_sql(seen: str) -> str:
+    """The alerts of the rows that meet ``seen``, by the registry that their updates give."""
+    return f"""
+        WITH weather_readings AS (FROM main.weather_readings WHERE {seen}),
+        traffic_events AS (FROM main.traffic_events WHERE {seen}),
+        sensor_updates AS (FROM main.sensor_updates WHERE {seen}),
+        latest AS ({SENSOR_REGISTRY_UPSERT_SQL})
+        FROM (WITH sensors AS (SELECT * EXCLUDE (updated_at) FROM latest)
+              FROM ({GENERATE_ALERTS_SQL}))"""
+
+
+ALERTS_CHANGE_FEED_SQL = f"""
+    SELECT sensor_id, zone_id, date, reading_id, event_id, alert_type,
+           count(*) FILTER (is_old) AS old_rows, count(*) FILTER (NOT is_old) AS new_rows,
+           CASE 0 WHEN old_rows THEN 'ADDED' WHEN new_rows THEN 'WITHDRAWN' ELSE 'RECOUNTED' END
+               AS change
+    FROM (SELECT true AS is_old, * FROM ({_alerts_sql(f"received_at < '{LAST_WEEK_START}'")})
+          UNION ALL SELECT false, * FROM ({_alerts_sql("true")}))
+    GROUP BY sensor_id, zone_id, date, reading_id, event_id, alert_type HAVING old_rows <> new_rows
+"""
+
+
+def traffic_retention_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    split: datetime = LAST_WEEK_START,
+    now: datetime = PERIOD_END,
+) -> DataFrame:
+    """Store the traffic at ``split`` and ``now``, summing up events older than two days by slot."""
+    traffic = Warehouse(spark, data_dir).traffic
+    store = TrafficStore(spark, output or new_folder(spark, "traffic-store"))
+    earlier = F.col("received_at") < wall_literal(split)
+    store.add(traffic.where(earlier), horizon=split - RETENTION)
+    store.add(traffic.where(~earlier), horizon=now - RETENTION)
+    return store.read()
+
+
+TRAFFIC_RETENTION_ROLLUP_SQL = over_views(f"""
+    SELECT 'SLOT' AS tier, sensor_id, time_bucket(INTERVAL 6 HOUR, event_ts) AS event_ts,
+           NULL::VARCHAR AS event_id, count(*) AS events, sum(vehicle_count)::BIGINT AS vehicles,
+           avg(avg_speed) AS avg_speed, count(*) FILTER (critical) AS critical_events
+    FROM reports WHERE event_ts < '{PERIOD_END - RETENTION}' GROUP BY ALL
+    UNION ALL
+    SELECT 'RAW', sensor_id, event_ts, event_id, 1, vehicle_count, avg_speed, critical::INT
+    FROM reports WHERE event_ts >= '{PERIOD_END - RETENTION}'
+""")

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbwatch.functions.clock import with_event_time, with_installation_dt
+from curbwatch.functions.clock import wall_literal, with_event_time, with_installation_dt
 from curbwatch.operators import registry, validation
 from curbwatch.operators.enrichment import CityFeeds
 from curbwatch.sources.tables import read_table
@@ -19,14 +19,21 @@ PERIOD_END = datetime(2024, 3, 18)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables in ``data_dir``, raw and in the forms that the library takes."""
+    """The tables in ``data_dir``, raw and in the forms that the library takes.
+
+    With ``as_of``, the tables hold only what was received before that moment.
+    """
 
     spark: SparkSession
     data_dir: str
+    as_of: datetime | None = None
 
     def table(self, name: str) -> DataFrame:
         """Any table, raw."""
-        return read_table(self.spark, self.data_dir, name)
+        rows = read_table(self.spark, self.data_dir, name)
+        if self.as_of is None or "received_at" not in rows.columns:
+            return rows
+        return rows.where(rows["received_at"] < wall_literal(self.as_of))
 
     @property
     def sensors(self) -> DataFrame:

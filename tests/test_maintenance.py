@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbwatch import schemas
+from curbwatch.maintenance.change_feed import AlertChangeFeed
 from curbwatch.maintenance.compaction import compact_traffic
 from curbwatch.maintenance.daily_table import DailyZoneTable
+from curbwatch.maintenance.retention import TrafficStore
 from curbwatch.maintenance.upserts import EventTable, RegistryTable
 from curbwatch.plans import ingest, upkeep
 from curbwatch.plans.warehouse import Warehouse
@@ -82,3 +84,53 @@ def test_quarantine_holds_whole_rows_of_the_latest_run(spark, city, messy_dir, t
     assert_same_rows(index, [("weather", broken["reading_id"], "temperature,pressure")])
     stored = spark.read.parquet(f"{tmp_path}/weather")
     assert_same_rows(stored, [(*broken.values(), "temperature,pressure")])
+
+
+def test_the_daily_table_counts_a_lagging_feed_ties_and_rows_out_of_order(spark, city, tmp_path):
+    table, hours = DailyZoneTable(spark, str(tmp_path)), []
+    for landed in ([8], [9, 10, 11], [11, 1]):
+        hours += landed
+        traffic = [event(time=at(hour)) for hour in hours]
+        town = city(sensors=[sensor()], weather_readings=[reading()], traffic_events=traffic)
+        table.refresh(town.weather, town.traffic, town.sensor_zones)
+        assert_same_rows(table.read(at(0)).select("readings", "events"), [(1, len(hours))])
+
+
+def test_aged_events_join_their_summary_once_however_often_delivered(spark, city, tmp_path):
+    early = [event(time=at(1)), event(time=at(7), event_id="fresh")]
+    late = [event(time=at(5), received_at=at(7), avg_speed=10.0, traffic_density="CRITICAL")]
+    store = TrafficStore(spark, str(tmp_path))
+    for delivery, hour in ((early, 0), (early + late, 6), (late, 6)):
+        store.add(city(traffic_events=delivery).traffic, horizon=at(hour))
+    night = ("SLOT", "a", at(0), None, 2, 20, 25.0, 1)
+    assert_same_rows(store.read(), [night, ("RAW", "a", at(7), "fresh", 1, 10, 40.0, 0)])
+    untouched = data_files(tmp_path / "data/slot_day=2024-03-04")
+    store.add(city(traffic_events=[event(time=at(-1), received_at=at(8))]).traffic, at(6))
+    assert data_files(tmp_path / "data/slot_day=2024-03-04") == untouched
+    store.add(city().traffic, horizon=at(24))
+    assert_same_rows(store.read().groupBy("tier").sum("events"), [("SLOT", 4)])
+
+
+def test_a_stopped_change_feed_run_neither_loses_nor_repeats_changes(spark, tmp_path, monkeypatch):
+    def alerts(*sensor_ids: str | None):
+        others = dict.fromkeys(("zone_id", "date", "reading_id", "event_id", "alert_type"), "x")
+        rows = spark.createDataFrame(zip(sensor_ids), "sensor_id string")
+        return lambda: rows.withColumns({name: F.lit(value) for name, value in others.items()})
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    def changes_after(run: int):
+        return feed.changes_after(run).select("sensor_id", "old_rows", "new_rows", "change")
+
+    feed, second = AlertChangeFeed(spark, str(tmp_path)), alerts(None, "b", "b", "c")
+    feed.publish(alerts(None, "a", "b"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr("curbwatch.maintenance.change_feed.touch", crash)
+        feed.publish(second)
+    assert changes_after(0).isEmpty()
+    for _ in range(2):
+        feed.publish(second)
+        expected = [("a", 1, 0, "WITHDRAWN"), ("b", 1, 2, "RECOUNTED"), ("c", 0, 1, "ADDED")]
+        assert_same_rows(changes_after(0), expected)
+    assert changes_after(1).isEmpty()
