@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.analytics.road_weather import hourly_rain
 from curbwatch.functions import clock, metrics
+from curbwatch.functions.numeric import finite
 from curbwatch.models.logistic import daily_cycle, fit_probability
 from curbwatch.operators.alerts import is_accident, is_critical
 from curbwatch.operators.joins import lookup
@@ -48,13 +49,13 @@ def accident_risk(
         "counter-hours",
     )
     hours = lookup(history, hourly_rain(readings, sensor_zones), ["zone_id", "epoch_hour"], "left")
-    rain = F.least(F.coalesce("rain", F.lit(0)), F.lit(20))
+    rain = F.coalesce(finite(F.col("rain")), F.lit(0))
     features = {
         "record": F.log("past_rate"),
         "accident_before": F.col("accident_before"),
         "jammed_before": F.col("jammed_before"),
         "wet": rain > 0,
-        "rain": F.log1p(rain) / 2,
+        "rain": F.log1p(rain),
         "peak": metrics.is_peak(clock.hour_of_day(hour)),
         **daily_cycle(clock.hour_of_day(hour)),
     }

@@ -13,9 +13,8 @@ from curbwatch.operators.joins import lookup
 from curbwatch.schemas import DENSITIES
 from curbwatch.workspace import materialize
 
-# Each feature: the measure, and the multiple of a counter's mean at which its scale ends.
-_FEATURES = {"speed_step": ("avg_speed", 1.6), "load_step": ("vehicle_count", 4.0)}
-_STEPS = 48
+# Each feature is a measure divided by the counter's mean of it.
+_FEATURES = {"relative_speed": "avg_speed", "relative_load": "vehicle_count"}
 
 
 def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -25,12 +24,11 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
 
     Fifty km/h is free flow in a side street and a jam on a motorway, so speed and count are taken
     relative to the counter's own means; a counter without history gets those of the average one.
-    Both are cut into steps. A decision tree learns from the label counts on that fixed grid, with
-    rare labels weighted up, so its training doesn't get dearer with more events.
+    A decision tree learns from these two ratios, with rare labels weighted up.
     """
     labelled = F.col("traffic_density").isin(*DENSITIES).eqNullSafe(True)
     trains = labelled & (F.col("epoch_second") < to_epoch_second(cutoff))
-    measures = [measure for measure, _ in _FEATURES.values()]
+    measures = _FEATURES.values()
     usual = materialize(
         events.where(trains)
         .groupBy("sensor_id")
@@ -39,17 +37,14 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
     typical = usual.agg(*(F.avg(f"usual_{measure}").alias(measure) for measure in measures)).first()
 
-    def step(measure: str, scale_end: float) -> Column:
+    def ratio(measure: str) -> Column:
         mean = F.coalesce(f"usual_{measure}", F.lit(typical[measure]))
-        share = F.coalesce(F.try_divide(measure, mean * scale_end), F.lit(0))
-        return F.floor(F.least(share * _STEPS, F.lit(_STEPS - 1)))
+        return F.coalesce(F.try_divide(measure, mean), F.lit(0))
 
-    stepped = lookup(events, usual, ["sensor_id"], "left").withColumns(
-        {name: step(*scale) for name, scale in _FEATURES.items()}
+    compared = lookup(events, usual, ["sensor_id"], "left").withColumns(
+        {name: ratio(measure) for name, measure in _FEATURES.items()}
     )
-    # The grid has the same few cells however many events there are.
-    grid = F.broadcast(_label_grid(stepped.where(trains)))
-    predicted = stepped.where(~trains).join(grid, list(_FEATURES))
+    predicted = _with_prediction(compared.where(~trains), training=compared.where(trains))
     return predicted.select(
         "event_id",
         "sensor_id",
@@ -62,21 +57,17 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
     )
 
 
-def _label_grid(training: DataFrame) -> DataFrame:
-    """The ``predicted_density`` of each cell of the grid; the lightest if nothing is labelled."""
+def _with_prediction(events: DataFrame, training: DataFrame) -> DataFrame:
+    """``events`` with their ``predicted_density``; the lightest if nothing is labelled."""
     label = level_of(F.col("traffic_density"), DENSITIES).alias("label")
-    examples = materialize(training.groupBy(*_FEATURES, label).count(), "examples")
-    label_sizes = examples.groupBy("label").agg(F.sum("count").alias("label_size"))
-    weighted = examples.join(label_sizes, "label").withColumn(
-        "weight", F.col("count") / F.col("label_size")
-    )
-    cells = training.sparkSession.range(_STEPS**2, numPartitions=1)
-    grid = cells.select(F.floor(F.col("id") / _STEPS), F.col("id") % _STEPS).toDF(*_FEATURES)
-    if examples.isEmpty():
-        return grid.withColumn("predicted_density", F.lit(DENSITIES[0]))
+    examples = materialize(training.select(*_FEATURES, label), "examples")
+    sizes = dict(examples.groupBy("label").count().collect())
+    if not sizes:
+        return events.withColumn("predicted_density", F.lit(DENSITIES[0]))
 
+    weights = F.lit([1 / sizes.get(level, 1) for level in range(len(DENSITIES))])
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=_STEPS, seed=0)
-    predicted = tree.fit(assembler.transform(weighted)).transform(assembler.transform(grid))
+    tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=128, seed=0)
+    model = tree.fit(assembler.transform(examples.withColumn("weight", F.get(weights, "label"))))
     density = label_of(F.col("prediction").cast("int"), DENSITIES)
-    return predicted.select(*_FEATURES, density.alias("predicted_density"))
+    return model.transform(assembler.transform(events)).withColumn("predicted_density", density)

@@ -1,4 +1,4 @@
-"""Logistic regression that reads its training rows only once."""
+"""Logistic regression whose result is a plain column expression."""
 
 import math
 from collections.abc import Mapping
@@ -16,14 +16,13 @@ def fit_probability(
 ) -> Column:
     """Learn the probability that ``label`` is true, and return it as an expression.
 
-    Features must be finite, not null, and scaled so that a tenth is precise enough. Rows that agree
-    to a tenth become one weighted row, so MLlib iterates over a table that hardly grows with the
-    data. ``penalty`` is a ridge prior whose influence fades as rows are added. Without examples of
-    both outcomes the result is the smoothed base rate.
+    Features must be finite and not null. Identical examples become one weighted row. ``penalty`` is
+    a ridge prior whose influence fades as rows are added. Without examples of both outcomes the
+    result is the smoothed base rate.
     """
-    rounded = [F.round(value.cast("double"), 1).alias(name) for name, value in features.items()]
+    values = [value.cast("double").alias(name) for name, value in features.items()]
     examples = materialize(
-        training.groupBy(*rounded, label.cast("double").alias("label")).count(), "examples"
+        training.groupBy(*values, label.cast("double").alias("label")).count(), "examples"
     )
     outcomes = dict(examples.groupBy("label").agg(F.sum("count")).collect())
     rows = sum(outcomes.values())

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbwatch.analytics.fleet import stuck_temperature_runs
 from curbwatch.functions import clock, linalg
 from curbwatch.functions.numeric import finite, label_of
 from curbwatch.operators.joins import join_back, lookup
@@ -25,8 +26,6 @@ _TYPICAL_SPREAD = {
 }
 # No sensor is expected to be steadier than this many spreads, even after weeks without rain.
 _LEAST_SPREAD = 0.5
-# Means and covariances take residuals clipped to this many spreads, so that spikes don't sway them.
-_CLIP = 8.0
 # Each sensor starts with this many imagined typical readings, which is all that a new one has.
 _PRIOR_READINGS = 5
 # A zone-hour needs this many sensors to speak for itself; otherwise the whole city does.
@@ -36,7 +35,11 @@ _WHITENED = [f"whitened_{name}" for name in WEATHER_MEASURES]
 
 
 def anomaly_scores(
-    readings: DataFrame, sensor_zones: DataFrame, cutoff: datetime, threshold: float = 6.0
+    readings: DataFrame,
+    sensor_zones: DataFrame,
+    cutoff: datetime,
+    threshold: float = 6.0,
+    robust_spreads: float = 8.0,
 ) -> DataFrame:
     """Score every reading against what its sensor did before ``cutoff``.
 
@@ -46,27 +49,49 @@ def anomaly_scores(
     ``suspect`` names the measure that is furthest off. ``drift`` is the distance of the mean of the
     sensor's whole day, in which noise cancels and a steady shift remains. A missing measure counts
     as agreeing with the other sensors.
+
+    So that a spike can't sway a sensor's normal or its drift, those count a residual as at most
+    ``robust_spreads``; pass infinity for plain means. Scores always use the whole residual.
+
+    A thermometer that repeats one value can stay close to its normal for hours. The readings of
+    such a run have ``is_frozen``, and are anomalies whatever their score.
     """
     residuals = materialize(_residuals(readings, sensor_zones), "residuals")
-    normals = _normals(residuals, F.col("event_ts") < clock.wall_literal(cutoff))
+    limit = F.lit(robust_spreads)
+    tamed = residuals.withColumns(
+        {name: F.greatest(F.least(name, limit), -limit) for name in WEATHER_MEASURES}
+    )
+    normals = _normals(tamed, F.col("event_ts") < clock.wall_literal(cutoff))
     scored = _with_distance(join_back(residuals, normals, ["sensor_id"]).drop("count"), "score")
     sizes = F.array(*(F.abs(_offset(name)) / F.col(f"spread_{name}") for name in WEATHER_MEASURES))
     furthest = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
     scored = scored.withColumn("suspect", label_of(furthest, WEATHER_MEASURES))
-    return join_back(scored, _drifts(residuals, normals), ["sensor_id", "day"]).select(
+    days = _drifts(tamed, normals).join(_frozen_runs(readings), ["sensor_id", "day"], "left")
+    time, is_far = F.col("event_ts"), F.col("score") > threshold
+    in_run = F.exists("runs", lambda run: time.between(run["run_start"], run["run_end"]))
+    is_frozen = in_run.eqNullSafe(True)
+    return join_back(scored, days, ["sensor_id", "day"]).select(
         "reading_id",
         "sensor_id",
         "zone_id",
         "event_ts",
         "score",
-        (F.col("score") > threshold).alias("is_anomaly"),
-        "suspect",
+        (is_far | is_frozen).alias("is_anomaly"),
+        F.when(is_frozen & ~is_far, "temperature").otherwise(F.col("suspect")).alias("suspect"),
         "drift",
+        is_frozen.alias("is_frozen"),
     )
 
 
-def _clipped(name: str) -> Column:
-    return F.greatest(F.least(name, F.lit(_CLIP)), F.lit(-_CLIP))
+def _frozen_runs(readings: DataFrame) -> DataFrame:
+    """Per sensor and day, the ``runs`` of one temperature in it, fewer than it has seconds."""
+    days = F.sequence(F.col("run_start").cast("date"), F.col("run_end").cast("date"))
+    return (
+        stuck_temperature_runs(readings)
+        .withColumn("day", F.explode(days))
+        .groupBy("sensor_id", "day")
+        .agg(F.collect_list(F.struct("run_start", "run_end")).alias("runs"))
+    )
 
 
 def _offset(name: str) -> Column:
@@ -125,7 +150,7 @@ def _normals(residuals: DataFrame, trains: Column) -> DataFrame:
         return ((products + prior) / (seen + _PRIOR_READINGS)).alias(f"{a}_by_{b}")
 
     moments = (
-        residuals.withColumns({name: F.when(trains, _clipped(name)) for name in WEATHER_MEASURES})
+        residuals.withColumns({name: F.when(trains, F.col(name)) for name in WEATHER_MEASURES})
         .groupBy("sensor_id")
         .agg(
             F.count("*").alias("count"),
@@ -148,7 +173,7 @@ def _drifts(residuals: DataFrame, normals: DataFrame) -> DataFrame:
     """Per sensor and day, how far the day's mean residuals are from the sensor's normal."""
     days = residuals.groupBy("sensor_id", "day").agg(
         F.count("*").alias("count"),
-        *(F.avg(_clipped(name)).alias(name) for name in WEATHER_MEASURES),
+        *(F.avg(name).alias(name) for name in WEATHER_MEASURES),
     )
     # One imagined normal reading per day keeps a lone noisy one from passing as drift.
     drift = F.col("distance") * F.col("count") / (F.col("count") + 1)

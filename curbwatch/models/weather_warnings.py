@@ -1,5 +1,6 @@
 """Each zone's chance of frost, heat and strong wind in the next 24 hours."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -13,35 +14,42 @@ from curbwatch.session import side_by_side
 from curbwatch.workspace import materialize
 
 HORIZON_HOURS = 24
-# An hour is extreme if this share of its readings is, so that one faulty device doesn't make it so.
-_MIN_SHARE = 0.25
-# Beyond these limits, in km/h and hPa, a value is a device's error code and no weather.
-_BELIEVABLE = {"wind_speed": (0, 250), "pressure": (870, 1090)}
 # Everyday wind, up to this speed, says nothing about a coming storm.
 _BREEZE_KMH = 20
 
 
 def forecast_extremes(
-    readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame, cutoff: datetime
+    readings: DataFrame,
+    sensor_zones: DataFrame,
+    zone_parks: DataFrame,
+    cutoff: datetime,
+    believable_wind: tuple[float, float] = (0, 250),
+    believable_pressure: tuple[float, float] = (870, 1090),
 ) -> DataFrame:
     """A ``probability`` per zone and ``kind``, issued at the end of each hour with readings.
 
+    It is the chance that any reading of the next 24 hours meets that kind's alert rule.
+    ``occurred`` tells whether one did, and is null while the outcome is open.
+
     Forecasts start at ``cutoff``. One logistic regression per kind learns from the earlier
-    forecasts whose 24 hours were over by then. It looks at the past day's extremes and at how
-    temperature, humidity and pressure are moving. ``occurred`` tells what happened, and is null
-    while the outcome is open.
+    forecasts whose 24 hours were over by then. It looks at the past day's extremes, at how
+    temperature and pressure are moving, and at how many readings there are to raise an alert.
+    Outside the believable km/h and hPa a value is a device's error code: it is left out of those
+    trends, but still counts as an outcome, since it still raises an alert.
     """
     first_hour = clock.to_epoch_second(cutoff) // clock.HOUR
-    outlook = materialize(_outlook(readings, sensor_zones, zone_parks), "weather-outlook")
+    believable = {"wind_speed": believable_wind, "pressure": believable_pressure}
+    outlook = materialize(_outlook(readings, sensor_zones, zone_parks, believable), "outlook")
     issued = F.col("epoch_hour") + 1
-    warming = {"day_trend": F.col("warming") / 5, "recent_trend": F.col("recent_warming") / 5}
-    park = {"park": F.col("is_park")}
+    coverage = {"coverage": F.log("day_readings")}
+    warming = {name: F.col(name) for name in ("warming", "recent_warming", "is_park")}
     features = {
-        "FROST": {"low": F.col("low") / 5, **warming, **park},
-        "HEAT": {"high": F.col("high") / 5, **warming, **park},
+        "FROST": {"low": F.col("low"), **warming, **coverage},
+        "HEAT": {"high": F.col("high"), **warming, **coverage},
         "WIND": {
-            "strong_wind": F.greatest(F.col("recent_wind") - _BREEZE_KMH, F.lit(0)) / 10,
-            "pressure_fall": F.greatest(-F.col("pressure_rise"), F.lit(0)) / 5,
+            "strong_wind": F.greatest(F.col("recent_wind") - _BREEZE_KMH, F.lit(0)),
+            "pressure_fall": F.greatest(-F.col("pressure_rise"), F.lit(0)),
+            **coverage,
         },
     }
 
@@ -60,7 +68,12 @@ def forecast_extremes(
     return reduce(DataFrame.unionByName, side_by_side(outlook.sparkSession, forecast, features))
 
 
-def _outlook(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame) -> DataFrame:
+def _outlook(
+    readings: DataFrame,
+    sensor_zones: DataFrame,
+    zone_parks: DataFrame,
+    believable: Mapping[str, tuple[float, float]],
+) -> DataFrame:
     """Per zone and hour with readings: the recent past, and which extremes followed."""
     kinds = metrics.extreme_kinds()
     hours = Window.partitionBy("zone_id").orderBy("epoch_hour")
@@ -72,24 +85,23 @@ def _outlook(readings: DataFrame, sensor_zones: DataFrame, zone_parks: DataFrame
 
     believed = {
         name: F.when(F.col(name).between(*limits), F.col(name))
-        for name, limits in _BELIEVABLE.items()
+        for name, limits in believable.items()
     }
     last_hour = F.max("epoch_hour").over(Window.partitionBy("zone_id"))
     return (
         in_zones(readings.withColumns(believed), sensor_zones)
         .groupBy("zone_id", "epoch_hour")
         .agg(
-            *(F.avg(name).alias(name) for name in ("temperature", *_BELIEVABLE)),
-            *(
-                (F.count_if(holds) >= _MIN_SHARE * F.count("*")).alias(f"is_{kind}")
-                for kind, holds in kinds.items()
-            ),
+            *(F.avg(name).alias(name) for name in ("temperature", *believable)),
+            *((F.count_if(holds) > 0).alias(f"is_{kind}") for kind, holds in kinds.items()),
+            F.count("*").alias("readings"),
         )
         .join(zone_parks, "zone_id", "left")
         .select(
             "zone_id",
             "epoch_hour",
             F.coalesce("is_park", F.lit(False)).alias("is_park"),
+            F.sum("readings").over(past_day).alias("day_readings"),
             F.min("temperature").over(past_day).alias("low"),
             F.max("temperature").over(past_day).alias("high"),
             F.avg("wind_speed").over(hours.rangeBetween(-2, 0)).alias("recent_wind"),

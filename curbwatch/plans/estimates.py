@@ -15,6 +15,7 @@ from curbwatch.models.traffic_profiles import cluster_profiles
 from curbwatch.models.volume_forecast import forecast_volume
 from curbwatch.models.weather_anomalies import anomaly_scores
 from curbwatch.operators import registry
+from curbwatch.operators.validation import usable_readings
 from curbwatch.plans.warehouse import LAST_WEEK_START, Warehouse
 from curbwatch.sinks.folders import FolderSet
 from curbwatch.workspace import new_folder
@@ -104,4 +105,5 @@ def extreme_weather_forecast(
     """Hourly forecasts from ``cutoff`` of frost, heat and strong wind in each zone's next day."""
     city = Warehouse(spark, data_dir)
     parks = registry.zone_parks(city.zones)
-    return weather_warnings.forecast_extremes(city.readings, city.sensor_zones, parks, cutoff)
+    readings = usable_readings(city.table("weather_history").union(city.weather))
+    return weather_warnings.forecast_extremes(readings, city.sensor_zones, parks, cutoff)

@@ -1,6 +1,7 @@
 """Models against direct solutions, on held-out weeks, and for leaks from the future."""
 
 import random
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import wall_literal
+from curbwatch.models.logistic import fit_probability
 from curbwatch.plans import estimates
-from curbwatch.plans.warehouse import LAST_WEEK_START, over_views
+from curbwatch.plans.warehouse import LAST_WEEK_START, PERIOD_START, over_views
 from curbwatch.schemas import DENSITIES
 from tests.made_up import at, event, reading, sensor, stamp
 from tests.messy_city import messy_tables
@@ -219,6 +221,22 @@ def test_weather_forecast_ranks_the_held_out_week(spark, medium_dir):
         assert area_under_roc(rows.probability, rows.occurred) >= least
 
 
+def test_weather_forecast_beats_a_constant_on_weeks_that_shaped_no_feature(spark, medium_dir):
+    forecasts = estimates.extreme_weather_forecast(spark, medium_dir, datetime(2024, 1, 1))
+    archived = to_frame(forecasts.where(F.col("issued_at") < wall_literal(PERIOD_START))).dropna()
+    for kind, rows in archived.astype({"occurred": float}).groupby("kind"):
+        brier_score = ((rows.probability - rows.occurred) ** 2).mean()
+        assert brier_score < 0.9 * rows.occurred.var(ddof=0), kind
+
+
+def test_one_alerting_reading_makes_a_forecast_come_true(spark, city):
+    rows = [reading(name, at(hour)) for name in "abcde" for hour in (0, 24)]
+    rows.append(reading("a", at(24), temperature=35.5))
+    town = city(sensors=[*map(sensor, "abcde")], weather_readings=rows)
+    forecasts = estimates.extreme_weather_forecast(spark, town.data_dir, at(0))
+    assert_same_rows(forecasts.where("occurred").select("issued_at", "kind"), [(at(1), "HEAT")])
+
+
 def test_weather_forecast_ignores_later_readings(spark, city, messy_dir):
     changed = city(**with_other_future(messy_tables(), "weather_readings", temperature=-20.0))
     first, again = (
@@ -229,3 +247,24 @@ def test_weather_forecast_ignores_later_readings(spark, city, messy_dir):
     )
     assert first.between(0, 1).all()
     assert again[LAST_WEEK_START].to_dict() == pytest.approx(first[LAST_WEEK_START].to_dict())
+
+
+def test_a_frozen_thermometer_is_found_although_it_agrees_with_its_zone(spark, city):
+    def temperature(name: str, hour: int) -> float:
+        # A made-up fault: s0 repeats one value across midnight.
+        return 10.0 if name == "s0" and 21 <= hour < 27 else 10.1 + hour % 3 / 10
+
+    names = [f"s{number}" for number in range(6)]
+    rows = [reading(s, at(h), temperature=temperature(s, h)) for s in names for h in range(30)]
+    town = city(sensors=[*map(sensor, names)], weather_readings=rows)
+    found = estimates.weather_anomaly_scores(spark, town.data_dir, at(20)).where("is_anomaly")
+    assert_same_rows(
+        found.select("sensor_id", "event_ts", "suspect", "is_frozen"),
+        [("s0", at(hour), "temperature", True) for hour in range(21, 27)],
+    )
+
+
+def test_logistic_regression_sees_differences_below_a_tenth(spark):
+    rows, share = spark.range(200), F.col("id") % 2 * 0.04
+    chance = fit_probability(rows, {"share": share}, label=share > 0)
+    assert rows.where((chance > 0.9) != (share > 0)).isEmpty()
