@@ -10,8 +10,10 @@ from curbwatch.functions.clock import DAY, HOUR, MICROS
 from curbwatch.functions.numeric import finite, total
 from curbwatch.operators import series
 from curbwatch.operators.feeds import both_feeds
+from curbwatch.operators.joins import lookup
 from curbwatch.operators.registry import (
     BEFORE_ALL_TIMES,
+    current_records,
     registered,
     status_timeline,
     timed_records,
@@ -110,12 +112,48 @@ def availability(
     )
 
 
+def repair_time_survival(sensors: DataFrame, updates: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per sensor type and length of outage in hours, the Kaplan-Meier share not yet repaired.
+
+    An outage runs from a change away from ACTIVE to the change back, rounded up to whole hours. One
+    that is open at ``cutoff`` counts as at risk for as long as it has lasted. A sensor has the type
+    of its current record. The windows see one row per type and length.
+    """
+    end = clock.epoch_micros(clock.wall_literal(cutoff))
+    timeline = status_timeline(sensors, updates).where(F.col("instant") < end)
+    timeline = timeline.withColumn("is_up", F.col("status") == "ACTIVE")
+    spells = series.runs(timeline, ["sensor_id"], "instant", "is_up", _RECORD_BLOCK)
+    spells = materialize(spells, "spells")
+    breakdowns = spells.where("is_up").select("sensor_id", F.col("following").alias("start"))
+    hours = -clock.floor_div(F.col("start") - F.coalesce("following", end), HOUR * MICROS)
+
+    of_type = Window.partitionBy("sensor_type")
+    at_risk = F.sum(F.col("repaired") + F.col("still_open")).over(of_type.orderBy(F.desc("hours")))
+    unrepaired = F.product(1 - F.col("repaired") / F.col("at_risk")).over(of_type.orderBy("hours"))
+    types = current_records(sensors, updates).select("sensor_id", "sensor_type")
+    return (
+        lookup(spells.join(breakdowns, ["sensor_id", "start"], "semi"), types, ["sensor_id"])
+        .groupBy("sensor_type", hours.alias("hours"))
+        .agg(
+            F.count("following").alias("repaired"),
+            F.count_if(F.col("following").isNull()).alias("still_open"),
+        )
+        .select("sensor_type", "hours", at_risk.alias("at_risk"), "repaired", "still_open")
+        .withColumn("unrepaired_share", unrepaired)
+    )
+
+
 def moves(sensors: DataFrame, updates: DataFrame, min_metres: float = 25) -> DataFrame:
     """Each record that puts a sensor in another zone, or ``min_metres`` or more from where it was.
 
     Reports file a sensor under one zone for all time, so its figures are misplaced after a move. Of
-    simultaneous records, the one with the smallest position and zone counts.
+    simultaneous records, the one with the smallest position and zone counts. ``is_placeholder``
+    marks a change from or to (0, 0) or a pole, which stand for an unknown position.
     """
+
+    def is_unknown(place: Column) -> Column:
+        return (F.abs(place.latitude) == 90) | ((place.latitude == 0) & (place.longitude == 0))
+
     places = (
         timed_records(sensors, updates)
         .groupBy("sensor_id", "instant")
@@ -135,6 +173,7 @@ def moves(sensors: DataFrame, updates: DataFrame, min_metres: float = 25) -> Dat
             old.zone_id.alias("from_zone_id"),
             new.zone_id.alias("to_zone_id"),
             F.round(metres).cast("long").alias("distance_m"),
+            (is_unknown(old) | is_unknown(new)).alias("is_placeholder"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import from_epoch_hour
@@ -102,11 +102,34 @@ def accident_hotspots(
     min_accident_days: int = 5,
 ) -> DataFrame:
     """Counters with accidents, clustered where a neighbourhood has ``min_accident_days`` in all."""
-    struck = (
+    struck = _accident_places(events, positions)
+    clusters = spatial.density_clusters(struck, "accident_days", radius_m, min_accident_days)
+    return clusters.withColumnRenamed("cluster_id", "hotspot_id")
+
+
+def response_posts(
+    events: DataFrame, positions: DataFrame, posts: int = 20, radius_m: int = 2000
+) -> DataFrame:
+    """Counters at which to station road crews, each in reach of the most accidents still uncovered.
+
+    ``places`` and ``accident_days`` are what a post newly covers within ``radius_m``, and
+    ``covered_share`` is the part of all accident days that it and the earlier posts cover.
+    """
+    struck = materialize(_accident_places(events, positions), "accident-places")
+    (all_days,) = struck.agg(F.sum("accident_days")).first()
+    so_far = F.sum("weight").over(Window.orderBy("position"))
+    return spatial.greedy_cover(struck, "accident_days", radius_m, posts).select(
+        *("position", "sensor_id", "latitude", "longitude"),
+        F.col("points").alias("places"),
+        F.col("weight").alias("accident_days"),
+        (so_far / (all_days or 1)).alias("covered_share"),
+    )
+
+
+def _accident_places(events: DataFrame, positions: DataFrame) -> DataFrame:
+    return (
         events.where(is_accident())
         .groupBy("sensor_id")
         .agg(F.count_distinct("day").alias("accident_days"))
         .join(positions, "sensor_id")
     )
-    clusters = spatial.density_clusters(struck, "accident_days", radius_m, min_accident_days)
-    return clusters.withColumnRenamed("cluster_id", "hotspot_id")

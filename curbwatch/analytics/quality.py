@@ -205,7 +205,8 @@ def registry_conflicts(sensors: DataFrame, zones: DataFrame) -> DataFrame:
 def repeated_deliveries(archives: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, each file content that was delivered more than once and is counted as often.
 
-    Files are compared by the SHA-256 of their whole text, so only digests are shuffled.
+    Files without a data row inflate nothing and are left out. ``surplus_rows`` counts the rows of
+    all copies but one. Files are compared by the SHA-256 of their text, so only that is shuffled.
     """
     digests = (
         archive.select(
@@ -213,16 +214,26 @@ def repeated_deliveries(archives: Mapping[str, DataFrame]) -> DataFrame:
             "file_id",
             F.sha2("content", 256).alias("digest"),
             F.octet_length("content").cast("long").alias("bytes"),
+            _data_rows(F.col("content"), is_json=feed == "sensors").alias("data_rows"),
         )
         for feed, archive in archives.items()
     )
     return (
         reduce(DataFrame.unionByName, digests)
+        .where(F.col("data_rows") > 0)
         .groupBy("feed", "digest", "bytes")
         .agg(
             F.count("*").alias("copies"),
             F.min("file_id").alias("first_file_id"),
             F.max("file_id").alias("last_file_id"),
+            (F.sum("data_rows") - F.max("data_rows")).alias("surplus_rows"),
         )
         .where(F.col("copies") > 1)
     )
+
+
+def _data_rows(content: Column, is_json: bool) -> Column:
+    """How many rows the readers take from a file: its first JSON value, or all lines but one."""
+    if is_json:
+        return F.coalesce(F.json_array_length(content), content.rlike(r"\A\s*\{").cast("int"))
+    return F.regexp_count(content, F.lit(r"[^\x00-\x20][^\r\n]*")) - 1

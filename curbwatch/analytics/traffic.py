@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions import clock, metrics
 from curbwatch.functions.clock import DAY, HOUR
-from curbwatch.functions.numeric import label_of, level_of, ratio_of_sums, total
+from curbwatch.functions.numeric import finite, label_of, level_of, ratio_of_sums, total
 from curbwatch.operators import series
 from curbwatch.operators.alerts import is_accident, is_critical
-from curbwatch.operators.joins import lookup
+from curbwatch.operators.joins import join_back, lookup
 from curbwatch.schemas import DENSITIES
 
-# Slower traffic is taken to move at this many km/h, so that a standstill costs a finite time.
-_CRAWL_KMH = 5
-
 
 def _hour_of_day() -> Column:
     return clock.hour_of_day(F.col("epoch_hour"))
@@ -141,31 +138,46 @@ def top_congested_sensors(events: DataFrame, sensor_zones: DataFrame, top: int =
 
 
 def congestion_delay_daily(
-    events: DataFrame, sensor_zones: DataFrame, free_flow_percent: int = 85
+    events: DataFrame,
+    sensor_zones: DataFrame,
+    road_segments: DataFrame,
+    free_flow_percent: int = 85,
+    standstill_kmh: float = 1.0,
+    unsurveyed_km: float = 0.25,
 ) -> DataFrame:
-    """Per zone and day, the vehicle-hours lost if each counter stands for a kilometre of road.
+    """Per zone and day, the vehicle-hours lost on the stretches of road that its counters watch.
 
     A counter's free-flow speed is the one that ``free_flow_percent`` of its reports don't exceed.
-    ``travel_time_index`` is the time taken divided by the time at free flow. Speeds are rounded to
-    whole km/h, so the window that finds the percentile sees about 200 rows a day at most.
+    ``travel_time_index`` is the time taken divided by the time at free flow. Speeds are taken as
+    reported, except that 0 counts as ``standstill_kmh``, so that it costs a finite time. A stretch
+    is as long as the mean of its usable surveys, or ``unsurveyed_km`` without one.
     """
-    speed, free_flow, vehicles = F.col("speed"), F.col("free_flow"), F.col("vehicles")
-    by_speed = Window.partitionBy("sensor_id").orderBy(speed)
-    whole = by_speed.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reports = F.sum("events")
-    reached = 100 * reports.over(by_speed) >= free_flow_percent * reports.over(whole)
-    hours, free_hours = F.sum(vehicles / F.least(speed, free_flow)), F.sum(vehicles / free_flow)
-    return (
-        events.withColumn("speed", F.greatest(F.floor(F.col("avg_speed") + 0.5), F.lit(_CRAWL_KMH)))
-        .groupBy("sensor_id", "day", speed)
-        .agg(F.count("*").alias("events"), F.sum("vehicle_count").alias("vehicles"))
-        .withColumn("reached", reached)
-        .withColumn("free_flow", F.min(F.when(F.col("reached"), speed)).over(whole))
+    speed, free_flow = F.col("speed"), F.col("free_flow")
+    reported = F.col("avg_speed")
+    events = events.withColumn("speed", F.when(reported > 0, reported).otherwise(standstill_kmh))
+    lengths = (
+        road_segments.where(finite(F.col("length_km")) > 0)
+        .groupBy("sensor_id")
+        .agg(F.avg("length_km").alias("length_km"))
+    )
+    counters = (
+        series.ranked_histogram(events, ["sensor_id"], "speed", F.floor(speed / 10))
+        .groupBy("sensor_id")
+        .agg(
+            F.sum("count").alias("count"),
+            series.percentile_of("speed", free_flow_percent).alias("free_flow"),
+        )
         .join(sensor_zones, "sensor_id")
+        .join(lengths, "sensor_id", "left")
+    )
+    driven = F.col("vehicle_count") * F.coalesce("length_km", F.lit(unsurveyed_km))
+    hours, free_hours = F.sum(driven / F.least(speed, free_flow)), F.sum(driven / free_flow)
+    return (
+        join_back(events, counters, ["sensor_id"])
         .groupBy("zone_id", "day")
         .agg(
-            F.sum(vehicles).alias("vehicles"),
-            (hours - free_hours).alias("hours_lost"),
+            F.sum("vehicle_count").alias("vehicles"),
+            F.sum(driven * F.greatest(1 / speed - 1 / free_flow, F.lit(0))).alias("hours_lost"),
             F.try_divide(hours, free_hours).alias("travel_time_index"),
         )
     )

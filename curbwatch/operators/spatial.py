@@ -11,7 +11,8 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import geo
@@ -28,6 +29,14 @@ _SAME_PLACE_M = 1e-6
 _START_SIDES_M = [float(_SPLIT**power) for power in range(8, -1, -1)]
 # It starts at the finest of them that has about this many occupied cells or fewer.
 _START_CELLS = 128
+# A tile lists about this many points of a cell at most.
+_TILE_POINTS = 256
+_COVER_SUMS = ("points", "weight")
+_CHOICES = pa.schema(
+    {"position": pa.int32(), "sensor_id": pa.string()}
+    | dict.fromkeys(("latitude", "longitude"), pa.float64())
+    | dict.fromkeys(_COVER_SUMS, pa.int64())
+)
 
 
 def nearest_points(searchers: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -151,6 +160,83 @@ def density_clusters(points: DataFrame, weight: str, radius_m: float, min_weight
     )
 
 
+def greedy_cover(points: DataFrame, weight: str, radius_m: int, count: int) -> DataFrame:
+    """Up to ``count`` points, each reaching the most ``weight`` that the earlier ones don't.
+
+    A point reaches those at most ``radius_m`` away in whole metres. Weights are whole numbers from
+    1, and ties go to the smallest id. Each choice has its ``position`` from 1, and the number of
+    ``points`` and the ``weight`` that it newly reaches.
+
+    Every point's gain is summed once, from cells rather than pairs. After each choice only the
+    points around it subtract what it took. Only the chosen rows are collected.
+    """
+    spots = points.groupBy("latitude", "longitude").agg(
+        F.min("sensor_id").alias("sensor_id"),
+        F.count("*").alias("points"),
+        F.sum(weight).alias("weight"),
+    )
+    spots = _tiled(materialize(_located(spots, "points", "weight"), "spots"), radius_m)
+    reach_m = radius_m + 0.5
+    changes = _sums_within(spots, spots, radius_m)
+    chosen: list[Row] = []
+    while len(chosen) < count:
+        gains = changes.groupBy("sensor_id", "latitude", "longitude", *_AXES).agg(
+            F.sum("points").alias("points"), F.sum("weight").alias("weight")
+        )
+        gains = materialize(gains.where(F.col("weight") > 0), "gains")
+        best = gains.drop(*_AXES).orderBy(F.desc("weight"), "sensor_id").first()
+        if best is None:
+            break
+        chosen.append(best)
+        here = map(F.lit, (best.latitude, best.longitude))
+        distance = geo.great_circle_m(*here, F.col("latitude"), F.col("longitude"))
+        taken, spots = spots.where(distance < reach_m), spots.where(distance >= reach_m)
+        lost = _sums_within(gains.where(distance <= 2 * reach_m + 1), taken, radius_m)
+        changes = gains.union(lost.withColumns({name: -lost[name] for name in _COVER_SUMS}))
+    rows = [{"position": turn, **row.asDict()} for turn, row in enumerate(chosen, start=1)]
+    return points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CHOICES))
+
+
+def _tiled(points: DataFrame, radius_m: float) -> DataFrame:
+    """Each point with its ``block``, and a ``tile`` of neighbours within it.
+
+    A search adds up whole cells inside its circle and single points along the rim. Cells are sized
+    so that the two cost about the same in the most crowded block.
+    """
+    side = 2.0 * radius_m
+    (crowd,) = points.groupBy(_cell(side)).count().agg(F.max("count")).first()
+    splits = 2 ** round(math.log2(crowd or 1) / 3)
+    points = points.withColumns({"block": _cell(side), "cell": _cell(side / splits)})
+    part = F.pmod(F.xxhash64("sensor_id"), F.ceil(F.col("count") / _TILE_POINTS))
+    counted = join_back(points, points.groupBy("cell").count(), ["cell"])
+    return materialize(counted.withColumn("tile", F.struct("cell", part.alias("part"))), "tiles")
+
+
+def _sums_within(searchers: DataFrame, tiled: DataFrame, radius_m: int) -> DataFrame:
+    """Each searcher with the ``points`` and ``weight`` that it reaches, a row per tile in reach."""
+    tiles = tiled.groupBy("block", "tile").agg(
+        F.collect_list(F.struct("latitude", "longitude", *_COVER_SUMS)).alias("members"),
+        *(F.sum(name).alias(name) for name in _COVER_SUMS),
+        *_box(),
+    )
+    reach_m, place = radius_m + 0.5, ["sensor_id", "latitude", "longitude", *_AXES]
+    spans = [F.greatest(F.col(a) - F.col(f"{a}_low"), F.col(f"{a}_high") - F.col(a)) for a in _AXES]
+    is_inside = F.sqrt(sum(span * span for span in spans)) < geo.chord_of_arc(radius_m)
+    on_rim = F.when(~is_inside, F.filter("members", lambda it: _distance_to(it) < reach_m))
+
+    def reached(name: str) -> Column:
+        some = F.aggregate(f"on_rim.{name}", F.lit(0).cast("long"), lambda a, b: a + b)
+        return F.coalesce(some, name).alias(name)
+
+    asking = _with_cells_in_reach(searchers.select(place), reach_m, 2.0 * radius_m, "block")
+    return (
+        lookup(asking, tiles, ["block"])
+        .where(_chord_to_box() <= geo.chord_of_arc(reach_m))
+        .withColumn("on_rim", on_rim)
+        .select(*place, *map(reached, _COVER_SUMS))
+    )
+
+
 def _located(points: DataFrame, *carried: str) -> DataFrame:
     position = geo.cartesian(F.col("latitude"), F.col("longitude"))
     return points.select(*carried, "sensor_id", "latitude", "longitude").withColumns(position)
@@ -172,13 +258,18 @@ def _cell_summaries(points: DataFrame, scope: Sequence[str], side: float) -> Dat
         points.groupBy(*scope, _cell(side * _SPLIT).alias("parent"), _cell(side).alias("cell"))
         .agg(
             F.min(F.struct("sensor_id", "latitude", "longitude")).alias("delegate"),
-            *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-            *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
+            *_box(),
         )
         .withColumn("spread", extent > _SAME_PLACE_M)
     )
 
 
+def _box() -> list[Column]:
+    """Aggregates for the bounding box of a group of points."""
+    ends = (("low", F.min), ("high", F.max))
+    return [extreme(axis).alias(f"{axis}_{end}") for end, extreme in ends for axis in _AXES]
+
+
 def _chord_to_box() -> Column:
     """A straight distance from the row's point that nothing in the row's box can undercut."""
     gaps = [
@@ -187,8 +278,8 @@ def _chord_to_box() -> Column:
     return F.sqrt(sum(gap * gap for gap in gaps)) - _SAME_PLACE_M
 
 
-def _distance_to(other: str) -> Column:
-    there = F.col(other)
+def _distance_to(other: Column | str) -> Column:
+    there = F.col(other) if isinstance(other, str) else other
     return geo.great_circle_m(
         F.col("latitude"), F.col("longitude"), there["latitude"], there["longitude"]
     )

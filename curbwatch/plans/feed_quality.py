@@ -113,12 +113,18 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_deliveries(archives)
 
 
-REPEATED_DELIVERIES_SQL = """
+REPEATED_DELIVERIES_SQL = r"""
     SELECT feed, sha256(content) AS digest, strlen(content) AS bytes, count(*) AS copies,
-           min(file_id) AS first_file_id, max(file_id) AS last_file_id
+           min(file_id) AS first_file_id, max(file_id) AS last_file_id,
+           (copies - 1) * CASE
+               WHEN feed <> 'sensors' THEN len(regexp_extract_all(content, '\S[^\r\n]*')) - 1
+               WHEN regexp_matches(content, '^\s*\{') THEN 1
+               ELSE json_array_length(
+                   try_cast(regexp_replace(content, '(?s)\]\s*\[.*', ']') AS JSON))::BIGINT
+           END AS surplus_rows
     FROM (SELECT 'sensors' AS feed, * FROM sensor_files
           UNION ALL SELECT 'weather', * FROM weather_files
           UNION ALL SELECT 'traffic', * FROM traffic_files
           UNION ALL SELECT 'zones', * FROM zone_files)
-    GROUP BY feed, content HAVING copies > 1
+    GROUP BY feed, content HAVING surplus_rows > 0
 """

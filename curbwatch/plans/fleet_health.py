@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.analytics import alerts, fleet
 from curbwatch.plans.maps import METRES_APART
+from curbwatch.plans.upkeep import SENSOR_REGISTRY_UPSERT_SQL
 from curbwatch.plans.warehouse import PERIOD_END, PERIOD_START, Warehouse, over_views
 
 # The three statuses happen to be in alphabetical order of severity.
@@ -145,6 +146,38 @@ STUCK_TEMPERATURE_RUNS_SQL = over_views("""
 """)
 
 
+def repair_time_survival(
+    spark: SparkSession, data_dir: str, cutoff: datetime = PERIOD_END
+) -> DataFrame:
+    """How long broken sensors of each type wait for repair, counting open outages too."""
+    city = Warehouse(spark, data_dir)
+    return fleet.repair_time_survival(city.sensors, city.updates, cutoff)
+
+
+REPAIR_TIME_SURVIVAL_SQL = over_views(
+    f"""
+    WITH stretches AS (FROM history WHERE coalesce(valid_from < '{PERIOD_END}', true)),
+    outages AS (
+        SELECT sensor_id, valid_to AS broke,
+               lead(valid_from) OVER (PARTITION BY sensor_id ORDER BY version) AS mended
+        FROM stretches WHERE status = 'ACTIVE' QUALIFY broke < '{PERIOD_END}'),
+    lengths AS (
+        SELECT sensor_type,
+               ceil(date_diff('microsecond', broke, coalesce(mended, '{PERIOD_END}')) / 36e8)
+                   ::BIGINT AS hours,
+               count(mended) AS repaired, count(*) - count(mended) AS still_open
+        FROM outages JOIN ({SENSOR_REGISTRY_UPSERT_SQL}) USING (sensor_id) GROUP BY ALL)
+    SELECT sensor_type, hours, at_risk, repaired, still_open,
+           product(1 - repaired / at_risk) OVER (PARTITION BY sensor_type ORDER BY hours)
+               AS unrepaired_share
+    FROM (SELECT *, (sum(repaired + still_open)
+                         OVER (PARTITION BY sensor_type ORDER BY hours DESC))::BIGINT AS at_risk
+          FROM lengths)
+    """,
+    _STATUS_VIEWS,
+)
+
+
 def sensor_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """When sensors were moved or assigned to another zone, and how far they went."""
     city = Warehouse(spark, data_dir)
@@ -158,7 +191,9 @@ SENSOR_MOVES_SQL = over_views(f"""
         QUALIFY row_number() OVER (PARTITION BY sensor_id, received_at
                                    ORDER BY latitude, longitude, zone_id NULLS FIRST) = 1)
     SELECT a.sensor_id, b.received_at AS moved_at, a.zone_id AS from_zone_id,
-           b.zone_id AS to_zone_id, round({METRES_APART})::BIGINT AS distance_m
+           b.zone_id AS to_zone_id, round({METRES_APART})::BIGINT AS distance_m,
+           90 IN (abs(a.latitude), abs(b.latitude)) OR a.latitude = 0 AND a.longitude = 0
+               OR b.latitude = 0 AND b.longitude = 0 AS is_placeholder
     FROM places a JOIN places b ON a.sensor_id = b.sensor_id AND b.n = a.n + 1
     WHERE {METRES_APART} >= 25 OR a.zone_id IS DISTINCT FROM b.zone_id
 """)

@@ -93,3 +93,9 @@ ACCIDENT_HOTSPOTS_SQL = over_views(f"""
            min(origin) AS hotspot_id
     FROM struck LEFT JOIN reach USING (sensor_id) GROUP BY sensor_id, accident_days
 """)
+
+
+def response_post_siting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty standby posts for road crews, each reaching the most accidents that others don't."""
+    city = Warehouse(spark, data_dir)
+    return geography.response_posts(city.events, city.sensor_positions)

@@ -271,15 +271,20 @@ RAIN_EFFECT_ON_TRAFFIC_SQL = over_views("""
 def congestion_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each zone's road users lose per day against free-flowing traffic."""
     city = Warehouse(spark, data_dir)
-    return traffic.congestion_delay_daily(city.events, city.sensor_zones)
+    segments = city.table("road_segments")
+    return traffic.congestion_delay_daily(city.events, city.sensor_zones, segments)
 
 
 CONGESTION_DELAY_DAILY_SQL = over_views("""
     SELECT zone_id, day, sum(vehicle_count)::BIGINT AS vehicles,
-           sum(vehicle_count * greatest(1 / speed - 1 / free_flow, 0)) AS hours_lost,
-           1 + hours_lost / nullif(sum(vehicle_count / free_flow), 0) AS travel_time_index
-    FROM (SELECT *, quantile_disc(speed, 0.85) OVER (PARTITION BY sensor_id) AS free_flow
-          FROM (SELECT *, greatest(round(avg_speed), 5) AS speed FROM reports))
+           sum(driven * greatest(1 / speed - 1 / free_flow, 0)) AS hours_lost,
+           1 + hours_lost / nullif(sum(driven / free_flow), 0) AS travel_time_index
+    FROM (SELECT *, quantile_disc(speed, 0.85) OVER (PARTITION BY sensor_id) AS free_flow,
+                 vehicle_count * coalesce(km, 0.25) AS driven
+          FROM (SELECT *, if(avg_speed = 0, 1, avg_speed) AS speed FROM reports)
+               LEFT JOIN (SELECT sensor_id, avg(length_km) AS km FROM road_segments
+                          WHERE isfinite(length_km) AND length_km > 0 GROUP BY ALL)
+                   USING (sensor_id))
          JOIN sensor_zones USING (sensor_id)
     GROUP BY zone_id, day
 """)

@@ -89,3 +89,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     labels = connected_components(spark.createDataFrame(edges, "a long, b long"))
     extents = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert_same_rows(extents.drop("component"), [(0, 399, 400), (1000, 1199, 200), (2000, 2000, 1)])
+
+
+@pytest.mark.parametrize(("radius_m", "count"), [(RADIUS_M, 7), (20_000, 20)])
+def test_greedy_cover(spark, places, radius_m, count):
+    left, expected = places, []
+    while left and len(expected) < count:
+        reach = {a: [b for b in left if round(metres(a, b)) <= radius_m] for a in places}
+        gains = {place: sum(other[3] for other in reached) for place, reached in reach.items()}
+        best = max(places, key=gains.get)
+        expected.append((len(expected) + 1, *best[:3], len(reach[best]), gains[best]))
+        left = [place for place in left if place not in reach[best]]
+    points = spark.createDataFrame(places, SCHEMA)
+    assert_same_rows(spatial.greedy_cover(points, "weight", radius_m, count), expected)
