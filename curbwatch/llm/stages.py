@@ -4,10 +4,13 @@ All but ``pack_sequences`` return the columns that they were given. ``data_dir``
 and the benchmark. Odd rows are treated as the operator behind each step says.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.llm import decontamination, packing, policy, quality, secret_scan, simhash
+from curbwatch.llm.columns import spare_name
 from curbwatch.llm.corpus import Corpus
 
 
@@ -27,12 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of texts, and drop the documents that held nothing else."""
-    return _recounted(decontamination.remove_contamination(docs, Corpus(spark, data_dir).benchmark))
+    benchmark = Corpus(spark, data_dir).benchmark
+    return _edited(docs, lambda rows: decontamination.remove_contamination(rows, benchmark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by masks that say whether they were live or an example; all rows stay."""
-    return _recounted(secret_scan.redact_secrets(docs, policy.OWNERSHIP))
+    return _edited(docs, lambda rows: secret_scan.redact_secrets(rows, policy.OWNERSHIP))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +48,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     )
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if there is such a column, in line with every text that isn't null."""
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``edit`` the texts, and renew any ``n_chars`` of those whose length it changed."""
     if "n_chars" not in docs.columns:
-        return docs
+        return edit(docs)
+    before = spare_name(docs, "length")
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edit(docs.withColumn(before, length)).withColumn("n_chars", n_chars).drop(before)
