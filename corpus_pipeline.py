@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.llm import stages
 from curbwatch.llm.corpus import Corpus
-from curbwatch.workspace import materialize
+from curbwatch.workspace import discarding_intermediates, new_folder
 
 STAGES = [
     ("quality_classifier", stages.drop_junk),
@@ -19,8 +19,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the documents of the corpus in ``sf_dir``.
 
     Each stage's result is written to the shared folder as Parquet and read from there by the next.
+    Its scratch tables are removed as soon as that is done.
     """
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = new_folder(spark, name)
+        with discarding_intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
