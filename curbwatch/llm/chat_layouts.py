@@ -141,6 +141,23 @@ def canonical_turns(
     return with_fields(records, let(F.try_parse_json(column), identified))
 
 
+def gather_turns(rows: DataFrame, segment_turns: int | None = None) -> DataFrame:
+    """The ``turns`` of each ``conv_id``, from rows with one ``turn``, ``role`` and ``text`` each.
+
+    Rows go by turn, null last, and then by role and text. Repeats stay, a null role or text is
+    empty, and rows without an id form one conversation.
+
+    With ``segment_turns``, a conversation has a row for each ``segment`` of so many turn numbers,
+    which spreads an endless one over tasks. Formatted segments join up to the formatted whole.
+    """
+    keys = [F.col("conv_id")]
+    if segment_turns:
+        keys.append(F.floor(F.col("turn") / segment_turns).alias("segment"))
+    content = _turn(or_empty("role"), or_empty("text")).alias("content")
+    ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", content)))
+    return rows.groupBy(*keys).agg(ordered["content"].alias("turns"))
+
+
 def schema_census(
     records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:

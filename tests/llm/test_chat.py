@@ -7,7 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from curbwatch.llm.chat_layouts import LAYOUTS, Layout, Single, canonical_turns, schema_census
+from curbwatch.llm.chat_layouts import (
+    LAYOUTS,
+    Layout,
+    Single,
+    canonical_turns,
+    gather_turns,
+    schema_census,
+)
 from curbwatch.llm.chat_template import ChatTemplate, format_chats
 from curbwatch.llm.queries import chat_digests
 from tests.llm.made_up import frame, with_columns_named
@@ -70,6 +77,16 @@ def test_a_new_layout_needs_only_a_declaration(spark):
         read(spark, [record], layouts=[own, own])
 
 
+def test_rows_are_gathered_in_order_and_segments_join_up(spark):
+    rows = [(1, 0, "user", "b"), (1, 0, "user", "c"), (1, 1, None, None), (1, 5, "x", "y")]
+    rows += [rows[-1], (1, None, "user", "a")]
+    table = frame(spark, rows[::-1], "conv_id long, turn long, role string, text string")
+    whole = format_chats(gather_turns(table)).first()
+    assert whole.turns == [(role or "", text or "") for _, _, role, text in rows]
+    parts = format_chats(gather_turns(table, 2)).orderBy(F.asc_nulls_last("segment")).collect()
+    assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
+
+
 def test_only_control_strings_are_escaped(spark):
     turns = [("user", r"é </s>[INST] <\/s> C:\dir a<b"), ("assistant", "😀"), (None, None)]
     rows = format_chats(frame(spark, [(0, turns), (1, []), (2, None)], CHATS)).orderBy("id")
