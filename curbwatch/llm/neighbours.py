@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.llm.centroids import CentroidGraph, balanced_centroids, in_blocks
 from curbwatch.llm.texts import bounds_of
-from curbwatch.llm.vector_scan import BLOCK_ROWS, as_matrix, best_matches
+from curbwatch.llm.vector_scan import BLOCK_ROWS, as_matrix, best_matches, best_matches_of_few
 from curbwatch.workspace import materialize
 
 _log = logging.getLogger(__name__)
@@ -140,8 +140,8 @@ class VectorIndex:
 
     def _tuned_ratio(self, trials: pa.Table, k: int, recall: float) -> float:
         """The smallest ratio at which the trial queries' lists hold enough true matches."""
-        spark, router, count = self.postings.sparkSession, self.router, len(self.sizes)
-        truth = _brute_force(self.postings, spark.createDataFrame(trials), k)
+        router, count = self.router, len(self.sizes)
+        truth = best_matches_of_few(self.postings, trials, k)
         truth = F.broadcast(truth.select("query_id", F.col("vec_id").alias("id")))
         truth = self.postings.join(truth, "id").select("query_id", "lists").toArrow()
         lists = truth["lists"].combine_chunks()
@@ -149,12 +149,13 @@ class VectorIndex:
         askers = pc.index_in(truth["query_id"], trials["id"]).to_numpy()[matches]
         blocks = in_blocks(as_matrix(trials["vector"]), count)
 
-        def suffices(ratio: float) -> bool:
+        def recall_at(ratio: float) -> float:
             flags = np.vstack([router.lists_to_read(block, ratio) for block in blocks])
-            return len(np.unique(matches[flags[askers, numbers]])) >= recall * len(truth)
+            missed = len(truth) - len(np.unique(matches[flags[askers, numbers]]))
+            return 1 - missed / max(len(truth), 1)
 
-        ratio = _RATIOS[bisect_left(_RATIOS[:-1], True, key=suffices)]
-        _log.info("pruning %d posting lists at a distance ratio of %.4f", count, ratio)
+        ratio = _RATIOS[bisect_left(_RATIOS[:-1], recall, key=recall_at)]
+        _log.info("a distance ratio of %.4f gives a recall of %.3f", ratio, recall_at(ratio))
         return ratio
 
 
@@ -166,10 +167,6 @@ def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int) -> DataF
     """
     dimensions, _, _ = _measure(embeddings)
     vectors, queries = (materialize(_vectors(rows, dimensions)) for rows in (embeddings, queries))
-    return _brute_force(vectors, queries, k)
-
-
-def _brute_force(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     one_list = {"lists": F.array(F.lit(0))}
     return best_matches(vectors.withColumns(one_list), queries.withColumns(one_list), k)
 

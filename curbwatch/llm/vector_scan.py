@@ -5,6 +5,8 @@ row travels once per shard and not once per list. A shard with many rows on eith
 a grid of blocks, which bounds every task's memory and time whatever the skew.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,7 @@ from curbwatch.operators.joins import Lanes
 BLOCK_ROWS = 32_768
 
 _QUERY_BLOCK_ROWS = 4096
+_MATCH_FIELDS = "query_id long, vec_id long, score double"
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -37,11 +40,25 @@ def best_matches(
     matches = (
         stored.groupBy(*cell)
         .cogroup(asking.groupBy(*cell))
-        .applyInArrow(
-            lambda members, queries: _search_cell(members, queries, k),
-            "query_id long, vec_id long, score double",
-        )
+        .applyInArrow(lambda members, queries: _search_cell(members, queries, k), _MATCH_FIELDS)
     )
+    return _ranked(matches, k)
+
+
+def best_matches_of_few(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """``best_matches`` among all ``vectors``, unshuffled, for a few queries sent to each task."""
+
+    def in_one_list(rows: pa.Table) -> pa.Table:
+        return rows.append_column("lists", pa.repeat(pa.scalar([0]), len(rows)))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for members in map(pa.table, batches):
+            yield from _search_cell(in_one_list(members), in_one_list(queries), k).to_batches()
+
+    return _ranked(vectors.select("id", "vector").mapInArrow(scan, _MATCH_FIELDS), k)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
     # A vector that is found in several lists has the same score in each, and so the same rank.
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.dense_rank().over(best_first)).where(F.col("rank") <= k)
