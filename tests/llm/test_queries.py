@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from curbwatch.llm import queries
+from curbwatch.llm.__main__ import main
 from curbwatch.llm.policy import packing_vocabulary, shard_vocabulary
 from curbwatch.sources.tables import table_path
 from tests.llm import plain
@@ -102,3 +103,10 @@ def test_secret_findings(spark, medium_dir, texts):
 @pytest.mark.parametrize("job", [queries.quality_grades, queries.toxicity_scores])
 def test_classifiers_on_an_empty_corpus(spark, tmp_path, job):
     assert job(spark, write_corpus(spark, tmp_path)).isEmpty()
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_passes_a_jobs_own_options(small_dir, tmp_path):
+    options = ["--k", "3", "--query-step", "250", "--save", f"{tmp_path}/found"]
+    main(["nearest_embeddings", small_dir, *options])
+    assert pd.read_parquet(tmp_path / "found").query_id.value_counts().to_dict() == {0: 3, 250: 3}
