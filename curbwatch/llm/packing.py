@@ -46,9 +46,10 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
     ``ids`` (little-endian unsigned 32-bit). A null or empty text is its end id alone. Repeated rows
     and rows without an id are documents like any other; other columns are ignored.
     """
+    memory = documents.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in tokenize(batches, vocabulary):
+        for chunk in tokenize(batches, vocabulary, memory.value):
             counts = -(-np.diff(chunk.bounds) // capacity)
             owners, numbers = owners_of(counts), ranges(np.zeros_like(counts), counts)
             bounds = np.append(chunk.bounds[owners] + numbers * capacity, len(chunk.ids))

@@ -15,7 +15,9 @@ from curbwatch.llm.texts import Texts, binary_column, bounds_of, byte_classes
 
 # How much text shares one dictionary of words, and how many of them go into one tokenizer call.
 _DICTIONARY_BYTES = 40 << 20
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 256
+# Words and their ids are remembered until they take this much; the common ones come early.
+_MEMORY_BYTES = 64 << 20
 # Words are tokenized in one string with this between them, and told apart again by its id.
 _DIVIDER = " 7"
 
@@ -68,13 +70,19 @@ class Tokenized:
     bounds: np.ndarray
 
 
-def tokenize(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Tokenized]:
-    """The ids of each row's ``text`` followed by the end id, in order and in bounded chunks."""
-    encoder = None
+def tokenize(
+    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, memory: dict
+) -> Iterator[Tokenized]:
+    """The ids of each row's ``text`` followed by the end id, in order and in bounded chunks.
+
+    Calls that share a ``memory`` share the words already tokenized. The value of a broadcast empty
+    dict makes a good one: each Python worker keeps its own copy from task to task.
+    """
     for batch in batches:
-        encoder = encoder or _Encoder(vocabulary)
+        if vocabulary.definition not in memory:
+            memory[vocabulary.definition] = _Encoder(vocabulary)
         done = 0
-        for ids, bounds in encoder.encode(Texts.of(batch["text"])):
+        for ids, bounds in memory[vocabulary.definition].encode(Texts.of(batch["text"])):
             ended = np.insert(ids, bounds[1:], vocabulary.end_id)
             doc_ids = batch["doc_id"].slice(done, len(bounds) - 1)
             yield Tokenized(doc_ids, ended, bounds + np.arange(len(bounds)))
@@ -85,10 +93,13 @@ class _Encoder:
     """Tokenizes word by word where a probe shows that no token spans words, and else whole."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids_of([_DIVIDER]).flatten().to_numpy()
+        self._known_words, self._known_ids = pa.array([], pa.string()), self._ids_of([])
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probes = Texts.of(pa.array([*_PROBES, *(f"a\n\n{each} b {each}.c" for each in added)]))
         (by_word,), (whole,) = self._by_word(probes), self._whole(probes)
@@ -115,6 +126,19 @@ class _Encoder:
             done += firsts[-1]
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words; only those not yet known go to the tokenizer."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        sources = np.full(len(words), -1)
+        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new_words = words.filter(sources < 0)
+        sources[sources < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._ids_of_new_words(new_words)])
+        if ids.nbytes + self._known_words.nbytes + new_words.nbytes <= _MEMORY_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(sources)
+
+    def _ids_of_new_words(self, words: pa.Array) -> pa.ListArray:
         joinable = pc.match_substring_regex(words, f"^[ \\n.,][^{_DIVIDER.strip()}]*$")
         joinable = joinable.to_numpy(zero_copy_only=False) & (len(self._divider) == 1)
         joined, alone = np.flatnonzero(joinable), np.flatnonzero(~joinable)

@@ -173,10 +173,11 @@ def write_training_order(
 
 def _token_stream(documents: DataFrame, vocabulary: Vocabulary, id_type: str) -> DataFrame:
     """Stretches of ``ids`` with the ``part`` of the stream they are in and their ``end`` there."""
+    memory = documents.sparkSession.sparkContext.broadcast({})
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
-        for chunk in tokenize(batches, vocabulary):
+        for chunk in tokenize(batches, vocabulary, memory.value):
             bounds = np.append(np.arange(0, len(chunk.ids), _STRETCH_IDS), len(chunk.ids))
             ids = binary_column(chunk.ids.astype(id_type), bounds)
             yield pa.record_batch(

@@ -16,9 +16,10 @@ AWKWARD = (*"ab7Z.,'-|<  \n\n\t\r", "'s", *"é\u0301\u00a0\u3000\x1f\x85²Σ")
 
 def ids_of(texts: list[str | None], vocabulary: Vocabulary) -> list[list[int]]:
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string())})
+    halves = [batch.slice(0, len(texts) // 2), batch.slice(len(texts) // 2)]
     return [
         chunk.ids[start:end].tolist()
-        for chunk in tokenize([batch.slice(0, 1), batch.slice(1)], vocabulary)
+        for chunk in tokenize(halves, vocabulary, memory={})
         for start, end in zip(chunk.bounds, chunk.bounds[1:])
     ]
 
