@@ -39,6 +39,7 @@ from curbwatch.workspace import materialize
 
 _SHARD_BYTES = 2 << 20
 _ITEMS_PER_BLOCK = 4096
+_KEPT_WORDS = 1 << 21
 _FILE_BYTES = 64 << 20
 # The symbol between two documents; words are numbered after it.
 _BORDER = 1
@@ -90,16 +91,43 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
 
 
 @dataclass(frozen=True)
+class _Block:
+    """Some items' ``words``, with the first word, length and item id of each of their windows."""
+
+    words: pa.DictionaryArray
+    starts: np.ndarray
+    lengths: np.ndarray
+    item_ids: pa.DictionaryArray
+
+
+@dataclass
 class _Items:
     """The benchmark, in Parquet files that every task can read."""
 
     files: list[str]
     window: int
+    _kept: list[_Block] | None = None
 
-    def blocks(self) -> Iterator[pa.RecordBatch]:
+    def blocks(self) -> Iterator[_Block]:
+        """All items. A task reads them once if they are few, and else anew for every shard."""
+        if self._kept is not None:
+            yield from self._kept
+            return
+        kept, words = [], 0
+        for block in self._read():
+            yield block
+            words += len(block.words)
+            kept = [*kept, block] if words <= _KEPT_WORDS else None
+        self._kept = kept
+
+    def _read(self) -> Iterator[_Block]:
         for file_system, path in map(locate, self.files):
             with pq.ParquetFile(path, filesystem=file_system) as file:
-                yield from file.iter_batches(_ITEMS_PER_BLOCK, use_threads=False)
+                for batch in file.iter_batches(_ITEMS_PER_BLOCK, use_threads=False):
+                    words, coded = _coded_words(Texts.of(batch["text"]))
+                    starts, lengths, counts = windows(words, self.window)
+                    item_ids = pa.DictionaryArray.from_arrays(owners_of(counts), batch["item_id"])
+                    yield _Block(coded, starts, lengths, item_ids)
 
 
 def _store_items(benchmark: DataFrame, window: int) -> _Items:
@@ -122,14 +150,13 @@ class _Shard:
         self._is_hit = np.zeros(len(self.words), bool)
         self._item_ids: dict[int, set[str]] = {}
         for block in items.blocks():
-            self._mark(block, items.window)
+            self._mark(block)
         self.hits = np.bincount(self._owners[self._is_hit], minlength=len(texts))
 
-    def _mark(self, block: pa.RecordBatch, window: int) -> None:
-        item_words, coded = _coded_words(Texts.of(block["text"]))
-        known = pc.add(pc.index_in(coded.dictionary, self._vocabulary), _BORDER + 1).fill_null(0)
-        starts, lengths, counts = windows(item_words, window)
-        low, high = self._index.search(known.take(coded.indices).to_numpy(), starts, lengths)
+    def _mark(self, block: _Block) -> None:
+        known = pc.add(pc.index_in(block.words.dictionary, self._vocabulary), _BORDER + 1)
+        symbols, lengths = known.fill_null(0).take(block.words.indices).to_numpy(), block.lengths
+        low, high = self._index.search(symbols, block.starts, lengths)
         found = np.flatnonzero(low < high)
         if not len(found):
             return
@@ -142,7 +169,7 @@ class _Shard:
         documents = np.searchsorted(first_symbols, positions, "right") - 1
         self._is_hit[ranges(positions - documents, np.repeat(lengths, high - low))] = True
 
-        item_ids = block["item_id"].take(owners_of(counts)[found]).to_pandas()
+        item_ids = block.item_ids.take(found).to_pylist()
         sources = pd.DataFrame({"phrase": phrases, "item_id": item_ids}).drop_duplicates()
         places = pd.DataFrame({"phrase": owners_of(high - low), "document": documents})
         pairs = places.drop_duplicates().merge(sources)[["document", "item_id"]].drop_duplicates()

@@ -76,15 +76,17 @@ class FMIndex:
         """The first row and the end row of the suffixes that begin with each phrase.
 
         A phrase is ``lengths[i]`` of the ``symbols`` from ``starts[i]``. It is matched from its
-        last symbol backwards, and given up once no row is left.
+        last symbol backwards, and given up once no row is left. One with a symbol beyond those of
+        the text isn't tried.
         """
-        found = np.stack([np.zeros_like(starts), np.full_like(starts, self._rows)])
-        matching, matched = np.flatnonzero(lengths > 0), 0
+        strangers = np.append(0, np.cumsum((symbols <= 0) | (symbols > self._largest)))
+        is_possible = strangers[starts] == strangers[starts + lengths]
+        found = np.stack([np.zeros_like(starts), self._rows * is_possible])
+        matching, matched = np.flatnonzero(is_possible & (lengths > 0)), 0
         while len(matching):
             matched += 1
             wanted = symbols[starts[matching] + lengths[matching] - matched]
-            is_known = (wanted > 0) & (wanted <= self._largest)
-            rows = self._preceding.sorted_rank(wanted, found[:, matching]) * is_known
+            rows = self._preceding.sorted_rank(wanted, found[:, matching])
             found[:, matching] = rows
             matching = matching[(rows[0] < rows[1]) & (lengths[matching] > matched)]
         return found
