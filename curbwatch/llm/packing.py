@@ -43,8 +43,9 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
     """Each document's token ids and end id, cut only if they exceed ``capacity``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids`` (little-endian unsigned 32-bit). A null or empty text is its end id alone. Repeated rows
-    and rows without an id are documents like any other; other columns are ignored.
+    ``ids`` (little-endian unsigned 32-bit). A null or empty text is its end id alone, and broken
+    UTF-8 becomes U+FFFD. Repeated rows and rows without an id are documents like any other; other
+    columns are ignored.
     """
     memory = documents.sparkSession.sparkContext.broadcast({})
 
@@ -63,7 +64,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) ->
                 }
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
 
 

@@ -109,7 +109,7 @@ def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
     surplus = np.flatnonzero(is_surplus)
     spaced = np.delete(spaced, surplus).tobytes()
     edges = np.stack([words.starts[firsts], words.ends[firsts + lengths - 1]])
-    starts, ends = (edges - np.searchsorted(surplus, edges)).tolist()
+    starts, ends = map(memoryview, edges - np.searchsorted(surplus, edges))
     shingles = (spaced[start:end] for start, end in zip(starts, ends))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(firsts))
 

@@ -24,13 +24,14 @@ from curbwatch.llm.permutation import FeistelPermutation
 from curbwatch.llm.storage import locate
 from curbwatch.llm.texts import Texts, binary_column, owners_of, ranges
 from curbwatch.llm.tokens import Vocabulary, tokenize
-from curbwatch.session import session_settings, task_slots
+from curbwatch.session import in_session, own_session, task_slots
 from curbwatch.workspace import discarding_intermediates, ensure_folder, exists, materialize
 
 _MANIFEST = "manifest.json"
 _READ_BYTES = 4 << 20
 # The stream is stored in rows of this many ids, small enough for Spark's batches of rows.
 _STRETCH_IDS = 1 << 13
+# Each step's shuffle files go as soon as its output is safely stored.
 _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -143,15 +144,17 @@ def write_training_order(
     keeps every task slot busy, up to ``max_shard_bytes``. They are written in ``waves``, so that
     the executors' disks hold only that fraction of the tokens at a time.
 
-    A null or empty text is its end id alone. Null ids come first, rows with the same id are ordered
-    by a hash of their text, and repeated rows all count. No rows give a manifest and no shards.
-    A finished folder is never written to again; an unfinished one is.
+    A null or empty text is its end id alone, and broken UTF-8 becomes U+FFFD. Null ids come first,
+    rows with the same id are ordered by a hash of their text, and repeated rows all count. Other
+    columns are ignored. No rows give a manifest and no shards. A finished folder is never written
+    to again; an unfinished one is.
     """
     spark = documents.sparkSession
     if exists(spark, f"{path}/{_MANIFEST}"):
         raise FileExistsError(f"{path} already holds shards")
     id_type = vocabulary.narrowest_type()
-    with session_settings(spark, _SETTINGS), discarding_intermediates(spark):
+    documents = in_session(documents, own_session(spark, _SETTINGS))
+    with discarding_intermediates(spark):
         stretches = _token_stream(documents, vocabulary, id_type)
         stream = materialize(stretches, "token-stream", compression="zstd")
         # One row per partition of the stream.
@@ -185,7 +188,7 @@ def _token_stream(documents: DataFrame, vocabulary: Vocabulary, id_type: str) ->
             )
             done += len(chunk.ids)
 
-    ordered = documents.select("doc_id", F.col("text").cast("string"))
+    ordered = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
     ordered = ordered.orderBy("doc_id", F.xxhash64("text"))
     return ordered.mapInArrow(stretches, "part long, end long, ids binary")
 

@@ -85,6 +85,14 @@ def test_a_common_length_is_ranked_by_many_tasks_with_the_same_result(spark):
         assert_same_rows(packed, usual)
 
 
+def test_broken_utf8_is_replaced(spark):
+    # The byte ff is a corruption made up for the test.
+    documents = spark.sql("SELECT 1L AS doc_id, CAST(X'61ff' AS STRING) AS text")
+    (piece,) = token_pieces(documents, packing_vocabulary(), CAPACITY).collect()
+    (expected,) = plain.token_ids(["a\ufffd"], packing_vocabulary())
+    assert np.frombuffer(piece.ids, "<u4").tolist() == expected
+
+
 def test_no_documents_give_no_sequences(spark):
     pieces = token_pieces(frame(spark, []), packing_vocabulary(), CAPACITY)
     assert assemble(pack(pieces, CAPACITY)).isEmpty()
