@@ -28,7 +28,7 @@ _LANES_PER_SLOT = 4
 _SAMPLE_BYTES = 1 << 30
 _SMALLEST_SAMPLE = 0.001
 # The 64-bit words of the filter behind ``likely_matches``, and how many of its bits a key sets.
-_FILTER_WORDS = 1 << 21
+_FILTER_WORDS = 1 << 20
 _FILTER_BITS = 3
 
 _TICKET = "_ticket"

@@ -70,7 +70,7 @@ ZONES = _schema(
     district=StringType(),
 )
 
-# A survey of the stretch of road that a traffic counter stands for.
+# A measurement of the stretch of road that a traffic counter stands for.
 ROAD_SEGMENTS = _schema(segment_id=LongType(), sensor_id=StringType(), length_km=DoubleType())
 
 # An archive table keeps delivered files as they came, one file per row.

@@ -105,7 +105,7 @@ class _Dice(random.Random):
             **self.timing(),
         )
 
-    def survey(self, segment_id: int) -> dict:
+    def segment(self, segment_id: int) -> dict:
         length = self.mostly([0.07, 0.5, 1.0], [None, NAN, INF, 0.0, -1.0], 0.3)
         return {"segment_id": segment_id, "sensor_id": self.sender(), "length_km": length}
 
@@ -177,5 +177,5 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "weather_files": dice.csv_files(weather[:150], schemas.WEATHER.names),
         "traffic_files": dice.csv_files(traffic[:150], schemas.TRAFFIC.names),
         "zone_files": dice.csv_files(zones, schemas.ZONES.names),
-        "road_segments": [dice.survey(number) for number in range(40)],
+        "road_segments": [dice.segment(number) for number in range(40)],
     }
