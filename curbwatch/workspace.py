@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _log = logging.getLogger(__name__)
-# The folders that ``materialize`` has made inside the innermost ``discarding_intermediates`` block.
+# The intermediate folders made inside the innermost ``discarding_intermediates`` block.
 _intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
@@ -37,6 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/curbwatch-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A ``new_folder`` that an enclosing ``discarding_intermediates`` block will remove."""
+    path = new_folder(spark, label)
+    _intermediates.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, label: str = "step", **options: str) -> DataFrame:
     """Write ``rows`` to the shared folder, with any Parquet ``options``, and read them back.
 
@@ -44,16 +51,15 @@ def materialize(rows: DataFrame, label: str = "step", **options: str) -> DataFra
     gives the optimizer the result's real size, and lets later scans skip columns.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, label)
+    path = intermediate_folder(spark, label)
     _log.info("writing %s", path)
-    _intermediates.get([]).append(path)
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Afterwards, remove the folders that ``materialize`` made during the block, and nothing else.
+    """Afterwards, remove the intermediate folders made during the block, and nothing else.
 
     DataFrames built inside the block can't be used after it. Other threads are not affected, except
     for those that the block starts through ``session.side_by_side``.
