@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch import schemas
-from curbwatch.functions.metrics import UNKNOWN_METRICS, with_reading_metrics
+from curbwatch.functions.metrics import UNKNOWN_METRICS, is_extreme_weather, with_reading_metrics
 from curbwatch.functions.numeric import total
 from curbwatch.operators import alerts, validation
 from curbwatch.operators.joins import (
@@ -179,7 +179,8 @@ def enrich(feeds: ValidFeeds) -> DataFrame:
     A filter on the result's ``sensor_id`` reaches the scans of feeds that are stored as Parquet.
     """
     sites = _sites(feeds, feeds.sensor_days)
-    readings = _in_zones(sites, with_reading_metrics(with_ticket(feeds.weather)))
+    weather = with_reading_metrics(with_ticket(feeds.weather))
+    readings = _in_zones(sites, weather).fillna(UNKNOWN_METRICS)
     return _with_events(readings, with_ticket(feeds.joinable_traffic), sites, feeds.sensor_days)
 
 
@@ -189,25 +190,27 @@ def enriched_alerts(feeds: ValidFeeds) -> DataFrame:
     A pair alerts if its reading or its event does. So an ordinary event matters only on a day with
     an alerting reading, and the other way round; the rest are dropped before the shuffle.
     """
-    by_reading, by_event = map(alerts.raises_any, (alerts.WEATHER_FEED_RULES, alerts.ROAD_RULES))
+    is_extreme, is_road_alert = is_extreme_weather(), alerts.raises_any(alerts.ROAD_RULES)
     figures = [
         *_feed_counts(),
-        F.max("weather_alert").alias("weather_alert"),
-        F.count_if(by_event).alias("road_alerts"),
+        F.count_if(is_extreme).alias("extremes"),
+        F.count_if(is_road_alert).alias("road_alerts"),
     ]
-    days = _per_sensor_day(with_reading_metrics(feeds.weather), feeds.joinable_traffic, figures)
+    days = _per_sensor_day(feeds.weather, feeds.joinable_traffic, figures)
     sites = _sites(feeds, days)
-    is_down = alerts.sensor_down().isNotNull()
-    states = sites.groupBy("sensor_id").agg(F.max_by("status", is_down).alias("status"))
-    days = days.join(states, "sensor_id")
+    is_down = alerts.raises_any([alerts.sensor_down])
+    days = days.join(sites.groupBy("sensor_id").agg(F.bool_or(is_down).alias("down")), "sensor_id")
+    needs_events, needs_readings = days.down | (days.extremes > 0), days.road_alerts > 0
 
-    readings = _in_zones(sites, with_reading_metrics(with_ticket(feeds.weather)))
-    events = with_ticket(feeds.joinable_traffic)
+    def needed(rows: DataFrame, needs_all: Column, alerts_alone: Column) -> DataFrame:
+        return likely_matches(rows, days.where(needs_all).select(SENSOR_DAY), anyway=alerts_alone)
+
+    readings = _in_zones(sites, with_ticket(feeds.weather))
     pairs = _with_events(
-        likely_matches(readings, days.where("road_alerts > 0").select(SENSOR_DAY), by_reading),
-        likely_matches(events, days.where(by_reading).select(SENSOR_DAY), by_event),
+        with_reading_metrics(needed(readings, needs_readings, is_down | is_extreme)),
+        needed(with_ticket(feeds.joinable_traffic), needs_events, is_road_alert),
         sites,
-        days.withColumn("events", F.when(by_reading, days.events).otherwise(days.road_alerts)),
+        days.withColumn("events", F.when(needs_events, days.events).otherwise(days.road_alerts)),
     )
     return alerts.generate_alerts(pairs)
 
@@ -219,8 +222,7 @@ def _in_zones(sites: DataFrame, weather: DataFrame) -> DataFrame:
         F.sum(F.coalesce("readings", F.lit(1))).alias("count"),
         total(active_rows).alias("active_sensor_count_by_zone"),
     )
-    readings = _with_readings(sites, weather).fillna(UNKNOWN_METRICS)
-    return join_back(readings, zone_counts, ["zone_key"])
+    return join_back(_with_readings(sites, weather), zone_counts, ["zone_key"])
 
 
 def _with_events(
