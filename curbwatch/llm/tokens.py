@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from curbwatch.llm.texts import Texts, binary_column, bounds_of, byte_classes
 
 # How much text shares one dictionary of words, and how many of them go into one tokenizer call.
-_DICTIONARY_BYTES = 40 << 20
+_DICTIONARY_BYTES = 20 << 20
 _WORDS_PER_CALL = 256
 # Words and their ids are remembered until they take this much; the common ones come early.
 _MEMORY_BYTES = 64 << 20
@@ -87,6 +87,8 @@ def tokenize(
             doc_ids = batch["doc_id"].slice(done, len(bounds) - 1)
             yield Tokenized(doc_ids, ended, bounds + np.arange(len(bounds)))
             done += len(doc_ids)
+    # The worker may now lie idle beside busy ones for a long time.
+    pa.default_memory_pool().release_unused()
 
 
 class _Encoder:
