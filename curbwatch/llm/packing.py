@@ -137,13 +137,15 @@ def plan_best_fit(histogram: Mapping[int, int], capacity: int) -> list[Run]:
 def _with_rank_in_length(pieces: DataFrame, histogram: Mapping[int, int], name: str) -> DataFrame:
     """Number each length's pieces from 0, a frequent length in several lanes of its hash range.
 
-    There is at most a lane per length and a few per task slot, so their tables are broadcast.
+    A length gets lanes by its share of the pieces or of the tokens, whichever is larger. That makes
+    at most a lane per length and a few per task slot, so their tables are broadcast.
     """
     spark = pieces.sparkSession
     lane, lanes, before = (spare_name(pieces, stem) for stem in ("lane", "width", "before"))
-    per_lane = sum(histogram.values()) // (_LANES_PER_SLOT * task_slots(spark)) + 1
     lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
-    widths = spark.createDataFrame(pa.table({"length": lengths, lanes: -(-counts // per_lane)}))
+    shares = np.maximum(counts / counts.sum(), lengths * counts / (lengths @ counts))
+    needed = np.ceil(shares * _LANES_PER_SLOT * task_slots(spark)).astype(np.int64)
+    widths = spark.createDataFrame(pa.table({"length": lengths, lanes: needed}))
 
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "piece"), 32)
     dealt = pieces.join(F.broadcast(widths), "length").withColumn(
