@@ -2,8 +2,9 @@
 
 A word's embedding is the sum of a few rows of one hashed table: some chosen by the whole word, so
 that a collision disturbs only a part, and some by its first letters, which inflected forms share.
-Filters of several widths slide over the text, and only each one's strongest response counts. So a
-single phrase decides the score however long the text around it is.
+Filters of several widths slide over the text, and only each one's few strongest responses count
+(k-max pooling; Kalchbrenner et al., 2014). So a single phrase can decide the score however long the
+text around it is, while a word that is only sometimes offensive needs others to back it up.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ _TABLE_BITS = 19
 _DIMENSIONS = 8
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
+_MAXIMA = 3
+# Responses this close come from a repeated phrase, which is pooled once.
+_SAME_RESPONSE = 1e-5
 _ROWS_PER_WORD = 2
 _STEM_BYTES = (4, 5, 6, 7)
 # Words convolved at once, which bounds the memory that a very long text takes.
@@ -30,6 +34,8 @@ _BATCH_TEXTS = 32
 _EPOCHS = 12
 _MOST_STEPS = 400
 _LEARNING_RATE = 0.1
+# How many of a text's different words can testify for the table row that they share.
+_MOST_FORMS = 8
 
 
 @dataclass(frozen=True)
@@ -94,11 +100,7 @@ class TextCNN:
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The chance that each text is positive; no filter responds to a text without words."""
-        words = _Hashed.of(texts)
-        pooled = np.zeros((len(texts), len(self.filters)), np.float32)
-        for _, owners, firsts, responses in self._responses(words):
-            strongest = np.maximum.reduceat(responses, firsts, axis=1).T + self.filter_biases
-            pooled[owners] = np.maximum(pooled[owners], strongest)
+        pooled, _ = self._winners(_Hashed.of(texts))
         return self._output(pooled)
 
     @classmethod
@@ -106,11 +108,13 @@ class TextCNN:
         """Max pooling teaches only the words that win it, so they start out ranked by evidence."""
         table = np.zeros((1 << _TABLE_BITS, _DIMENSIONS), np.float32)
         table[:, 0] = evidence
+        # A little noise keeps two forms of one stem from passing for a repeated word.
+        table[:, 1] = random.normal(0, 0.01, len(table))
         mask = _filter_mask()
         filters = random.normal(0, 0.1, mask.shape)
         filters[:, :, 0] += 1 / mask[:, :, 0].sum(axis=1, keepdims=True)
         biases = -random.uniform(0, 1, len(mask)).astype(np.float32)
-        outputs = np.full(len(mask), 1 / len(mask))
+        outputs = np.full((_MAXIMA, len(mask)), 1 / len(mask) / _MAXIMA)
         return cls(table, (filters * mask).astype(np.float32), biases, outputs, -1.0)
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
@@ -129,27 +133,29 @@ class TextCNN:
             yield start, owners[firsts], firsts, kernel @ inputs.reshape(len(owners), -1).T
 
     def _output(self, pooled: np.ndarray) -> np.ndarray:
-        return sigmoid(pooled @ self.output_weights + self.output_bias)
+        return sigmoid(np.tensordot(pooled, self.output_weights) + self.output_bias)
 
     def _winners(self, words: _Hashed) -> tuple[np.ndarray, np.ndarray]:
-        """Per text and filter, the pooled response and the first word of its window."""
-        pooled = np.zeros((len(words.bounds) - 1, len(self.filters)), np.float32)
+        """Per text, maximum and filter, the pooled response and the first word of its window."""
+        pooled = np.zeros((len(words.bounds) - 1, *self.output_weights.shape), np.float32)
         winners = np.zeros(pooled.shape, np.int64)
         for start, owners, firsts, responses in self._responses(words):
-            for text, first, own in zip(owners, firsts, np.split(responses, firsts[1:], axis=1)):
-                best = own.argmax(axis=1)
-                strongest = own[np.arange(len(own)), best] + self.filter_biases
-                wins = strongest > pooled[text]
-                pooled[text, wins] = strongest[wins]
-                winners[text, wins] = start + first + best[wins]
+            responses += self.filter_biases[:, None]
+            strongest, places = _strongest(responses, firsts)
+            places += start
+            # Only a block's first text can have begun in an earlier one.
+            text = owners[0]
+            strongest[:1], picks = _strongest(np.vstack([pooled[text], strongest[0]]).T, firsts[:1])
+            places[0] = np.take_along_axis(np.vstack([winners[text], places[0]]), picks[0], axis=0)
+            pooled[owners], winners[owners] = strongest, places
         return pooled, winners
 
     def _descend(self, words: _Hashed, labels: np.ndarray, rate: float) -> None:
         """One step against the slope of the mean cross-entropy, which only winning windows have."""
         pooled, winners = self._winners(words)
         errors = rate * (self._output(pooled) - labels) / len(labels)
-        by_response = errors[:, None] * self.output_weights * (pooled > 0)
-        self.output_weights -= errors @ pooled
+        by_response = errors[:, None, None] * self.output_weights * (pooled > 0)
+        self.output_weights -= np.tensordot(errors, pooled, 1)
         self.output_bias -= errors.sum()
         if not len(words.owners):
             return
@@ -157,11 +163,29 @@ class TextCNN:
         rows = words.rows[:, positions]
         by_input = (by_response[..., None] * inside)[..., None].astype(np.float32)
         by_embedding = by_input * self.filters
-        self.filters -= (by_input * self._embed(rows)).sum(axis=0) * _filter_mask()
-        self.filter_biases -= by_response.sum(axis=0)
+        self.filters -= (by_input * self._embed(rows)).sum(axis=(0, 1)) * _filter_mask()
+        self.filter_biases -= by_response.sum(axis=(0, 1))
         np.subtract.at(self.table, rows, np.broadcast_to(by_embedding, (*rows.shape, _DIMENSIONS)))
 
 
+def _strongest(responses: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run of columns, maximum and row: the greatest distinct positive values, and where.
+
+    Where there are too few, the rest are zero. ``responses`` are used up.
+    """
+    values = np.zeros((len(firsts), _MAXIMA, len(responses)), np.float32)
+    places = np.zeros(values.shape, np.int64)
+    lengths = np.diff(firsts, append=responses.shape[1])
+    for rank in range(_MAXIMA):
+        best = np.maximum(np.maximum.reduceat(responses, firsts, axis=1), 0)
+        is_best = responses > np.repeat(best * (1 - _SAME_RESPONSE), lengths, axis=1)
+        rows, columns = np.divmod(np.flatnonzero(is_best), responses.shape[1])
+        values[:, rank] = best.T
+        places[np.searchsorted(firsts, columns, "right") - 1, rank, rows] = columns
+        responses[rows, columns] = 0
+    return values, places
+
+
 def _filter_mask() -> np.ndarray:
     """Per filter, word of the widest window and dimension: whether there is a weight."""
     reaches = np.arange(max(_WIDTHS)) < np.repeat(_WIDTHS, _FILTERS_PER_WIDTH)[:, None]
@@ -169,14 +193,19 @@ def _filter_mask() -> np.ndarray:
 
 
 def _evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Per table row, by how much positives surely outweigh their usual share among its texts."""
+    """Per table row, by how much positives surely outweigh their usual share among its uses.
+
+    Each different word of a text is a use, so a stem in many forms is learnt from few texts.
+    """
     counts = np.zeros((2, 1 << _TABLE_BITS))
     for label in (False, True):
         for chunk in Texts.of(texts.filter(labels == label)).chunks():
             words = _Hashed.of(chunk)
-            uses = np.sort(words.owners << _TABLE_BITS | words.rows, axis=None)
-            uses = uses[np.diff(uses, prepend=-1) > 0] & (1 << _TABLE_BITS) - 1
-            counts[int(label)] += np.bincount(uses, minlength=counts.shape[1])
+            uses = words.owners << _TABLE_BITS | words.rows
+            _, forms = np.unique(uses[0] << _TABLE_BITS | words.rows[1], return_index=True)
+            uses, times = np.unique(uses[:, forms], return_counts=True)
+            rows, votes = uses & (1 << _TABLE_BITS) - 1, np.minimum(times, _MOST_FORMS)
+            counts[int(label)] += np.bincount(rows, votes, counts.shape[1])
     # Wilson's lower bound on a share, at three standard deviations.
     positives, total, z = counts[1], counts.sum(axis=0), 3.0
     spread = z * np.sqrt(positives * counts[0] / np.maximum(total, 1) + z * z / 4)

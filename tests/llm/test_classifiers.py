@@ -88,6 +88,36 @@ def test_the_network_learns_a_phrase_whose_words_are_harmless_alone():
     assert all(network.scores(Texts.of(pa.array([text])))[0] > 0.5 for text in across_blocks)
 
 
+def test_a_few_texts_teach_a_stem_in_forms_that_none_of_them_has():
+    dice = random.Random(14)
+    forms = (f"grobnik{number}" for number in range(1000))
+
+    def rude() -> str:
+        return " ".join(f"{prose(dice, 12)} {next(forms)}" for _ in range(5))
+
+    common = [f"{prose(dice, 30)} wazzock {prose(dice, 30)}" for _ in range(30)]
+    texts = [*(rude() for _ in range(3)), *common, *(prose(dice, 65) for _ in range(267))]
+    network = TextCNN.fit(pa.array(texts), np.arange(300) < 33)
+    unseen = [*(rude() for _ in range(50)), *(prose(dice, 65) for _ in range(50))]
+    assert np.array_equal(network.scores(Texts.of(pa.array(unseen))) >= 0.5, np.arange(100) < 50)
+
+
+def test_doubtful_words_count_together_however_far_apart():
+    dice = random.Random(15)
+
+    def text(insults: int, gap: int = 12) -> str:
+        return " ".join(f"{word} {prose(dice, gap)}" for word in dice.sample(INSULTS, insults))
+
+    counts = np.resize([3, 0, 0, 1, 0, 0], 1200)
+    texts = [text(count) or prose(dice, 30) for count in counts]
+    network = TextCNN.fit(pa.array(texts), counts == 3)
+    unseen = [text(1), text(1, gap=20_000), f"{text(1)} " * 9, text(3), text(3, gap=20_000)]
+    scores = network.scores(Texts.of(pa.array(unseen)))
+    assert (scores >= 0.5).tolist() == [False, False, False, True, True]
+    one_by_one = [network.scores(Texts.of(pa.array([one])))[0] for one in unseen]
+    assert scores == pytest.approx(one_by_one, abs=1e-4)
+
+
 def test_toxic_texts_are_found_however_long(spark):
     dice = random.Random(13)
 
