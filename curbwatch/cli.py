@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from curbwatch.config import BatchConfig
 from curbwatch.plans.catalog import Plan, all_plans
 from curbwatch.plans.live import LIVE_JOBS, live_job
 from curbwatch.plans.warehouse import Warehouse
+from curbwatch.streaming.job import RENEW_SECONDS, keep_running
 from curbwatch.workspace import discarding_intermediates
 
 # How a plan's parameter is read from the command line, by its annotation; any other is text.
@@ -61,6 +63,12 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--interval", default="1 minute", help="default: %(default)s")
     pace.add_argument("--once", action="store_true", help="catch up and stop")
     pace.add_argument("--show", action="store_true", help="only print some of the stored rows")
+    stream.add_argument(
+        "--renew-seconds",
+        type=float,
+        default=RENEW_SECONDS,
+        help="how often a running job rereads the registry; default: %(default)s",
+    )
     stream.set_defaults(command=_stream)
 
     commands.add_parser("list", help="name and describe all jobs").set_defaults(command=_list)
@@ -120,13 +128,14 @@ def _run(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     with _session({}) as spark:
-        job = live_job(LIVE_JOBS[options.job], Warehouse(spark, options.data_dir), options.output)
+        city = Warehouse(spark, options.data_dir)
+        set_up = partial(live_job, LIVE_JOBS[options.job], city, options.output)
         if options.once:
-            job.catch_up()
+            set_up().catch_up()
         elif options.show:
-            job.read().show(truncate=40)
+            set_up().read().show(truncate=40)
         else:
-            job.start(options.interval).awaitTermination()
+            keep_running(set_up, options.interval, options.renew_seconds)
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -1,16 +1,22 @@
 """What all streaming jobs share: running, resuming and backfilling."""
 
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curbwatch.functions.clock import HOUR
 from curbwatch.session import session_settings, task_slots
 from curbwatch.streaming.landing import Landing
+from curbwatch.workspace import discarding_intermediates
 
+RENEW_SECONDS = 6 * HOUR
+
+_POLL_SECONDS = 0.2
 # No job holds results back for the watermark, so old state can wait for the next batch with data.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -88,3 +94,45 @@ class StreamJob(ABC):
         # A query keeps the settings that it was started with.
         with session_settings(self.spark, {**_NO_EMPTY_BATCHES, **self.SETTINGS}):
             return writer.trigger(**trigger).start()
+
+
+def keep_running(
+    set_up: Callable[[], StreamJob],
+    interval: str = "1 minute",
+    renew_seconds: float = RENEW_SECONDS,
+    is_wanted: Callable[[], bool] = lambda: True,
+) -> None:
+    """Run a job for as long as it ``is_wanted``, and ``set_up`` it anew every ``renew_seconds``.
+
+    A query keeps the registry and the lanes that it was started with. Resuming from its checkpoint
+    lets it see new sensors and spread those that have turned hot. The micro-batch under way is
+    finished first, so a slow one still gets through. A failure of the query is raised.
+    """
+    while is_wanted():
+        job = set_up()
+        with discarding_intermediates(job.spark):
+            query = job.start(interval)
+            try:
+                due = time.monotonic() + renew_seconds
+                _wait_while(query, lambda: is_wanted() and time.monotonic() < due)
+                _finish_micro_batch(query)
+                if not query.isActive:
+                    query.awaitTermination()
+                    return
+            finally:
+                query.stop()
+
+
+def _finish_micro_batch(query: StreamingQuery) -> None:
+    def last_trigger() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    before = last_trigger()
+    _wait_while(query, lambda: last_trigger() is None)
+    _wait_while(query, lambda: query.status["isTriggerActive"] and last_trigger() == before)
+
+
+def _wait_while(query: StreamingQuery, condition: Callable[[], bool]) -> None:
+    while query.isActive and condition():
+        query.awaitTermination(_POLL_SECONDS)

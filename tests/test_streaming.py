@@ -6,6 +6,7 @@ from itertools import starmap
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import wall_literal
@@ -14,7 +15,7 @@ from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
 from curbwatch.session import own_session
 from curbwatch.streaming.ingest import ingest_receipt
-from curbwatch.streaming.job import StreamJob
+from curbwatch.streaming.job import StreamJob, keep_running
 from curbwatch.streaming.landing import FEED_TABLES
 from tests.made_up import at, event, land, reading, sensor
 from tests.support import assert_matches_sql, assert_same_rows, data_files
@@ -185,3 +186,41 @@ def test_a_sensor_that_floods_a_job_started_on_nothing_is_spread_over_tasks(spar
     by_task = stored.groupBy("day", F.input_file_name()).count()
     shares = by_task.groupBy("day").agg(F.max("count") / F.sum("count")).collect()
     assert max(share for _, share in shares) < 0.2
+
+
+def test_a_job_kept_running_sees_new_sensors_and_spreads_one_that_turns_hot(spark, tmp_path):
+    def sent(day: int, senders: list[str]) -> dict[str, list[dict]]:
+        moments = [(name, at(1, days=day, seconds=n)) for n, name in enumerate(senders)]
+        return {"weather": [*starmap(reading, moments)], "traffic": [*starmap(event, moments)]}
+
+    names = [f"s{number}" for number in range(200)]
+    flood = ["hot"] * 100 + ["new", *names]
+    deliveries = [sent(0, ["hot", *names]), sent(1, flood), sent(2, flood)]
+    registries = [["hot", *names], ["new"], []]
+    session = own_session(spark, {"spark.sql.shuffle.partitions": "16"})
+    town, jobs = Warehouse(session, f"{tmp_path}/town"), []
+
+    def set_up() -> StreamJob:
+        land(town.data_dir, "sensors", [*map(sensor, registries.pop(0))])
+        for feed, rows in deliveries.pop(0).items():
+            land(town.data_dir, FEED_TABLES[feed], rows)
+        jobs.append(live.live_job(live.LIVE_JOBS["weather_traffic_join"], town, f"{tmp_path}/job"))
+        return jobs[-1]
+
+    keep_running(set_up, "1 hour", renew_seconds=0, is_wanted=lambda: bool(deliveries))
+    pairs = jobs[-1].read().groupBy(F.dayofmonth("day")).count()
+    assert_same_rows(pairs, [(4, 201), (5, 100 * 100 + 201), (6, 100 * 100 + 201)])
+    stored = spark.read.parquet(jobs[-1].table_path).where("kind = 'pair' AND day = '2024-03-06'")
+    by_task = [size for _, size in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(by_task) / sum(by_task) < 0.2
+    assert not session.streams.active
+
+
+def test_a_job_kept_running_raises_its_failure(job_named):
+    job = job_named("traffic_alerts")
+    land(job.landing.path, "traffic_events", [event()])
+    # The damage is made up for the test.
+    for path in Path(job.landing.path).rglob("*-*.parquet"):
+        path.write_text("no Parquet at all")
+    with pytest.raises(StreamingQueryException):
+        keep_running(lambda: job, "100 milliseconds")
