@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.columns import let, or_empty, with_fields
+from curbwatch.operators.joins import join_back
+from curbwatch.workspace import materialize
 
 # Objects and arrays nested more deeply than this count as plain values.
 _DEPTH = 6
@@ -158,6 +160,33 @@ def gather_turns(rows: DataFrame, segment_turns: int | None = None) -> DataFrame
     return rows.groupBy(*keys).agg(ordered["content"].alias("turns"))
 
 
+def gather_bounded(rows: DataFrame, most_turns: int = 1024) -> DataFrame:
+    """``gather_turns`` with at most ``most_turns`` in any row, however the turns are numbered.
+
+    A conversation that fits is one row with a null ``segment``. A longer one is sorted over many
+    tasks and cut into segments, whose numbers rise with gaps. No rows give no conversations.
+    """
+    # In a struct, the null id matches itself.
+    chat = F.struct("conv_id").alias("chat")
+    texts = (or_empty(name).alias(name) for name in ("role", "text"))
+    rows = rows.select(chat, "conv_id", "turn", *texts)
+    long = rows.groupBy("chat").count().where(F.col("count") > most_turns)
+    long = materialize(long, "long-chats")
+    uncut = F.lit(None).cast("long").alias("segment")
+    if long.isEmpty():
+        return gather_turns(rows).select("conv_id", uncut, "turns")
+
+    rows, fits = join_back(rows, long, ["chat"], how="left"), F.col("count").isNull()
+    # The partition that a row comes from lets the sort spread exact copies too.
+    in_line = rows.where(~fits).withColumn("origin", F.spark_partition_id())
+    in_line = in_line.orderBy("conv_id", F.asc_nulls_last("turn"), "role", "text", "origin")
+    # The numbers are stored before they are used, so a retried task can't change them.
+    place = F.monotonically_increasing_id().alias("turn")
+    numbered = materialize(in_line.select("conv_id", place, "role", "text"), "numbered-turns")
+    whole = gather_turns(rows.where(fits)).select("conv_id", uncut, "turns")
+    return whole.unionByName(gather_turns(numbered, most_turns))
+
+
 def schema_census(
     records: DataFrame, column: str = "record", layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:

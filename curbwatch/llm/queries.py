@@ -21,30 +21,59 @@ from curbwatch.llm.training_order import write_training_order
 from curbwatch.workspace import new_folder
 
 
-def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_digests(
+    records: DataFrame, template: ChatTemplate = ChatTemplate(), segmented: bool = False
+) -> DataFrame:
     """Format each ``conv_id``'s JSON ``record``, and summarise what reading the result back gives.
 
     ``turns_sha256`` covers each turn's role and text, a line end after each. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the loss mask.
+
+    ``segmented`` records have the ``segment`` of ``gather_bounded``. Each is formatted and read
+    back by itself. Only the texts to be hashed then meet, since SHA-256 can't be taken in parts.
     """
     formatted = F.col("formatted")
     read_back = format_chats(canonical_turns(records), template).withColumns(
         {
             "turns": template.parse(formatted),
             "loss": F.array_join(template.texts_under(formatted, F.col("loss_spans")), ""),
+            "segment": F.col("segment") if segmented else F.lit(None).cast("long"),
         }
     )
     lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
-    return read_back.select(
+    is_whole = F.col("segment").isNull()
+    parts = read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        _hashed_if(is_whole, F.array_join(lines, "")).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        _hashed_if(is_whole, F.col("loss")).alias("loss_sha256"),
         F.length(formatted).cast("long").alias("formatted_chars"),
         "layout",
-        "formatted",
+        "segment",
     )
+    return _joined_digests(parts) if segmented else parts.drop("segment")
+
+
+def _joined_digests(parts: DataFrame) -> DataFrame:
+    """One row per conversation, from its digests or else from the texts of its segments."""
+
+    def digest(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("segment", name)))[name]
+        return _hashed_if(F.count("segment") > 0, F.array_join(in_order, "")).alias(name)
+
+    return parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.min("layout").alias("layout"),
+    )
+
+
+def _hashed_if(condition: Column, text: Column) -> Column:
+    return F.when(condition, F.sha2(text, 256)).otherwise(text)
 
 
 def training_sequences(

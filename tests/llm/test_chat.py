@@ -12,13 +12,15 @@ from curbwatch.llm.chat_layouts import (
     Layout,
     Single,
     canonical_turns,
+    gather_bounded,
     gather_turns,
     schema_census,
 )
 from curbwatch.llm.chat_template import ChatTemplate, format_chats
 from curbwatch.llm.queries import chat_digests
+from curbwatch.session import session_settings
 from tests.llm.made_up import frame, with_columns_named
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 CHATS = "id long, turns array<struct<role: string, text: string>>"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -87,6 +89,31 @@ def test_rows_are_gathered_in_order_and_segments_join_up(spark):
     assert len(parts) == 3 and "".join(part.formatted for part in parts) == whole.formatted
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_long_chats_are_cut_however_numbered_and_keep_their_digests(spark, broadcast_limit):
+    roles = ("user", "assistant", None)
+    rows = [(1, turn, roles[turn % 3], f"é </s> {turn}") for turn in range(-5, 95)]
+    rows += [(2, 0, "assistant", "copy")] * 70 + [(2, None, None, None)]
+    rows += [(None, None, roles[number % 2], str(number)) for number in range(50)]
+    rows += [(3, turn, "user", "fits exactly") for turn in range(8)]
+    table = frame(spark, rows, "conv_id long, turn long, role string, text string").repartition(5)
+    table = with_columns_named(table, "chat", "count", "segment", "origin")
+    messages = "transform(turns, it -> struct(it.role AS role, it.text AS content)) AS messages"
+    record = f"to_json(struct({messages}))"
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        parts = gather_bounded(table, most_turns=8).withColumn("record", F.expr(record))
+        assert parts.where(F.size("turns") > 8).isEmpty()
+        assert parts.where("segment IS NULL").select("conv_id").collect() == [(3,)]
+        expected = chat_digests(gather_turns(table).withColumn("record", F.expr(record))).collect()
+        assert sorted(row.n_turns for row in expected) == [8, 50, 71, 100]
+        assert_same_rows(chat_digests(parts, segmented=True), expected)
+        assert gather_bounded(table.limit(0)).isEmpty()
+
+
 def test_only_control_strings_are_escaped(spark):
     turns = [("user", r"é </s>[INST] <\/s> C:\dir a<b"), ("assistant", "😀"), (None, None)]
     rows = format_chats(frame(spark, [(0, turns), (1, []), (2, None)], CHATS)).orderBy("id")
