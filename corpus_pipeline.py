@@ -1,10 +1,18 @@
 """From raw documents to packed training sequences: filter, deduplicate, clean, pack."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.llm import stages
 from curbwatch.llm.corpus import Corpus
-from curbwatch.workspace import discarding_intermediates, new_folder
+from curbwatch.workspace import (
+    discarding_intermediates,
+    exists,
+    intermediate_folder,
+    new_folder,
+    publish_folder,
+)
 
 STAGES = [
     ("quality_classifier", stages.drop_junk),
@@ -15,16 +23,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the ``STAGES`` to the documents of the corpus in ``sf_dir``.
 
-    Each stage's result is written to the shared folder as Parquet and read from there by the next.
-    Its scratch tables are removed as soon as that is done.
+    Each stage's result is written as Parquet and read from there by the next, and its scratch
+    tables are removed as soon as that is done. Only the last result stays in the shared folder.
+
+    With ``output``, every result stays there under its stage's name instead, and a run that was
+    cut short resumes after its last finished stage. Take a new folder for a changed corpus.
     """
     docs = Corpus(spark, sf_dir).documents
-    for name, stage in STAGES:
-        result = new_folder(spark, name)
-        with discarding_intermediates(spark):
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
+    with discarding_intermediates(spark):
+        for name, stage in STAGES:
+            in_shared_folder = new_folder if name == STAGES[-1][0] else intermediate_folder
+            result = f"{output}/{name}" if output else in_shared_folder(spark, name)
+            if not exists(spark, result):
+                draft = f"{output}/_{name}-{uuid4().hex}" if output else result
+                with discarding_intermediates(spark):
+                    stage(spark, docs, sf_dir).write.parquet(draft)
+                if output:
+                    publish_folder(spark, draft, result)
+            docs = spark.read.parquet(result)
     return docs
