@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from curbwatch.llm.corpus import Corpus
-from curbwatch.workspace import materialize
+from curbwatch.workspace import matching_names, materialize, new_folder
 from tests.llm.made_up import prose, with_columns_named, write_corpus
 
 DICE = random.Random(14)
@@ -72,3 +72,34 @@ def test_all_that_is_left_is_packed(results):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
+
+
+def test_only_the_last_result_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    idle = [(name, lambda spark, docs, data_dir: docs) for name in "abc"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", idle)
+    data_dir = write_corpus(spark, tmp_path / "corpus", documents=[(1, "text")])
+    everything = new_folder(spark, "any").rpartition("/")[0] + "/*"
+    before = set(matching_names(spark, everything))
+    assert corpus_pipeline.run(spark, data_dir).count() == 1
+    assert [name[:2] for name in set(matching_names(spark, everything)) - before] == ["c-"]
+
+
+def test_a_run_that_was_cut_short_resumes_after_its_last_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name: str, text: str) -> tuple:
+        def edit(spark, docs: DataFrame, data_dir: str) -> DataFrame:
+            started.append(name)
+            return docs.selectExpr(f"{text} AS text")
+
+        return name, edit
+
+    data_dir = write_corpus(spark, tmp_path / "corpus", documents=[(1, "text")])
+    first, output = stage("first", "upper(text)"), str(tmp_path / "output")
+    failing = stage("last", "string(raise_error(text))")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="TEXT"):
+        corpus_pipeline.run(spark, data_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("last", "text || '!'")])
+    assert corpus_pipeline.run(spark, data_dir, output).collect() == [("TEXT!",)]
+    assert started == ["first", "last", "last"]
