@@ -17,7 +17,7 @@ from curbwatch.llm.columns import or_empty, spare_name
 from curbwatch.llm.hamming import spanning_links
 from curbwatch.llm.texts import WHITESPACE, Texts, byte_classes, owners_of, windows
 from curbwatch.operators.components import connected_components
-from curbwatch.operators.joins import join_back
+from curbwatch.operators.joins import join_back, likely_matches
 from curbwatch.workspace import materialize
 
 _SEED = 42
@@ -74,7 +74,9 @@ def drop_near_duplicates(
     kept = named.join(keepers.where(F.col("count") == 1).hint("shuffle_hash"), name, "semi")
     repeated = keepers.where(F.col("count") > 1)
     if not repeated.isEmpty():
-        kept = kept.unionByName(named.dropDuplicates([name]).join(repeated, name, "semi"))
+        whole = named.select(name, F.struct("*").alias("row"))
+        once = likely_matches(whole, repeated.select(name), F.lit(False)).dropDuplicates([name])
+        kept = kept.unionByName(once.join(repeated, name, "semi").select("row.*"))
     return kept.drop(name)
 
 

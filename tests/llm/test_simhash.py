@@ -6,6 +6,7 @@ import pytest
 
 from curbwatch.llm.hamming import region_masks, spanning_links
 from curbwatch.llm.simhash import drop_near_duplicates, near_duplicates
+from curbwatch.session import session_settings
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, frame, prose, with_columns_named
 from tests.support import assert_same_rows
@@ -53,13 +54,15 @@ def test_components_equal_brute_force(spark):
     assert_same_rows(found, [*expected, expected[9], (None, *expected[9][1:])])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_exactly_one_row_of_each_group_stays(spark, broadcast_limit):
     long = prose(random.Random(9), 3000)
     kept = [(1, long + " more"), (4, "repeated"), (4, "same id"), (None, "no id"), (6, None)]
     dropped = [(2, long), (None, long), (4, "repeated"), (None, "no id"), (7, " ")]
-    documents = with_columns_named(frame(spark, dropped + kept), "count", "_identity")
-    expected = [(*row, "count", "_identity") for row in kept]
-    assert_same_rows(drop_near_duplicates(documents), expected)
+    clashing = ("count", "_identity", "row", "_word", "a.b")
+    documents = with_columns_named(frame(spark, dropped + kept), *clashing)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(drop_near_duplicates(documents), [(*row, *clashing) for row in kept])
 
 
 def test_no_documents(spark):
