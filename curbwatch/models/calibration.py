@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.numeric import ratio_of_sums
 from curbwatch.operators.joins import join_back
 from curbwatch.session import cached, task_slots
-from curbwatch.workspace import materialize
+from curbwatch.workspace import discarding_intermediates, intermediate_folder, materialize
 
 _ZONE_HOUR = ["zone_id", "epoch_hour"]
 
@@ -26,10 +26,15 @@ _ZONE_HOUR = ["zone_id", "epoch_hour"]
 def sensor_biases(
     readings: DataFrame, sensor_zones: DataFrame, tolerance: float = 0.01, max_steps: int = 1000
 ) -> DataFrame:
-    """Each sensor's ``bias`` in degrees, provably within ``tolerance`` of the exact minimum."""
+    """Each sensor's ``bias`` in degrees, provably within ``tolerance`` of the exact minimum.
+
+    Each step's state is stored, so that a lost executor costs one step, and removed at the end.
+    """
+    spark = readings.sparkSession
+    result = intermediate_folder(spark, "biases")
     # Centring the biases afterwards can double their error.
     is_solved = F.col("error_bound") <= tolerance / 2
-    with cached(_sensor_hours(readings, sensor_zones)) as cells:
+    with discarding_intermediates(spark), cached(_sensor_hours(readings, sensor_zones)) as cells:
         states = [materialize(_starting_levels(cells), "levels")]
         while not (unsolved := states[-1].where(~is_solved)).isEmpty():
             if len(states) > max_steps:
@@ -37,7 +42,8 @@ def sensor_biases(
             states.append(materialize(_step(cells, unsolved), "levels"))
         solved = reduce(DataFrame.unionByName, states).where(is_solved)
         biases = _best_biases(cells, solved.select(*_ZONE_HOUR, "count", "level"))
-        return _centred(materialize(biases, "biases"))
+        biases.write.parquet(result)
+    return _centred(spark.read.schema(biases.schema).parquet(result))
 
 
 def _sensor_hours(readings: DataFrame, sensor_zones: DataFrame) -> DataFrame:

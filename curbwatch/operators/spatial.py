@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions import geo
 from curbwatch.operators.components import connected_components
 from curbwatch.operators.joins import join_back, lookup
-from curbwatch.workspace import materialize
+from curbwatch.workspace import discarding_intermediates, materialize
 
 _AXES = ("x", "y", "z")
 # Each cell splits this many times along each axis. A power of two keeps the grids exactly nested.
@@ -168,8 +168,17 @@ def greedy_cover(points: DataFrame, weight: str, radius_m: int, count: int) -> D
     ``points`` and the ``weight`` that it newly reaches.
 
     Every point's gain is summed once, from cells rather than pairs. After each choice only the
-    points around it subtract what it took. Only the chosen rows are collected.
+    points around it subtract what it took. Only the chosen rows are collected, and no scratch
+    table is left behind.
     """
+    spark = points.sparkSession
+    with discarding_intermediates(spark):
+        chosen = _greedy_choices(points, weight, radius_m, count)
+    rows = [{"position": turn, **row.asDict()} for turn, row in enumerate(chosen, start=1)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _CHOICES))
+
+
+def _greedy_choices(points: DataFrame, weight: str, radius_m: int, count: int) -> list[Row]:
     spots = points.groupBy("latitude", "longitude").agg(
         F.min("sensor_id").alias("sensor_id"),
         F.count("*").alias("points"),
@@ -193,8 +202,7 @@ def greedy_cover(points: DataFrame, weight: str, radius_m: int, count: int) -> D
         taken, spots = spots.where(distance < reach_m), spots.where(distance >= reach_m)
         lost = _sums_within(gains.where(distance <= 2 * reach_m + 1), taken, radius_m)
         changes = gains.union(lost.withColumns({name: -lost[name] for name in _COVER_SUMS}))
-    rows = [{"position": turn, **row.asDict()} for turn, row in enumerate(chosen, start=1)]
-    return points.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _CHOICES))
+    return chosen
 
 
 def _tiled(points: DataFrame, radius_m: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.plans.warehouse import over_views
 from curbwatch.sources.tables import TABLE_SCHEMAS, table_path
+from curbwatch.workspace import matching_names, new_folder
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 _QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -72,6 +73,11 @@ def data_files(folder: Path | str) -> dict[str, int]:
     }
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of what this application has in the shared folder."""
+    return set(matching_names(spark, new_folder(spark, "any").rpartition("/")[0] + "/*"))
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of ``rows`` that the busiest task of their last stage produces."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

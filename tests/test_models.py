@@ -15,7 +15,7 @@ from curbwatch.plans.warehouse import LAST_WEEK_START, PERIOD_START, over_views
 from curbwatch.schemas import DENSITIES
 from tests.made_up import at, event, reading, sensor, stamp
 from tests.messy_city import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, sql_frame, to_frame
+from tests.support import assert_matches_sql, assert_same_rows, scratch_tables, sql_frame, to_frame
 
 CUTOFF = f"TIMESTAMP '{LAST_WEEK_START}'"
 ZONED_READINGS = "FROM readings JOIN sensor_zones USING (sensor_id)"
@@ -35,7 +35,9 @@ def with_other_future(tables: dict, table: str, **changes: object) -> dict:
 
 
 def test_biases_minimise_the_penalised_errors(spark, messy_dir):
+    before = scratch_tables(spark)
     found = to_frame(estimates.sensor_bias_calibration(spark, messy_dir)).set_index("sensor_id")
+    assert not any(name.startswith("levels-") for name in scratch_tables(spark) - before)
     readings = sql_frame(ZONED_READINGS, messy_dir)
     assert found.readings.to_dict() == readings.sensor_id.value_counts().to_dict()
     for _, rows in readings.groupby("zone_id"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.operators import spatial
 from curbwatch.operators.components import connected_components
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_tables
 
 SCHEMA = "sensor_id string, latitude double, longitude double, weight long"
 RADIUS_M = 300
@@ -101,4 +101,6 @@ def test_greedy_cover(spark, places, radius_m, count):
         expected.append((len(expected) + 1, *best[:3], len(reach[best]), gains[best]))
         left = [place for place in left if place not in reach[best]]
     points = spark.createDataFrame(places, SCHEMA)
+    before = scratch_tables(spark)
     assert_same_rows(spatial.greedy_cover(points, "weight", radius_m, count), expected)
+    assert scratch_tables(spark) == before
