@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from curbwatch.llm.corpus import Corpus
-from curbwatch.workspace import matching_names, materialize, new_folder
+from curbwatch.workspace import materialize
 from tests.llm.made_up import prose, with_columns_named, write_corpus
+from tests.support import scratch_tables
 
 DICE = random.Random(14)
 PASSAGE = prose(DICE, 25)
@@ -78,10 +79,9 @@ def test_only_the_last_result_stays_in_the_shared_folder(spark, tmp_path, monkey
     idle = [(name, lambda spark, docs, data_dir: docs) for name in "abc"]
     monkeypatch.setattr(corpus_pipeline, "STAGES", idle)
     data_dir = write_corpus(spark, tmp_path / "corpus", documents=[(1, "text")])
-    everything = new_folder(spark, "any").rpartition("/")[0] + "/*"
-    before = set(matching_names(spark, everything))
+    before = scratch_tables(spark)
     assert corpus_pipeline.run(spark, data_dir).count() == 1
-    assert [name[:2] for name in set(matching_names(spark, everything)) - before] == ["c-"]
+    assert [name[:2] for name in scratch_tables(spark) - before] == ["c-"]
 
 
 def test_a_run_that_was_cut_short_resumes_after_its_last_stage(spark, tmp_path, monkeypatch):
