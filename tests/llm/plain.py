@@ -93,9 +93,9 @@ def contamination(texts: list[str | None], items: list[tuple], window: int = 10)
     return [findings(words_in(text)) for text in texts]
 
 
-def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in SECRETS
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -94,7 +94,7 @@ def test_secret_findings(spark, medium_dir, texts):
             *(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")),
             sha256([":".join(map(str, span)) for span in spans]),
         )
-        for doc_id, spans in enumerate(map(plain.secret_spans, texts))
+        for doc_id, spans in enumerate(plain.secret_spans(text, whole=True) for text in texts)
     ]
     found = queries.secret_findings(spark, medium_dir)
     assert_same_rows(found.select(found.columns[:5]), expected)

@@ -1,9 +1,11 @@
 """Secret scans against Python's regular expressions. Every credential is made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
 
+from curbwatch.llm.queries import secret_findings
 from curbwatch.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, frame, with_columns_named
@@ -67,3 +69,22 @@ def test_masks_replace_values_only(spark):
     expected = [("a", masked, masked) for _, masked in cases]
     assert_same_rows(redact_secrets(documents, OWNERSHIP), expected)
     assert redact_secrets(documents.limit(0), OWNERSHIP).isEmpty()
+
+
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    cases = [
+        (f'é😀 Token = "{"0a1b2c" * 4}"', (1, 0, 1), "assign:3:36,hex:12:36"),
+        (f"{'0' * 24}api_key:abcdef", (1, 0, 1), "hex:0:25,assign:24:38"),
+        (f"secret=AKIA{'Q' * 16}\npasswd=short", (1, 1, 0), "assign:0:27,access:7:27"),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(doc_id, None, text) for doc_id, (text, _, _) in enumerate(cases)]
+    documents = frame(spark, rows, "doc_id long, source string, text string")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(
+        secret_findings(spark, str(tmp_path)).drop("n_live", "n_example"),
+        [
+            (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+            for doc_id, (_, counts, spans) in enumerate(cases)
+        ],
+    )
