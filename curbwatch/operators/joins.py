@@ -74,13 +74,13 @@ def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
 
 
-def _hot_keys(counts: DataFrame, work: Column) -> DataFrame:
+def _hot_keys(counts: DataFrame, work: Column, lanes_per_slot: int = _LANES_PER_SLOT) -> DataFrame:
     """The rows of ``counts`` with more than one lane's ``work``, and the ``width`` they need.
 
     Each of these holds more than one part in ``lanes`` of all work. So there are fewer than
     ``lanes`` of them whatever the data's size, and they are safe to broadcast.
     """
-    lanes = _LANES_PER_SLOT * task_slots(counts.sparkSession)
+    lanes = lanes_per_slot * task_slots(counts.sparkSession)
     all_work, most = (value or 0 for value in counts.agg(F.sum(work), F.max(work)).first())
     per_lane = max(all_work / lanes, 1)
     hot = counts.where(work > per_lane).withColumn("width", F.ceil(work / per_lane).cast("int"))
@@ -187,7 +187,13 @@ def _broadcast_or_salt(
     return joined.drop(lanes.column, lanes.width_column)
 
 
-def pair_grids(counts: DataFrame, keys: Sequence[str], left: Column, right: Column) -> DataFrame:
+def pair_grids(
+    counts: DataFrame,
+    keys: Sequence[str],
+    left: Column,
+    right: Column,
+    lanes_per_slot: int = _LANES_PER_SLOT,
+) -> DataFrame:
     """For the keys that make many pairs, the ``left_width`` and ``right_width`` of a grid of lanes.
 
     ``counts`` has one row per key, with ``left`` and ``right`` rows on the two sides. A grid has
@@ -197,7 +203,7 @@ def pair_grids(counts: DataFrame, keys: Sequence[str], left: Column, right: Colu
     cells = F.col("width")
     left_width = F.greatest(F.least(F.floor(F.sqrt(cells * left / right)), cells), F.lit(1))
     right_width = F.least(F.ceil(cells / left_width), F.floor(right))
-    return _hot_keys(counts, left * right).select(
+    return _hot_keys(counts, left * right, lanes_per_slot).select(
         *keys,
         left_width.cast("int").alias("left_width"),
         right_width.cast("int").alias("right_width"),

@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -18,6 +18,13 @@ _stacked_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 _settings_lock = threading.Lock()
 
 _OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+# What a small task reads at most. In a sort or a hash table, rows take over ten times these bytes.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+}
+_INPUT_BYTES_PER_PARTITION = 4 << 20
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -95,6 +102,31 @@ def _restore(spark: SparkSession, name: str, value: str | None) -> None:
         spark.conf.set(name, value)
 
 
+def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+    """Settings under which larger files behind ``rows`` make more tasks instead of larger ones.
+
+    This is for work that holds most of a task's rows in memory, such as sorting them or grouping
+    them by a nearly unique key. Settings of the session that are already finer stay as they are.
+    """
+    spark = rows.sparkSession
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    settings = {
+        name: min(as_bytes(spark.conf.get(name)), most) for name, most in _SMALL_TASK_BYTES.items()
+    }
+    needed = _file_bytes(rows) // _INPUT_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or shuffle_partitions(spark)):
+        settings |= dict.fromkeys([_INITIAL_PARTITIONS, "spark.sql.shuffle.partitions"], needed)
+    return session_settings(spark, {name: str(value) for name, value in settings.items()})
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The known size of the sources of ``rows``. Unlike an estimate, no join inflates it."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk inside the block; lost blocks are recomputed."""

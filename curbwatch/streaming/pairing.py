@@ -1,150 +1,139 @@
 """The enrichment's pairing of weather and traffic by sensor and day, over two live feeds."""
 
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
-from functools import partial, reduce
+import uuid
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from curbwatch.functions.clock import wall_literal
 from curbwatch.operators import joins
-from curbwatch.operators.feeds import both_feeds, newest_arrival
 from curbwatch.operators.registry import registered_ids
 from curbwatch.operators.validation import usable_events, usable_readings
-from curbwatch.sinks.table import StoredTable
-from curbwatch.streaming.job import STATE_ON_DISK, StreamJob
+from curbwatch.session import for_few_folders, small_tasks
+from curbwatch.sinks.folders import FolderSet
+from curbwatch.streaming.job import StreamJob
 from curbwatch.streaming.lateness import Lateness
-from curbwatch.streaming.outputs import append_files
-from curbwatch.workspace import exists, materialize
-
-# Earlier than any day that has a grid of its own.
-_EVER = date(1970, 1, 1)
+from curbwatch.workspace import (
+    discarding_intermediates,
+    ensure_folder,
+    matching_names,
+    materialize,
+    publish_folder,
+)
+
+_SENSOR_DAY = ["sensor_id", "day"]
+_READING_COLUMNS = ("reading_id", "event_ts", "temperature")
+_EVENT_COLUMNS = ("event_id", "traffic_event_ts", "vehicle_count", "avg_speed")
+_COMPRESSION = "zstd"
+# One flood can be most of a micro-batch, and it takes many lanes to hash evenly over the tasks.
+_LANES_PER_SLOT = 16
+# Stands in for the last day of a micro-batch without accepted rows.
+_NO_DAY = date(1970, 1, 1)
 
 
 @dataclass
 class WeatherTrafficPairs(StreamJob):
     """Each reading of a registered sensor with each of its events that day, or with nulls if none.
 
-    A streaming left join would withhold a lone reading until the watermark has passed its day, two
-    days later. Here an inner join appends the pairs to ``kind=pair``, every reading goes to
-    ``kind=reading`` at once, and every event leaves its sensor and day in ``kind=event``. ``read``
+    A micro-batch stores its rows in ``kind=reading`` and ``kind=event``, and in ``kind=pair`` the
+    pairs that they make with each other and with the stored rows of their days. So the table is
+    the join's state; a state store would hold every row again, at several times the size. ``read``
     shows a reading alone for as long as its day has no event.
 
-    A sensor's day is spread over a grid of lanes: readings are dealt along one side and events
-    along the other. A sensor without history could be a flood, so it gets the ``default_grid``.
-    Each start sizes grids by what the sensors sent lately, for the days that haven't begun.
+    The three folders appear at once, as ``until=<last day>/batch=<number>``. A repeated micro-batch
+    finds its folder and is skipped, and none opens the folders that end before its first day.
     """
 
     sensors: DataFrame
     lateness: Lateness = Lateness()
-    default_grid: tuple[int, int] = (5, 12)
 
-    SETTINGS = STATE_ON_DISK
     SCHEMA = """
         sensor_id string, day date, reading_id string, event_ts timestamp_ntz, temperature double,
         event_id string, traffic_event_ts timestamp_ntz, vehicle_count int, avg_speed double,
         kind string
     """
-    _GRIDS = "sensor_id string, grids array<struct<since: date, weather: int, traffic: int>>"
 
     def writer(self) -> DataStreamWriter:
-        senders = registered_ids(self.sensors).join(self._renewed_grids(), "sensor_id", "left")
-        senders = materialize(senders, "senders")
-        default = _grid(_EVER, *map(F.lit, self.default_grid))
-        in_force = F.array_max(F.filter("grids", lambda grid: grid["since"] <= F.col("day")))
-
-        def accepted(feed: str, rows: DataFrame, *columns: Column | str) -> DataFrame:
-            rows, like = self.lateness.watermarked(rows), self.landing.landed(feed)
-            return joins.lookup(rows, senders, ["sensor_id"], like=like).select(
-                "sensor_id",
-                "day",
-                F.window("instant", "1 day").alias("window"),
-                F.coalesce(in_force, default).alias("grid"),
-                *columns,
-            )
+        senders = materialize(registered_ids(self.sensors), "senders")
+
+        def accepted(feed: str, rows: DataFrame, kind: str, columns: tuple[str, ...]) -> DataFrame:
+            rows, like = rows.where(self.lateness.accepts()), self.landing.landed(feed)
+            registered = joins.lookup(rows, senders, ["sensor_id"], like=like)
+            return registered.select(*_SENSOR_DAY, *columns, F.lit(kind).alias("kind"))
 
         weather, traffic = map(self.landing.stream, self.FEEDS)
-        sent_at = F.col("event_ts").alias("traffic_event_ts")
-        readings = accepted(
-            "weather", usable_readings(weather), "reading_id", "event_ts", "temperature"
-        )
-        events = accepted(
-            "traffic", usable_events(traffic), "event_id", sent_at, "vehicle_count", "avg_speed"
-        )
-        pairs = _in_lanes(readings, "weather", "traffic", "reading_id").join(
-            _in_lanes(events, "traffic", "weather", "event_id").drop("day"),
-            ["sensor_id", "window", "weather", "traffic"],
-        )
-        kinds = {"pair": pairs, "reading": readings, "event": events.select("sensor_id", "day")}
-        rows = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            (some.withColumn("kind", F.lit(kind)) for kind, some in kinds.items()),
-        )
-        return append_files(rows.drop("window", "grid", *self.FEEDS), self.table_path, "kind")
+        traffic = usable_events(traffic).withColumn("traffic_event_ts", F.col("event_ts"))
+        readings = accepted("weather", usable_readings(weather), "reading", _READING_COLUMNS)
+        events = accepted("traffic", traffic, "event", _EVENT_COLUMNS)
+        rows = readings.unionByName(events, allowMissingColumns=True)
+        return rows.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         """All pairs, and the readings that have no event so far."""
-        stored = self.spark.read.schema(self.SCHEMA).parquet(self.table_path)
-        pairs, readings = (stored.where(F.col("kind") == kind) for kind in ("pair", "reading"))
-        sensor_day = ["sensor_id", "day"]
+        stored = self._stored()
+        pairs, readings = (stored.where(_is(kind)) for kind in ("pair", "reading"))
         days_without_events = (
-            stored.where(F.col("kind") != "pair")
-            .groupBy(*sensor_day)
-            .agg(F.count("*").alias("count"), F.bool_or(F.col("kind") == "event").alias("paired"))
+            stored.where(~_is("pair"))
+            .groupBy(*_SENSOR_DAY)
+            .agg(F.count("*").alias("count"), F.bool_or(_is("event")).alias("paired"))
             .where(~F.col("paired"))
         )
-        alone = joins.join_back(readings, days_without_events, sensor_day)
+        with small_tasks(stored):
+            alone = joins.join_back(readings, days_without_events, _SENSOR_DAY)
         return pairs.unionByName(alone.select(*pairs.columns)).drop("kind")
 
-    def _renewed_grids(self) -> DataFrame:
-        """Each known sensor's ``grids``, with the day ``since`` which each holds.
-
-        Lanes are part of the state's keys. So once the job has run, a new grid holds only from the
-        first day on which no landed row can fall.
-        """
-        table = StoredTable(self.spark, f"{self.path}/grids", self._GRIDS)
-        landed = both_feeds(*map(self.landing.landed, self.FEEDS))
-        newest = newest_arrival(landed)
-        if newest is not None:
-            table.commit(lambda: self._with_new_grids(table.read(), landed, newest))
-        return table.read()
-
-    def _with_new_grids(self, known: DataFrame, landed: DataFrame, newest: datetime) -> DataFrame:
-        since = _EVER
-        if exists(self.spark, self.checkpoint_path):
-            since = (newest + timedelta(days=1, seconds=self.lateness.early_seconds)).date()
-        lately = wall_literal(newest - timedelta(seconds=self.lateness.late_seconds))
-        sent = materialize(
-            landed.where(F.col("received_at") >= lately)
-            .dropna(subset="sensor_id")
-            .groupBy("sensor_id")
-            .agg(*(F.count_if(F.col("feed") == feed).alias(feed) for feed in self.FEEDS)),
-            "sent",
-        )
-        hot = joins.pair_grids(sent, ["sensor_id"], *map(F.col, self.FEEDS))
-        widths = (F.coalesce(f"{side}_width", F.lit(1)) for side in ("left", "right"))
-        sized = sent.join(hot, "sensor_id", "left").withColumn("new", _grid(since, *widths))
-
-        begun = F.filter("grids", lambda grid: grid["since"] < since)
-        new, last = F.col("new"), F.array_max(begun)
-        grids = (
-            F.when(new.isNull(), F.col("grids"))
-            .when(last.isNull(), F.array(new))
-            .when(last.dropFields("since") == new.dropFields("since"), begun)
-            .otherwise(F.array_append(begun, new))
-        )
-        return known.join(sized, "sensor_id", "full").withColumn("grids", grids)
-
-
-def _grid(since: date, weather: Column, traffic: Column) -> Column:
-    return F.struct(F.lit(since).alias("since"), weather.alias("weather"), traffic.alias("traffic"))
-
-
-def _in_lanes(rows: DataFrame, own: str, other: str, row_id: str) -> DataFrame:
-    """Deal a feed's rows over its ``own`` side of their grid, and copy them along the ``other``."""
-    ticket = F.spark_partition_id().cast("long") + F.hash(row_id)
-    dealt = rows.withColumn(own, F.pmod(ticket, F.col("grid")[own]).cast("int"))
-    lanes = F.sequence(F.lit(0), F.col("grid")[other] - 1)
-    return dealt.withColumn(other, F.explode(lanes)).drop("grid")
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.spark
+        if matching_names(spark, f"{self.table_path}/until=*/batch={batch_id}"):
+            return
+        draft = f"{self.path}/drafts/{uuid.uuid4().hex}"
+        for_few_folders(batch).write.parquet(draft, partitionBy="kind", compression=_COMPRESSION)
+        new = spark.read.schema(self.SCHEMA).parquet(draft)
+        first, last = new.agg(F.min("day"), F.max("day")).first()
+        if first:
+            with discarding_intermediates(spark):
+                pairs = _new_pairs(new, self._stored_rows(first, last))
+                pairs.write.parquet(f"{draft}/kind=pair", compression=_COMPRESSION)
+        folder = ensure_folder(spark, f"{self.table_path}/until={last or _NO_DAY}")
+        publish_folder(spark, draft, f"{folder}/batch={batch_id}")
+
+    def _stored_rows(self, first: date, last: date) -> DataFrame:
+        """The readings and events of these days that earlier micro-batches brought."""
+        names = matching_names(self.spark, f"{self.table_path}/until=*")
+        ends = (date.fromisoformat(name.removeprefix("until=")) for name in names)
+        stored = self._stored(only=[end for end in ends if end >= first])
+        return stored.where(~_is("pair") & F.col("day").between(first, last))
+
+    def _stored(self, only: list[date] | None = None) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.SCHEMA}, until date")
+        return FolderSet(self.spark, self.table_path, schema, ["until"]).read(only).drop("until")
+
+
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind
+
+
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs with at least one ``new`` row; a sensor's day with many is spread over lanes."""
+    # Every event meets the new readings, and only a new one meets the earlier readings too.
+    meets_new = F.when(_is("event"), F.lit([True, False])).otherwise(F.lit([True]))
+    rows = new.withColumn("new_reading", F.explode(meets_new)).unionByName(
+        earlier.withColumn("new_reading", _is("event"))
+    )
+    keys, readings, events = [*_SENSOR_DAY, "new_reading"], F.col("reading"), F.col("event")
+    sizes = (F.count_if(_is(kind)).alias(kind) for kind in ("reading", "event"))
+    with small_tasks(rows):
+        counts = materialize(rows.groupBy(*keys).agg(*sizes).where(readings * events > 0), "pairs")
+    rows = joins.likely_matches(rows, counts.select(keys), anyway=F.lit(False))
+    placement = joins.Placement.from_counts(counts, F.lit(0), readings * events)
+    return joins.many_to_many_join(
+        rows.where(_is("reading")).select(*keys, *_READING_COLUMNS),
+        rows.where(_is("event")).select(*keys, *_EVENT_COLUMNS),
+        keys,
+        joins.pair_grids(counts, keys, readings, events, _LANES_PER_SLOT),
+        row_ids=("reading_id", "event_id"),
+        placement=replace(placement, width=placement.tasks),
+    ).drop("new_reading")

@@ -224,3 +224,19 @@ def test_a_job_kept_running_raises_its_failure(job_named):
         path.write_text("no Parquet at all")
     with pytest.raises(StreamingQueryException):
         keep_running(lambda: job, "100 milliseconds")
+
+
+def test_pairing_keeps_no_state_store_and_opens_no_finished_day(job_named):
+    job = job_named("weather_traffic_join")
+    assert deliver(job, weather=[reading("unregistered")]).isEmpty()
+    deliver(job, weather=[reading("a")], traffic=[event("a")])
+    assert not Path(job.checkpoint_path, "state").exists()
+    finished = {path: path.read_bytes() for path in Path(job.table_path).rglob("part-*")}
+    for path in finished:
+        path.write_text("deliberately corrupted for the test")
+    land(job.landing.path, "weather_readings", [reading("a", at(days=5))])
+    land(job.landing.path, "traffic_events", [event("a", at(days=5))] * 2)
+    job.catch_up()
+    for path, content in finished.items():
+        path.write_bytes(content)
+    assert_same_rows(job.read().groupBy(F.dayofmonth("day")).count(), [(4, 1), (9, 2)])
