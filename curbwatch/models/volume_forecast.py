@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbwatch.functions import clock
+from curbwatch.session import small_tasks
+from curbwatch.workspace import materialize
 
 WEEK_HOURS = 7 * 24
 
@@ -58,9 +60,11 @@ def forecast_volume(events: DataFrame, start: datetime) -> DataFrame:
         estimate = (F.sum(vehicles).over(alike) + trust * estimate) / (
             F.sum("hours").over(alike) + trust
         )
-    return week.select(
+    forecast = week.select(
         "sensor_id",
         clock.from_epoch_hour(F.col("epoch_hour")).alias("hour_start"),
         estimate.alias("predicted_vehicles"),
         "actual_vehicles",
     )
+    with small_tasks(events):
+        return materialize(forecast, "forecast")

@@ -1,14 +1,16 @@
 """What jobs ask of disk and memory: compressed files, few shuffles and tasks of bounded size."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
+from curbwatch import session
 from curbwatch.operators.enrichment import enrich
 from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
 from tests.made_up import at, event, reading, sensor
-from tests.support import assert_matches_sql, data_files
+from tests.support import assert_matches_sql, assert_same_rows, data_files
 
 PLANS = all_plans()
 
@@ -40,3 +42,33 @@ def test_enriching_by_date_makes_a_small_dates_rows_in_one_task(town):
     rows = enrich(town.feeds.validated(), by_date=True)
     places = set(rows.selectExpr("date", "spark_partition_id()").collect())
     assert len(places) == len({task for _, task in places}) == 2
+
+
+def rows_and_widest_stage(name: str, town: Warehouse) -> tuple[list, int]:
+    """A plan's rows, and the most tasks that one of its stages had with no partitions merged."""
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    context, group = town.spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = PLANS[name](session.own_session(town.spark, unmerged), town.data_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return rows, max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "traffic_volume_forecast",
+    ],
+)
+def test_input_beyond_a_tasks_share_makes_more_tasks(town, monkeypatch, name):
+    expected, few = rows_and_widest_stage(name, town)
+    share = Path(town.data_dir, "weather_readings.parquet").stat().st_size // (3 * few)
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_PARTITION", share)
+    rows, many = rows_and_widest_stage(name, town)
+    assert many >= 2 * few
+    assert_same_rows(rows, expected)
