@@ -10,7 +10,7 @@ from curbwatch.operators.enrichment import enrich
 from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
 from tests.made_up import at, event, reading, sensor
-from tests.support import assert_matches_sql, assert_same_rows, data_files
+from tests.support import assert_matches_sql, assert_same_rows, data_files, scratch_tables
 
 PLANS = all_plans()
 
@@ -31,9 +31,11 @@ def run_checked(name: str, town: Warehouse, output: Path) -> None:
     assert assert_matches_sql(result, sql_of(PLANS[name]), town.data_dir) > 0
 
 
-@pytest.mark.parametrize("name", ["enriched_export"])
+@pytest.mark.parametrize("name", ["enriched_export", "alerts_export"])
 def test_published_files_are_compressed(town, tmp_path, name):
+    scratch = scratch_tables(town.spark)
     run_checked(name, town, tmp_path)
+    assert scratch_tables(town.spark) == scratch
     endings = {"".join(Path(file).suffixes[-2:]) for file in data_files(tmp_path)}
     assert endings == {".zstd.parquet", ".json.gz"}
 
