@@ -31,7 +31,7 @@ def run_checked(name: str, town: Warehouse, output: Path) -> None:
     assert assert_matches_sql(result, sql_of(PLANS[name]), town.data_dir) > 0
 
 
-@pytest.mark.parametrize("name", ["enriched_export", "alerts_export"])
+@pytest.mark.parametrize("name", ["enriched_export", "alerts_export", "alerts_read_back_period"])
 def test_published_files_are_compressed(town, tmp_path, name):
     scratch = scratch_tables(town.spark)
     run_checked(name, town, tmp_path)
