@@ -12,6 +12,8 @@ from curbwatch.operators import series
 from curbwatch.operators.enrichment import SENSOR_DAY, CityFeeds, join_zones, registry_copies
 from curbwatch.operators.feeds import both_feeds
 from curbwatch.schemas import TRAFFIC_MEASURES, WEATHER_MEASURES
+from curbwatch.session import small_tasks
+from curbwatch.workspace import materialize
 
 
 def _arrival_day() -> Column:
@@ -64,11 +66,13 @@ def feed_quality_daily(weather: DataFrame, traffic: DataFrame, sensors: DataFram
         .groupBy("feed", "day")
         .agg(F.count("*").alias("new_ids"))
     )
-    return (
+    scorecard = (
         scores.join(new_ids, ["feed", "day"], "left")
         .withColumn("repeated_ids", F.col("identified") - F.coalesce("new_ids", F.lit(0)))
         .drop("identified", "new_ids")
     )
+    with small_tasks(new_ids):
+        return materialize(scorecard, "scorecard")
 
 
 def measure_profile(weather: DataFrame, traffic: DataFrame) -> DataFrame:
