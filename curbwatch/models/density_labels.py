@@ -11,10 +11,13 @@ from curbwatch.functions.clock import to_epoch_second
 from curbwatch.functions.numeric import label_of, level_of
 from curbwatch.operators.joins import lookup
 from curbwatch.schemas import DENSITIES
+from curbwatch.session import small_tasks
 from curbwatch.workspace import materialize
 
 # Each feature is a measure divided by the counter's mean of it.
 _FEATURES = {"relative_speed": "avg_speed", "relative_load": "vehicle_count"}
+# No task can read less than a row group.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
 def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -60,7 +63,7 @@ def predict_density(events: DataFrame, cutoff: datetime) -> DataFrame:
 def _with_prediction(events: DataFrame, training: DataFrame) -> DataFrame:
     """``events`` with their ``predicted_density``; the lightest if nothing is labelled."""
     label = level_of(F.col("traffic_density"), DENSITIES).alias("label")
-    examples = materialize(training.select(*_FEATURES, label), "examples")
+    examples = materialize(training.select(*_FEATURES, label), "examples", **_SMALL_ROW_GROUPS)
     sizes = dict(examples.groupBy("label").count().collect())
     if not sizes:
         return events.withColumn("predicted_density", F.lit(DENSITIES[0]))
@@ -68,6 +71,9 @@ def _with_prediction(events: DataFrame, training: DataFrame) -> DataFrame:
     weights = F.lit([1 / sizes.get(level, 1) for level in range(len(DENSITIES))])
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     tree = DecisionTreeClassifier(weightCol="weight", maxDepth=6, maxBins=128, seed=0)
-    model = tree.fit(assembler.transform(examples.withColumn("weight", F.get(weights, "label"))))
+    weighted = assembler.transform(examples.withColumn("weight", F.get(weights, "label")))
+    # The tree caches each task's examples as one block, at about eight times their stored size.
+    with small_tasks(examples):
+        model = tree.fit(weighted)
     density = label_of(F.col("prediction").cast("int"), DENSITIES)
     return model.transform(assembler.transform(events)).withColumn("predicted_density", density)

@@ -4,6 +4,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from curbwatch import session
 from curbwatch.operators.enrichment import enrich
@@ -75,3 +76,17 @@ def test_input_beyond_a_tasks_share_makes_more_tasks(town, monkeypatch, name):
     rows, many = rows_and_widest_stage(name, town)
     assert many >= 2 * few
     assert_same_rows(rows, expected)
+
+
+def test_the_density_tree_learns_from_every_example_in_small_tasks(town, monkeypatch):
+    fit, seen = DecisionTreeClassifier.fit, []
+
+    def watched_fit(tree, examples):
+        seen.append((examples.count(), examples.rdd.getNumPartitions()))
+        return fit(tree, examples)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", watched_fit)
+    monkeypatch.setitem(session._SMALL_TASK_BYTES, "spark.sql.files.maxPartitionBytes", 300)
+    PLANS["density_label_model"](town.spark, town.data_dir)
+    ((examples, tasks),) = seen
+    assert examples == 12 and tasks > 2
