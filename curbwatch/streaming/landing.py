@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.functions.clock import epoch_micros, floor_div, wall_literal
 from curbwatch.operators.feeds import newest_arrival, not_yet_taken
-from curbwatch.session import estimated_bytes, side_by_side, task_slots
+from curbwatch.session import estimated_bytes, for_few_folders, side_by_side, task_slots
 from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, read_parquet, table_path
 from curbwatch.workspace import ensure_folder, exists, publish_folder
 
@@ -58,7 +58,7 @@ class Landing:
         drafts = f"{self.path.rstrip('/')}/_drafts/{name}"
 
         def draft(feed: str) -> None:
-            numbered = pending[feed].withColumn("delivery", delivery)
+            numbered = for_few_folders(pending[feed].withColumn("delivery", delivery))
             numbered.write.partitionBy("delivery").parquet(f"{drafts}/{feed}")
 
         side_by_side(self.spark, draft, history)

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.sql.readwriter import DataFrameWriter
 
 from curbwatch import session
 from curbwatch.operators.enrichment import enrich
 from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
+from curbwatch.streaming.job import StreamJob
 from tests.made_up import at, event, reading, sensor
 from tests.support import assert_matches_sql, assert_same_rows, data_files, scratch_tables
 
@@ -90,3 +92,27 @@ def test_the_density_tree_learns_from_every_example_in_small_tasks(town, monkeyp
     PLANS["density_label_model"](town.spark, town.data_dir)
     ((examples, tasks),) = seen
     assert examples == 12 and tasks > 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_alert_cooldown",
+    ],
+)
+def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkeypatch, name):
+    parquet, open_files = DataFrameWriter.parquet, []
+
+    def watched_parquet(writer, path):
+        open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path)
+
+    def only_land(job, history):
+        assert list(job.landing.replay(history)) == [0, 1]
+        for feed, rows in history.items():
+            assert_same_rows(job.landing.landed(feed), rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    monkeypatch.setattr(StreamJob, "replay", only_land)
+    PLANS[name](town.spark, town.data_dir)
+    assert min(open_files) > 2
