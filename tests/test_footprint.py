@@ -98,6 +98,7 @@ def test_the_density_tree_learns_from_every_example_in_small_tasks(town, monkeyp
     "name",
     [
         "stream_alert_cooldown",
+        "stream_daily_zone",
     ],
 )
 def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkeypatch, name):
