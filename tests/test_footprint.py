@@ -99,6 +99,7 @@ def test_the_density_tree_learns_from_every_example_in_small_tasks(town, monkeyp
     [
         "stream_alert_cooldown",
         "stream_daily_zone",
+        "stream_incident_sessions",
     ],
 )
 def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkeypatch, name):
