@@ -101,6 +101,7 @@ def test_the_density_tree_learns_from_every_example_in_small_tasks(town, monkeyp
         "stream_daily_zone",
         "stream_incident_sessions",
         "stream_traffic_alerts",
+        "stream_zone_traffic_windows",
     ],
 )
 def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkeypatch, name):
