@@ -20,6 +20,7 @@ from curbwatch.operators.registry import (
 )
 from curbwatch.operators.validation import validate_sensors, validate_zones
 from curbwatch.schemas import STATUSES
+from curbwatch.session import small_tasks
 from curbwatch.workspace import materialize
 
 # A task takes this many microseconds of one sensor's records at a time.
@@ -213,8 +214,9 @@ def reporting_gaps(
     by_length = Window.partitionBy(*keys).orderBy(length)
     whole = by_length.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     upper_half = 2 * F.sum("count").over(by_length) >= F.sum("count").over(whole)
-    return (
-        series.intervals(both_feeds(readings, events), keys, "epoch_second", DAY)
+    points = both_feeds(readings, events)
+    gaps = (
+        series.intervals(points, keys, "epoch_second", DAY)
         .withColumn("gap_seconds", F.col("end") - start)
         .groupBy(*keys, length, F.when(length > min_seconds, start).alias("start"))
         .count()
@@ -229,6 +231,8 @@ def reporting_gaps(
             "usual_seconds",
         )
     )
+    with small_tasks(points):
+        return materialize(gaps, "gaps")
 
 
 def stuck_temperature_runs(readings: DataFrame, min_points: int = 4) -> DataFrame:

@@ -69,6 +69,7 @@ def rows_and_widest_stage(name: str, town: Warehouse) -> tuple[list, int]:
     [
         "traffic_volume_forecast",
         "feed_quality_daily",
+        "reporting_gaps",
     ],
 )
 def test_input_beyond_a_tasks_share_makes_more_tasks(town, monkeypatch, name):
