@@ -6,11 +6,12 @@ validation decides later what happens to its row.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from curbwatch import schemas
 from curbwatch.functions.clock import with_event_time, with_installation_dt
+from curbwatch.session import in_session, own_session
 from curbwatch.sources.tables import read_parquet
 from curbwatch.workspace import matching_names
 
@@ -24,10 +25,16 @@ CSV_OPTIONS = {
     # By default every file, however small, gets a buffer of a million characters.
     "inputBufferSize": "16384",
 }
+# By default Spark charges each file 4 MB, and so starts a task for every 32 of them.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
+
+
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return own_session(spark, _MANY_FILES_PER_TASK).read.schema(schema)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return in_session(_reader(spark, schema).options(**CSV_OPTIONS).csv(path), spark)
 
 
 def read_sensors(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

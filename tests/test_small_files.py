@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from curbwatch.plans import ingest
 from curbwatch.sources import archive as archives
 from curbwatch.sources import files
 from tests.made_up import archive
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("mounted", [True, False])
@@ -31,3 +32,16 @@ def test_lines_longer_than_the_parsers_buffer_stay_whole(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("\n".join(["header", *lines]))
     expected = [("z", name, "a,b", 7, 1.5, "end ") for name in names]
     assert_same_rows(files.read_zones(spark, str(tmp_path)), expected)
+
+
+@pytest.fixture
+def many_files(city) -> str:
+    """A warehouse whose traffic archive has 640 files of one event each."""
+    contents = (f"header\ne{number},a,20240304120000,1,2.0,LOW,NONE" for number in range(640))
+    return city(traffic_files=archive(*contents)).data_dir
+
+
+def test_small_csv_files_share_a_task(spark, many_files):
+    events = ingest.read_traffic_csv_fallback(spark, many_files)
+    assert events.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert assert_matches_sql(events, ingest.READ_TRAFFIC_CSV_FALLBACK_SQL, many_files) == 640
