@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbwatch.functions.numeric import total
+from curbwatch.session import small_tasks
 from curbwatch.sinks.folders import FolderSet
 from curbwatch.workspace import discarding_intermediates, matching_names, touch
 
@@ -35,20 +36,25 @@ class AlertChangeFeed:
         """Do a run: store its alerts in place of the last run's, and how the two differ."""
         run = self.runs
         with discarding_intermediates(self._spark):
-            self._alerts(run).replace_all(make_alerts().groupBy(*_IDENTITY).count())
+            # Repeats are added up by the comparison, which has to shuffle the alerts anyway.
+            self._alerts(run).replace_all(make_alerts().withColumn("count", F.lit(1).cast("long")))
         old = self._alerts(run - 1).read().withColumnRenamed("count", "old_rows")
         new = self._alerts(run).read().withColumnRenamed("count", "new_rows")
         both = old.unionByName(new, allowMissingColumns=True)
         changes = _differences(both, total("old_rows"), total("new_rows"))
         folder = f"{self._path}/changes/run={run}"
-        FolderSet(self._spark, folder, changes.schema).replace_all(changes)
+        with small_tasks(both):
+            FolderSet(self._spark, folder, changes.schema).replace_all(changes)
         touch(self._spark, f"{self._path}/{_COMMITTED}{run}")
 
     def changes_after(self, run: int) -> DataFrame:
         """What turns the alerts of ``run`` into the latest: each alert's rows then and now."""
         schema = f"{_IDENTITY_FIELDS}, old_rows bigint, new_rows bigint, run int"
         log = FolderSet(self._spark, f"{self._path}/changes", StructType.fromDDL(schema), ["run"])
-        later = log.read(only=range(run + 1, self.runs))
+        runs = range(run + 1, self.runs)
+        later = log.read(only=runs)
+        if len(runs) == 1:
+            return _changed(later.drop("run"))
         return _differences(later, F.min_by("old_rows", "run"), F.max_by("new_rows", "run"))
 
     def _alerts(self, run: int) -> FolderSet:
@@ -58,7 +64,11 @@ class AlertChangeFeed:
 
 def _differences(rows: DataFrame, old_rows: Column, new_rows: Column) -> DataFrame:
     """The alerts for which the two aggregates differ, with the kind of ``change``."""
+    counts = rows.groupBy(*_IDENTITY).agg(old_rows.alias("old_rows"), new_rows.alias("new_rows"))
+    return _changed(counts)
+
+
+def _changed(counts: DataFrame) -> DataFrame:
     old, new = F.col("old_rows"), F.col("new_rows")
     change = F.when(old == 0, "ADDED").when(new == 0, "WITHDRAWN").otherwise("RECOUNTED")
-    counts = rows.groupBy(*_IDENTITY).agg(old_rows.alias("old_rows"), new_rows.alias("new_rows"))
     return counts.where(old != new).withColumn("change", change)

@@ -8,12 +8,19 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql.readwriter import DataFrameWriter
 
 from curbwatch import session
+from curbwatch.maintenance.change_feed import AlertChangeFeed
 from curbwatch.operators.enrichment import enrich
 from curbwatch.plans.catalog import all_plans, sql_of
 from curbwatch.plans.warehouse import Warehouse
 from curbwatch.streaming.job import StreamJob
 from tests.made_up import at, event, reading, sensor
-from tests.support import assert_matches_sql, assert_same_rows, data_files, scratch_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    physical_plan,
+    scratch_tables,
+)
 
 PLANS = all_plans()
 
@@ -121,3 +128,13 @@ def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkey
     monkeypatch.setattr(StreamJob, "replay", only_land)
     PLANS[name](town.spark, town.data_dir)
     assert min(open_files) > 2
+
+
+def test_the_latest_runs_changes_are_read_without_a_shuffle(spark, tmp_path):
+    columns = ["sensor_id", "zone_id", "date", "reading_id", "event_id", "alert_type"]
+    jam, accident = (("a", "north", "2024-03-04", "r", "e", kind) for kind in ("JAM", "ACCIDENT"))
+    feed = AlertChangeFeed(spark, str(tmp_path))
+    feed.publish(lambda: spark.createDataFrame([jam, accident, accident], columns))
+    feed.publish(lambda: spark.createDataFrame([jam, jam, accident, accident], columns))
+    assert "Exchange" not in physical_plan(feed.changes_after(0))
+    assert_same_rows(feed.changes_after(0), [(*jam, 1, 2, "RECOUNTED")])
