@@ -251,13 +251,15 @@ def stuck_temperature_runs(readings: DataFrame, min_points: int = 4) -> DataFram
         measures={"points": F.sum},
         keep=F.col("points") >= min_points,
     )
-    return frozen.select(
+    runs = frozen.select(
         "sensor_id",
         _time(F.col("start"), "run_start"),
         _time(F.col("end"), "run_end"),
         "points",
         "temperature",
     )
+    with small_tasks(readings):
+        return materialize(runs, "stuck-runs")
 
 
 def clock_faults(

@@ -77,6 +77,7 @@ def rows_and_widest_stage(name: str, town: Warehouse) -> tuple[list, int]:
         "traffic_volume_forecast",
         "feed_quality_daily",
         "reporting_gaps",
+        "stuck_temperature_runs",
     ],
 )
 def test_input_beyond_a_tasks_share_makes_more_tasks(town, monkeypatch, name):
