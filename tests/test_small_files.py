@@ -45,3 +45,11 @@ def test_small_csv_files_share_a_task(spark, many_files):
     events = ingest.read_traffic_csv_fallback(spark, many_files)
     assert events.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
     assert assert_matches_sql(events, ingest.READ_TRAFFIC_CSV_FALLBACK_SQL, many_files) == 640
+
+
+def test_small_registry_files_share_a_task(spark, tmp_path):
+    for number in range(640):
+        (tmp_path / f"{number}.json").write_text(f'[{{"sensor_id": "s{number}"}}]')
+    sensors = files.read_sensors(spark, str(tmp_path))
+    assert sensors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert_same_rows(sensors.select("sensor_id"), [(f"s{number}",) for number in range(640)])
