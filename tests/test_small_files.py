@@ -7,7 +7,7 @@ from curbwatch.plans import ingest
 from curbwatch.sources import archive as archives
 from curbwatch.sources import files
 from tests.made_up import archive
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_files
 
 
 @pytest.mark.parametrize("mounted", [True, False])
@@ -53,3 +53,10 @@ def test_small_registry_files_share_a_task(spark, tmp_path):
     sensors = files.read_sensors(spark, str(tmp_path))
     assert sensors.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
     assert_same_rows(sensors.select("sensor_id"), [(f"s{number}",) for number in range(640)])
+
+
+def test_compaction_needs_no_hadoop_writer_per_small_file(spark, many_files, tmp_path, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "text")
+    receipt = ingest.traffic_csv_to_parquet(spark, many_files, str(tmp_path))
+    assert_same_rows(receipt, [("2024-03-04", 640, 640, 640, 1)])
+    assert len(data_files(tmp_path)) == 1
