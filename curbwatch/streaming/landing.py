@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.functions.clock import epoch_micros, floor_div, wall_literal
+from curbwatch.functions.clock import epoch_micros, wall_literal
 from curbwatch.operators.feeds import newest_arrival, not_yet_taken
 from curbwatch.session import estimated_bytes, for_few_folders, side_by_side, task_slots
 from curbwatch.sources.tables import TABLE_OPTIONS, TABLE_SCHEMAS, read_parquet, table_path
@@ -20,6 +20,8 @@ FEED_TABLES = {"weather": "weather_readings", "traffic": "traffic_events"}
 
 # A replayed delivery holds about this much stored data per task, which bounds a job's state.
 _REPLAYED_BYTES_PER_TASK = 32 << 20
+# A cut between two deliveries is off by at most one in this many of a delivery's rows.
+_CUT_ACCURACY = 100
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,17 @@ def delivery_count(spark: SparkSession, tables: Iterable[DataFrame]) -> int:
 
 
 def delivery_number(tables: Iterable[DataFrame], order: Column, count: int) -> Column:
-    """Which of ``count`` equal, consecutive ranges of an integer ``order`` a row falls into."""
+    """Which of ``count`` consecutive ranges of an integer ``order`` a row falls into.
+
+    The ranges hold about equally many rows. Were they equally long, a burst or one stray value
+    would put nearly all rows into one delivery, whose tasks would then grow with the history.
+    """
+    if count == 1:
+        return F.lit(0)
     positions = reduce(DataFrame.union, (rows.select(order.alias("at")) for rows in tables))
-    first, last = (value or 0 for value in positions.agg(F.min("at"), F.max("at")).first())
-    return floor_div(order.cast("decimal(20)") - first, (last - first) // count + 1)
+    shares = [step / count for step in range(1, count)]
+    quantiles = F.percentile_approx("at", shares, _CUT_ACCURACY * count)
+    ends, last = positions.agg(quantiles, F.max("at")).first()
+    # Rows of the greatest position are kept for the last delivery, however many they are.
+    earlier = (F.when(order <= min(end, last - 1), step) for step, end in enumerate(ends or []))
+    return F.coalesce(*earlier, F.lit(count - 1))

@@ -131,6 +131,30 @@ def test_a_backfill_cuts_its_deliveries_without_sorting_the_history(town, monkey
     assert min(open_files) > 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_zone",
+    ],
+)
+def test_a_stray_arrival_does_not_put_the_history_into_one_batch(city, tmp_path, monkeypatch, name):
+    moments = [at(days=-4000), *(at(hour) for hour in range(19))]
+    town = city(
+        sensors=[sensor("a")],
+        weather_readings=[reading("a", moment) for moment in moments],
+        traffic_events=[event("a", moment, incident_type="JAM") for moment in moments],
+    )
+    catch_up, landed = StreamJob.catch_up, []
+
+    def watched_catch_up(job):
+        landed.append(job.landing.landed("traffic").count())
+        catch_up(job)
+
+    monkeypatch.setattr(StreamJob, "catch_up", watched_catch_up)
+    run_checked(name, town, tmp_path)
+    assert landed == [10, 20]
+
+
 def test_the_latest_runs_changes_are_read_without_a_shuffle(spark, tmp_path):
     columns = ["sensor_id", "zone_id", "date", "reading_id", "event_id", "alert_type"]
     jam, accident = (("a", "north", "2024-03-04", "r", "e", kind) for kind in ("JAM", "ACCIDENT"))
