@@ -8,6 +8,9 @@ from curbwatch.functions.numeric import total
 from curbwatch.session import session_settings
 from curbwatch.sources.files import read_traffic_csv
 
+# Readers split a file only between row groups. By default one holds some ten million events.
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def compact_traffic(
     spark: SparkSession, csv_path: str, parquet_path: str, bytes_per_file: str = "512m"
@@ -30,7 +33,8 @@ def compact_traffic(
         .drop("day")
     )
     with session_settings(spark, sized_by_bytes):
-        by_day.write.mode("overwrite").parquet(parquet_path)
+        writer = by_day.write.mode("overwrite").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(parquet_path)
 
 
 def traffic_receipt(traffic: DataFrame) -> DataFrame:

@@ -5,9 +5,12 @@ validation decides later what happens to its row.
 """
 
 import logging
+import re
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from curbwatch import schemas
 from curbwatch.functions.clock import with_event_time, with_installation_dt
@@ -27,6 +30,16 @@ CSV_OPTIONS = {
 }
 # By default Spark charges each file 4 MB, and so starts a task for every 32 of them.
 _MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "128k"}
+# Plain CSV files of up to this size are read in one piece.
+_WHOLE_FILE_BYTES = 4 << 20
+# With more large or compressed files than this, the CSV reader gets the path instead of each name.
+_MOST_NAMED_FILES = 10_000
+
+# A byte order mark, any blank lines, and the first line with more than white space.
+_THROUGH_HEADER = r"\A\ufeff?[\x00-\x20]*[^\r\n]*"
+# ``from_csv`` would take U+FFFF for a line's end and U+FEFF for a byte order mark. Two Unicode
+# noncharacters stand in for them, after making way for text that no line can hold.
+_STAND_INS = [("\ufdd0", "<\r0>"), ("\ufdd1", "<\r1>"), ("\uffff", "\ufdd0"), ("\ufeff", "\ufdd1")]
 
 
 def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
@@ -34,7 +47,42 @@ def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return in_session(_reader(spark, schema).options(**CSV_OPTIONS).csv(path), spark)
+    """The rows that Spark's CSV reader gives for ``path``, at a far lower cost per small file.
+
+    That reader copies the Hadoop configuration for every file, under a lock that all tasks of an
+    executor share. So it gets only the files that need it: those to be split or decompressed, and
+    those whose folder names add columns.
+    """
+    by_line = _reader(spark, schema).options(**CSV_OPTIONS)
+    listed = own_session(spark, _MANY_FILES_PER_TASK).read.format("binaryFile").load(path)
+    is_plain = F.col("_metadata.file_name").rlike(r"(?i)\.(csv|txt)\z")
+    is_small = is_plain & (F.col("_metadata.file_size") <= _WHOLE_FILE_BYTES)
+    others = listed.where(~is_small).select("path").take(_MOST_NAMED_FILES + 1)
+    if len(others) > _MOST_NAMED_FILES or listed.columns[-1] != "content":
+        return in_session(by_line.csv(path), spark)
+    rows = _parse_csv_files(listed.where(is_small), schema)
+    if others:
+        exact_names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in others]
+        rows = by_line.csv(exact_names).union(rows)
+    return in_session(rows, spark)
+
+
+def _parse_csv_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the ``content`` of whole CSV files."""
+    body = F.regexp_replace(F.col("content").cast("string"), _THROUGH_HEADER, "")
+    lines = files.select(F.explode(F.split(body, r"[\r\n]")).alias("line"))
+    cells = F.from_csv(_replaced(F.col("line"), _STAND_INS), schema.toDDL(), CSV_OPTIONS)
+    # A generator parses a line once. Through a projection, each later filter would parse it again.
+    rows = lines.where(F.col("line").rlike(r"[^\x00-\x20]")).select(F.inline(F.array(cells)))
+    originals = [(stand_in, character) for character, stand_in in reversed(_STAND_INS)]
+    texts = (field.name for field in schema if field.dataType == StringType())
+    return rows.withColumns({name: _replaced(F.col(name), originals) for name in texts})
+
+
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def read_sensors(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -1,13 +1,19 @@
 """Restoring and reading very many small files. Their contents are made up for the tests."""
 
+import gzip
+import random
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from curbwatch import schemas
+from curbwatch.maintenance.compaction import compact_traffic
 from curbwatch.plans import ingest
 from curbwatch.sources import archive as archives
 from curbwatch.sources import files
 from tests.made_up import archive
-from tests.support import assert_matches_sql, assert_same_rows, data_files
+from tests.support import assert_matches_sql, assert_same_rows, data_files, physical_plan
 
 
 @pytest.mark.parametrize("mounted", [True, False])
@@ -60,3 +66,56 @@ def test_compaction_needs_no_hadoop_writer_per_small_file(spark, many_files, tmp
     receipt = ingest.traffic_csv_to_parquet(spark, many_files, str(tmp_path))
     assert_same_rows(receipt, [("2024-03-04", 640, 640, 640, 1)])
     assert len(data_files(tmp_path)) == 1
+
+
+def test_compaction_sets_up_no_csv_reader_per_small_file(spark, many_files, monkeypatch):
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def watched_parquet(writer, path):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_parquet)
+    receipt = ingest.traffic_csv_to_parquet(spark, many_files)
+    assert_same_rows(receipt, [("2024-03-04", 640, 640, 640, 1)])
+    (plan,) = plans
+    assert "Scan csv" not in plan
+
+
+def test_a_compacted_file_can_be_read_by_several_tasks(spark, tmp_path):
+    ids = (random.Random(seed).randbytes(2000).hex() for seed in range(5000))
+    (tmp_path / "traffic.csv").write_text("\n".join(["header", *ids]))
+    compact_traffic(spark, f"{tmp_path}/traffic.csv", f"{tmp_path}/traffic.parquet")
+    (stored,) = map(pq.read_metadata, tmp_path.glob("traffic.parquet/part-*"))
+    assert stored.num_rows == 5000 and stored.num_row_groups > 1
+
+
+def garbled_csv(seed: int, pieces: int = 120) -> bytes:
+    """Deliberately corrupted CSV text, made up for the tests."""
+    characters = ',,,,,,"""\n\n\r \t\\#\x00a7é😀\ufeff\uffff\u2028\x85'
+    text = [*characters, "\r\n", "1.5", "NaN", "<", "e>"]
+    choices = [piece.encode() for piece in text] + [b"\xff", b"\xe2\x82"]
+    start = ["", "\ufeff", "\ufeff \r\n\n", "header\n\ufeff"][seed % 4]
+    return start.encode() + b"".join(random.Random(seed).choices(choices, k=pieces))
+
+
+@pytest.mark.parametrize("folder, most_named", [(".", 10), (".", 1), ("gateway=7", 10)])
+def test_any_mix_of_files_gives_the_csv_readers_rows(
+    spark, tmp_path, monkeypatch, folder, most_named
+):
+    monkeypatch.setattr(files, "_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(files, "_MOST_NAMED_FILES", most_named)
+    contents = {f"{seed}.csv": garbled_csv(seed) for seed in range(200)} | {
+        "empty.csv": b"",
+        "noncharacters.csv": 'header\n\ufdd0\uffff,"\ufdd1,\ufeff",<0>'.encode(),
+        "_hidden.csv": garbled_csv(0),
+        "large [1] {a,b} 100%20*.csv": garbled_csv(1, pieces=2000),
+        "packed.csv.gz": gzip.compress(garbled_csv(2)),
+    }
+    (tmp_path / folder).mkdir(exist_ok=True)
+    for name, content in contents.items():
+        (tmp_path / folder / name).write_bytes(content)
+    expected = spark.read.schema(schemas.TRAFFIC).options(**files.CSV_OPTIONS).csv(str(tmp_path))
+    rows = files.read_traffic_csv(spark, str(tmp_path))
+    assert rows.schema == expected.schema
+    assert_same_rows(rows, expected)
