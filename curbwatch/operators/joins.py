@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbwatch.session import estimated_bytes, fits_broadcast, task_slots
+from curbwatch.session import estimated_bytes, fits_broadcast, shuffle_partitions, task_slots
 from curbwatch.workspace import materialize
 
 _log = logging.getLogger(__name__)
@@ -33,6 +33,8 @@ _FILTER_WORDS = 1 << 20
 _FILTER_BITS = 3
 # A ``Placement`` gives a task about this many joined rows, at least and at most.
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 50_000, 1_000_000
+# A join's hash table can't spill, so a task builds one from at most about this many stored bytes.
+_MOST_HASHED_BYTES = 8 << 20
 
 _TICKET, _TASK = "_ticket", "_task"
 
@@ -183,10 +185,19 @@ def _broadcast_or_salt(
         return large.join(F.broadcast(small), keys, how)
     _log.info("both sides of the join on %s are too large to broadcast; salting it", keys)
     lanes = find_lanes(small)
-    joined = lanes.deal(large).join(lanes.copy(small), [*keys, lanes.column], how)
+    copies = lanes.copy(small)
+    # A stream has a fixed number of tasks, so sorting it for a merge join takes memory in step with
+    # the micro-batch. Past a hash table of the small side, its rows go one at a time.
+    if large.isStreaming and _fits_hash_tables(small):
+        copies = copies.hint("shuffle_hash")
+    joined = lanes.deal(large).join(copies, [*keys, lanes.column], how)
     return joined.drop(lanes.column, lanes.width_column)
 
 
+def _fits_hash_tables(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _MOST_HASHED_BYTES * shuffle_partitions(rows.sparkSession)
+
+
 def pair_grids(
     counts: DataFrame,
     keys: Sequence[str],

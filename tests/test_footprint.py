@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql.readwriter import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from curbwatch import session
 from curbwatch.maintenance.change_feed import AlertChangeFeed
@@ -158,6 +159,24 @@ def test_a_stray_arrival_does_not_put_the_history_into_one_batch(city, tmp_path,
     assert landed == [10, 20]
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize("name", ["stream_traffic_alerts"])
+def test_a_stream_meets_a_large_registry_unsorted(
+    spark, messy_dir, tmp_path, monkeypatch, capsys, name
+):
+    await_termination, plans = StreamingQuery.awaitTermination, []
+
+    def explain_at_the_end(query):
+        await_termination(query)
+        query.explain()
+        plans.append(capsys.readouterr().out)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", explain_at_the_end)
+    run_checked(name, Warehouse(spark, messy_dir), tmp_path)
+    assert len(plans) == 2
+    assert all("ShuffledHashJoin" in plan and "Sort" not in plan for plan in plans)
+
+
 def test_the_latest_runs_changes_are_read_without_a_shuffle(spark, tmp_path):
     columns = ["sensor_id", "zone_id", "date", "reading_id", "event_id", "alert_type"]
     jam, accident = (("a", "north", "2024-03-04", "r", "e", kind) for kind in ("JAM", "ACCIDENT"))

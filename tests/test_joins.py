@@ -52,6 +52,15 @@ def test_lookup_broadcasts_only_within_the_limit(spark, limit, is_shuffled):
     assert ("SortMergeJoin" in plan) == is_shuffled
 
 
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_streams_lookup_hashes_only_within_the_limit(spark, tmp_path, monkeypatch, limit, join):
+    monkeypatch.setattr(joins, "_MOST_HASHED_BYTES", limit)
+    facts = skewed_facts(spark)
+    stream = spark.readStream.schema(facts.schema).parquet(str(tmp_path))
+    assert join in physical_plan(joins.lookup(stream, dimension(spark), ["key"], like=facts))
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_join_back_spreads_a_hot_group(spark):
     facts = skewed_facts(spark)
