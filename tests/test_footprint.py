@@ -160,7 +160,7 @@ def test_a_stray_arrival_does_not_put_the_history_into_one_batch(city, tmp_path,
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast")
-@pytest.mark.parametrize("name", ["stream_traffic_alerts"])
+@pytest.mark.parametrize("name", ["stream_traffic_alerts", "stream_zone_traffic_windows"])
 def test_a_stream_meets_a_large_registry_unsorted(
     spark, messy_dir, tmp_path, monkeypatch, capsys, name
 ):
